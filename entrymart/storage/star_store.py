@@ -1,0 +1,60 @@
+"""The star schema at rest: one Parquet folder per table under a common root."""
+
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from entrymart.plans.dimensions import LOOKUPS, CodeDimensions
+from entrymart.plans.star import FACT_TABLE, TABLE_KEYS, register_views
+from entrymart.session import run_side_by_side
+from entrymart.storage.files import Location
+from entrymart.storage.partitioned import FactTable, PartitionedTable
+
+
+@dataclass(frozen=True)
+class StarStore:
+    """The stored tables under ``root``."""
+
+    spark: SparkSession
+    root: str
+
+    def path(self, table: str) -> str:
+        """The folder of a table."""
+        return f"{self.root.rstrip('/')}/{table}"
+
+    @property
+    def fact(self) -> FactTable:
+        return FactTable(self.spark, self.path(FACT_TABLE))
+
+    def read(self, table: str) -> DataFrame:
+        """The rows of one table. Filters on the fact's year, month or port skip the other folders."""
+        return self.fact.read() if table == FACT_TABLE else self.spark.read.parquet(self.path(table))
+
+    def tables(self) -> dict[str, DataFrame]:
+        """All eight tables by name."""
+        return dict(zip(TABLE_KEYS, run_side_by_side(self.spark, [partial(self.read, name) for name in TABLE_KEYS])))
+
+    def dims(self) -> CodeDimensions:
+        """The five code dimensions, ready for lookups."""
+        return CodeDimensions.from_tables({lookup.table: self.read(lookup.table) for lookup in LOOKUPS})
+
+    def register_views(self) -> None:
+        """Offer the eight tables to ``spark.sql`` as temporary views."""
+        register_views(self.tables())
+
+    def ensure_apart_from(self, sources: Iterable[str]) -> None:
+        """Refuse sources that lie in the tables' folders, which a write would replace."""
+        folders = tuple(Location(self.spark, self.path(table)).qualified() + "/" for table in TABLE_KEYS)
+        for source in sources:
+            if (Location(self.spark, source).qualified() + "/").startswith(folders):
+                raise ValueError(f"{source} is read by this job, but writing to {self.root} would replace it")
+
+    def write(self, tables: Mapping[str, DataFrame], *, clustered: bool = False) -> None:
+        """Overwrite the given tables, side by side. ``clustered`` tables were read from another store."""
+        run_side_by_side(self.spark, [partial(self._write, name, rows, clustered) for name, rows in tables.items()])
+
+    def _write(self, name: str, rows: DataFrame, clustered: bool) -> None:
+        table = self.fact if name == FACT_TABLE else PartitionedTable(self.spark, self.path(name), rows.schema)
+        table.overwrite(rows, clustered=clustered)
