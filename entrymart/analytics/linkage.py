@@ -1,8 +1,9 @@
 """From visits to people: visits that share an admission or file number belong to one traveler."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from entrymart.functions.dates import date_from_day_count
 from entrymart.operators.components import connected_components
 from entrymart.operators.joins import fits_broadcast, join_lookup
 from entrymart.storage.scratch import OwnFolder, scratch, workspace
@@ -15,21 +16,44 @@ def link_travelers(records: DataFrame) -> DataFrame:
 
     Links chain to any length. A visit without links is a traveler alone and never enters the graph.
     """
-    spark = records.sparkSession
     filings = records.where("cicid IS NOT NULL")
-    with scratch(spark, "linkage") as folder:
-        labels = connected_components(_links(filings, folder), folder)
-        travelers = labels.groupBy("label").agg(F.min("node").alias("traveler_id"), F.count("*").alias("visits"))
-        linked = join_lookup(labels, travelers, ["label"], small=fits_broadcast(labels))
-        linked = workspace(spark, "travelers").keep(linked.selectExpr("node AS cicid", "traveler_id", "visits"))
     alone = filings.selectExpr("cicid", "cicid AS traveler_id", "1L AS visits")
     return (
-        alone.unionByName(linked)
+        alone.unionByName(_linked_visits(filings))
         .groupBy("cicid")
         .agg(F.min("traveler_id").alias("traveler_id"), F.max("visits").alias("visits"))
     )
 
 
+def return_cohorts(records: DataFrame) -> DataFrame:
+    """For the travelers who first arrived in ``first_month``, how many arrived ``months_later``, and their share."""
+    filings = records.where("cicid IS NOT NULL")
+    linked = _linked_visits(filings).select("cicid", "traveler_id")
+    arrivals = filings.select("cicid", F.trunc(date_from_day_count(F.col("arrdate")), "month").alias("month")).dropna()
+    active = (
+        join_lookup(arrivals, linked, ["cicid"], "left", small=fits_broadcast(linked))
+        .select(F.coalesce("traveler_id", "cicid").alias("traveler_id"), "month")
+        .distinct()
+    )
+    # A traveler has at most one row per calendar month here, and a cohort too after counting.
+    cohorts = (
+        active.withColumn("first_month", F.min("month").over(Window.partitionBy("traveler_id")))
+        .groupBy("first_month", F.months_between("month", "first_month").cast("int").alias("months_later"))
+        .agg(F.count("*").alias("travelers"))
+    )
+    return cohorts.withColumn("share", F.col("travelers") / F.max("travelers").over(Window.partitionBy("first_month")))
+
+
+def _linked_visits(filings: DataFrame) -> DataFrame:
+    """The rows of `link_travelers` for the travelers with several visits."""
+    spark = filings.sparkSession
+    with scratch(spark, "linkage") as folder:
+        labels = connected_components(_links(filings, folder), folder)
+        travelers = labels.groupBy("label").agg(F.min("node").alias("traveler_id"), F.count("*").alias("visits"))
+        linked = join_lookup(labels, travelers, ["label"], small=fits_broadcast(labels))
+        return workspace(spark, "travelers").keep(linked.selectExpr("node AS cicid", "traveler_id", "visits"))
+
+
 def _links(filings: DataFrame, folder: OwnFolder) -> DataFrame:
     """An edge from each visit to the first visit with the same number: one per use, not one per pair."""
     uses = filings.selectExpr("cicid", "stack(2, admnum, '', 0L, insnum) AS (admission, file)")

@@ -5,8 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from entrymart.analytics import airports, carriers, cities, flows, linkage, stays, summaries, travelers, trends
-from entrymart.plans.fact import build_fact
-from entrymart.plans.staging import clean_records
 from entrymart.plans.star import StarSchema
 from entrymart.sources.inputs import TableFolder
 from entrymart.storage.partitioned import store
@@ -86,6 +84,11 @@ def traveler_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     return linkage.link_travelers(TableFolder(spark, data_dir).records)
 
 
+def traveler_return_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the people who first came in a month were back in each later month."""
+    return linkage.return_cohorts(TableFolder(spark, data_dir).records)
+
+
 def port_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each port's daily arrivals with a weekly mean and a running total."""
     return trends.port_daily_trend(StarSchema.from_folder(spark, data_dir).fact)
@@ -123,9 +126,12 @@ def overstay_rates(spark: SparkSession, data_dir: str, report_date: date = date(
 
 def repeat_entry_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated entries under one admission number."""
-    star = StarSchema.from_folder(spark, data_dir)
-    # Copies don't change this report, so it skips the shuffle that removes them.
-    return stays.repeat_entries(build_fact(clean_records(star.inputs.records), star.dims))
+    return stays.repeat_entries(StarSchema.from_folder(spark, data_dir).fact_with_copies)
+
+
+def stay_survival(spark: SparkSession, data_dir: str, report_date: date = date(2017, 1, 1)) -> DataFrame:
+    """The share of each visa category's travelers still present after a number of days, open stays included."""
+    return stays.stay_survival(StarSchema.from_folder(spark, data_dir).fact, report_date)
 
 
 def airline_share_by_port(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from entrymart.functions.dates import date_from_mmddyyyy
 from entrymart.functions.numbers import ratio
 
+# A stay has an arrival, and no departure before it.
+_IN_ORDER = "arrival_date <= nvl(departure_date, arrival_date)"
+
 
 def completed_stays(fact: DataFrame) -> DataFrame:
     """The fact rows that depart on or after their arrival, with the length in ``stay_days``."""
@@ -43,13 +46,40 @@ def estimate_stay_quantiles(fact: DataFrame, rank_error: float = 0.001) -> DataF
     )
 
 
+def stay_survival(fact: DataFrame, report_date: date) -> DataFrame:
+    """Per visa category and length of stay, the Kaplan-Meier estimate of the share that stays longer.
+
+    Figures on completed stays understate long ones, which are the ones still open. Here a stay that
+    has not ended before ``report_date`` is ``at_risk`` up to the day before, and then ``still_open``.
+    """
+    last_day = F.date_sub(F.lit(report_date), 1)
+    ended = F.col("departure_date") <= last_day
+    begun = fact.where((F.col("arrival_date") <= last_day) & F.expr(_IN_ORDER))
+    days = begun.groupBy(
+        "visa_type_code", F.datediff(F.least("departure_date", last_day), "arrival_date").alias("stay_days")
+    ).agg(F.count("*").alias("stays"), F.count_if(ended).alias("departed"))
+
+    category = Window.partitionBy("visa_type_code")
+    at_risk = F.sum("stays").over(category.orderBy(F.desc("stay_days")))
+    remaining = F.product(1 - F.col("departed") / F.col("at_risk")).over(category.orderBy("stay_days"))
+    return days.withColumn("at_risk", at_risk).select(
+        "visa_type_code",
+        "stay_days",
+        "at_risk",
+        "departed",
+        F.expr("stays - departed AS still_open"),
+        remaining.alias("share_remaining"),
+    )
+
+
 def visitors_present(fact: DataFrame) -> DataFrame:
     """Per state and day with a change: the stays that begin, those that end, and those still going on.
 
     A stay gives two events, not a row per day. One without a departure never ends.
     """
-    stays = fact.where("arrival_date <= nvl(departure_date, arrival_date)")
-    events = stays.selectExpr("us_state_code", "stack(2, arrival_date, true, departure_date, false) AS (on_date, begins)")
+    events = fact.where(_IN_ORDER).selectExpr(
+        "us_state_code", "stack(2, arrival_date, true, departure_date, false) AS (on_date, begins)"
+    )
     days = (
         events.where("on_date IS NOT NULL")
         .groupBy("us_state_code", "on_date")

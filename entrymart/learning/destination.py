@@ -5,13 +5,14 @@ port, and each country has its favourite states. It learns from counts per combi
 hashed features keep the model's size fixed whatever dirt the codes hold.
 """
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 from typing import Self
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import FeatureHasher, IndexToString, StringIndexer
+from pyspark.ml.feature import FeatureHasher, IndexToString, SQLTransformer, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,8 @@ _EVIDENCE = ["i94port", "i94res"]
 _HASHED_FEATURES = 1 << 13
 _SMOOTHING = 0.05
 
+log = logging.getLogger(__name__)
+
 
 def with_known_state(records: DataFrame, dims: CodeDimensions) -> DataFrame:
     """Add ``known_state``: the record's destination if it is a code of the state dimension, else null."""
@@ -40,9 +43,12 @@ class DestinationModel:
     def fit(cls, records: DataFrame) -> Self:
         """Learn from the staged records that have a ``known_state``."""
         cells = checkpointed(records.where("known_state IS NOT NULL").groupBy(*_EVIDENCE, "known_state").count())
+        if cells.isEmpty():
+            log.warning("There are no records with a known state to learn from; every prediction will be null")
+            nothing = SQLTransformer(statement="SELECT *, string(NULL) AS predicted_state FROM __THIS__")
+            return cls(PipelineModel([nothing]))
+
         states = StringIndexer(inputCol="known_state", outputCol="label", stringOrderType="alphabetAsc").fit(cells)
-        if not states.labels:
-            raise ValueError("There are no records with a known state to learn from")
         hasher = FeatureHasher(
             inputCols=_EVIDENCE, categoricalCols=_EVIDENCE, numFeatures=_HASHED_FEATURES, outputCol="features"
         )

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from entrymart.learning.destination import backtest_destinations
 from entrymart.learning.forecast import backtest_arrivals
+from entrymart.learning.nowcast import nowcast_arrivals
 from entrymart.learning.segments import season_segments
 from entrymart.learning.stay_length import backtest_stay_lengths
 from entrymart.plans.star import StarSchema
+from entrymart.sources.inputs import TableFolder
 
 
 def stay_length_model(spark: SparkSession, data_dir: str, held_out_from: date = date(2016, 11, 1)) -> DataFrame:
@@ -32,3 +34,8 @@ def port_arrival_forecast(
 def origin_season_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The countries of origin in five markets, by the seasons of their arrivals."""
     return season_segments(StarSchema.from_folder(spark, data_dir).fact)
+
+
+def arrivals_nowcast(spark: SparkSession, data_dir: str, report_date: date = date(2016, 12, 31)) -> DataFrame:
+    """The visits that each recent day will turn out to have had, once its late records are in."""
+    return nowcast_arrivals(TableFolder(spark, data_dir).records, report_date)

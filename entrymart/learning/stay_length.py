@@ -5,12 +5,13 @@ categories with a bounded number of values, so the examples are first reduced to
 per combination, which gives the same fit, and the normal equations need one pass over those.
 """
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 from typing import Self
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from entrymart.storage.scratch import checkpointed
 # Each effect is pulled towards 0 as if it had this many more examples that show none.
 _PRIOR_EXAMPLES = 3.0
 
+log = logging.getLogger(__name__)
+
 
 def _features() -> dict[str, Column]:
     allowed_days = F.datediff(date_from_mmddyyyy(F.col("entry_date")), "arrival_date")
@@ -53,7 +56,8 @@ class StayLengthModel:
         )
         examples = cells.agg(F.sum("weight")).first()[0]
         if not examples:
-            raise ValueError("There are no completed stays to learn from")
+            log.warning("There are no completed stays to learn from; every prediction will be 0 days")
+            return cls(PipelineModel([SQLTransformer(statement="SELECT *, 0D AS prediction FROM __THIS__")]))
 
         indices, flags = [f"{name}_index" for name in features], [f"{name}_flags" for name in features]
         stages = [

@@ -24,6 +24,10 @@ class AirportTable:
         """The airports, each with the ``outcome`` of its last change: 'inserted', 'updated', or 'kept' for none."""
         return self._table.read().drop(*DELIVERY_ORDER)
 
+    def is_started(self) -> bool:
+        """Whether the table has been given its first rows by `overwrite`."""
+        return self._table.is_loaded()
+
     def overwrite(self, dimension: DataFrame) -> None:
         """Start anew from an airport dimension."""
         undelivered = {name: F.lit(None).cast(_STORED[name].dataType) for name in DELIVERY_ORDER}

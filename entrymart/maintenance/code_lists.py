@@ -36,7 +36,7 @@ def diff_code_lists(old_lines: DataFrame, new_lines: DataFrame) -> DataFrame:
 def apply_revision(
     store: StarStore, records: DataFrame, revised_lines: DataFrame, cities: DataFrame | None = None
 ) -> DataFrame:
-    """Make the stored fact, quarantine and dimensions equal to a fresh build under the revised code list.
+    """Make the stored fact, dimensions and quarantine, if any, equal to a fresh build under a revised code list.
 
     ``records`` are the raw records that they were built from. Only those with a value whose matches
     change are staged again, and only their ports' folders are rewritten. The dimensions are replaced
@@ -57,7 +57,8 @@ def apply_revision(
     rejected = affected.where("rows_after = 0").select(*records.columns, "reasons")
     quarantine = PartitionedTable(store.spark, store.path(REJECTS_TABLE), rejected.schema)
     quarantine.recover()
-    quarantine.rewrite(changes.select(quarantine.read(), affected=False).unionByName(rejected), whole_table=True)
+    if quarantine.location.exists():
+        quarantine.rewrite(changes.select(quarantine.read(), affected=False).unionByName(rejected), whole_table=True)
     if cities is not None:
         store.write({"dim_city_demographics": city_demographics_dimension(cities, new)})
     store.write(new.tables)

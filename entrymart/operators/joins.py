@@ -6,11 +6,9 @@ spread over many tasks.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from entrymart.functions.rows import all_of
-
 BROADCAST_LIMIT_SETTING = "spark.entrymart.broadcastLimitBytes"
 BROADCAST_LIMIT_BYTES = 32 << 20
 ROWS_PER_SALT_SETTING = "spark.entrymart.rowsPerSalt"
@@ -23,11 +21,15 @@ MAX_SALTS = 10_000
 _FIELD_BYTES = 16
 
 
-def measured_bytes(table: DataFrame) -> int:
-    """An upper bound on the size of a flat table's rows in memory, found by scanning it; 0 if empty."""
+def row_bytes(table: DataFrame) -> Column:
+    """An upper bound on the size in memory of a row of a table without nested columns."""
     lengths = [f"nvl(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind in ("string", "binary")]
-    row_bytes = " + ".join([f"{_FIELD_BYTES * len(table.columns)}L", *lengths])
-    return table.selectExpr(f"nvl(sum({row_bytes}), 0)").first()[0]
+    return F.expr(" + ".join([f"{_FIELD_BYTES * len(table.columns)}L", *lengths]))
+
+
+def measured_bytes(table: DataFrame) -> int:
+    """The sum of `row_bytes`, found by a scan, since the size of compressed files proves nothing; 0 if empty."""
+    return table.select(F.sum(row_bytes(table))).first()[0] or 0
 
 
 def fits_broadcast(table: DataFrame, size: int | None = None) -> bool:
@@ -59,16 +61,19 @@ def join_lookup(
 
     frequent = F.broadcast(_frequent_keys(rows if keys_from is None else keys_from, keys))
     salts = F.coalesce("_salts", F.lit(1))
-    salted = rows.join(frequent, keys, "left").withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    # The task's number spreads even identical rows, and stays the same when the task is retried.
+    salted = rows.join(frequent, keys, "left").withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
     copies = lookup.join(frequent, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
-def filter_by_keys(rows: DataFrame, keys: DataFrame, *, present: bool) -> DataFrame:
-    """The rows whose values in the columns of ``keys`` occur there, or don't. Null equals null."""
-    wanted = keys.toDF(*(f"_key_{name}" for name in keys.columns))
-    same_key = all_of(F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in keys.columns)
-    return rows.join(wanted, same_key, "left_semi" if present else "left_anti")
+def filter_by_keys(rows: DataFrame, keys: DataFrame, *, present: bool, small: bool) -> DataFrame:
+    """The rows whose values in the columns of ``keys`` occur there, or those whose don't. Null equals null."""
+    key = F.struct(*keys.columns)
+    wanted = keys.select(key.alias("_key"))
+    how = "left_semi" if present else "left_anti"
+    matched = join_lookup(rows.withColumn("_key", key), wanted if small else wanted.distinct(), ["_key"], how, small=small)
+    return matched.drop("_key")
 
 
 def _frequent_keys(rows: DataFrame, keys: list[str]) -> DataFrame:

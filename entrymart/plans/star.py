@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from entrymart.plans.demographics import city_demographics_dimension
 from entrymart.plans.dimensions import CodeDimensions
 from entrymart.plans.fact import build_fact
-from entrymart.plans.staging import airport_dimension, stage_cities, stage_records
+from entrymart.plans.staging import airport_dimension, clean_records, stage_cities, stage_records
 from entrymart.sources.inputs import Inputs, TableFolder
 
 FACT_TABLE = "fact_immigration"
@@ -50,6 +50,11 @@ class StarSchema:
     def fact(self) -> DataFrame:
         return build_fact(self.staged, self.dims)
 
+    @cached_property
+    def fact_with_copies(self) -> DataFrame:
+        """The fact without the shuffle that removes copies, for reports that repeated rows don't change."""
+        return build_fact(clean_records(self.inputs.records), self.dims)
+
     @cached_property
     def airports(self) -> DataFrame:
         return airport_dimension(self.inputs.airports)

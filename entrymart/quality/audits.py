@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from entrymart.functions.dates import date_from_mmddyyyy, date_from_yyyymmdd
 from entrymart.functions.rows import has_any_value, names_where, one_row_each
+from entrymart.operators.joins import fits_broadcast, join_lookup
 from entrymart.plans.dimensions import CodeDimensions
 from entrymart.plans.fact import entry_period, fact_rows, with_match_counts
 from entrymart.plans.staging import clean_records, stage_records
 from entrymart.sources.records import RecordSource
+from entrymart.storage.scratch import checkpointed
 
 
 def staged_by_port(source: RecordSource) -> DataFrame:
@@ -72,25 +74,48 @@ def audit_plausibility(fact: DataFrame) -> DataFrame:
     return totals.select(one_row_each("rule_name", counts))
 
 
-def version_conflicts(staged: DataFrame) -> DataFrame:
+def version_conflicts(records: DataFrame) -> DataFrame:
     """The visits with several staged versions, and the columns in which these differ.
 
-    A column differs if its least and greatest values do, or if it is null in only some versions.
-    These aggregates combine within each task, so no visit's versions are ever gathered.
+    Only the visits with several raw records, a small part, are staged. A column differs if its least
+    and greatest values do, or if it is null in only some versions. These aggregates combine within
+    each task, so no visit's versions are ever gathered.
     """
+    repeated = checkpointed(records.groupBy("cicid").count().where("count > 1").select("cicid"))
+    candidates = join_lookup(records, repeated, ["cicid"], "left_semi", small=fits_broadcast(repeated))
     differs = {
         name: F.expr(f"min({name}) != max({name}) OR count({name}) NOT IN (0, count(*))")
-        for name in staged.columns
+        for name in records.columns
         if name != "cicid"
     }
     return (
-        staged.where("cicid IS NOT NULL")
+        stage_records(candidates)
         .groupBy("cicid")
         .agg(F.count("*").alias("versions"), names_where(differs).alias("changed_columns"))
         .where("versions > 1")
     )
 
 
+def overlapping_stays(fact: DataFrame) -> DataFrame:
+    """The entries made while an earlier stay under the same admission number was still going on.
+
+    They point to a shared number or a wrong departure. An entry is an admission number and a day
+    of arrival; a stay without a departure overlaps nothing. The window runs over entries, of which
+    a number has at most one per calendar day.
+    """
+    entries = (
+        fact.where("admission_number > 0 AND arrival_date IS NOT NULL")
+        .groupBy("admission_number", "arrival_date")
+        .agg(F.max("departure_date").alias("departure_date"))
+    )
+    earlier = Window.partitionBy("admission_number").orderBy("arrival_date").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        entries.select("admission_number", "arrival_date", F.max("departure_date").over(earlier).alias("present_until"))
+        .withColumn("days_early", F.datediff("present_until", "arrival_date"))
+        .where("days_early > 0")
+    )
+
+
 def filing_delays(staged: DataFrame) -> DataFrame:
     """How many records were filed how many days after arrival, and the share filed by then."""
     delay = F.datediff(date_from_yyyymmdd(F.col("dtadfile")), "arrdate")

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entrymart.functions.rows import one_row_each
+from entrymart.functions.text import strip_space
+from entrymart.operators.ranking import share_within
 from entrymart.operators.unions import union_labelled
-from entrymart.plans.dimensions import LOOKUPS, CodeDimensions, Lookup
+from entrymart.plans.dimensions import LOOKUPS, PORT, STATE, CodeDimensions, Lookup
 from entrymart.plans.fact import is_rejected, with_match_counts
 from entrymart.plans.staging import clean_records, without_empty_rows
-from entrymart.plans.star import TABLE_KEYS
+from entrymart.plans.star import FACT_TABLE, TABLE_KEYS
 
 
 def distinct_codes(records: DataFrame, dims: CodeDimensions) -> DataFrame:
@@ -53,9 +55,61 @@ def orphan_codes(rejected: DataFrame) -> DataFrame:
     return failed.groupBy("lookup", "value.number_value", "value.text_value").agg(F.count("*").alias("records"))
 
 
+def code_repairs(rejected: DataFrame, dims: CodeDimensions) -> DataFrame:
+    """The unknown ports and states that are a listed code once trimmed and upper-cased.
+
+    ``records`` counts the rejected records with the value, and ``releasable`` those of them that
+    would enter the fact if all such values were repaired.
+    """
+    rows, proposals = rejected, {}
+    for lookup in (PORT, STATE):
+        filed, repaired, known = F.col(lookup.record_column), f"{lookup.name}_repaired", f"{lookup.name}_known"
+        codes = dims[lookup].select(F.col(lookup.code_column).alias(repaired), F.lit(True).alias(known)).distinct()
+        rows = dims.join(rows.withColumn(repaired, F.upper(strip_space(filed))), codes, [repaired], "left")
+        proposals[lookup.name] = {"filed_value": filed, "repaired_code": F.col(repaired), "known": F.col(known)}
+    releasable = F.expr("port_known AND state_known AND reasons IN ('port', 'state', 'port,state')")
+    return (
+        rows.select("reasons", releasable.alias("releasable"), one_row_each("lookup", proposals))
+        .where("known AND find_in_set(lookup, reasons) > 0")
+        .groupBy("lookup", "filed_value", "repaired_code")
+        .agg(F.count("*").alias("records"), F.count_if("releasable").alias("releasable"))
+    )
+
+
+def monthly_code_drift(fact: DataFrame) -> DataFrame:
+    """Per lookup and month, how far the mix of codes is from that of the calendar month before.
+
+    ``shifted_share`` is the part of the month's rows that would need another code to restore the
+    earlier mix: 0 for the same mix, 1 for no code in common. A jump suggests a broken extract.
+    Months without rows in the month before are left out.
+    """
+    dated = fact.where("entry_year IS NOT NULL AND entry_month BETWEEN 1 AND 12")
+    codes = one_row_each("lookup", {lookup.name: {"code": F.col(lookup.fact_column)} for lookup in LOOKUPS})
+    month = F.expr("12L * entry_year + entry_month - 1 AS month")
+    counts = dated.select(month, codes).groupBy("lookup", "month", "code").count()
+    # A code's share stands once in its own month and once, as the earlier one, in the next.
+    sides = counts.withColumn("share", share_within("count", "lookup", "month")).selectExpr(
+        "lookup", "code", "stack(2, month, count, share, 0D, month + 1, 0L, 0D, share) AS (month, n, share, earlier)"
+    )
+    return (
+        sides.groupBy("lookup", "month", "code")
+        .agg(*(F.sum(name).alias(name) for name in ("n", "share", "earlier")))
+        .groupBy("lookup", "month")
+        .agg(F.sum("n").alias("n"), F.max("earlier").alias("earlier"), F.expr("sum(abs(share - earlier)) / 2 AS shift"))
+        .where("n > 0 AND earlier > 0")
+        .selectExpr(
+            "lookup",
+            "int(floor(month / 12)) AS entry_year",
+            "int(pmod(month, 12) + 1) AS entry_month",
+            "n AS arrivals",
+            "shift AS shifted_share",
+        )
+    )
+
+
 def duplicate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The values that break a table's documented key: those in several rows, and null."""
-    keys = {name: rows.selectExpr(f"string({TABLE_KEYS[name]}) AS key_value") for name, rows in tables.items()}
+    """The values that break a dimension's documented key: those in several rows, and null."""
+    keys = {name: tables[name].selectExpr(f"{TABLE_KEYS[name]} AS key_value") for name in tables if name != FACT_TABLE}
     return (
         union_labelled("table_name", keys)
         .groupBy("table_name", "key_value")

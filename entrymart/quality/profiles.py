@@ -11,24 +11,24 @@ from entrymart.plans.star import TABLE_KEYS
 WAREHOUSE_TEXT_BYTES = 50
 
 
-def column_profile(table: DataFrame) -> DataFrame:
+def column_profile(records: DataFrame) -> DataFrame:
     """Per column: its nulls, its exact number of values, the rows of its commonest one and its longest text.
 
     One scan serves all columns. Each value travels in a slot of its own type, so numbers are
     never turned into text.
     """
-    kinds = sorted({"string", *(kind for _, kind in table.dtypes)})
+    kinds = sorted({"string", *(kind for _, kind in records.dtypes)})
     slots = [f"value_{position}" for position in range(len(kinds))]
     cells = ", ".join(
         ", ".join([str(position), *(f"`{name}`" if kind == own else f"CAST(NULL AS {kind})" for kind in kinds)])
-        for position, (name, own) in enumerate(table.dtypes)
+        for position, (name, own) in enumerate(records.dtypes)
     )
-    values = table.selectExpr(f"stack({len(table.columns)}, {cells}) AS (position, {', '.join(slots)})")
+    values = records.selectExpr(f"stack({len(records.columns)}, {cells}) AS (position, {', '.join(slots)})")
     is_null = " AND ".join(f"{slot} IS NULL" for slot in slots)
     return (
         values.groupBy("position", *slots)
         .count()
-        .groupBy(F.get(F.lit(table.columns), "position").alias("column_name"))
+        .groupBy(F.get(F.lit(records.columns), "position").alias("column_name"))
         .agg(
             F.expr(f"sum(IF({is_null}, count, 0)) AS null_rows"),
             F.expr(f"count_if(NOT ({is_null})) AS distinct_values"),

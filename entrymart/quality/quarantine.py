@@ -16,10 +16,12 @@ def quarantine_records(records: DataFrame, dims: CodeDimensions, path: str) -> D
     return store(rejected_records(records, dims), path)
 
 
-def quarantine_lines(city_lines: DataFrame, airport_lines: DataFrame, path: str, separator: str = ";") -> DataFrame:
+def quarantine_lines(
+    city_lines: DataFrame, airport_lines: DataFrame, path: str, city_separator: str = ";", airport_separator: str = ";"
+) -> DataFrame:
     """Replace the table at ``path`` by the malformed lines of the deliveries, with their place and fault."""
     faulty = {
-        "demographics": city_format(separator).faulty_lines(city_lines),
-        "airports": airport_format(separator).faulty_lines(airport_lines),
+        "demographics": city_format(city_separator).faulty_lines(city_lines),
+        "airports": airport_format(airport_separator).faulty_lines(airport_lines),
     }
     return store(union_labelled("source", faulty), path)

@@ -69,9 +69,25 @@ def fact_plausibility_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits that survive staging in several versions."""
-    return audits.version_conflicts(StarSchema.from_folder(spark, data_dir).staged)
+    return audits.version_conflicts(TableFolder(spark, data_dir).records)
 
 
 def filing_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late records are filed, which tells how far back a reload must reach."""
     return audits.filing_delays(StarSchema.from_folder(spark, data_dir).staged)
+
+
+def orphan_code_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mistyped ports and states that could be repaired, and how many records that would release."""
+    star = StarSchema.from_folder(spark, data_dir)
+    return codes.code_repairs(rejected_records(star.inputs.records, star.dims), star.dims)
+
+
+def monthly_code_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the mix of each of the fact's codes shifts from month to month."""
+    return codes.monthly_code_drift(StarSchema.from_folder(spark, data_dir).fact)
+
+
+def overlapping_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries under an admission number whose earlier stay had not yet ended."""
+    return audits.overlapping_stays(StarSchema.from_folder(spark, data_dir).fact_with_copies)

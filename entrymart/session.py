@@ -5,6 +5,7 @@ Every job also works on a session that the caller made, with ANSI mode on or off
 
 import math
 import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -16,6 +17,9 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 TASK_BYTES = 128 << 20
+MAX_SHUFFLE_PARTITIONS = 200_000
+# For partitions that last, as folders: the buckets of a table and the state of a stream.
+MAX_STORED_PARTITIONS = 4096
 
 _COMMON_OPTIONS = {
     "spark.ui.enabled": "false",
@@ -27,7 +31,8 @@ _COMMON_OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_scope_lock = threading.RLock()
+_scope_lock = threading.Lock()
+_scope_users: Counter[tuple[int, str]] = Counter()
 
 
 def create_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
@@ -41,23 +46,30 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def partitions_for(spark: SparkSession, input_bytes: int) -> int:
+def partitions_for(spark: SparkSession, input_bytes: int, at_most: int = MAX_SHUFFLE_PARTITIONS) -> int:
     """Enough partitions to use every core and to keep each one's share of the input small."""
-    return max(spark.sparkContext.defaultParallelism, math.ceil(input_bytes / TASK_BYTES))
+    return min(at_most, max(spark.sparkContext.defaultParallelism, math.ceil(input_bytes / TASK_BYTES)))
 
 
 @contextmanager
 def scoped_defaults(spark: SparkSession, defaults: Mapping[str, object]) -> Iterator[None]:
-    """Apply SQL settings inside the block, except those that the session sets itself."""
+    """Apply SQL settings inside the block, except those that the session sets itself.
+
+    Other threads see them meanwhile, so they must be ones that tune a job without changing results.
+    """
     with _scope_lock:
-        applied = [key for key in defaults if spark.conf.get(key, None) is None]
-        for key in applied:
+        held = [key for key in defaults if _scope_users[id(spark), key] or spark.conf.get(key, None) is None]
+        for key in held:
             spark.conf.set(key, str(defaults[key]))
-        try:
-            yield
-        finally:
-            for key in applied:
-                spark.conf.unset(key)
+            _scope_users[id(spark), key] += 1
+    try:
+        yield
+    finally:
+        with _scope_lock:
+            for key in held:
+                _scope_users[id(spark), key] -= 1
+                if not _scope_users[id(spark), key]:
+                    spark.conf.unset(key)
 
 
 def run_side_by_side(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:

@@ -1,13 +1,14 @@
 """Merging by key into a Parquet table, rewriting only the buckets that hold a changed key."""
 
 from collections.abc import Callable, Collection, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from entrymart import schemas
-from entrymart.operators.joins import filter_by_keys
+from entrymart.operators.joins import filter_by_keys, fits_broadcast, row_bytes
 from entrymart.storage.partitioned import PartitionedTable
 from entrymart.storage.scratch import scratch
 
@@ -56,6 +57,11 @@ class KeyedTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self._table.overwrite(self._bucketed(rows))
+        (self._table.meta / "loaded").touch()
+
+    def is_loaded(self) -> bool:
+        """Whether an `overwrite` of this table has ever run to its end."""
+        return (self._table.meta / "loaded").exists()
 
     def merge(self, changes: DataFrame, resolve: Resolver | None = None, remove_if: Column | None = None) -> None:
         """Replace the stored rows of every key that occurs in ``changes``; null is a key like any other.
@@ -65,31 +71,35 @@ class KeyedTable:
         Merging the same changes again, as after a stop, leaves the same table.
         """
         self._table.recover()
-        stays = F.lit(True) if remove_if is None else ~remove_if
         with scratch(self.spark, "merge") as folder:
-            # Stored changes are computed once, and Spark broadcasts their keys only if their files are small.
-            changes = folder.keep(changes)
-            refilled = dict(changes.groupBy(self._bucket).agg(F.bool_or(stays)).collect())
-            touched = self._stored_buckets() & refilled.keys()
-            incoming = changes.where(stays).select(*self._columns)
-            if not touched:
-                self._table.overwrite_partitions(
-                    self._bucketed(resolve(incoming.limit(0), incoming) if resolve else incoming)
-                )
-                return
-
-            stored, changed_keys = self._table.read(), changes.select(*self.keys)
-            affected = stored.where(_in_buckets(touched))
-            kept = filter_by_keys(affected, changed_keys, present=False)
-            if resolve:
-                incoming = resolve(filter_by_keys(affected, changed_keys, present=True).drop(_BUCKET), incoming)
-            rows = kept.unionByName(self._bucketed(incoming))
-
-            # Overwriting partitions can't express one that has no rows left.
-            if _any_without_rows(kept, {bucket for bucket in touched if not refilled[bucket]}):
-                self._table.rewrite(rows.unionByName(stored.where(~_in_buckets(touched))), whole_table=True)
-            else:
-                self._table.rewrite(rows)
+            self._merge_stored(folder.keep(changes), resolve, F.lit(True) if remove_if is None else ~remove_if)
+
+    def _merge_stored(self, changes: DataFrame, resolve: Resolver | None, stays: Column) -> None:
+        changed_keys, incoming = changes.select(*self.keys), changes.where(stays).select(*self._columns)
+        per_bucket = (
+            changes.groupBy(self._bucket.alias(_BUCKET))
+            .agg(F.bool_or(stays).alias("refilled"), F.sum(row_bytes(changed_keys)).alias("key_bytes"))
+            .collect()
+        )
+        touched = self._stored_buckets() & {row.bucket for row in per_bucket}
+        if not touched:
+            rows = resolve(incoming.limit(0), incoming) if resolve else incoming
+            self._table.overwrite_partitions(self._bucketed(rows))
+            return
+
+        stored = self._table.read()
+        small = fits_broadcast(changed_keys, sum(row.key_bytes for row in per_bucket))
+        stored_rows = partial(filter_by_keys, stored.where(_in_buckets(touched)), changed_keys, small=small)
+        if resolve:
+            incoming = resolve(stored_rows(present=True).drop(_BUCKET), incoming)
+        kept = stored_rows(present=False)
+        rows = kept.unionByName(self._bucketed(incoming))
+
+        # Overwriting partitions can't express one that has no rows left.
+        if _any_without_rows(kept, touched - {row.bucket for row in per_bucket if row.refilled}):
+            self._table.rewrite(rows.unionByName(stored.where(~_in_buckets(touched))), whole_table=True)
+        else:
+            self._table.rewrite(rows)
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self._columns, self._bucket.alias(_BUCKET))
@@ -99,7 +109,7 @@ class KeyedTable:
         return {int(name.removeprefix(prefix)) for name in self._table.location.names() if name.startswith(prefix)}
 
     def _bucket_count(self, wanted: int) -> int:
-        recorded = self._table.location.beside(".meta") / "buckets"
+        recorded = self._table.meta / "buckets"
         if not recorded.names():
             (recorded / str(wanted)).touch()
         return int(recorded.names()[0])

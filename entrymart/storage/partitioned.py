@@ -34,6 +34,11 @@ class PartitionedTable:
     def location(self) -> Location:
         return Location(self.spark, self.path)
 
+    @property
+    def meta(self) -> Location:
+        """The folder beside the table for what must outlive an overwrite of it."""
+        return self.location.beside(".meta")
+
     def read(self) -> DataFrame:
         """The stored rows, with the declared types and column order."""
         return self._scan("parquet", self.schema).selectExpr(*(f"`{name}`" for name in self.schema.names))
@@ -60,12 +65,12 @@ class PartitionedTable:
         fixed = [f"{name}={value:d}" for name, value in zip(self.partition_by, leading)]
         inside = self._cluster(rows.where(" AND ".join(fixed))).drop(*self.partition_by[: len(fixed)])
         branch = self.location / "/".join(fixed)
-        _overwriting(inside, _WHOLE_TABLE).partitionBy(*self.partition_by[len(fixed) :]).parquet(branch.uri)
+        self._save(_overwriting(inside, _WHOLE_TABLE).partitionBy(*self.partition_by[len(fixed) :]), branch.uri)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files."""
         self.recover()
-        self._cluster(rows).write.mode("append").partitionBy(*self.partition_by).parquet(self.path)
+        self._save(self._cluster(rows).write.mode("append").partitionBy(*self.partition_by), self.path)
 
     def rewrite(self, rows: DataFrame, *, whole_table: bool = False) -> None:
         """Replace partitions, or the whole table, by rows that were computed from the table itself.
@@ -94,7 +99,7 @@ class PartitionedTable:
 
     @property
     def _journal(self) -> Location:
-        return self.location.beside(".meta") / "journal"
+        return self.meta / "journal"
 
     def _cluster(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together. Rebalancing splits a large partition over several writers."""
@@ -103,7 +108,13 @@ class PartitionedTable:
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
     def _replace(self, rows: DataFrame, mode: str) -> None:
-        _overwriting(rows, mode).partitionBy(*self.partition_by).parquet(self.path)
+        self._save(_overwriting(rows, mode).partitionBy(*self.partition_by), self.path)
+
+    def _save(self, writer: DataFrameWriter, path: str) -> None:
+        # A small batch still makes a file in many folders, so it must not shrink to one task.
+        spread = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"} if self.partition_by else {}
+        with scoped_defaults(self.spark, spread):
+            writer.parquet(path)
 
     def _scan(self, file_format: str, schema: StructType) -> DataFrame:
         # By default Spark lists partition folders with one task each, which costs more than the listing.

@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from entrymart.functions.rows import row_digest
-from entrymart.plans.dimensions import CodeDimensions
+from entrymart.operators.ranking import share_of_all
+from entrymart.plans.dimensions import PORT, CodeDimensions
 from entrymart.plans.fact import build_fact
 from entrymart.plans.staging import clean_records
 from entrymart.schemas import FACT_PARTITIONS
 from entrymart.storage.partitioned import FactTable
+from entrymart.storage.scratch import checkpointed
 from entrymart.streaming.run import StreamRun
-
-# One partition of the fact may be written by up to this share of the cores at once.
-_CORES_PER_WRITER = 8
+from entrymart.streaming.sightings import first_sightings
 
 
 class FactIngest:
@@ -21,19 +21,25 @@ class FactIngest:
 
     The state holds a digest of every cleaned record, so a copy adds nothing however late it comes.
     Spark's file sink logs each batch's files, so a restart neither loses nor doubles rows.
+
+    A stream with state has no adaptive execution to split a busy port. Instead each port gets a
+    share of the cores as writers, after its share of ``typical_records``, and at least one.
     """
 
-    def __init__(self, table: FactTable, dims: CodeDimensions):
+    def __init__(self, table: FactTable, dims: CodeDimensions, typical_records: DataFrame):
         self._table, self._dims = table, dims
+        ports = typical_records.groupBy(F.col("i94port").alias("port_code")).count()
+        writers = F.ceil(share_of_all(ports, "count") * table.spark.sparkContext.defaultParallelism)
+        listed = dims.join(ports.select("port_code", writers.alias("writers")), dims[PORT], ["port_code"], "left_semi")
+        self._writers = checkpointed(listed)
 
     def start(self, records: DataFrame, run: StreamRun) -> StreamingQuery:
         """Start or resume on a stream of raw records."""
         cleaned = clean_records(records)
-        unseen = cleaned.withColumn("digest", row_digest(cleaned.schema)).dropDuplicates(["digest"])
-        # Stateful streams have no adaptive execution to split a busy port, so the digest does.
-        writers = max(1, run.spark.sparkContext.defaultParallelism // _CORES_PER_WRITER)
-        fact = build_fact(unseen, self._dims, "digest")
-        spread = fact.repartition(*FACT_PARTITIONS, F.pmod(F.hash("digest"), F.lit(writers))).drop("digest")
+        unseen = first_sightings(cleaned.withColumn("digest", row_digest(cleaned.schema)), ["digest"])
+        fact = self._dims.join(build_fact(unseen, self._dims, "digest"), self._writers, ["port_code"], "left")
+        writer = F.pmod(F.hash("digest"), F.coalesce("writers", F.lit(1)))
+        spread = fact.repartition(*FACT_PARTITIONS, writer).select(*self._table.schema.names)
         sink = spread.writeStream.format("parquet").partitionBy(*FACT_PARTITIONS).option("path", self._table.path)
         return run.start(sink)
 

@@ -21,6 +21,7 @@ from entrymart.sources.delimited import DELIVERY_ORDER, city_format
 from entrymart.sources.text_lines import number_lines
 from entrymart.storage.keyed import DEFAULT_BUCKETS, KeyedTable
 from entrymart.streaming.run import StreamRun
+from entrymart.streaming.sightings import first_sightings
 
 
 class LiveTable(ABC):
@@ -61,7 +62,7 @@ class PortDailyArrivals(LiveTable):
     def _updates(self, stream: DataFrame) -> DataFrame:
         filings = _with_arrival_date(stream).select("cicid", *self.keys).dropna()
         # A stream can't count distinct values, so each visit's first sighting is counted beside the records.
-        sightings = filings.dropDuplicates().withColumn("is_sighting", F.lit(True))
+        sightings = first_sightings(filings, filings.columns).withColumn("is_sighting", F.lit(True))
         return (
             filings.withColumn("is_sighting", F.lit(False))
             .unionByName(sightings)
@@ -113,7 +114,8 @@ class DestinationWindows(_LookupTable):
 
     def _updates(self, stream: DataFrame) -> DataFrame:
         filings = _with_arrival_date(stream).selectExpr("cicid", "i94addr AS state_code", "arrival_date").dropna()
-        arrivals = self._dims.join(filings, self._dims[STATE], ["state_code"], "left_semi").dropDuplicates()
+        known = self._dims.join(filings, self._dims[STATE], ["state_code"], "left_semi")
+        arrivals = first_sightings(known, known.columns)
         # Date arithmetic, unlike ``window`` on timestamps, is the same in every time zone.
         starts = F.explode(F.array(*(F.date_sub("arrival_date", days) for days in range(7))))
         return arrivals.withColumn("window_start", starts).groupBy(*self.keys).agg(F.count("*").alias("arrivals"))

@@ -20,7 +20,7 @@ _BUCKETS_FOR_COUNTS = 4
 def stream_fact_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partitioned fact, built from arriving record files."""
     star, folder = StarSchema.from_folder(spark, data_dir), workspace(spark, "stream")
-    ingest = FactIngest(FactTable(spark, folder.path(FACT_TABLE)), star.dims)
+    ingest = FactIngest(FactTable(spark, folder.path(FACT_TABLE)), star.dims, star.inputs.records)
     replay(star.inputs.records, ingest.start, folder)
     return ingest.read()
 
@@ -39,7 +39,7 @@ def stream_destination_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_open_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live list of visits without a recorded departure."""
     tables = TableFolder(spark, data_dir)
-    return _backfill(tables.records, live_tables.OpenStays, tables.partitions_for("i94_records"))
+    return _backfill(tables.records, live_tables.OpenStays, tables.buckets_for("i94_records"))
 
 
 def stream_reject_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def stream_reject_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_demographics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest delivered figures per city and race."""
     tables = TableFolder(spark, data_dir)
-    buckets = tables.partitions_for("demographic_file_lines")
+    buckets = tables.buckets_for("demographic_file_lines")
     return _backfill(tables.city_file_lines, live_tables.NewestCityFigures, buckets)
 
 

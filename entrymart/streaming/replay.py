@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from entrymart.session import partitions_for
+from entrymart.session import MAX_STORED_PARTITIONS, partitions_for
 from entrymart.storage.scratch import OwnFolder
 from entrymart.streaming.run import StreamRun, arriving_parquet
 
@@ -25,14 +25,16 @@ def replay(rows: DataFrame, job: StreamJob, folder: OwnFolder, deliveries: int =
     spark, waiting = rows.sparkSession, folder.location / "waiting"
     # Stretches of neighbouring rows are dealt out in turn, which takes no shuffle.
     stretch = max(1, math.ceil(rows.count() / (deliveries * _STRETCHES_PER_DELIVERY)))
-    delivery = F.expr(f"pmod(spark_partition_id() + (monotonically_increasing_id() & {2**33 - 1}) div {stretch}, {deliveries})")
+    place_in_task = F.monotonically_increasing_id() % 2**33
+    delivery = F.pmod(F.spark_partition_id() + F.floor(place_in_task / stretch), F.lit(deliveries))
     rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.uri)
     names = [name for name in waiting.names() if name.startswith("delivery=")]
     if not names:
         names = ["nothing"]
         rows.write.parquet((waiting / "nothing").uri)
 
-    run = StreamRun(spark, folder.path("checkpoint"), state_partitions=partitions_for(spark, waiting.size()))
+    state_partitions = partitions_for(spark, waiting.size(), MAX_STORED_PARTITIONS)
+    run = StreamRun(spark, folder.path("checkpoint"), state_partitions=state_partitions)
     for number, name in enumerate(names):
         folder.move(f"waiting/{name}", f"landing/{number}")
         job(arriving_parquet(spark, folder.path("landing"), rows.schema), run).awaitTermination()

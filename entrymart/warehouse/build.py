@@ -7,8 +7,9 @@ from pyspark.sql import SparkSession
 
 from entrymart.plans.star import StarSchema, register_views
 from entrymart.quality.gate import enforce_quality
-from entrymart.session import run_side_by_side
+from entrymart.session import partitions_for, run_side_by_side, scoped_defaults
 from entrymart.sources.inputs import DeliveredInputs, InputLocations
+from entrymart.storage.files import Location
 from entrymart.storage.scratch import scratch
 from entrymart.storage.star_store import StarStore
 
@@ -25,7 +26,9 @@ def build_star_schema(spark: SparkSession, inputs: InputLocations, output: str)
     star = StarSchema(DeliveredInputs(spark, inputs))
     store = StarStore(spark, output)
     store.ensure_apart_from(inputs.paths())
-    with scratch(spark, "star") as folder:
+    input_bytes = sum(Location(spark, path).size() for path in inputs.paths())
+    sizing = {"spark.sql.shuffle.partitions": partitions_for(spark, input_bytes)}
+    with scoped_defaults(spark, sizing), scratch(spark, "star") as folder:
         pending = {name: rows for name, rows in star.tables().items() if name not in star.dims.tables}
         computed = run_side_by_side(spark, [partial(folder.keep, rows, name) for name, rows in pending.items()])
         tables = {**star.dims.tables, **dict(zip(pending, computed))}
