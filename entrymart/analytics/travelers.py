@@ -27,8 +27,8 @@ def origin_ranking(fact: DataFrame, dims: CodeDimensions) -> DataFrame:
     """Every country of origin with its arrivals, share and place; ties go by name, then code."""
     countries = dims.with_names(arrivals_by(fact, "origin_country_code"), COUNTRY)
     place = F.row_number().over(Window.orderBy(F.desc("arrivals"), "country_name", "origin_country_code"))
-    share = share_within("arrivals")
-    return countries.select("origin_country_code", "country_name", "arrivals", share.alias("share"), place.alias("place"))
+    share = share_within("arrivals").alias("share")
+    return countries.select("origin_country_code", "country_name", "arrivals", share, place.alias("place"))
 
 
 def mode_mix(fact: DataFrame, dims: CodeDimensions) -> DataFrame:

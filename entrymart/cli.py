@@ -25,9 +25,8 @@ from entrymart.settings import Settings
 from entrymart.sources.inputs import DeliveredInputs, read_code_list
 from entrymart.sources.records import choose_records
 from entrymart.sources.text_lines import read_text_lines
-from entrymart.storage.keyed import DEFAULT_BUCKETS
+from entrymart.storage.keyed import ROWS_PER_BUCKET, Buckets
 from entrymart.storage.partitioned import FactTable
-from entrymart.storage.star_store import StarStore
 from entrymart.streaming import live_tables
 from entrymart.streaming.fact_ingest import FactIngest
 from entrymart.streaming.run import StreamRun, arriving_parquet, arriving_text
@@ -35,6 +34,7 @@ from entrymart.warehouse.build import build_star_schema
 from entrymart.warehouse.daily import run_day
 from entrymart.warehouse.lease import RunInProgress
 from entrymart.warehouse.refresh import load_all, publish
+from entrymart.warehouse.store import StarStore
 from entrymart.warehouse.targets import open_warehouse
 
 _STREAMS = ("fact", "port-arrivals", "destination-windows", "open-stays", "rejects", "cities")
@@ -104,12 +104,13 @@ class Commands:
     def merge_filings(self) -> None:
         """Merge a batch of records in Parquet into the table of each visit's latest version."""
         filings = choose_records(self.spark, self.args.filings).records
-        CurrentFact(self.spark, self.args.table, self.args.buckets).merge(filings, self.store.dims())
+        table = CurrentFact(self.spark, self.args.table, Buckets(self.args.buckets, ROWS_PER_BUCKET))
+        table.merge(filings, self.store.dims())
 
     def merge_airports(self) -> None:
         """Merge delivered airport files into a table that starts as the stored airport dimension."""
-        table = AirportTable(self.spark, self.args.table, self.args.buckets)
-        if not table.is_started():
+        table = AirportTable(self.spark, self.args.table, Buckets(self.args.buckets))
+        if table.is_empty():
             table.overwrite(self.store.read("dim_airport"))
         table.merge(read_text_lines(self.spark, self.args.files), self.settings.inputs.airport_separator)
 
@@ -121,15 +122,15 @@ class Commands:
                 landed = spark.read.schema(schemas.RECORDS).parquet(args.landing, recursiveFileLookup=True)
                 job = FactIngest(FactTable(spark, args.table), self.store.dims(), landed)
             case "port-arrivals":
-                job = live_tables.PortDailyArrivals(spark, args.table, args.buckets)
+                job = live_tables.PortDailyArrivals(spark, args.table, Buckets(args.buckets))
             case "destination-windows":
-                job = live_tables.DestinationWindows(spark, args.table, self.store.dims(), args.buckets)
+                job = live_tables.DestinationWindows(spark, args.table, self.store.dims(), Buckets(args.buckets))
             case "open-stays":
-                job = live_tables.OpenStays(spark, args.table, args.buckets)
+                job = live_tables.OpenStays(spark, args.table, Buckets(args.buckets, ROWS_PER_BUCKET))
             case "rejects":
-                job = live_tables.RejectMonitor(spark, args.table, self.store.dims(), args.buckets)
+                job = live_tables.RejectMonitor(spark, args.table, self.store.dims(), Buckets(args.buckets))
             case _:
-                job = live_tables.NewestCityFigures(spark, args.table, args.buckets)
+                job = live_tables.NewestCityFigures(spark, args.table, Buckets(args.buckets))
         is_text = args.job == "cities"
         rows = arriving_text(spark, args.landing) if is_text else arriving_parquet(spark, args.landing, schemas.RECORDS)
         job.start(rows, StreamRun(spark, args.checkpoint, args.interval)).awaitTermination()
@@ -156,7 +157,7 @@ class Commands:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands."""
-    parser = argparse.ArgumentParser(prog="entrymart", description="Build, maintain and query the immigration star schema.")
+    parser = argparse.ArgumentParser("entrymart", description="Build, maintain and query the immigration star schema.")
     parser.add_argument("--settings", default="entrymart.ini", help="the settings file (default: %(default)s)")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -167,7 +168,7 @@ def build_parser() -> argparse.ArgumentParser:
         for name in positional:
             sub.add_argument(name)
         if "table" in positional:
-            sub.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="the folders of a new table")
+            sub.add_argument("--buckets", type=int, default=Buckets.count, help="the folders of a new table")
         if delivers:
             sub.add_argument("--output", help="write the whole result to this new Parquet folder")
             sub.add_argument("--show", type=int, default=40, metavar="ROWS", help="how many rows to print otherwise")

@@ -1,12 +1,11 @@
 """Expressions over several columns of a row."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, StructField, StructType
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
@@ -41,19 +40,15 @@ def one_row_each(label: str, rows: Mapping[str, Mapping[str, Column]]) -> Column
     )
 
 
-def row_digest(schema: StructType) -> Column:
-    """A 32-byte SHA-256 that rows share when ``distinct`` treats them as equal.
+def row_fingerprint(columns: Sequence[str]) -> dict[str, Column]:
+    """Two 64-bit hashes that rows share when ``distinct`` treats them as equal.
 
-    It stands in for a whole record where only its identity has to be remembered.
+    They stand in for a whole record where only its identity has to be remembered. Among a trillion
+    different rows, the chance that any two share all 128 bits is about one in 10^15.
     """
-    content = F.to_json(F.struct(*map(_canonical, schema)), {"ignoreNullFields": "true"})
-    return F.unhex(F.sha2(content, 256))
-
-
-def _canonical(field: StructField) -> Column:
-    value = F.col(field.name)
-    if field.dataType == DoubleType():
-        value = value + 0.0  # turns -0.0 into 0.0
-    elif field.dataType == DateType():
-        value = F.unix_date(value)
-    return value.alias(field.name)
+    # The hash skips nulls, so it must also be told where they are.
+    values = [term for name in columns for term in (f"`{name}`", f"`{name}` IS NULL")]
+    return {
+        "forward_hash": F.expr(f"xxhash64({', '.join(values)})"),
+        "backward_hash": F.expr(f"xxhash64({', '.join(reversed(values))})"),
+    }

@@ -15,9 +15,8 @@ SHARES = {quarter: f"q{quarter}_share" for quarter in (1, 2, 3, 4)}
 
 def season_profiles(fact: DataFrame) -> DataFrame:
     """Per country of origin, its dated arrivals and the share of them in each calendar quarter."""
-    shares = (
-        (F.count_if(F.quarter("arrival_date") == quarter) / F.count("*")).alias(name) for quarter, name in SHARES.items()
-    )
+    quarter = F.quarter("arrival_date")
+    shares = ((F.count_if(quarter == number) / F.count("*")).alias(name) for number, name in SHARES.items())
     countries = fact.where("arrival_date IS NOT NULL").groupBy("origin_country_code")
     return countries.agg(F.count("*").alias("arrivals"), *shares)
 

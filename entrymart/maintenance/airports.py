@@ -7,7 +7,7 @@ from entrymart import schemas
 from entrymart.operators.latest import latest_row
 from entrymart.plans.staging import clean_airports
 from entrymart.sources.delimited import DELIVERY_ORDER, airport_format
-from entrymart.storage.keyed import DEFAULT_BUCKETS, KeyedTable
+from entrymart.storage.keyed import Buckets, KeyedTable
 
 _STORED = schemas.declare(
     schemas.AIRPORT_DIMENSION, outcome=schemas.TEXT, file_name=schemas.TEXT, line_no=schemas.BIGINT
@@ -17,16 +17,16 @@ _STORED = schemas.declare(
 class AirportTable:
     """The stored dimension. Each row remembers its line, so an old delivery never undoes a newer one."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str, buckets: Buckets = Buckets()):
         self._table = KeyedTable(spark, path, _STORED, ["ident"], buckets)
 
     def read(self) -> DataFrame:
         """The airports, each with the ``outcome`` of its last change: 'inserted', 'updated', or 'kept' for none."""
         return self._table.read().drop(*DELIVERY_ORDER)
 
-    def is_started(self) -> bool:
-        """Whether the table has been given its first rows by `overwrite`."""
-        return self._table.is_loaded()
+    def is_empty(self) -> bool:
+        """Whether the table still waits for its first rows."""
+        return self._table.is_empty()
 
     def overwrite(self, dimension: DataFrame) -> None:
         """Start anew from an airport dimension."""

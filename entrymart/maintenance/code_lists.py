@@ -11,11 +11,10 @@ from entrymart.plans.dimensions import LOOKUPS, CodeDimensions, Lookup
 from entrymart.plans.fact import build_fact, entry_period, fact_rows, rejection_reasons, with_match_counts
 from entrymart.plans.staging import clean_records
 from entrymart.quality.quarantine import REJECTS_TABLE
-from entrymart.schemas import FACT_PARTITIONS
 from entrymart.sources.codelist import parse_code_list
 from entrymart.storage.partitioned import FactTable, PartitionedTable
 from entrymart.storage.scratch import checkpointed, workspace
-from entrymart.storage.star_store import StarStore
+from entrymart.warehouse.store import StarStore
 
 
 def diff_code_lists(old_lines: DataFrame, new_lines: DataFrame) -> DataFrame:
@@ -39,7 +38,7 @@ def apply_revision(
     """Make the stored fact, dimensions and quarantine, if any, equal to a fresh build under a revised code list.
 
     ``records`` are the raw records that they were built from. Only those with a value whose matches
-    change are staged again, and only their ports' folders are rewritten. The dimensions are replaced
+    change are staged again, and only their partitions are rewritten. The dimensions are replaced
     last, so a run that is stopped before that can be repeated. With ``cities`` the city dimension,
     which depends on the ports, is rebuilt too.
 
@@ -58,12 +57,12 @@ def apply_revision(
     quarantine = PartitionedTable(store.spark, store.path(REJECTS_TABLE), rejected.schema)
     quarantine.recover()
     if quarantine.location.exists():
-        quarantine.rewrite(changes.select(quarantine.read(), affected=False).unionByName(rejected), whole_table=True)
+        quarantine.rewrite(changes.select(quarantine.read(), affected=False).unionByName(rejected))
     if cities is not None:
         store.write({"dim_city_demographics": city_demographics_dimension(cities, new)})
     store.write(new.tables)
 
-    outcome = F.expr("CASE WHEN rows_before = 0 THEN 'released' WHEN rows_after = 0 THEN 'withdrawn' ELSE 'recounted' END")
+    outcome = F.expr("IF(rows_before = 0, 'released', IF(rows_after = 0, 'withdrawn', 'recounted'))")
     return affected.where("rows_before != rows_after").drop("reasons").withColumn("outcome", outcome)
 
 
@@ -97,17 +96,8 @@ def _mark(lookup: Lookup) -> str:
 def _revise_fact(table: FactTable, affected: DataFrame, changes: _Changes, dims: CodeDimensions) -> None:
     table.recover()
     in_either_fact = affected.where("rows_before > 0 OR rows_after > 0")
-    ports = [row.i94port for row in in_either_fact.select("i94port").distinct().collect()]  # codes of the list
-    if not ports:
-        return
-    stored, touched = table.read(), F.col("port_code").isin(ports)
-    with_values = stored.where(touched).select("*", *(lookup.key(F.col(lookup.fact_column)) for lookup in LOOKUPS))
-    rows = changes.select(with_values, affected=False).select(*stored.columns).unionByName(build_fact(affected, dims))
-
-    # Overwriting partitions can't express one that has no rows left.
-    withdrawn = in_either_fact.where("rows_after = 0").withColumns({**entry_period(), "port_code": F.col("i94port")})
-    emptied = withdrawn.select(*FACT_PARTITIONS).subtract(rows.select(*FACT_PARTITIONS).distinct())
-    if emptied.isEmpty():
-        table.rewrite(rows)
-    else:
-        table.rewrite(rows.unionByName(stored.where(~touched)), whole_table=True)
+    folders = table.folders_of(in_either_fact.withColumns({**entry_period(), "port_code": F.col("i94port")}))
+    stored = table.read(folders)
+    with_values = stored.select("*", *(lookup.key(F.col(lookup.fact_column)) for lookup in LOOKUPS))
+    unaffected = changes.select(with_values, affected=False).select(*stored.columns)
+    table.rewrite(unaffected.unionByName(build_fact(affected, dims)), replacing=folders)

@@ -11,10 +11,10 @@ TARGET_FILE_BYTES = 128 << 20
 
 
 def partition_files(table: PartitionedTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Per partition: its ``files``, the ``small_files`` under half the target size, and the ``wanted_files``."""
+    """Per partition: its ``folder`` and ``files``, the ``small_files`` under half the target, and ``wanted_files``."""
     return (
         table.files()
-        .groupBy(*table.partition_by)
+        .groupBy(*table.partition_by, "folder")
         .agg(
             F.count("*").alias("files"),
             F.count_if(F.col("length") * 2 < target_bytes).alias("small_files"),
@@ -32,12 +32,12 @@ def compact(table: PartitionedTable, target_bytes: int = TARGET_FILE_BYTES) -> D
     """
     table.recover()
     before = checkpointed(partition_files(table, target_bytes))
-    partition = F.to_json(F.struct(*table.partition_by))  # one comparable value, also where a column is null
-    plan = before.where("small_files > 1 AND files > wanted_files").select(partition.alias("partition"), "wanted_files")
-    chosen = [row.partition for row in plan.collect()]  # no more than the folder listing that Spark holds anyway
-    if chosen:
+    plan = before.where("small_files > 1 AND files > wanted_files")
+    folders = [row.folder for row in plan.select("folder").collect()]  # part of the listing that Spark holds anyway
+    if folders:
+        partition = F.struct(*table.partition_by).alias("partition")  # within a struct, null equals null
         place = F.xxhash64("_metadata.file_path", "_metadata.row_index")  # tells even equal rows apart
-        rows = table.read().where(partition.isin(chosen)).withColumns({"partition": partition, "place": place})
-        slotted = join_lookup(rows, plan, ["partition"], small=fits_broadcast(plan))
+        rows = table.read(folders).select("*", partition, place.alias("place"))
+        slotted = join_lookup(rows, plan.select(partition, "wanted_files"), ["partition"], small=fits_broadcast(plan))
         table.rewrite(slotted.select(*table.schema.names, F.pmod("place", "wanted_files").alias(FILE_SLOT)))
     return before

@@ -1,18 +1,21 @@
 """A fact that holds only the latest filed version of each visit, kept current by merging the filings."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entrymart import schemas
 from entrymart.functions.dates import date_from_yyyymmdd
-from entrymart.functions.rows import row_digest
 from entrymart.operators.latest import latest_rows
+from entrymart.operators.unions import union_all
 from entrymart.plans.dimensions import LOOKUPS, CodeDimensions
-from entrymart.plans.fact import build_fact
-from entrymart.plans.staging import stage_records
-from entrymart.storage.keyed import DEFAULT_BUCKETS, KeyedTable
+from entrymart.plans.fact import as_fact, with_codes
+from entrymart.plans.staging import clean_records
+from entrymart.storage.keyed import Buckets, KeyedTable
 
-_STORED = schemas.declare(schemas.FACT, filed_date=schemas.DATE, version=schemas.BINARY)
+_CODES = {lookup.fact_column: schemas.TEXT for lookup in LOOKUPS}
+_FILING = schemas.declare(schemas.STAGED_RECORDS, filed_date=schemas.DATE)
 
 
 def filed_date() -> Column:
@@ -23,24 +26,27 @@ def filed_date() -> Column:
 class CurrentFact:
     """The stored table. Batches may come in any order, more than once, and split anywhere.
 
-    A latest version that fails a lookup is stored with null codes and hidden from readers. It has
-    to be remembered, or an older version that arrives later would bring the visit back.
+    A row keeps all staged columns beside its codes, which is how a copy in a later batch is told
+    from a further version. A latest version that fails a lookup is stored with a null code and
+    hidden from readers; if it were forgotten, a late older version would bring the visit back.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self._table = KeyedTable(spark, path, _STORED, ["cicid"], buckets, sequential=True)
+    def __init__(self, spark: SparkSession, path: str, buckets: Buckets = Buckets()):
+        self._table = KeyedTable(spark, path, schemas.declare(_FILING, **_CODES), ["cicid"], buckets)
 
     def read(self) -> DataFrame:
         """The fact rows of each visit's latest versions, with their ``filed_date``."""
-        return self._table.read().dropna(subset=[lookup.fact_column for lookup in LOOKUPS]).drop("version")
+        return as_fact(self._table.read().dropna(subset=list(_CODES)), "filed_date")
 
     def merge(self, records: DataFrame, dims: CodeDimensions) -> None:
         """Apply a batch of raw records: insert new visits, and replace or remove those filed again."""
-        staged = stage_records(records.where("cicid IS NOT NULL"))
-        versions = staged.withColumns({"filed_date": filed_date(), "version": row_digest(staged.schema)})
-        self._table.merge(build_fact(versions, dims, "filed_date", "version", keep_rejected=True), _latest_versions)
+        filings = clean_records(records.where("cicid IS NOT NULL")).withColumn("filed_date", filed_date())
+        if self._table.is_empty():
+            self._table.overwrite(_latest_versions(filings, dims=dims))
+        else:
+            self._table.merge(filings, partial(_latest_versions, dims=dims))
 
 
-def _latest_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    not_sent_again = stored.join(incoming, "version", "left_anti")
-    return latest_rows(incoming.unionByName(not_sent_again), "cicid", "filed_date")
+def _latest_versions(*parts: DataFrame, dims: CodeDimensions) -> DataFrame:
+    filings = union_all(part.select(*_FILING.names) for part in parts)
+    return with_codes(latest_rows(filings, "cicid", "filed_date").distinct(), dims, "left")

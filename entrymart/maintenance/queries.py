@@ -16,9 +16,10 @@ from entrymart.plans.star import FACT_TABLE, StarSchema
 from entrymart.quality.quarantine import REJECTS_TABLE, quarantine_records
 from entrymart.schemas import FACT_PARTITIONS
 from entrymart.sources.inputs import TableFolder
+from entrymart.storage.keyed import Buckets
 from entrymart.storage.partitioned import FactTable
 from entrymart.storage.scratch import scratch, workspace
-from entrymart.storage.star_store import StarStore
+from entrymart.warehouse.store import StarStore
 
 
 def fact_month_reload(
@@ -37,7 +38,8 @@ def fact_daily_upsert(spark: SparkSession, data_dir: str, day: date = date(2016,
     """Merge the filings before, of and after a day, that day's twice as after a stop; return the current fact."""
     tables = TableFolder(spark, data_dir)
     dims, filed = StarSchema(tables).dims, filed_date()
-    current = CurrentFact(spark, workspace(spark, "upsert").path("current_fact"), tables.buckets_for("i94_records"))
+    buckets = Buckets.suited_to(tables.records, in_runs=True)
+    current = CurrentFact(spark, workspace(spark, "upsert").path("current_fact"), buckets)
     for batch in (filed.isNull() | (filed < day), filed == day, filed == day, filed > day):
         current.merge(tables.records.where(batch), dims)
     return current.read()
@@ -46,7 +48,7 @@ def fact_daily_upsert(spark: SparkSession, data_dir: str, day: date = date(2016,
 def airport_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the airport dimension and merge the delivered files into it; return it with each row's outcome."""
     tables = TableFolder(spark, data_dir)
-    airports = AirportTable(spark, workspace(spark, "upsert").path("airports"), tables.buckets_for("airport_codes"))
+    airports = AirportTable(spark, workspace(spark, "upsert").path("airports"), Buckets.suited_to(tables.airports))
     airports.overwrite(StarSchema(tables).airports)
     airports.merge(tables.airport_file_lines)
     return airports.read()

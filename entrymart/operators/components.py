@@ -1,58 +1,56 @@
 """Connected components of a graph with bigint nodes, by repeated contraction.
 
-In each pass every node joins the node of lowest priority that it reaches in two steps downhill,
-and the edges between the groups so formed are the next, smaller graph. Priorities are hashes that
-change with the pass, so a chain of any length and order shrinks by a constant factor each time.
-Finished components leave the graph, and the work of all passes adds up to a multiple of the first.
-Each pass is stored in the shared folder, and no node's neighbours are ever gathered in one place.
+In each pass every task finds the connected pieces among its own edges and names each by a root.
+A node that lies in several pieces links their roots, and those links are the next, smaller graph.
+Roots are chosen by a hash that changes with the pass, so a chain of any length and order shrinks
+by a constant factor each time. Finished components leave the graph, and every pass is stored in
+the shared folder.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from entrymart.operators.joins import fits_broadcast, join_lookup, measured_bytes
+from entrymart.operators import edge_batches
+from entrymart.operators.joins import fits_broadcast, join_lookup
 from entrymart.storage.scratch import OwnFolder
 
+# The executors need numpy and pyarrow, but not this library.
+cloudpickle.register_pickle_by_value(edge_batches)
+
 
-def connected_components(edges: DataFrame, folder: OwnFolder) -> DataFrame:
+def connected_components(
+    edges: DataFrame, folder: OwnFolder, edges_at_once: int = edge_batches.EDGES_AT_ONCE
+) -> DataFrame:
     """Give each ``node`` of the edges ``a, b`` a ``label``: a node of its component, the same for all of it.
 
-    Edges from a node to itself are ignored. The result reads from ``folder``.
+    A task holds about ``edges_at_once`` edges in memory. The result reads from ``folder``.
     """
-    graph = folder.keep(edges.where("a != b"))
-    labels = graph.selectExpr("a AS node", "b AS label").limit(0)
-    contractions: list[tuple[DataFrame, bool]] = []
-    while size := measured_bytes(graph):
-        small = fits_broadcast(graph, 2 * size)  # a graph has at most twice as many nodes as edges
-        groups = folder.keep(_groups(graph, len(contractions), small, folder))
-        contractions.append((groups, small))
-        joined = _relabel(_relabel(graph, "a", groups, small), "b", groups, small, keys_from=graph)
-        graph = folder.keep(joined.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-
-    if contractions:
-        labels, labels_are_small = contractions.pop()
-    for groups, small in reversed(contractions):
-        labels, labels_are_small = folder.keep(_relabel(groups, "label", labels, labels_are_small)), small
+    passes: list[DataFrame] = []
+    while not passes or not edges.isEmpty():
+        members = folder.keep(_contract(edges, len(passes), edges_at_once))
+        passes.append(members.where("root = label").select("node", "label"))
+        edges = members.where("root != label").selectExpr("label AS a", "root AS b")
+
+    labels = passes.pop()
+    for earlier in reversed(passes):
+        merged = labels.selectExpr("node AS label", "label AS merged_label")
+        joined = join_lookup(earlier, merged, ["label"], "left", small=fits_broadcast(merged))
+        labels = folder.keep(joined.selectExpr("node", "coalesce(merged_label, label) AS label"))
     return labels
 
 
-def _groups(graph: DataFrame, seed: int, small: bool, folder: OwnFolder) -> DataFrame:
-    # The hash of a single bigint is one-to-one, so priorities never tie.
-    lower_end = f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
-    downhill = (
-        graph.selectExpr("stack(2, a, b) AS node", f"{lower_end} AS label")
-        .groupBy("node")
-        .agg(F.expr(f"min_by(label, xxhash64({seed}, label)) AS label"))
-    )
-    if not small:
-        downhill = folder.keep(downhill)
-    return _relabel(downhill, "label", downhill, small)
+def _contract(edges: DataFrame, seed: int, edges_at_once: int) -> DataFrame:
+    """Each ``node`` with every ``root`` that it got, and the least of these as ``label``.
 
-
-def _relabel(
-    rows: DataFrame, column: str, labels: DataFrame, small: bool, keys_from: DataFrame | None = None
-) -> DataFrame:
-    """Replace the nodes in ``column`` by their label, where they have one."""
-    lookup = labels.selectExpr(f"node AS {column}", "label AS new_label")
-    joined = join_lookup(rows, lookup, [column], "left", small=small, keys_from=keys_from)
-    return joined.withColumn(column, F.coalesce("new_label", column)).select(*rows.columns)
+    Rebalancing keeps a node's edges together but splits those of a hub. The window then sees a
+    node once per piece, not once per edge.
+    """
+    # The hash of a single bigint is one-to-one, so ranks never tie.
+    ranks = (f"xxhash64({seed}, {end}) AS {end}_rank" for end in "ab")
+    find_pieces = partial(edge_batches.find_pieces, edges_at_once=edges_at_once)
+    ranked = edges.hint("rebalance", "a").selectExpr("a", "b", *ranks)
+    members = ranked.mapInArrow(find_pieces, "node bigint, root bigint").repartition("node").distinct()
+    return members.withColumn("label", F.min("root").over(Window.partitionBy("node")))

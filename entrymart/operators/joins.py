@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from entrymart.storage.scratch import checkpointed
+
 BROADCAST_LIMIT_SETTING = "spark.entrymart.broadcastLimitBytes"
 BROADCAST_LIMIT_BYTES = 32 << 20
 ROWS_PER_SALT_SETTING = "spark.entrymart.rowsPerSalt"
@@ -59,7 +61,7 @@ def join_lookup(
     if rows.isStreaming:
         return rows.join(lookup, keys, how)  # the size of a micro-batch bounds every key
 
-    frequent = F.broadcast(_frequent_keys(rows if keys_from is None else keys_from, keys))
+    frequent = F.broadcast(checkpointed(_frequent_keys(rows if keys_from is None else keys_from, keys)))
     salts = F.coalesce("_salts", F.lit(1))
     # The task's number spreads even identical rows, and stays the same when the task is retried.
     salted = rows.join(frequent, keys, "left").withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
@@ -71,9 +73,10 @@ def filter_by_keys(rows: DataFrame, keys: DataFrame, *, present: bool, small: bo
     """The rows whose values in the columns of ``keys`` occur there, or those whose don't. Null equals null."""
     key = F.struct(*keys.columns)
     wanted = keys.select(key.alias("_key"))
+    if not small:
+        wanted = wanted.distinct()
     how = "left_semi" if present else "left_anti"
-    matched = join_lookup(rows.withColumn("_key", key), wanted if small else wanted.distinct(), ["_key"], how, small=small)
-    return matched.drop("_key")
+    return join_lookup(rows.withColumn("_key", key), wanted, ["_key"], how, small=small).drop("_key")
 
 
 def _frequent_keys(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from entrymart.functions.numbers import read_decimal
 from entrymart.functions.text import piece
 from entrymart.operators.joins import fits_broadcast, join_lookup
+from entrymart.operators.unions import union_all
 from entrymart.sources import codelist
 from entrymart.storage.scratch import checkpointed
 
@@ -115,7 +116,8 @@ class CodeDimensions:
     def from_tables(cls, tables: Mapping[str, DataFrame]) -> Self:
         """Use dimensions that exist already, such as stored ones."""
         chosen = {lookup.table: tables[lookup.table] for lookup in LOOKUPS}
-        return cls(chosen, all(map(fits_broadcast, chosen.values())))
+        texts = (table.select(F.concat_ws("", *table.columns).alias("text")) for table in chosen.values())
+        return cls(chosen, fits_broadcast(union_all(texts)))
 
     def __getitem__(self, lookup: Lookup) -> DataFrame:
         return self.tables[lookup.table]

@@ -29,14 +29,17 @@ def entry_period() -> dict[str, Column]:
     return {"entry_year": whole_part(F.col("i94yr")), "entry_month": whole_part(F.col("i94mon"))}
 
 
-def build_fact(staged: DataFrame, dims: CodeDimensions, *carried: str, keep_rejected: bool = False) -> DataFrame:
+def build_fact(staged: DataFrame, dims: CodeDimensions, *carried: str) -> DataFrame:
     """The staged records whose five codes are all known, once per combination of matching dimension rows.
 
     The codes are the dimensions' own spelling. Columns named in ``carried`` follow the fact's 19.
-    With ``keep_rejected`` the other records stay too, with null for each code that is unknown.
     """
-    rows = with_codes(staged, dims, "left" if keep_rejected else "inner")
-    rows = rows.withColumns({**entry_period(), "age": whole_part(F.col("i94bir"))})
+    return as_fact(with_codes(staged, dims), *carried)
+
+
+def as_fact(coded: DataFrame, *carried: str) -> DataFrame:
+    """The fact's columns, and those named in ``carried``, from staged records `with_codes`."""
+    rows = coded.withColumns({**entry_period(), "age": whole_part(F.col("i94bir"))})
     return rows.selectExpr(*(f"{_RENAMED.get(name, name)} AS {name}" for name in schemas.FACT.names), *carried)
 
 

@@ -25,9 +25,11 @@ def column_profile(records: DataFrame) -> DataFrame:
     )
     values = records.selectExpr(f"stack({len(records.columns)}, {cells}) AS (position, {', '.join(slots)})")
     is_null = " AND ".join(f"{slot} IS NULL" for slot in slots)
+    every_column = records.sparkSession.range(0, len(records.columns), 1, 1).selectExpr("int(id) position", "0L count")
     return (
         values.groupBy("position", *slots)
         .count()
+        .unionByName(every_column, allowMissingColumns=True)
         .groupBy(F.get(F.lit(records.columns), "position").alias("column_name"))
         .agg(
             F.expr(f"sum(IF({is_null}, count, 0)) AS null_rows"),

@@ -12,7 +12,7 @@ from entrymart.plans.fact import rejected_records, widen_fact
 from entrymart.plans.staging import stage_records
 from entrymart.quality import audits, codes, gate, profiles
 from entrymart.sources.inputs import Inputs
-from entrymart.storage.star_store import StarStore
+from entrymart.warehouse.store import StarStore
 
 REPORTS: dict[str, Callable[..., DataFrame]] = {
     "flow_by_destination": flows.monthly_flow_by_state,

@@ -45,6 +45,9 @@ RECORDS = declare(
     visatype=TEXT,
 )
 
+_CONVERTED = {"arrdate": DATE, "depdate": DATE, "biryear": INT}
+STAGED_RECORDS = declare(**{field.name: _CONVERTED.get(field.name, field.dataType) for field in RECORDS})
+
 CITIES = declare(
     city=TEXT,
     state=TEXT,
@@ -82,6 +85,17 @@ AIRPORT_DIMENSION = declare(
     longitude=TEXT,
 )
 
+CITY_DIMENSION = declare(
+    port_code=TEXT,
+    city_name=TEXT,
+    state_code=TEXT,
+    male_population=BIGINT,
+    female_population=BIGINT,
+    total_population=BIGINT,
+    number_of_veterans=BIGINT,
+    num_foreign_born=BIGINT,
+)
+
 LABEL_LINES = declare(line_no=BIGINT, line=TEXT)
 
 FILE_LINES = declare(file_name=TEXT, line_no=BIGINT, line=TEXT)

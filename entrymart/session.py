@@ -21,6 +21,8 @@ MAX_SHUFFLE_PARTITIONS = 200_000
 # For partitions that last, as folders: the buckets of a table and the state of a stream.
 MAX_STORED_PARTITIONS = 4096
 
+_ACTIONS_AT_ONCE = 16
+
 _COMMON_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -74,6 +76,6 @@ def scoped_defaults(spark: SparkSession, defaults: Mapping[str, object]) -> Iter
 
 def run_side_by_side(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions together and return their results. A failure is raised once all have ended."""
-    with ThreadPoolExecutor(max(1, len(actions))) as pool:
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
         outcomes = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [outcome.result() for outcome in outcomes]

@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from entrymart import schemas
-from entrymart.session import MAX_STORED_PARTITIONS, partitions_for
 from entrymart.sources.delimited import DelimitedFormat, airport_format, city_format
 from entrymart.sources.records import choose_records
 from entrymart.sources.text_lines import read_text_lines
-from entrymart.storage.files import Location
 
 
 class Inputs(Protocol):
@@ -111,10 +109,6 @@ class TableFolder:
         """Where the named table lies."""
         return f"{self.folder}/{table}.parquet"
 
-    def buckets_for(self, table: str) -> int:
-        """A number of buckets that suits a keyed table as large as the named one."""
-        return partitions_for(self.spark, Location(self.spark, self.path(table)).size(), MAX_STORED_PARTITIONS)
-
     def locations(self) -> InputLocations:
         """This folder as the input settings of the batch job."""
         return InputLocations(*map(self.path, ("i94_records", "label_lines", "city_demographics", "airport_codes")))

@@ -41,4 +41,5 @@ def read_sas7bdat(spark: SparkSession, path: str, schema: StructType, split_byte
     stored = schemas.declare(**{name: schemas.TEXT if text else schemas.DOUBLE for name, text in is_text.items()})
     in_arrow = pa.schema({name: pa.string() if text else pa.float64() for name, text in is_text.items()})
     decode = partial(sas_pages.decode_ranges, schema=in_arrow)
-    return schemas.conform(ranges.repartitionByRange(ranges.count(), "path", "start").mapInArrow(decode, stored), schema)
+    one_task_each = ranges.repartitionByRange(ranges.count(), "path", "start")
+    return schemas.conform(one_task_each.mapInArrow(decode, stored), schema)

@@ -59,7 +59,8 @@ def decode_ranges(ranges: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterat
                     frame = frame.rename(columns=str.lower)
                     if missing := [name for name in schema.names if name.lower() not in frame]:
                         raise ValueError(f"{part['path']} lacks the columns {', '.join(missing)}")
-                    yield pa.record_batch([_column(frame[field.name.lower()], field) for field in schema], schema=schema)
+                    columns = [_column(frame[field.name.lower()], field) for field in schema]
+                    yield pa.record_batch(columns, schema=schema)
 
 
 def _column(values: pd.Series, field: pa.Field) -> pa.Array:

@@ -1,5 +1,6 @@
 """Folders and small marker files, through the Hadoop file system that the session is set up for."""
 
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
@@ -60,9 +61,19 @@ class Location:
         """When the file was last written, in seconds since 1970."""
         return self.file_system.getFileStatus(self.hadoop_path).getModificationTime() / 1000
 
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self.file_system.open(self.hadoop_path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Write or overwrite a small file, and make the folders above it."""
+        with closing(self.file_system.create(self.hadoop_path, True)) as stream:
+            stream.write(text.encode())
+
     def touch(self) -> None:
-        """Write an empty marker file, and the folders above it."""
-        self.file_system.create(self.hadoop_path, True).close()
+        """Write an empty marker file."""
+        self.write_text("")
 
     def claim(self) -> bool:
         """Write an empty marker file unless it exists, and say whether this call made it."""

@@ -1,67 +1,98 @@
-"""Merging by key into a Parquet table, rewriting only the buckets that hold a changed key."""
-
-from collections.abc import Callable, Collection, Sequence
+"""Merging by key into a Parquet table, rewriting only the buckets that hold a changed key.
+
+Each bucket has two folders, its sides. A merge reads the current side and overwrites the other;
+then a small manifest makes all new sides current at once. So rows are written only once, a merge
+that is stopped changes nothing, and readers never see half a merge. A table has one writer at a time.
+"""
+
+import json
+import math
+from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import suppress
+from dataclasses import asdict, dataclass, field
 from functools import partial
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from entrymart import schemas
 from entrymart.operators.joins import filter_by_keys, fits_broadcast, row_bytes
-from entrymart.storage.partitioned import PartitionedTable
+from entrymart.session import MAX_STORED_PARTITIONS
+from entrymart.storage.files import Location
 from entrymart.storage.scratch import scratch
 
 Resolver = Callable[[DataFrame, DataFrame], DataFrame]
 
-DEFAULT_BUCKETS = 64
+ROWS_PER_BUCKET = 4_000_000
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """How rows are dealt into ``count`` buckets: by a hash of their key, unless ``run_length`` is set.
+
+    Runs suit a single numeric key that is issued in order. That many consecutive values share a
+    bucket, so changes to recent rows leave the old buckets alone.
+    """
+
+    count: int = 64
+    run_length: int | None = None
+
+    @classmethod
+    def suited_to(cls, rows: DataFrame, *, in_runs: bool = False) -> Self:
+        """Buckets for a table that will be about as long as ``rows``."""
+        total, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+        count = min(max(math.ceil(total / ROWS_PER_BUCKET), cores), MAX_STORED_PARTITIONS)
+        return cls(count, total // count + 1 if in_runs else None)
+
+    def of(self, keys: Sequence[str]) -> Column:
+        """The ``bucket`` of a row with these key columns."""
+        place = F.expr(f"{keys[0]} div {self.run_length}") if self.run_length else F.xxhash64(*keys)
+        return F.pmod(place, F.lit(self.count)).cast("int").alias("bucket")
+
+
+@dataclass(frozen=True)
+class _Manifest:
+    """A version of a table: the current side, 0 or 1, of each bucket that has rows."""
+
+    buckets: Buckets
+    version: int = 0
+    sides: Mapping[int, int] = field(default_factory=dict)
 
-_BUCKET = "bucket"
-# Runs of a sequential key grow with the table, up to about as many rows as fill one bucket.
-_RUN_PER_BUCKET, _LONGEST_RUN = 1 << 12, 1 << 22
+    @classmethod
+    def from_json(cls, text: str) -> Self:
+        content = json.loads(text)
+        sides = {int(bucket): side for bucket, side in content["sides"].items()}
+        return cls(Buckets(**content["buckets"]), content["version"], sides)
 
 
+@dataclass(frozen=True)
 class KeyedTable:
     """A table whose rows are inserted, replaced and removed by ``keys``; a key may have several rows.
 
-    Rows lie in folders by a hash of the keys. A ``sequential`` key is one number that is issued in
-    order; runs of it share a bucket, so that changes to recent rows leave old buckets alone. The
-    number of buckets is recorded when the table is first opened, and ``buckets`` is ignored later.
+    ``buckets`` applies to a new table. One that exists keeps those with which it was first written.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        keys: Sequence[str],
-        buckets: int = DEFAULT_BUCKETS,
-        sequential: bool = False,
-    ):
-        self.spark = spark
-        self.keys = list(keys)
-        self._columns = schema.names
-        self._table = PartitionedTable(spark, path, schemas.declare(schema, bucket=schemas.INT), (_BUCKET,))
-        buckets = self._bucket_count(buckets)
-        run_length = min(_RUN_PER_BUCKET * buckets, _LONGEST_RUN)
-        placement = [F.expr(f"{self.keys[0]} div {run_length}")] if sequential else self.keys
-        self._bucket = F.pmod(F.xxhash64(*placement), F.lit(buckets)).cast("int")
+    spark: SparkSession
+    path: str
+    schema: StructType
+    keys: Sequence[str]
+    buckets: Buckets = Buckets()
 
     def read(self) -> DataFrame:
-        """The stored rows; none before the first write."""
-        if not self._table.location.exists():
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._table.schema)
-            return self.spark.range(0).select(*nulls).drop(_BUCKET)
-        return self._table.read().drop(_BUCKET)
+        """The rows as of now. They stay readable through the next merge, but not the one after it."""
+        return self._read(self._manifest().sides)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        self._table.overwrite(self._bucketed(rows))
-        (self._table.meta / "loaded").touch()
+    def is_empty(self) -> bool:
+        """Whether the table has no rows, as before its first write."""
+        return not self._manifest().sides
 
-    def is_loaded(self) -> bool:
-        """Whether an `overwrite` of this table has ever run to its end."""
-        return (self._table.meta / "loaded").exists()
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the whole table. If this is stopped, the table is empty."""
+        emptied = self._commit(self._manifest(), {})
+        self._write(rows, emptied, "static")
+        names = (self._location / "rows/side=0").names()
+        self._commit(emptied, {int(name.removeprefix("bucket=")): 0 for name in names})
 
     def merge(self, changes: DataFrame, resolve: Resolver | None = None, remove_if: Column | None = None) -> None:
         """Replace the stored rows of every key that occurs in ``changes``; null is a key like any other.
@@ -70,54 +101,71 @@ class KeyedTable:
         for each key, or else the changes themselves. Changes that meet ``remove_if`` only remove.
         Merging the same changes again, as after a stop, leaves the same table.
         """
-        self._table.recover()
+        if resolve and remove_if is not None:
+            raise ValueError("A merge takes either resolve or remove_if, not both")
+        stays = F.lit(True) if remove_if is None else ~remove_if.eqNullSafe(True)
         with scratch(self.spark, "merge") as folder:
-            self._merge_stored(folder.keep(changes), resolve, F.lit(True) if remove_if is None else ~remove_if)
+            self._merge(folder.keep(changes), resolve, stays)
 
-    def _merge_stored(self, changes: DataFrame, resolve: Resolver | None, stays: Column) -> None:
-        changed_keys, incoming = changes.select(*self.keys), changes.where(stays).select(*self._columns)
+    def _merge(self, changes: DataFrame, resolve: Resolver | None, stays: Column) -> None:
+        current = self._manifest()
+        bucket, changed_keys = current.buckets.of(self.keys), changes.select(*self.keys)
         per_bucket = (
-            changes.groupBy(self._bucket.alias(_BUCKET))
-            .agg(F.bool_or(stays).alias("refilled"), F.sum(row_bytes(changed_keys)).alias("key_bytes"))
+            changes.groupBy(bucket)
+            .agg(F.bool_or(stays).alias("filled"), F.sum(row_bytes(changed_keys)).alias("key_bytes"))
             .collect()
         )
-        touched = self._stored_buckets() & {row.bucket for row in per_bucket}
-        if not touched:
-            rows = resolve(incoming.limit(0), incoming) if resolve else incoming
-            self._table.overwrite_partitions(self._bucketed(rows))
+        if not per_bucket:
             return
 
-        stored = self._table.read()
+        touched = {row.bucket: current.sides[row.bucket] for row in per_bucket if row.bucket in current.sides}
         small = fits_broadcast(changed_keys, sum(row.key_bytes for row in per_bucket))
-        stored_rows = partial(filter_by_keys, stored.where(_in_buckets(touched)), changed_keys, small=small)
-        if resolve:
-            incoming = resolve(stored_rows(present=True).drop(_BUCKET), incoming)
+        stored_rows = partial(filter_by_keys, self._read(touched), changed_keys, small=small)
         kept = stored_rows(present=False)
-        rows = kept.unionByName(self._bucketed(incoming))
-
-        # Overwriting partitions can't express one that has no rows left.
-        if _any_without_rows(kept, touched - {row.bucket for row in per_bucket if row.refilled}):
-            self._table.rewrite(rows.unionByName(stored.where(~_in_buckets(touched))), whole_table=True)
-        else:
-            self._table.rewrite(rows)
-
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self._columns, self._bucket.alias(_BUCKET))
-
-    def _stored_buckets(self) -> set[int]:
-        prefix = f"{_BUCKET}="
-        return {int(name.removeprefix(prefix)) for name in self._table.location.names() if name.startswith(prefix)}
-
-    def _bucket_count(self, wanted: int) -> int:
-        recorded = self._table.meta / "buckets"
-        if not recorded.names():
-            (recorded / str(wanted)).touch()
-        return int(recorded.names()[0])
-
-
-def _in_buckets(buckets: Collection[int]) -> Column:
-    return F.expr(f"{_BUCKET} IN ({', '.join(map(str, sorted(buckets)))})")
-
-
-def _any_without_rows(rows: DataFrame, buckets: set[int]) -> bool:
-    return bool(buckets) and rows.where(_in_buckets(buckets)).select(_BUCKET).distinct().count() < len(buckets)
+        incoming = resolve(stored_rows(present=True), changes) if resolve else changes.where(stays)
+        self._write(kept.unionByName(incoming.select(*kept.columns)), current, "dynamic")
+
+        filled = {row.bucket for row in per_bucket if row.filled}
+        if only_removals := touched.keys() - filled:
+            survivors = kept.select(bucket).where(_bucket_among(only_removals)).distinct()
+            filled.update(row.bucket for row in survivors.collect())
+        untouched = {number: side for number, side in current.sides.items() if number not in touched}
+        self._commit(current, untouched | {number: 1 - current.sides.get(number, 1) for number in filled})
+
+    @property
+    def _location(self) -> Location:
+        return Location(self.spark, self.path)
+
+    def _read(self, sides: Mapping[int, int]) -> DataFrame:
+        if not sides:
+            return self.spark.range(0).to(self.schema).limit(0)
+        folders = ((self._location / f"rows/side={side}/bucket={number}").uri for number, side in sides.items())
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def _write(self, rows: DataFrame, current: _Manifest, overwrite_mode: str) -> None:
+        """Write each bucket's rows to its spare side. Rebalancing splits a large bucket over several writers."""
+        spare_side = _bucket_among([number for number, side in current.sides.items() if side == 0]).cast("int")
+        placed = rows.select(*self.schema.names, current.buckets.of(self.keys)).withColumn("side", spare_side)
+        writer = placed.hint("rebalance", "bucket").write.option("partitionOverwriteMode", overwrite_mode)
+        writer.parquet((self._location / "rows").uri, mode="overwrite", partitionBy=["side", "bucket"])
+
+    def _manifest(self) -> _Manifest:
+        """The newer of the two manifest files. One that a stop left unfinished doesn't count."""
+        versions = [_Manifest(self.buckets)]
+        for file in map(self._manifest_file, (0, 1)):
+            if file.exists():
+                with suppress(json.JSONDecodeError):
+                    versions.append(_Manifest.from_json(file.read_text()))
+        return max(versions, key=lambda manifest: manifest.version)
+
+    def _commit(self, current: _Manifest, sides: Mapping[int, int]) -> _Manifest:
+        following = _Manifest(current.buckets, current.version + 1, sides)
+        self._manifest_file(following.version).write_text(json.dumps(asdict(following)))
+        return following
+
+    def _manifest_file(self, version: int) -> Location:
+        return self._location / f"manifest-{version % 2}.json"
+
+
+def _bucket_among(numbers: Collection[int]) -> Column:
+    return F.expr(f"bucket IN ({', '.join(map(str, sorted(numbers)))})") if numbers else F.lit(False)

@@ -3,22 +3,25 @@
 The folders are plain Parquet that any reader can open. A table has one writer at a time.
 """
 
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from entrymart import schemas
-from entrymart.session import scoped_defaults
+from entrymart.session import run_side_by_side, scoped_defaults
 from entrymart.storage.files import Location
 from entrymart.storage.scratch import OwnFolder
 
 # Rows that carry this column are written as one file per partition and value of it.
 FILE_SLOT = "_file_slot"
 
-# A journal entry is its rows, then a marker named after the overwrite mode in which to apply them.
-_ROWS, _SOME_PARTITIONS, _WHOLE_TABLE, _APPLIED = "rows", "dynamic", "static", "applied"
+# The parts of a journal entry, in the order in which they are written.
+_ROWS, _EMPTIED, _READY, _APPLIED = "rows", "emptied.json", "ready", "applied"
 
 
 @dataclass(frozen=True)
@@ -34,72 +37,79 @@ class PartitionedTable:
     def location(self) -> Location:
         return Location(self.spark, self.path)
 
-    @property
-    def meta(self) -> Location:
-        """The folder beside the table for what must outlive an overwrite of it."""
-        return self.location.beside(".meta")
-
-    def read(self) -> DataFrame:
-        """The stored rows, with the declared types and column order."""
-        return self._scan("parquet", self.schema).selectExpr(*(f"`{name}`" for name in self.schema.names))
+    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
+        """The stored rows, or those of some partition folders, with the declared types and column order."""
+        rows = self._scan("parquet", self.schema, folders).selectExpr(*(f"`{name}`" for name in self.schema.names))
+        return rows if folders is None or folders else rows.limit(0)
 
     def files(self) -> DataFrame:
-        """One row per data file: its ``path``, its ``length`` and its partition. No file is opened."""
+        """One row per data file: its ``folder``, its ``length`` and its partition. No file is opened."""
         file = StructType.fromDDL("path string, modificationTime timestamp, length bigint, content binary")
-        listing = self._scan("binaryFile", StructType([*file, *(self.schema[name] for name in self.partition_by)]))
-        return listing.select("path", "length", *self.partition_by)
+        partition = StructType([self.schema[name] for name in self.partition_by])
+        listing = self._scan("binaryFile", StructType([*file, *partition]))
+        return listing.select(F.regexp_replace("path", "/[^/]*$", "").alias("folder"), "length", *self.partition_by)
+
+    def folders_of(self, rows: DataFrame) -> list[str]:
+        """The existing folders of the partitions that occur in ``rows``."""
+        return self._folders(rows, present=True)
 
     def overwrite(self, rows: DataFrame, *, clustered: bool = False) -> None:
         """Replace the whole table. ``clustered`` rows come from a table partitioned alike and need no shuffle."""
         self.recover()
-        self._replace(rows if clustered else self._cluster(rows), _WHOLE_TABLE)
-
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows`` and leave the others."""
-        self.recover()
-        self._replace(self._cluster(rows), _SOME_PARTITIONS)
+        self._save(_overwriting(rows if clustered else self._cluster(rows)))
 
     def overwrite_branch(self, rows: DataFrame, *leading: int) -> None:
         """Replace all partitions whose first columns have the ``leading`` values by those of ``rows``."""
         self.recover()
         fixed = [f"{name}={value:d}" for name, value in zip(self.partition_by, leading)]
         inside = self._cluster(rows.where(" AND ".join(fixed))).drop(*self.partition_by[: len(fixed)])
-        branch = self.location / "/".join(fixed)
-        self._save(_overwriting(inside, _WHOLE_TABLE).partitionBy(*self.partition_by[len(fixed) :]), branch.uri)
+        self._save(_overwriting(inside), branch=fixed)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files."""
         self.recover()
-        self._save(self._cluster(rows).write.mode("append").partitionBy(*self.partition_by), self.path)
+        self._save(self._cluster(rows).write.mode("append"))
 
-    def rewrite(self, rows: DataFrame, *, whole_table: bool = False) -> None:
-        """Replace partitions, or the whole table, by rows that were computed from the table itself.
+    def rewrite(self, rows: DataFrame, replacing: Sequence[str] = ()) -> None:
+        """Replace the partitions that occur in ``rows``, which may be computed from the table itself.
 
-        Spark drops a partition before it moves the new one in, so a stop in between would lose
-        rows that exist nowhere else. They go to a journal first, from which `recover` finishes.
-        Call `recover` before reading the rows that a rewrite starts from.
+        Folders named in ``replacing`` that get no row are emptied. An unpartitioned table is
+        replaced whole. Spark drops a partition before it moves the new one in, so a stop in between
+        would lose rows that exist nowhere else. They go to a journal first, from which `recover`
+        finishes. Call `recover` before reading the rows that a rewrite starts from.
         """
         entry = OwnFolder(self._journal, "rewrite")
-        mode = _WHOLE_TABLE if whole_table else _SOME_PARTITIONS
         journalled = entry.keep(rows, _ROWS)
-        (entry.location / mode).touch()
-        self._replace(self._cluster(journalled), mode)
-        entry.remove(first=mode)
+        emptied = set(replacing).intersection(self._folders(journalled, present=False)) if replacing else ()
+        (entry.location / _EMPTIED).write_text(json.dumps(sorted(emptied)))
+        (entry.location / _READY).touch()
+        self._apply(entry.location)
+        entry.remove(first=_READY)
 
     def recover(self) -> None:
         """Finish a `rewrite` that was stopped midway, if there is one."""
         for name in self._journal.names():
             entry = self._journal / name
-            markers = set(entry.names())
-            if _APPLIED in markers:
-                continue
-            for mode in markers & {_SOME_PARTITIONS, _WHOLE_TABLE}:
-                self._replace(self._cluster(self.spark.read.parquet((entry / _ROWS).uri)), mode)
+            if (entry / _READY).exists() and not (entry / _APPLIED).exists():
+                self._apply(entry)
                 (entry / _APPLIED).touch()
 
     @property
     def _journal(self) -> Location:
-        return self.meta / "journal"
+        return self.location.beside(".journal")
+
+    def _apply(self, entry: Location) -> None:
+        rows = self.spark.read.parquet((entry / _ROWS).uri)
+        self._save(_overwriting(self._cluster(rows), "dynamic" if self.partition_by else "static"))
+        nothing = rows.drop(*self.partition_by, FILE_SLOT).limit(0)
+        emptied = json.loads((entry / _EMPTIED).read_text())
+        run_side_by_side(self.spark, [partial(_overwriting(nothing).parquet, folder) for folder in emptied])
+
+    def _folders(self, rows: DataFrame, *, present: bool) -> list[str]:
+        """The result is part of the listing that Spark holds in memory anyway."""
+        partition = F.struct(*self.partition_by).alias("partition")  # within a struct, null equals null
+        folders, occurring = self.files().select("folder", partition).distinct(), rows.select(partition).distinct()
+        return [row.folder for row in folders.join(occurring, "partition", "semi" if present else "anti").collect()]
 
     def _cluster(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together. Rebalancing splits a large partition over several writers."""
@@ -107,23 +117,21 @@ class PartitionedTable:
             return rows.repartition(*self.partition_by, FILE_SLOT).drop(FILE_SLOT)
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
-    def _replace(self, rows: DataFrame, mode: str) -> None:
-        self._save(_overwriting(rows, mode).partitionBy(*self.partition_by), self.path)
-
-    def _save(self, writer: DataFrameWriter, path: str) -> None:
+    def _save(self, writer: DataFrameWriter, branch: Sequence[str] = ()) -> None:
         # A small batch still makes a file in many folders, so it must not shrink to one task.
         spread = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"} if self.partition_by else {}
         with scoped_defaults(self.spark, spread):
-            writer.parquet(path)
+            writer.partitionBy(*self.partition_by[len(branch) :]).parquet("/".join([self.path, *branch]))
 
-    def _scan(self, file_format: str, schema: StructType) -> DataFrame:
+    def _scan(self, file_format: str, schema: StructType, folders: Sequence[str] | None = None) -> DataFrame:
         # By default Spark lists partition folders with one task each, which costs more than the listing.
         discovery = "spark.sql.sources.parallelPartitionDiscovery"
         listing = {f"{discovery}.parallelism": self.spark.sparkContext.defaultParallelism}
         if self.location.is_local():
             listing[f"{discovery}.threshold"] = 100_000
+        reader = self.spark.read.format(file_format).schema(schema)
         with scoped_defaults(self.spark, listing):
-            return self.spark.read.format(file_format).schema(schema).load(self.path)
+            return reader.load(list(folders), basePath=self.path) if folders else reader.load(self.path)
 
 
 class FactTable(PartitionedTable):
@@ -132,12 +140,12 @@ class FactTable(PartitionedTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, schemas.FACT, schemas.FACT_PARTITIONS)
 
-    def _scan(self, file_format: str, schema: StructType) -> DataFrame:
+    def _scan(self, file_format: str, schema: StructType, folders: Sequence[str] | None = None) -> DataFrame:
         # Folder names can't tell empty text from null, and a fact row's port is never null.
-        return super()._scan(file_format, schema).withColumn("port_code", F.coalesce("port_code", F.lit("")))
+        return super()._scan(file_format, schema, folders).withColumn("port_code", F.coalesce("port_code", F.lit("")))
 
 
-def _overwriting(rows: DataFrame, mode: str) -> DataFrameWriter:
+def _overwriting(rows: DataFrame, mode: str = "static") -> DataFrameWriter:
     return rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from entrymart.functions.rows import row_digest
+from entrymart.functions.rows import row_fingerprint
 from entrymart.operators.ranking import share_of_all
 from entrymart.plans.dimensions import PORT, CodeDimensions
 from entrymart.plans.fact import build_fact
@@ -19,7 +19,7 @@ from entrymart.streaming.sightings import first_sightings
 class FactIngest:
     """A fact table that is fed by a stream, and by nothing else.
 
-    The state holds a digest of every cleaned record, so a copy adds nothing however late it comes.
+    The state holds a fingerprint of every cleaned record, so a copy adds nothing however late it comes.
     Spark's file sink logs each batch's files, so a restart neither loses nor doubles rows.
 
     A stream with state has no adaptive execution to split a busy port. Instead each port gets a
@@ -35,10 +35,10 @@ class FactIngest:
 
     def start(self, records: DataFrame, run: StreamRun) -> StreamingQuery:
         """Start or resume on a stream of raw records."""
-        cleaned = clean_records(records)
-        unseen = first_sightings(cleaned.withColumn("digest", row_digest(cleaned.schema)), ["digest"])
-        fact = self._dims.join(build_fact(unseen, self._dims, "digest"), self._writers, ["port_code"], "left")
-        writer = F.pmod(F.hash("digest"), F.coalesce("writers", F.lit(1)))
+        fingerprint = row_fingerprint(records.columns)
+        unseen = first_sightings(clean_records(records).withColumns(fingerprint), list(fingerprint))
+        fact = self._dims.join(build_fact(unseen, self._dims, *fingerprint), self._writers, ["port_code"], "left")
+        writer = F.pmod(F.xxhash64(*fingerprint), F.coalesce("writers", F.lit(1)))
         spread = fact.repartition(*FACT_PARTITIONS, writer).select(*self._table.schema.names)
         sink = spread.writeStream.format("parquet").partitionBy(*FACT_PARTITIONS).option("path", self._table.path)
         return run.start(sink)

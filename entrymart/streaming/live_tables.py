@@ -19,7 +19,7 @@ from entrymart.plans.fact import fails, is_rejected, with_match_counts
 from entrymart.schemas import BIGINT, CITIES, DATE, TEXT, declare
 from entrymart.sources.delimited import DELIVERY_ORDER, city_format
 from entrymart.sources.text_lines import number_lines
-from entrymart.storage.keyed import DEFAULT_BUCKETS, KeyedTable
+from entrymart.storage.keyed import Buckets, KeyedTable
 from entrymart.streaming.run import StreamRun
 from entrymart.streaming.sightings import first_sightings
 
@@ -29,12 +29,11 @@ class LiveTable(ABC):
 
     schema: ClassVar[StructType]
     keys: ClassVar[tuple[str, ...]]
-    sequential_key: ClassVar[bool] = False
     # The columns of the stream that the table depends on.
     reads: ClassVar[tuple[str, ...]]
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self._table = KeyedTable(spark, path, self.schema, self.keys, buckets, self.sequential_key)
+    def __init__(self, spark: SparkSession, path: str, buckets: Buckets = Buckets()):
+        self._table = KeyedTable(spark, path, self.schema, self.keys, buckets)
 
     def start(self, stream: DataFrame, run: StreamRun) -> StreamingQuery:
         """Start or resume the upkeep from a stream of raw rows."""
@@ -79,7 +78,6 @@ class OpenStays(LiveTable):
 
     schema = declare(cicid=BIGINT, arrival_date=DATE, records=BIGINT)
     keys = ("cicid",)
-    sequential_key = True
     reads = ("cicid", "arrdate", "depdate")
 
     def _updates(self, stream: DataFrame) -> DataFrame:
@@ -100,7 +98,7 @@ class OpenStays(LiveTable):
 class _LookupTable(LiveTable, ABC):
     """A live table that holds the records against dimensions which stand still."""
 
-    def __init__(self, spark: SparkSession, path: str, dims: CodeDimensions, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str, dims: CodeDimensions, buckets: Buckets = Buckets()):
         super().__init__(spark, path, buckets)
         self._dims = dims
 

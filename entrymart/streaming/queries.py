@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from entrymart.plans.star import FACT_TABLE, StarSchema
 from entrymart.sources.inputs import TableFolder
+from entrymart.storage.keyed import Buckets
 from entrymart.storage.partitioned import FactTable
 from entrymart.storage.scratch import workspace
 from entrymart.streaming import live_tables
@@ -14,7 +15,7 @@ from entrymart.streaming.fact_ingest import FactIngest
 from entrymart.streaming.replay import replay
 
 # Counts per code and day stay small, however many records they count.
-_BUCKETS_FOR_COUNTS = 4
+_BUCKETS_FOR_COUNTS = Buckets(4)
 
 
 def stream_fact_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +39,8 @@ def stream_destination_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_open_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live list of visits without a recorded departure."""
-    tables = TableFolder(spark, data_dir)
-    return _backfill(tables.records, live_tables.OpenStays, tables.buckets_for("i94_records"))
+    records = TableFolder(spark, data_dir).records
+    return _backfill(records, live_tables.OpenStays, Buckets.suited_to(records, in_runs=True))
 
 
 def stream_reject_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,13 +51,12 @@ def stream_reject_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_demographics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest delivered figures per city and race."""
-    tables = TableFolder(spark, data_dir)
-    buckets = tables.buckets_for("demographic_file_lines")
-    return _backfill(tables.city_file_lines, live_tables.NewestCityFigures, buckets)
+    lines = TableFolder(spark, data_dir).city_file_lines
+    return _backfill(lines, live_tables.NewestCityFigures, Buckets.suited_to(lines))
 
 
 def _backfill(
-    rows: DataFrame, open_table: Callable[..., live_tables.LiveTable], buckets: int = _BUCKETS_FOR_COUNTS
+    rows: DataFrame, open_table: Callable[..., live_tables.LiveTable], buckets: Buckets = _BUCKETS_FOR_COUNTS
 ) -> DataFrame:
     folder = workspace(rows.sparkSession, "stream")
     table = open_table(rows.sparkSession, folder.path("table"), buckets=buckets)

@@ -1,17 +1,15 @@
 """From the raw inputs to a checked star schema in Parquet."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import SparkSession
 
-from entrymart.plans.star import StarSchema, register_views
+from entrymart.plans.star import FACT_TABLE, StarSchema, register_views
 from entrymart.quality.gate import enforce_quality
-from entrymart.session import partitions_for, run_side_by_side, scoped_defaults
+from entrymart.session import partitions_for, scoped_defaults
 from entrymart.sources.inputs import DeliveredInputs, InputLocations
 from entrymart.storage.files import Location
-from entrymart.storage.scratch import scratch
-from entrymart.storage.star_store import StarStore
+from entrymart.warehouse.store import StarStore
 
 log = logging.getLogger(__name__)
 
@@ -19,21 +17,17 @@ log = logging.getLogger(__name__)
 def build_star_schema(spark: SparkSession, inputs: InputLocations, output: str) -> StarStore:
     """Build the eight tables, check them, and only then overwrite their folders under ``output``.
 
-    A failed check raises `QualityError` and leaves earlier output as it was. Each table is computed
-    once, into shared scratch space, so what is stored is exactly what was checked. Afterwards the
-    staged and the stored tables are views of the session.
+    A failed check raises `QualityError` and leaves earlier output as it was. Afterwards the staged
+    and the stored tables are views of the session.
     """
     star = StarSchema(DeliveredInputs(spark, inputs))
     store = StarStore(spark, output)
     store.ensure_apart_from(inputs.paths())
     input_bytes = sum(Location(spark, path).size() for path in inputs.paths())
-    sizing = {"spark.sql.shuffle.partitions": partitions_for(spark, input_bytes)}
-    with scoped_defaults(spark, sizing), scratch(spark, "star") as folder:
-        pending = {name: rows for name, rows in star.tables().items() if name not in star.dims.tables}
-        computed = run_side_by_side(spark, [partial(folder.keep, rows, name) for name, rows in pending.items()])
-        tables = {**star.dims.tables, **dict(zip(pending, computed))}
-        enforce_quality(tables)
+    with scoped_defaults(spark, {"spark.sql.shuffle.partitions": partitions_for(spark, input_bytes)}):
+        # Copies decide no check. Leaving them in, the checks scan five columns and shuffle no record.
+        enforce_quality({**star.dimensions(), FACT_TABLE: star.fact_with_copies})
         log.info("The checks passed; storing the star schema under %s", output)
-        store.write(tables)
+        store.write(star.tables())
     register_views({**star.staged_tables(), **store.tables()})
     return store

@@ -11,10 +11,10 @@ from pyspark.sql import SparkSession
 from entrymart.session import run_side_by_side
 from entrymart.settings import Settings
 from entrymart.storage.files import Location
-from entrymart.storage.star_store import StarStore
 from entrymart.warehouse.build import build_star_schema
 from entrymart.warehouse.lease import RunLease
 from entrymart.warehouse.refresh import TARGET_TABLES, load_table, publish
+from entrymart.warehouse.store import StarStore
 from entrymart.warehouse.targets import open_warehouse
 
 Step = Callable[[], object]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from entrymart.operators.unions import union_labelled
 from entrymart.plans.star import FACT_TABLE, TABLE_KEYS
 from entrymart.session import run_side_by_side
-from entrymart.storage.star_store import StarStore
+from entrymart.warehouse.store import StarStore
 from entrymart.warehouse.targets import Warehouse
 
 # The warehouse's tables, each with the table of the star schema that fills it.

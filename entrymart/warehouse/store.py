@@ -6,12 +6,19 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from entrymart import schemas
 from entrymart.plans.dimensions import LOOKUPS, CodeDimensions
 from entrymart.plans.star import FACT_TABLE, TABLE_KEYS, register_views
 from entrymart.session import run_side_by_side
 from entrymart.storage.files import Location
 from entrymart.storage.partitioned import FactTable, PartitionedTable
 
+_DIMENSIONS = {
+    **{lookup.table: schemas.declare(**dict.fromkeys(lookup.columns, schemas.TEXT)) for lookup in LOOKUPS},
+    "dim_airport": schemas.AIRPORT_DIMENSION,
+    "dim_city_demographics": schemas.CITY_DIMENSION,
+}
+
 
 @dataclass(frozen=True)
 class StarStore:
@@ -30,11 +37,11 @@ class StarStore:
 
     def read(self, table: str) -> DataFrame:
         """The rows of one table. Filters on the fact's year, month or port skip the other folders."""
-        return self.fact.read() if table == FACT_TABLE else self.spark.read.parquet(self.path(table))
+        return self._table(table).read()
 
     def tables(self) -> dict[str, DataFrame]:
         """All eight tables by name."""
-        return dict(zip(TABLE_KEYS, run_side_by_side(self.spark, [partial(self.read, name) for name in TABLE_KEYS])))
+        return {name: self.read(name) for name in TABLE_KEYS}
 
     def dims(self) -> CodeDimensions:
         """The five code dimensions, ready for lookups."""
@@ -53,8 +60,8 @@ class StarStore:
 
     def write(self, tables: Mapping[str, DataFrame], *, clustered: bool = False) -> None:
         """Overwrite the given tables, side by side. ``clustered`` tables were read from another store."""
-        run_side_by_side(self.spark, [partial(self._write, name, rows, clustered) for name, rows in tables.items()])
+        writes = [partial(self._table(name).overwrite, rows, clustered=clustered) for name, rows in tables.items()]
+        run_side_by_side(self.spark, writes)
 
-    def _write(self, name: str, rows: DataFrame, clustered: bool) -> None:
-        table = self.fact if name == FACT_TABLE else PartitionedTable(self.spark, self.path(name), rows.schema)
-        table.overwrite(rows, clustered=clustered)
+    def _table(self, name: str) -> PartitionedTable:
+        return self.fact if name == FACT_TABLE else PartitionedTable(self.spark, self.path(name), _DIMENSIONS[name])
