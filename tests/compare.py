@@ -48,6 +48,11 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
     assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}"
 
 
+def data_files(folder: str | Path) -> set[Path]:
+    """The Parquet files under a folder. Each write uses new names, so a file that is still there was not rewritten."""
+    return set(Path(folder).rglob("part-*.parquet"))
+
+
 def _sorted_rows(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=_order)
 
