@@ -15,7 +15,7 @@ from entrymart.maintenance.airports import AirportTable
 from entrymart.maintenance.code_lists import apply_revision, diff_code_lists
 from entrymart.maintenance.compaction import compact
 from entrymart.maintenance.current_fact import CurrentFact
-from entrymart.maintenance.reload import reload_month
+from entrymart.maintenance.reload import reload_late_partitions, reload_month
 from entrymart.quality.gate import QualityError, enforce_quality
 from entrymart.quality.quarantine import REJECTS_TABLE, quarantine_lines, quarantine_records
 from entrymart.queries import named_queries
@@ -88,6 +88,10 @@ class Commands:
         """Replace one month of the stored fact from the raw records."""
         reload_month(self.store.fact, self.inputs.records, self.store.dims(), self.args.year, self.args.month)
 
+    def reload_late(self) -> None:
+        """Replace the partitions of the stored fact that have records filed since a day, and show them."""
+        self._deliver(reload_late_partitions(self.store.fact, self.inputs.records, self.store.dims(), self.args.since))
+
     def compact(self) -> None:
         """Merge the small files of the stored fact."""
         compact(self.store.fact, self.args.target_mb << 20)
@@ -186,6 +190,7 @@ def build_parser() -> argparse.ArgumentParser:
     reload = command(Commands.reload_month)
     reload.add_argument("year", type=int)
     reload.add_argument("month", type=int)
+    command(Commands.reload_late, delivers=True).add_argument("since", type=date.fromisoformat, help="as YYYY-MM-DD")
     command(Commands.compact).add_argument("--target-mb", type=int, default=128)
     command(Commands.diff_codes, "code_list", delivers=True)
     command(Commands.revise_codes, "code_list", delivers=True)

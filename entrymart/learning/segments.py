@@ -28,6 +28,7 @@ def season_segments(fact: DataFrame, segments: int = 5, attempts: int = 6) -> Da
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*SHARES.values())))
-    runs = [KMeans(k=segments, seed=seed, tol=0.0, maxIter=300, predictionCol="segment") for seed in range(attempts)]
-    models = run_side_by_side(fact.sparkSession, [partial(run.fit, points) for run in runs])
+    # Unlike the block solver, the row solver copes with fewer different profiles than segments.
+    kmeans = partial(KMeans, k=segments, tol=0.0, maxIter=300, solver="row", predictionCol="segment")
+    models = run_side_by_side(fact.sparkSession, [partial(kmeans(seed=seed).fit, points) for seed in range(attempts)])
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

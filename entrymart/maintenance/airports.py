@@ -1,6 +1,6 @@
 """The airport dimension, kept current from delivered airport files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from entrymart import schemas
@@ -35,11 +35,33 @@ class AirportTable:
 
     def merge(self, lines: DataFrame, separator: str = ";") -> None:
         """Let the newest sound line of each ident replace all its rows, nulls included, or insert it."""
-        updates = clean_airports(airport_format(separator).sound_rows(lines)).where("ident IS NOT NULL")
-        newest = latest_row(updates, ["ident"], DELIVERY_ORDER)
+        newest = latest_row(_updates(lines, separator), ["ident"], DELIVERY_ORDER)
         self._table.merge(newest.withColumn("outcome", F.lit("inserted")), _newest)
 
 
+def airport_versions(lines: DataFrame, separator: str = ";") -> DataFrame:
+    """The history that a merge overwrites: one row per state that an airport went through in the deliveries.
+
+    A ``version`` holds from the file ``valid_from`` up to, not including, the file ``valid_until``,
+    which is null for the current one. A file that repeats the state before it starts no version.
+    Only an ident's last line in each file counts, so the windows see it at most once per delivery.
+    """
+    columns = schemas.AIRPORT_DIMENSION.names
+    content, in_order = F.struct(*columns), Window.partitionBy("ident").orderBy("file_name")
+    delivered = latest_row(_updates(lines, separator), ["ident", "file_name"], ["line_no"])
+    changes = delivered.withColumn("repeated", content.eqNullSafe(F.lag(content).over(in_order))).where("NOT repeated")
+    return changes.select(
+        *columns,
+        F.row_number().over(in_order).alias("version"),
+        F.col("file_name").alias("valid_from"),
+        F.lead("file_name").over(in_order).alias("valid_until"),
+    )
+
+
+def _updates(lines: DataFrame, separator: str) -> DataFrame:
+    return clean_airports(airport_format(separator).sound_rows(lines)).where("ident IS NOT NULL")
+
+
 def _newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     contenders = stored.withColumn("is_stored", F.lit(True)).unionByName(incoming.withColumn("is_stored", F.lit(False)))
     ranked = F.struct(*DELIVERY_ORDER, "is_stored", "outcome", *schemas.AIRPORT_DIMENSION.names)

@@ -8,7 +8,7 @@ from entrymart.operators.joins import join_lookup
 from entrymart.operators.unions import union_labelled
 from entrymart.plans.demographics import city_demographics_dimension
 from entrymart.plans.dimensions import LOOKUPS, CodeDimensions, Lookup
-from entrymart.plans.fact import build_fact, entry_period, fact_rows, rejection_reasons, with_match_counts
+from entrymart.plans.fact import build_fact, fact_rows, rejection_reasons, with_match_counts, with_partition
 from entrymart.plans.staging import clean_records
 from entrymart.quality.quarantine import REJECTS_TABLE
 from entrymart.sources.codelist import parse_code_list
@@ -96,7 +96,7 @@ def _mark(lookup: Lookup) -> str:
 def _revise_fact(table: FactTable, affected: DataFrame, changes: _Changes, dims: CodeDimensions) -> None:
     table.recover()
     in_either_fact = affected.where("rows_before > 0 OR rows_after > 0")
-    folders = table.folders_of(in_either_fact.withColumns({**entry_period(), "port_code": F.col("i94port")}))
+    folders = table.folders_of(with_partition(in_either_fact))
     stored = table.read(folders)
     with_values = stored.select("*", *(lookup.key(F.col(lookup.fact_column)) for lookup in LOOKUPS))
     unaffected = changes.select(with_values, affected=False).select(*stored.columns)

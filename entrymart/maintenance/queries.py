@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entrymart.maintenance.airports import AirportTable
+from entrymart.maintenance.airports import AirportTable, airport_versions
 from entrymart.maintenance.code_lists import apply_revision, diff_code_lists
 from entrymart.maintenance.compaction import compact, partition_files
 from entrymart.maintenance.current_fact import CurrentFact, filed_date
-from entrymart.maintenance.reload import reload_month
+from entrymart.maintenance.reload import filed_since, reload_late_partitions, reload_month
+from entrymart.operators.unions import combine_by_key
 from entrymart.plans.fact import build_fact
 from entrymart.plans.staging import stage_records
 from entrymart.plans.star import FACT_TABLE, StarSchema
@@ -34,6 +35,16 @@ def fact_month_reload(
     return partitions.agg(F.count("*").alias("row_count"), F.count("departure_date").alias("with_departure"))
 
 
+def late_filing_reload(spark: SparkSession, data_dir: str, since: date = date(2017, 1, 1)) -> DataFrame:
+    """Load what was filed before a day, then reload the partitions with later filings; report each partition."""
+    star = StarSchema.from_folder(spark, data_dir)
+    records, table = star.inputs.records, FactTable(spark, workspace(spark, "reload").path(FACT_TABLE))
+    table.overwrite(build_fact(stage_records(records.where(~filed_since(since))), star.dims))
+    reloaded = reload_late_partitions(table, records, star.dims, since).withColumn("reloaded", F.lit(True))
+    sizes = table.read().groupBy(*FACT_PARTITIONS).agg(F.count("*").alias("row_count"))
+    return combine_by_key(FACT_PARTITIONS, sizes, reloaded).fillna(False)
+
+
 def fact_daily_upsert(spark: SparkSession, data_dir: str, day: date = date(2016, 12, 30)) -> DataFrame:
     """Merge the filings before, of and after a day, that day's twice as after a stop; return the current fact."""
     tables = TableFolder(spark, data_dir)
@@ -54,6 +65,11 @@ def airport_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return airports.read()
 
 
+def airport_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state that an airport went through in the delivered files, with the files between which it held."""
+    return airport_versions(TableFolder(spark, data_dir).airport_file_lines)
+
+
 def codelist_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the revised code list adds, removes or renames."""
     tables = TableFolder(spark, data_dir)
@@ -81,7 +97,4 @@ def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     after = partition_files(table).select(*FACT_PARTITIONS, F.col("files").alias("files_after"))
     rows = table.read().groupBy(*FACT_PARTITIONS)
     rows = rows.agg(F.count("*").alias("row_count"), F.count_distinct("cicid").alias("visits"))
-    figures = rows.unionByName(before, allowMissingColumns=True).unionByName(after, allowMissingColumns=True)
-    return figures.groupBy(*FACT_PARTITIONS).agg(
-        *(F.max(name).alias(name) for name in ("row_count", "visits", "files_before", "files_after"))
-    )
+    return combine_by_key(FACT_PARTITIONS, rows, before, after)

@@ -1,12 +1,16 @@
-"""Reloading one month of the stored fact after late records have come in."""
+"""Reloading parts of the stored fact after late records have come in."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from entrymart.operators.joins import filter_by_keys, fits_broadcast
 from entrymart.plans.dimensions import CodeDimensions
-from entrymart.plans.fact import build_fact
-from entrymart.plans.staging import stage_records
+from entrymart.plans.fact import build_fact, with_partition
+from entrymart.plans.staging import clean_records, stage_records
 from entrymart.storage.partitioned import FactTable
+from entrymart.storage.scratch import checkpointed
 
 
 def reload_month(table: FactTable, records: DataFrame, dims: CodeDimensions, year: int, month: int) -> None:
@@ -20,3 +24,21 @@ def reload_month(table: FactTable, records: DataFrame, dims: CodeDimensions, yea
     in_year = (F.col("i94yr") >= year) & (F.col("i94yr") < year + 1)
     in_month = (F.col("i94mon") >= month) & (F.col("i94mon") < month + 1)
     table.overwrite_branch(build_fact(stage_records(records.where(in_year & in_month)), dims), year, month)
+
+
+def filed_since(day: date) -> Column:
+    """Whether a raw record was filed on or after the day. It compares text, which a Parquet scan can skip by."""
+    return F.isnotnull("dtadfile") & (F.col("dtadfile") >= f"{day:%Y%m%d}")
+
+
+def reload_late_partitions(table: FactTable, records: DataFrame, dims: CodeDimensions, since: date) -> DataFrame:
+    """Bring a fact that holds all filings before ``since`` up to date; return the partitions that this took.
+
+    Only the partitions that gain a row are staged and written again. That is the daily load for a
+    fact too large to rebuild, and it is safe to repeat.
+    """
+    late = build_fact(clean_records(records.where(filed_since(since))), dims)
+    partitions = checkpointed(late.select(*table.partition_by).distinct())
+    in_them = filter_by_keys(with_partition(records), partitions, present=True, small=fits_broadcast(partitions))
+    table.overwrite_partitions(build_fact(stage_records(in_them.select(*records.columns)), dims))
+    return partitions

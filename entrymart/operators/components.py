@@ -45,12 +45,12 @@ def connected_components(
 def _contract(edges: DataFrame, seed: int, edges_at_once: int) -> DataFrame:
     """Each ``node`` with every ``root`` that it got, and the least of these as ``label``.
 
-    Rebalancing keeps a node's edges together but splits those of a hub. The window then sees a
-    node once per piece, not once per edge.
+    Rebalancing keeps a node's edges together but splits those of a hub, and sorting makes a retried
+    task find the same pieces. The window sees a node once per piece, not once per edge.
     """
     # The hash of a single bigint is one-to-one, so ranks never tie.
     ranks = (f"xxhash64({seed}, {end}) AS {end}_rank" for end in "ab")
     find_pieces = partial(edge_batches.find_pieces, edges_at_once=edges_at_once)
-    ranked = edges.hint("rebalance", "a").selectExpr("a", "b", *ranks)
+    ranked = edges.hint("rebalance", "a").sortWithinPartitions("a", "b").selectExpr("a", "b", *ranks)
     members = ranked.mapInArrow(find_pieces, "node bigint, root bigint").repartition("node").distinct()
     return members.withColumn("label", F.min("root").over(Window.partitionBy("node")))

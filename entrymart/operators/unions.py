@@ -1,7 +1,7 @@
 """Stacking the reports on several tables into one."""
 
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,3 +15,9 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 def union_labelled(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of all tables, each led by its table's name in column ``label``."""
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
+
+
+def combine_by_key(keys: Sequence[str], *tables: DataFrame) -> DataFrame:
+    """The columns of tables that have a row per key, next to each other: an outer join in which null equals null."""
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    return stacked.groupBy(*keys).agg(*(F.max(name).alias(name) for name in stacked.columns if name not in keys))

@@ -120,7 +120,9 @@ class CodeDimensions:
         return cls(chosen, fits_broadcast(union_all(texts)))
 
     def __getitem__(self, lookup: Lookup) -> DataFrame:
-        return self.tables[lookup.table]
+        """One dimension. A small one comes as a single partition, so aggregates over it need no shuffle."""
+        table = self.tables[lookup.table]
+        return table.coalesce(1) if self.small else table
 
     def keyed_codes(self, lookup: Lookup) -> DataFrame:
         """For each dimension row, the value that matches it and its code, named as in record and fact."""

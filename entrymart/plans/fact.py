@@ -29,6 +29,11 @@ def entry_period() -> dict[str, Column]:
     return {"entry_year": whole_part(F.col("i94yr")), "entry_month": whole_part(F.col("i94mon"))}
 
 
+def with_partition(records: DataFrame) -> DataFrame:
+    """Add to raw or staged records the three columns that name their partition of the fact."""
+    return records.withColumns({**entry_period(), "port_code": F.col("i94port")})
+
+
 def build_fact(staged: DataFrame, dims: CodeDimensions, *carried: str) -> DataFrame:
     """The staged records whose five codes are all known, once per combination of matching dimension rows.
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from entrymart.plans.calendar import date_dimension
 from entrymart.plans.demographics import city_figures_with_ports
 from entrymart.plans.dimensions import COUNTRY, MODE, PORT, STATE, VISA, code_dimension
 from entrymart.plans.staging import stage_cities
@@ -65,6 +66,11 @@ def dim_city_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     return StarSchema.from_folder(spark, data_dir).city_demographics
 
 
+def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that occur in the fact, with their week, quarter and fiscal year."""
+    return date_dimension(StarSchema.from_folder(spark, data_dir).fact_with_copies)
+
+
 def city_demographics_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's figures once, with the number of its ports."""
     star = StarSchema.from_folder(spark, data_dir)

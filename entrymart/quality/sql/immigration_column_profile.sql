@@ -14,5 +14,6 @@ SELECT column_name,
     count(cell) AS distinct_values,
     coalesce(max(n) FILTER (cell IS NOT NULL), 0) AS top_value_rows,
     (max(length(cell)) FILTER (is_text))::INT AS max_length
-FROM (SELECT *, count(*) AS n FROM cells GROUP BY ALL)
+FROM (SELECT column_name FROM (DESCRIBE i94_records))
+LEFT JOIN (SELECT *, count(*) AS n FROM cells GROUP BY ALL) USING (column_name)
 GROUP BY ALL

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from entrymart.analytics import airports, carriers, cities, flows, linkage, stays, summaries, travelers, trends
 from entrymart.learning import nowcast, segments
+from entrymart.plans.calendar import date_dimension
 from entrymart.plans.fact import rejected_records, widen_fact
 from entrymart.plans.staging import stage_records
 from entrymart.quality import audits, codes, gate, profiles
@@ -51,6 +52,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "nearest_large_airport": airports.nearest_large_airport,
     "arrivals_cube": summaries.arrivals_cube,
     "fact_wide_export": widen_fact,
+    "dim_date": date_dimension,
     "quality_gate": gate.quality_report,
     "quality_distinct_codes": codes.distinct_codes,
     "quality_orphan_codes": codes.orphan_codes,

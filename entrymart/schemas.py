@@ -14,9 +14,16 @@ def declare(base: StructType | None = None, /, **columns: DataType) -> StructTyp
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Keep the declared columns under their declared types; a value that doesn't fit becomes null."""
-    casts = (f"try_cast(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
-    return rows.selectExpr(*casts)
+    """Keep the declared columns under their declared types; a value that doesn't fit becomes null.
+
+    Columns that already conform are passed on as they are. Each alias doubles the constraints that
+    Spark's optimizer derives from a filter on all columns, and twenty of them exhaust its memory.
+    """
+    present = {(field.name, field.dataType) for field in rows.schema}
+    wanted = [(field.name, field.dataType) for field in schema]
+    return rows.select(
+        *(name if (name, kind) in present else rows[name].try_cast(kind).alias(name) for name, kind in wanted)
+    )
 
 
 RECORDS = declare(

@@ -47,7 +47,7 @@ class Buckets:
 
     def of(self, keys: Sequence[str]) -> Column:
         """The ``bucket`` of a row with these key columns."""
-        place = F.expr(f"{keys[0]} div {self.run_length}") if self.run_length else F.xxhash64(*keys)
+        place = F.expr(f"nvl({keys[0]}, 0) div {self.run_length}") if self.run_length else F.xxhash64(*keys)
         return F.pmod(place, F.lit(self.count)).cast("int").alias("bucket")
 
 

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from entrymart import schemas
-from entrymart.session import run_side_by_side, scoped_defaults
+from entrymart.session import partitions_for, run_side_by_side, scoped_defaults
 from entrymart.storage.files import Location
 from entrymart.storage.scratch import OwnFolder
 
-# Rows that carry this column are written as one file per partition and value of it.
+# If the rows of a rewrite carry this column, a partition gets at most one file per value of it.
 FILE_SLOT = "_file_slot"
 
 # The parts of a journal entry, in the order in which they are written.
@@ -58,6 +58,11 @@ class PartitionedTable:
         self.recover()
         self._save(_overwriting(rows if clustered else self._cluster(rows)))
 
+    def overwrite_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that occur in ``rows``, which don't come from this table, and leave the others."""
+        self.recover()
+        self._save(_overwriting(self._cluster(rows), "dynamic"))
+
     def overwrite_branch(self, rows: DataFrame, *leading: int) -> None:
         """Replace all partitions whose first columns have the ``leading`` values by those of ``rows``."""
         self.recover()
@@ -100,7 +105,13 @@ class PartitionedTable:
 
     def _apply(self, entry: Location) -> None:
         rows = self.spark.read.parquet((entry / _ROWS).uri)
-        self._save(_overwriting(self._cluster(rows), "dynamic" if self.partition_by else "static"))
+        if FILE_SLOT in rows.columns:
+            # A stated number of tasks keeps adaptive execution from putting the slots together again.
+            tasks = partitions_for(self.spark, 2 * (entry / _ROWS).size())
+            clustered = rows.repartition(tasks, *self.partition_by, FILE_SLOT).drop(FILE_SLOT)
+        else:
+            clustered = self._cluster(rows)
+        self._save(_overwriting(clustered, "dynamic" if self.partition_by else "static"))
         nothing = rows.drop(*self.partition_by, FILE_SLOT).limit(0)
         emptied = json.loads((entry / _EMPTIED).read_text())
         run_side_by_side(self.spark, [partial(_overwriting(nothing).parquet, folder) for folder in emptied])
@@ -113,8 +124,6 @@ class PartitionedTable:
 
     def _cluster(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together. Rebalancing splits a large partition over several writers."""
-        if FILE_SLOT in rows.columns:
-            return rows.repartition(*self.partition_by, FILE_SLOT).drop(FILE_SLOT)
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
     def _save(self, writer: DataFrameWriter, branch: Sequence[str] = ()) -> None:

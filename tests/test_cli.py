@@ -55,8 +55,9 @@ def test_maintaining(spark, run, tmp_path):
     assert "YEW, NY" in run("diff-codes", tmp_path / "revised.sas")
     assert "released" in run("revise-codes", tmp_path / "revised.sas")
     run("reload-month", 2016, 4)
+    assert "XXX" in run("reload-late", "2016-04-01")
     run("compact")
-    assert "|3|" in run("sql", "SELECT concat(count(*), '|') FROM fact_immigration")
+    assert "3 rows" in run("sql", "SELECT count(*) || ' rows' AS size FROM fact_immigration")
 
     run("merge-filings", tmp_path / "records", tmp_path / "current")
     assert CurrentFact(spark, str(tmp_path / "current")).read().count() == 3

@@ -6,12 +6,13 @@ import pytest
 
 from entrymart import schemas
 from entrymart.definitions import definition
-from entrymart.maintenance.airports import AirportTable
+from entrymart.maintenance.airports import AirportTable, airport_versions
 from entrymart.maintenance.code_lists import apply_revision
 from entrymart.maintenance.compaction import compact, partition_files
 from entrymart.maintenance.current_fact import CurrentFact
 from entrymart.maintenance.queries import fact_compaction
-from entrymart.maintenance.reload import reload_month
+from entrymart.maintenance.reload import reload_late_partitions, reload_month
+from entrymart.operators.unions import union_all
 from entrymart.plans.dimensions import CodeDimensions
 from entrymart.plans.fact import build_fact, rejected_records
 from entrymart.plans.staging import stage_records
@@ -38,6 +39,20 @@ def test_a_reload_replaces_its_month_and_touches_no_other(spark, dims, tmp_path)
         reload_month(stored, late, dims, 2016, 13)
 
 
+def test_late_filings_reload_only_their_partitions(spark, dims, tmp_path):
+    stored = FactTable(spark, str(tmp_path))
+    early = [{"cicid": 1}, {"cicid": 2, "i94port": "BBB", "dtadfile": None}]
+    late = [{"cicid": 3}, {"cicid": 3}, {"cicid": 4, "i94mon": None}, {"cicid": 5, "i94port": "BBB", "i94addr": "99"}]
+    stored.overwrite(build_fact(stage_records(records(spark, *early)), dims))
+    untouched = {file for file in data_files(tmp_path) if "port_code=BBB" in file.parts}
+    everything = records(spark, *early, *({**row, "dtadfile": "20170101"} for row in late))
+    for _ in range(2):
+        reloaded = reload_late_partitions(stored, everything, dims, date(2017, 1, 1))
+        assert_rows(reloaded, [(2016, 4, "AAA"), (2016, None, "AAA")])
+        assert_rows(stored.read(), build_fact(stage_records(everything), dims))
+    assert untouched < data_files(tmp_path)
+
+
 @pytest.mark.parametrize("order", [(0, 1, 1), (1, 0)])
 def test_the_latest_filing_of_a_visit_wins(spark, dims, tmp_path, order):
     later = {"dtadfile": "20160405"}
@@ -71,6 +86,13 @@ def test_an_old_airport_delivery_never_undoes_a_newer_one(spark, tmp_path):
     assert_rows(airports.read().select("ident", "name", "outcome"), kept + changed)
 
 
+def test_an_airport_gets_a_new_version_only_when_it_changes(spark):
+    names = {"1.csv": ["Draft", "Old"], "2.csv": ["Old"], "3.csv": [""], "4.csv": ["Old"]}
+    lines = union_all(delivery(spark, file, *(airport_line("K1", name) for name in names[file])) for file in names)
+    versions = airport_versions(lines).select("name", "version", "valid_from", "valid_until")
+    assert_rows(versions, [("Old", 1, "1.csv", "3.csv"), (None, 2, "3.csv", "4.csv"), ("Old", 3, "4.csv", None)])
+
+
 def test_a_revision_equals_a_fresh_build_even_after_a_stop(spark, dims, tmp_path):
     revised = CODE_LIST.replace("'NOT REPORTED'", "'YEW, NY'").replace("'BBB' =", "").replace("200 = 'OLD NAME'", "")
     revised_lines = numbered_lines(spark, revised.replace("007", "7").replace("NORLAND", "NORTHLAND"))
