@@ -1,13 +1,17 @@
 """Where travelers enter and where they go."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from entrymart.analytics.counts import PERIOD, arrivals_by, with_known_period
 from entrymart.operators.raking import rake
 from entrymart.operators.ranking import share_of_all, share_within, top_per_group
-from entrymart.plans.dimensions import COUNTRY, LOOKUPS, PORT, STATE, CodeDimensions
+from entrymart.plans.dimensions import COUNTRY, LOOKUPS, PORT, STATE, CodeDimensions, Lookup
 from entrymart.plans.fact import with_codes
+from entrymart.plans.staging import stage_for_counts
+from entrymart.session import run_side_by_side
 from entrymart.storage.scratch import checkpointed
 
 ROUTE_LOOKUPS = (COUNTRY, PORT, STATE)
@@ -69,25 +73,30 @@ def heavy_routes(fact: DataFrame, one_in: int = 1000) -> DataFrame:
     return routes.where(F.col("arrivals") * one_in >= routes.agg(F.sum("arrivals")).scalar())
 
 
-def raked_routes(staged: DataFrame, dims: CodeDimensions, sweeps: int = 10) -> DataFrame:
+def raked_routes(records: DataFrame, dims: CodeDimensions, sweeps: int = 10) -> DataFrame:
     """The fact's arrivals per route, and the same corrected for the records that the fact drops.
 
     A record rejected for its state still tells its country and port. The routes are therefore
     fitted to the staged totals of each country, port and state, scaled up to all staged records.
     The records are counted once, per combination of codes; everything else works on those counts.
     """
-    combinations = checkpointed(staged.groupBy(*(lookup.record_column for lookup in LOOKUPS)).count())
+    values = [lookup.record_column for lookup in LOOKUPS]
+    combinations = checkpointed(stage_for_counts(records).groupBy(*values).count())
     routes = checkpointed(with_codes(combinations, dims).groupBy(*ROUTE).agg(F.sum("count").alias("arrivals")))
-    staged_rows = combinations.agg(F.sum("count")).first()[0] or 0
-
-    targeted = routes
-    for lookup in ROUTE_LOOKUPS:
-        code = lookup.fact_column
-        in_use = dims.keyed_codes(lookup).join(routes.select(code).distinct(), code, "left_semi").distinct()
-        totals = dims.join(combinations, in_use, [lookup.record_column]).groupBy(code).agg(F.sum("count").alias("n"))
-        targets = checkpointed(totals.select(code, (share_of_all(totals, "n") * staged_rows).alias(f"{code}_target")))
-        targeted = dims.join(targeted, targets, [code], keys_from=routes)
-
-    start = targeted.withColumn("adjusted_arrivals", F.col("arrivals").cast("double"))
-    fitted = rake(start, "adjusted_arrivals", {code: f"{code}_target" for code in ROUTE}, sweeps)
+    find_targets = [partial(_targets, lookup, combinations, routes, dims) for lookup in ROUTE_LOOKUPS]
+
+    cells = routes.withColumn("adjusted_arrivals", F.col("arrivals").cast("double"))
+    for code, targets in zip(ROUTE, run_side_by_side(records.sparkSession, find_targets)):
+        cells = dims.join(cells, targets, [code], keys_from=routes)
+    fitted = rake(cells, "adjusted_arrivals", {code: f"{code}_target" for code in ROUTE}, sweeps)
     return fitted.select(*ROUTE, "arrivals", "adjusted_arrivals")
+
+
+def _targets(lookup: Lookup, combinations: DataFrame, routes: DataFrame, dims: CodeDimensions) -> DataFrame:
+    """For each code on a route, the staged records that match it, scaled so that all codes sum to all records."""
+    code = lookup.fact_column
+    matches = dims.keyed_codes(lookup).select(lookup.record_column, code).distinct()
+    totals = dims.join(combinations, matches, [lookup.record_column]).groupBy(code).agg(F.sum("count").alias("records"))
+    in_use = totals.join(routes.select(code).distinct(), code, "left_semi")
+    target = share_within("records") * combinations.agg(F.sum("count")).scalar()
+    return checkpointed(in_use.select(code, target.alias(f"{code}_target")))

@@ -16,6 +16,7 @@ from pyspark.ml.feature import FeatureHasher, IndexToString, SQLTransformer, Str
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from entrymart.operators.copies import drop_copies
 from entrymart.plans.dimensions import STATE, CodeDimensions
 from entrymart.plans.staging import clean_records, without_empty_rows
 from entrymart.storage.scratch import checkpointed
@@ -68,6 +69,6 @@ def backtest_destinations(records: DataFrame, dims: CodeDimensions, held_out_fro
     """
     cleaned = with_known_state(without_empty_rows(clean_records(records)), dims)
     trains = F.col("known_state").isNotNull() & (F.col("arrdate") < held_out_from)
-    model = DestinationModel.fit(cleaned.where(trains).distinct())
+    model = DestinationModel.fit(drop_copies(cleaned.where(trains)))
     predicted = model.predict(cleaned.where(~trains.eqNullSafe(True)).distinct())
     return predicted.select("cicid", "arrdate", "i94port", "known_state", "predicted_state")

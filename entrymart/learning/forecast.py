@@ -1,25 +1,29 @@
 """Forecasting each port's daily arrivals.
 
-A forecast is the port's weekly level, an exponentially weighted mean of its past weeks, times the
-weekday's share of a week. A port's own weekday shares are blended with those of all ports, which
-is what small ports mostly go by. All ports are fitted at once, by aggregates over daily counts.
+A forecast is the port's weekly level times the weekday's share of a week. The level is an
+exponentially weighted mean of past weeks. A busy port's counts carry little chance, so it goes by
+its last weeks, while a quiet one needs a long memory. Likewise a port's own weekday shares are
+blended with those of all ports. All ports are fitted at once, by aggregates over daily counts.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from entrymart.analytics.counts import daily_arrivals
 from entrymart.storage.scratch import checkpointed
 
-# The weight of a week against the one after it.
-WEEKLY_DECAY = 0.75
+# By how much a port's true level typically moves in a week, as a share of it.
+WEEKLY_DRIFT = 0.03
+
+_MAX_DECAY = 0.85
+_RECENT_WEEKS = 8
 # The number of arrivals at which a port's own weekday shares count as much as the common ones.
 _PRIOR_ARRIVALS = 2000
 
 
-def forecast_arrivals(daily: DataFrame, first_day: date, days: int, decay: float = WEEKLY_DECAY) -> DataFrame:
+def forecast_arrivals(daily: DataFrame, first_day: date, days: int, drift: float = WEEKLY_DRIFT) -> DataFrame:
     """A ``forecast`` per port and ``forecast_date``, learned from the `daily_arrivals` before ``first_day``."""
     days_ahead = F.datediff("arrival_date", F.lit(first_day))
     history = daily.where(days_ahead < 0).withColumns(
@@ -27,13 +31,15 @@ def forecast_arrivals(daily: DataFrame, first_day: date, days: int, decay: float
     )
     per_weekday = F.array(*(F.expr(f"sum(IF(weekday = {weekday}, arrivals, 0))") for weekday in range(7)))
     weekly = F.struct(per_weekday.alias("weekdays"), F.sum("arrivals").alias("total"), F.max("weeks_back").alias("age"))
-    ports = history.groupBy("port_code").agg(
-        weekly.alias("own"), F.sum(F.col("arrivals") * F.pow(F.lit(decay), "weeks_back")).alias("weighted")
+    ports = (
+        history.withColumn("decay", _decay(drift))
+        .groupBy("port_code", "decay")
+        .agg(weekly.alias("own"), F.expr("sum(arrivals * pow(decay, weeks_back)) AS weighted"))
     )
     horizon = ports.withColumns(
         {"common": history.agg(weekly).scalar(), "ahead": F.explode(F.sequence(F.lit(0), F.lit(days - 1)))}
     )
-    level = F.col("weighted") * (1 - decay) / (1 - F.pow(F.lit(decay), F.col("common.age") + 1))
+    level = F.expr("weighted * (1 - decay) / (1 - pow(decay, common.age + 1))")
     share = F.expr(
         f"(own.weekdays[ahead % 7] + {_PRIOR_ARRIVALS} * (common.weekdays[ahead % 7] / common.total))"
         f" / (own.total + {_PRIOR_ARRIVALS})"
@@ -52,3 +58,10 @@ def backtest_arrivals(fact: DataFrame, first_day: date, days: int) -> DataFrame:
         .join(actual, ["port_code", "forecast_date"], "left")
         .select("port_code", "forecast_date", F.zeroifnull("arrivals").alias("actual"), "forecast")
     )
+
+
+def _decay(drift: float) -> Column:
+    """The weight of a week against the next: that of a settled Kalman filter on a drifting level and Poisson counts."""
+    recent = F.sum(F.when(F.col("weeks_back") < _RECENT_WEEKS, F.col("arrivals"))).over(Window.partitionBy("port_code"))
+    signal_to_noise = F.greatest(recent / _RECENT_WEEKS, F.lit(1)) * drift**2
+    return F.least(1 + signal_to_noise / 2 - F.sqrt(signal_to_noise**2 / 4 + signal_to_noise), F.lit(_MAX_DECAY))

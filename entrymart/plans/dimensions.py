@@ -38,6 +38,11 @@ class Lookup:
     def code_column(self) -> str:
         return self.columns[0]
 
+    @property
+    def row_column(self) -> str:
+        """The column that says which dimension row a record matched, where a code has several."""
+        return f"{self.name}_row"
+
     def key(self, code: Column) -> Column:
         """The value in a record that a code stands for: '007' for 7.0 if the list is numeric."""
         return (read_decimal(code) if self.numeric else code).alias(self.record_column)
@@ -125,9 +130,9 @@ class CodeDimensions:
         return table.coalesce(1) if self.small else table
 
     def keyed_codes(self, lookup: Lookup) -> DataFrame:
-        """For each dimension row, the value that matches it and its code, named as in record and fact."""
-        code = F.col(lookup.code_column)
-        keyed = self[lookup].select(lookup.key(code), code.alias(lookup.fact_column))
+        """For each dimension row: the record's value that matches it, the fact's code, and a hash of the row."""
+        code, row = F.col(lookup.code_column), F.expr(f"xxhash64({', '.join(lookup.columns)}) AS {lookup.row_column}")
+        keyed = self[lookup].select(lookup.key(code), code.alias(lookup.fact_column), row)
         return keyed.where(f"{lookup.record_column} IS NOT NULL")
 
     def join(

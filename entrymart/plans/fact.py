@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from entrymart import schemas
 from entrymart.functions.numbers import whole_part
 from entrymart.functions.rows import any_of, names_where
+from entrymart.operators.copies import drop_copies
 from entrymart.plans.dimensions import COUNTRY, LOOKUPS, MODE, PORT, STATE, VISA, CodeDimensions, Lookup
 from entrymart.plans.staging import clean_records, without_empty_rows
 
@@ -42,6 +43,15 @@ def build_fact(staged: DataFrame, dims: CodeDimensions, *carried: str) -> DataFr
     return as_fact(with_codes(staged, dims), *carried)
 
 
+def fact_for_counts(records: DataFrame, dims: CodeDimensions) -> DataFrame:
+    """The rows of the fact, from raw records, planned for reports that read few of its columns.
+
+    Rejected records are dropped before the shuffle, and of the others it moves only what `drop_copies` needs.
+    """
+    coded = with_codes(clean_records(records), dims)
+    return as_fact(drop_copies(coded, [*records.columns, *(lookup.row_column for lookup in LOOKUPS)]))
+
+
 def as_fact(coded: DataFrame, *carried: str) -> DataFrame:
     """The fact's columns, and those named in ``carried``, from staged records `with_codes`."""
     rows = coded.withColumns({**entry_period(), "age": whole_part(F.col("i94bir"))})

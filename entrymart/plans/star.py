@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from entrymart.plans.demographics import city_demographics_dimension
 from entrymart.plans.dimensions import CodeDimensions
-from entrymart.plans.fact import build_fact
+from entrymart.plans.fact import build_fact, fact_for_counts
 from entrymart.plans.staging import airport_dimension, clean_records, stage_cities, stage_records
 from entrymart.sources.inputs import Inputs, TableFolder
 
@@ -44,12 +44,19 @@ class StarSchema:
 
     @cached_property
     def staged(self) -> DataFrame:
+        """The cleaned records, without copies and empty rows."""
         return stage_records(self.inputs.records)
 
     @cached_property
     def fact(self) -> DataFrame:
+        """The fact, for jobs that store or return its rows. Copies are found by comparing all columns."""
         return build_fact(self.staged, self.dims)
 
+    @cached_property
+    def fact_for_counts(self) -> DataFrame:
+        """The same rows, for reports that read few columns. Copies are found by their fingerprint."""
+        return fact_for_counts(self.inputs.records, self.dims)
+
     @cached_property
     def fact_with_copies(self) -> DataFrame:
         """The fact without the shuffle that removes copies, for reports that repeated rows don't change."""
@@ -67,9 +74,9 @@ class StarSchema:
         """The seven dimensions by table name."""
         return {**self.dims.tables, "dim_airport": self.airports, "dim_city_demographics": self.city_demographics}
 
-    def tables(self) -> dict[str, DataFrame]:
-        """All eight tables by name."""
-        return {**self.dimensions(), FACT_TABLE: self.fact}
+    def tables(self, fact: DataFrame | None = None) -> dict[str, DataFrame]:
+        """All eight tables by name, with another plan of the fact if one is given."""
+        return {**self.dimensions(), FACT_TABLE: self.fact if fact is None else fact}
 
     def staged_tables(self) -> dict[str, DataFrame]:
         """The staged records and city figures by name."""

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from entrymart.functions.dates import date_from_mmddyyyy, date_from_yyyymmdd
 from entrymart.functions.rows import has_any_value, names_where, one_row_each
+from entrymart.operators.copies import FINGERPRINT, with_fingerprint
 from entrymart.operators.joins import fits_broadcast, join_lookup
 from entrymart.plans.dimensions import CodeDimensions
 from entrymart.plans.fact import entry_period, fact_rows, with_match_counts
-from entrymart.plans.staging import clean_records, stage_records
+from entrymart.plans.staging import clean_records, stage_for_counts, stage_records
 from entrymart.sources.records import RecordSource
 from entrymart.storage.scratch import checkpointed
 
@@ -22,12 +23,14 @@ def staged_by_port(source: RecordSource) -> DataFrame:
 def reconcile_load(records: DataFrame, dims: CodeDimensions) -> DataFrame:
     """Account for every raw record, month by month: removed in staging, rejected or accepted.
 
-    Counting the copies while removing them gives all figures from one scan and one large shuffle.
+    Counting the copies while removing them gives all figures from one scan and one narrow shuffle.
     """
-    distinct = clean_records(records).groupBy(*records.columns).agg(F.count("*").alias("copies"))
+    judged = with_match_counts(with_fingerprint(clean_records(records), records.columns), dims)
+    outcome = {**entry_period(), "staged": has_any_value(records.columns), "gives": fact_rows()}
     months = (
-        with_match_counts(distinct, dims)
-        .withColumns({**entry_period(), "staged": has_any_value(records.columns), "gives": fact_rows()})
+        judged.withColumns(outcome)
+        .groupBy(*FINGERPRINT, *outcome)
+        .agg(F.count("*").alias("copies"))
         .groupBy("entry_year", "entry_month")
         .agg(
             F.sum("copies").alias("raw_rows"),
@@ -116,10 +119,10 @@ def overlapping_stays(fact: DataFrame) -> DataFrame:
     )
 
 
-def filing_delays(staged: DataFrame) -> DataFrame:
-    """How many records were filed how many days after arrival, and the share filed by then."""
+def filing_delays(records: DataFrame) -> DataFrame:
+    """How many staged records were filed how many days after arrival, and the share filed by then."""
     delay = F.datediff(date_from_yyyymmdd(F.col("dtadfile")), "arrdate")
-    delays = staged.groupBy(delay.alias("delay_days")).agg(F.count("*").alias("records"))
+    delays = stage_for_counts(records).groupBy(delay.alias("delay_days")).agg(F.count("*").alias("records"))
     # The calendar bounds the number of different delays, however many records there are.
     up_to_here = Window.orderBy("delay_days")
     everything = up_to_here.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -11,7 +11,8 @@ from entrymart.storage.scratch import workspace
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thirteen checks of the star schema: no table is empty, and the fact's codes are known."""
-    return gate.quality_report(StarSchema.from_folder(spark, data_dir).tables())
+    star = StarSchema.from_folder(spark, data_dir)
+    return gate.quality_report(star.tables(star.fact_for_counts))
 
 
 def quality_distinct_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,7 @@ def immigration_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_plausibility_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many fact rows have dates and ages that contradict each other."""
-    return audits.audit_plausibility(StarSchema.from_folder(spark, data_dir).fact)
+    return audits.audit_plausibility(StarSchema.from_folder(spark, data_dir).fact_for_counts)
 
 
 def record_version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +75,7 @@ def record_version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filing_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late records are filed, which tells how far back a reload must reach."""
-    return audits.filing_delays(StarSchema.from_folder(spark, data_dir).staged)
+    return audits.filing_delays(TableFolder(spark, data_dir).records)
 
 
 def orphan_code_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +86,7 @@ def orphan_code_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_code_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the mix of each of the fact's codes shifts from month to month."""
-    return codes.monthly_code_drift(StarSchema.from_folder(spark, data_dir).fact)
+    return codes.monthly_code_drift(StarSchema.from_folder(spark, data_dir).fact_for_counts)
 
 
 def overlapping_stays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ from entrymart.analytics import airports, carriers, cities, flows, linkage, stay
 from entrymart.learning import nowcast, segments
 from entrymart.plans.calendar import date_dimension
 from entrymart.plans.fact import rejected_records, widen_fact
-from entrymart.plans.staging import stage_records
 from entrymart.quality import audits, codes, gate, profiles
 from entrymart.sources.inputs import Inputs
 from entrymart.warehouse.store import StarStore
@@ -81,7 +80,6 @@ def run_report(name: str, store: StarStore, inputs: Inputs, report_date: date, w
         "airports": lambda: store.read("dim_airport"),
         "cities": lambda: inputs.cities,
         "records": lambda: inputs.records,
-        "staged": lambda: stage_records(inputs.records),
         "rejected": lambda: rejected_records(inputs.records, store.dims()),
         "report_date": lambda: report_date,
     }

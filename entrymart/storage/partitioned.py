@@ -43,11 +43,12 @@ class PartitionedTable:
         return rows if folders is None or folders else rows.limit(0)
 
     def files(self) -> DataFrame:
-        """One row per data file: its ``folder``, its ``length`` and its partition. No file is opened."""
+        """Per data file, without opening it: its ``folder`` within the table, its ``length`` and its partition."""
         file = StructType.fromDDL("path string, modificationTime timestamp, length bigint, content binary")
         partition = StructType([self.schema[name] for name in self.partition_by])
         listing = self._scan("binaryFile", StructType([*file, *partition]))
-        return listing.select(F.regexp_replace("path", "/[^/]*$", "").alias("folder"), "length", *self.partition_by)
+        folder = F.substring_index(F.regexp_replace("path", "/[^/]*$", ""), "/", -len(self.partition_by))
+        return listing.select(folder.alias("folder"), "length", *self.partition_by)
 
     def folders_of(self, rows: DataFrame) -> list[str]:
         """The existing folders of the partitions that occur in ``rows``."""
@@ -113,8 +114,8 @@ class PartitionedTable:
             clustered = self._cluster(rows)
         self._save(_overwriting(clustered, "dynamic" if self.partition_by else "static"))
         nothing = rows.drop(*self.partition_by, FILE_SLOT).limit(0)
-        emptied = json.loads((entry / _EMPTIED).read_text())
-        run_side_by_side(self.spark, [partial(_overwriting(nothing).parquet, folder) for folder in emptied])
+        emptied = [self.location / folder for folder in json.loads((entry / _EMPTIED).read_text())]
+        run_side_by_side(self.spark, [partial(_overwriting(nothing).parquet, folder.uri) for folder in emptied])
 
     def _folders(self, rows: DataFrame, *, present: bool) -> list[str]:
         """The result is part of the listing that Spark holds in memory anyway."""
@@ -139,8 +140,9 @@ class PartitionedTable:
         if self.location.is_local():
             listing[f"{discovery}.threshold"] = 100_000
         reader = self.spark.read.format(file_format).schema(schema)
+        paths = [(self.location / folder).uri for folder in folders or ()]
         with scoped_defaults(self.spark, listing):
-            return reader.load(list(folders), basePath=self.path) if folders else reader.load(self.path)
+            return reader.load(paths, basePath=self.path) if paths else reader.load(self.path)
 
 
 class FactTable(PartitionedTable):

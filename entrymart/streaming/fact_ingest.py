@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from entrymart.functions.rows import row_fingerprint
+from entrymart.operators.copies import FINGERPRINT, with_fingerprint
 from entrymart.operators.ranking import share_of_all
 from entrymart.plans.dimensions import PORT, CodeDimensions
 from entrymart.plans.fact import build_fact
@@ -35,10 +35,9 @@ class FactIngest:
 
     def start(self, records: DataFrame, run: StreamRun) -> StreamingQuery:
         """Start or resume on a stream of raw records."""
-        fingerprint = row_fingerprint(records.columns)
-        unseen = first_sightings(clean_records(records).withColumns(fingerprint), list(fingerprint))
-        fact = self._dims.join(build_fact(unseen, self._dims, *fingerprint), self._writers, ["port_code"], "left")
-        writer = F.pmod(F.xxhash64(*fingerprint), F.coalesce("writers", F.lit(1)))
+        unseen = first_sightings(with_fingerprint(clean_records(records), records.columns), FINGERPRINT)
+        fact = self._dims.join(build_fact(unseen, self._dims, *FINGERPRINT), self._writers, ["port_code"], "left")
+        writer = F.pmod(F.xxhash64(*FINGERPRINT), F.coalesce("writers", F.lit(1)))
         spread = fact.repartition(*FACT_PARTITIONS, writer).select(*self._table.schema.names)
         sink = spread.writeStream.format("parquet").partitionBy(*FACT_PARTITIONS).option("path", self._table.path)
         return run.start(sink)

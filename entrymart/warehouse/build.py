@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import SparkSession
 
-from entrymart.plans.star import FACT_TABLE, StarSchema, register_views
+from entrymart.plans.star import StarSchema, register_views
 from entrymart.quality.gate import enforce_quality
 from entrymart.session import partitions_for, scoped_defaults
 from entrymart.sources.inputs import DeliveredInputs, InputLocations
@@ -26,7 +26,7 @@ def build_star_schema(spark: SparkSession, inputs: InputLocations, output: str)
     input_bytes = sum(Location(spark, path).size() for path in inputs.paths())
     with scoped_defaults(spark, {"spark.sql.shuffle.partitions": partitions_for(spark, input_bytes)}):
         # Copies decide no check. Leaving them in, the checks scan five columns and shuffle no record.
-        enforce_quality({**star.dimensions(), FACT_TABLE: star.fact_with_copies})
+        enforce_quality(star.tables(star.fact_with_copies))
         log.info("The checks passed; storing the star schema under %s", output)
         store.write(star.tables())
     register_views({**star.staged_tables(), **store.tables()})

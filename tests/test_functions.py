@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from entrymart.functions.dates import date_from_day_count, date_from_mmddyyyy, date_from_yyyymmdd
 from entrymart.functions.geo import EARTH_RADIUS_KM, great_circle_km
 from entrymart.functions.numbers import read_decimal, read_int, whole_part
-from entrymart.functions.rows import row_fingerprint
 from entrymart.functions.text import piece, strip_space, unquote
 from tests.samples import table
 
@@ -69,10 +68,3 @@ def test_great_circle_crosses_date_line_and_pole(spark):
     rows = table(spark, "a double, b double, c double, d double", pairs).select(great_circle_km(*map(F.col, "abcd")))
     degree = pi * EARTH_RADIUS_KM / 180
     assert [row[0] for row in rows.collect()] == pytest.approx([degree, degree, 180 * degree])
-
-
-def test_fingerprints_tell_rows_apart_as_distinct_does(spark):
-    texts = [("a", None), (None, "a"), ("", "a"), ("a", ""), (None, None), ("", None)]
-    rows = table(spark, "a string, b string, n double", [(*t, n) for t in texts for n in (0.0, -0.0, nan, -nan, None)])
-    fingerprinted = rows.withColumns(row_fingerprint(rows.columns))
-    assert fingerprinted.drop(*rows.columns).distinct().count() == fingerprinted.distinct().count() == 18

@@ -1,6 +1,6 @@
 """The distributed building blocks against plain versions of them."""
 
-from math import asin, cos, radians, sin, sqrt
+from math import asin, cos, nan, radians, sin, sqrt
 from random import Random
 
 import pytest
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from entrymart.functions.geo import EARTH_RADIUS_KM
 from entrymart.operators.components import connected_components
+from entrymart.operators.copies import drop_copies
 from entrymart.operators.joins import BROADCAST_LIMIT_SETTING, filter_by_keys, fits_broadcast, join_lookup
 from entrymart.operators.latest import latest_row, latest_rows
 from entrymart.operators.nearest import nearest_other_site
@@ -47,6 +48,13 @@ def test_filtering_by_keys_matches_nulls(spark, small):
     assert_rows(filter_by_keys(rows, keys, present=False, small=small), [("x", 1)])
 
 
+def test_fingerprints_tell_rows_apart_as_distinct_does(spark):
+    texts = [("a", None), (None, "a"), ("", "a"), ("a", ""), (None, None), ("", None)]
+    numbers = [0.0, -0.0, nan, -nan, None]
+    rows = table(spark, "a string, b string, n double", [(*pair, number) for pair in texts for number in numbers])
+    assert_rows(drop_copies(rows), rows.distinct())
+
+
 def test_latest_rows_keep_ties_and_count_null_as_earliest(spark):
     tied, undated = [(1, 5, "a"), (1, 5, "b")], [(3, None, "f"), (3, None, "g")]
     older = [(1, 4, "c"), (2, None, "d")]

@@ -34,6 +34,11 @@ def test_the_fact_takes_one_shuffle_five_broadcasts_and_no_python(spark, dirty_f
     assert "IsNotNull(i94addr)" in plan and "Python" not in plan
 
 
+def test_a_report_shuffles_only_the_columns_that_it_uses(spark, dirty_folder, plan_of):
+    plan = plan_of(StarSchema.from_folder(spark, dirty_folder).fact_for_counts.select("gender"))
+    assert re.findall(r"partial_first\((\w+)", plan) == ["gender"]
+
+
 def test_dimensions_beyond_the_limit_are_joined_by_a_salted_shuffle(spark, configure, dirty_folder, plan_of):
     configure(AS_IF_HUGE)
     plan = plan_of(StarSchema.from_folder(spark, dirty_folder).fact)

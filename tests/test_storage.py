@@ -86,7 +86,7 @@ def test_a_rewrite_that_was_stopped_is_finished_once(spark, tmp_path, monkeypatc
     april = stored.folders_of(stored.read().where("entry_month = 4"))
 
     def lose_a_partition_and_stop(*_):
-        spark.range(0).write.mode("overwrite").parquet(min(april))
+        spark.range(0).write.mode("overwrite").parquet((stored.location / min(april)).uri)
         raise Stop
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
