@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from entrymart.analytics.counts import PERIOD, arrivals_by, with_known_period
 from entrymart.operators.raking import rake
-from entrymart.operators.ranking import share_of_all, share_within, top_per_group
+from entrymart.operators.ranking import share_within, top_per_group, with_total
 from entrymart.plans.dimensions import COUNTRY, LOOKUPS, PORT, STATE, CodeDimensions, Lookup
 from entrymart.plans.fact import with_codes
-from entrymart.plans.staging import stage_for_counts
+from entrymart.plans.staging import stage_records
 from entrymart.session import run_side_by_side
 from entrymart.storage.scratch import checkpointed
 
@@ -35,8 +35,7 @@ def top_city_by_month(fact: DataFrame, dims: CodeDimensions) -> DataFrame:
 
 def top_ports(fact: DataFrame, dims: CodeDimensions, places: int = 10) -> DataFrame:
     """The most used ports with their share of all arrivals; ties go by code."""
-    ports = arrivals_by(fact, "port_code")
-    shares = ports.withColumn("share", share_of_all(ports, "arrivals"))
+    shares = arrivals_by(fact, "port_code").withColumn("share", share_within("arrivals"))
     top = top_per_group(shares, [], [F.desc("arrivals"), "port_code"], places)
     return dims.with_names(top, PORT).select("place", "port_code", "city_name", "state_code", "arrivals", "share")
 
@@ -69,8 +68,8 @@ def heavy_routes(fact: DataFrame, one_in: int = 1000) -> DataFrame:
     The code list bounds the number of routes, so counters combined within each task are as cheap
     as a frequent-items sketch and have no error.
     """
-    routes = arrivals_by(fact, *ROUTE)
-    return routes.where(F.col("arrivals") * one_in >= routes.agg(F.sum("arrivals")).scalar())
+    routes = with_total(arrivals_by(fact, *ROUTE), "arrivals")
+    return routes.where(F.col("arrivals") * one_in >= F.col("total")).drop("total")
 
 
 def raked_routes(records: DataFrame, dims: CodeDimensions, sweeps: int = 10) -> DataFrame:
@@ -81,7 +80,7 @@ def raked_routes(records: DataFrame, dims: CodeDimensions, sweeps: int = 10) ->
     The records are counted once, per combination of codes; everything else works on those counts.
     """
     values = [lookup.record_column for lookup in LOOKUPS]
-    combinations = checkpointed(stage_for_counts(records).groupBy(*values).count())
+    combinations = checkpointed(stage_records(records).groupBy(*values).count())
     routes = checkpointed(with_codes(combinations, dims).groupBy(*ROUTE).agg(F.sum("count").alias("arrivals")))
     find_targets = [partial(_targets, lookup, combinations, routes, dims) for lookup in ROUTE_LOOKUPS]
 

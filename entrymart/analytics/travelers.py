@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from entrymart.analytics.counts import arrivals_by
-from entrymart.operators.ranking import share_of_all, share_within
+from entrymart.operators.ranking import share_within, with_total
 from entrymart.plans.dimensions import COUNTRY, MODE, VISA, CodeDimensions
 
 AGE_BAND_YEARS, LAST_AGE_BAND = 10, 90
@@ -12,8 +12,8 @@ AGE_BAND_YEARS, LAST_AGE_BAND = 10, 90
 
 def by_gender(fact: DataFrame) -> DataFrame:
     """Arrivals and their share per gender as recorded, null and empty text each on their own."""
-    genders = arrivals_by(fact, "gender")
-    return genders.withColumn("share", share_of_all(genders, "arrivals"))
+    genders = with_total(arrivals_by(fact, "gender"), "arrivals")
+    return genders.selectExpr("gender", "arrivals", "arrivals / total AS share")
 
 
 def by_visa(fact: DataFrame, dims: CodeDimensions) -> DataFrame:

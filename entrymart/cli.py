@@ -121,23 +121,9 @@ class Commands:
     def stream(self) -> None:
         """Keep a table current from a landing folder of records in Parquet, or of city files."""
         spark, args = self.spark, self.args
-        match args.job:
-            case "fact":
-                landed = spark.read.schema(schemas.RECORDS).parquet(args.landing, recursiveFileLookup=True)
-                job = FactIngest(FactTable(spark, args.table), self.store.dims(), landed)
-            case "port-arrivals":
-                job = live_tables.PortDailyArrivals(spark, args.table, Buckets(args.buckets))
-            case "destination-windows":
-                job = live_tables.DestinationWindows(spark, args.table, self.store.dims(), Buckets(args.buckets))
-            case "open-stays":
-                job = live_tables.OpenStays(spark, args.table, Buckets(args.buckets, ROWS_PER_BUCKET))
-            case "rejects":
-                job = live_tables.RejectMonitor(spark, args.table, self.store.dims(), Buckets(args.buckets))
-            case _:
-                job = live_tables.NewestCityFigures(spark, args.table, Buckets(args.buckets))
         is_text = args.job == "cities"
         rows = arriving_text(spark, args.landing) if is_text else arriving_parquet(spark, args.landing, schemas.RECORDS)
-        job.start(rows, StreamRun(spark, args.checkpoint, args.interval)).awaitTermination()
+        self._stream_job().start(rows, StreamRun(spark, args.checkpoint, args.interval)).awaitTermination()
 
     def report(self) -> None:
         """Run a report on the stored star schema."""
@@ -152,6 +138,22 @@ class Commands:
         """Run any job from start to end on a folder of input tables; needs no settings."""
         self._deliver(named_queries()[self.args.name](self.spark, self.args.folder))
 
+    def _stream_job(self) -> FactIngest | live_tables.LiveTable:
+        spark, path, buckets = self.spark, self.args.table, Buckets(self.args.buckets)
+        match self.args.job:
+            case "fact":
+                landed = spark.read.schema(schemas.RECORDS).parquet(self.args.landing, recursiveFileLookup=True)
+                return FactIngest(FactTable(spark, path), self.store.dims(), landed)
+            case "port-arrivals":
+                return live_tables.PortDailyArrivals(spark, path, buckets)
+            case "destination-windows":
+                return live_tables.DestinationWindows(spark, path, self.store.dims(), buckets)
+            case "open-stays":
+                return live_tables.OpenStays(spark, path, Buckets(buckets.count, ROWS_PER_BUCKET))
+            case "rejects":
+                return live_tables.RejectMonitor(spark, path, self.store.dims(), buckets)
+        return live_tables.NewestCityFigures(spark, path, buckets)
+
     def _deliver(self, rows: DataFrame) -> None:
         if self.args.output:
             rows.write.parquet(self.args.output)

@@ -16,7 +16,7 @@ from pyspark.ml.feature import FeatureHasher, IndexToString, SQLTransformer, Str
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entrymart.operators.copies import drop_copies
+from entrymart.operators.copies import drop_copies, with_fingerprint
 from entrymart.plans.dimensions import STATE, CodeDimensions
 from entrymart.plans.staging import clean_records, without_empty_rows
 from entrymart.storage.scratch import checkpointed
@@ -67,8 +67,9 @@ def backtest_destinations(records: DataFrame, dims: CodeDimensions, held_out_fro
 
     The two parts are split before copies are removed, so each record is shuffled only once.
     """
-    cleaned = with_known_state(without_empty_rows(clean_records(records)), dims)
+    cleaned = clean_records(records)
     trains = F.col("known_state").isNotNull() & (F.col("arrdate") < held_out_from)
-    model = DestinationModel.fit(drop_copies(cleaned.where(trains)))
-    predicted = model.predict(cleaned.where(~trains.eqNullSafe(True)).distinct())
+    examples = drop_copies(with_known_state(with_fingerprint(cleaned), dims).where(trains))
+    others = with_known_state(without_empty_rows(cleaned), dims).where(~trains.eqNullSafe(True)).distinct()
+    predicted = DestinationModel.fit(examples).predict(others)
     return predicted.select("cicid", "arrdate", "i94port", "known_state", "predicted_state")

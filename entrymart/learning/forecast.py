@@ -49,7 +49,7 @@ def forecast_arrivals(daily: DataFrame, first_day: date, days: int, drift: float
     )
 
 
-def backtest_arrivals(fact: DataFrame, first_day: date, days: int) -> DataFrame:
+def backtest_arrivals(fact: DataFrame, first_day: date, days: int = 28) -> DataFrame:
     """`forecast_arrivals` beside the ``actual`` arrivals of each day."""
     daily = checkpointed(daily_arrivals(fact.where(F.col("arrival_date") < first_day + timedelta(days)), "port_code"))
     actual = daily.withColumnRenamed("arrival_date", "forecast_date")

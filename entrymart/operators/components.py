@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from entrymart.operators import edge_batches
 from entrymart.operators.joins import fits_broadcast, join_lookup
+from entrymart.session import even_tasks
 from entrymart.storage.scratch import OwnFolder
 
 # The executors need numpy and pyarrow, but not this library.
@@ -30,7 +31,8 @@ def connected_components(
     """
     passes: list[DataFrame] = []
     while not passes or not edges.isEmpty():
-        members = folder.keep(_contract(edges, len(passes), edges_at_once))
+        with even_tasks(edges):
+            members = folder.keep(_contract(edges, len(passes), edges_at_once))
         passes.append(members.where("root = label").select("node", "label"))
         edges = members.where("root != label").selectExpr("label AS a", "root AS b")
 

@@ -1,28 +1,27 @@
 """Recognising the copies of a wide row without moving or remembering all of it."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 FINGERPRINT = ["forward_hash", "backward_hash"]
 
 
-def with_fingerprint(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def with_fingerprint(rows: DataFrame) -> DataFrame:
     """Add the `FINGERPRINT` of up to 63 columns: two 64-bit hashes, shared by rows that ``distinct`` takes as equal.
 
     Among a trillion different rows, the chance that any two share all 128 bits is about one in 10^15.
+    Call this straight after the scan: behind joins, the JVM takes far longer to compile the hashing.
     """
     # The hash skips nulls, so it must also be told where they are.
-    nulls = " + ".join(f"IF(`{name}` IS NULL, {1 << position}L, 0L)" for position, name in enumerate(columns))
-    terms = [nulls, *(f"`{name}`" for name in columns)]
+    nulls = " + ".join(f"IF(`{name}` IS NULL, {1 << position}L, 0L)" for position, name in enumerate(rows.columns))
+    terms = [nulls, *(f"`{name}`" for name in rows.columns)]
     hashes = (f"xxhash64({', '.join(order)}) AS {name}" for name, order in zip(FINGERPRINT, (terms, terms[::-1])))
     return rows.selectExpr("*", *hashes)
 
 
-def drop_copies(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row of each group that is equal in ``columns``, by default all, as told by their fingerprint.
+def drop_copies(fingerprinted: DataFrame) -> DataFrame:
+    """One row per fingerprint.
 
     ``distinct`` must shuffle every column to compare it. Here Spark shuffles the fingerprint and
     only the columns that the rest of the query uses, so this suits reports that read few of them.
     """
-    return with_fingerprint(rows, columns or rows.columns).dropDuplicates(FINGERPRINT).drop(*FINGERPRINT)
+    return fingerprinted.dropDuplicates(FINGERPRINT).drop(*FINGERPRINT)

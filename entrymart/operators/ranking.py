@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from entrymart.storage.scratch import checkpointed
+
 
 def top_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], places: int) -> DataFrame:
     """The first rows of each group, numbered from 1 in column ``place``.
@@ -20,6 +22,10 @@ def share_within(count: str, *groups: str) -> Column:
     return F.col(count) / F.sum(count).over(Window.partitionBy(*groups))
 
 
-def share_of_all(counts: DataFrame, count: str) -> Column:
-    """A row's part of the table's total. The subquery reuses the shuffle that made ``counts``."""
-    return F.col(count) / counts.agg(F.sum(count)).scalar()
+def with_total(counts: DataFrame, count: str) -> DataFrame:
+    """Add the ``total`` of a count over all rows, for tables that may be too long for a window over all of them.
+
+    The counts are stored first, or Spark would compute them once more for the total.
+    """
+    stored = checkpointed(counts)
+    return stored.withColumn("total", stored.agg(F.sum(count)).scalar())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from entrymart import schemas
 from entrymart.functions.numbers import whole_part
 from entrymart.functions.rows import any_of, names_where
-from entrymart.operators.copies import drop_copies
+from entrymart.operators.copies import FINGERPRINT, drop_copies, with_fingerprint
 from entrymart.plans.dimensions import COUNTRY, LOOKUPS, MODE, PORT, STATE, VISA, CodeDimensions, Lookup
 from entrymart.plans.staging import clean_records, without_empty_rows
 
@@ -48,8 +48,10 @@ def fact_for_counts(records: DataFrame, dims: CodeDimensions) -> DataFrame:
 
     Rejected records are dropped before the shuffle, and of the others it moves only what `drop_copies` needs.
     """
-    coded = with_codes(clean_records(records), dims)
-    return as_fact(drop_copies(coded, [*records.columns, *(lookup.row_column for lookup in LOOKUPS)]))
+    coded = with_codes(with_fingerprint(clean_records(records)), dims)
+    # The fact rows that one record gives through several dimension rows are no copies of each other.
+    matched = [lookup.row_column for lookup in LOOKUPS]
+    return as_fact(drop_copies(coded.withColumns({half: F.xxhash64(half, *matched) for half in FINGERPRINT})))
 
 
 def as_fact(coded: DataFrame, *carried: str) -> DataFrame:

@@ -11,7 +11,6 @@ from entrymart.functions.dates import date_from_day_count
 from entrymart.functions.numbers import whole_part
 from entrymart.functions.rows import has_any_value
 from entrymart.functions.text import piece
-from entrymart.operators.copies import drop_copies
 
 # The first and last year of birth that the 2016 records can hold.
 BIRTH_YEARS = (1900, 2016)
@@ -39,11 +38,6 @@ def stage_records(records: DataFrame) -> DataFrame:
     return without_empty_rows(clean_records(records)).distinct()
 
 
-def stage_for_counts(records: DataFrame) -> DataFrame:
-    """The rows of `stage_records`, planned for reports that read few of their columns."""
-    return drop_copies(without_empty_rows(clean_records(records)))
-
-
 def stage_cities(cities: DataFrame) -> DataFrame:
     """City figures without copies and empty rows."""
     return without_empty_rows(cities).distinct()

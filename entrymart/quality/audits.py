@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from entrymart.functions.dates import date_from_mmddyyyy, date_from_yyyymmdd
 from entrymart.functions.rows import has_any_value, names_where, one_row_each
-from entrymart.operators.copies import FINGERPRINT, with_fingerprint
+from entrymart.operators.copies import FINGERPRINT, drop_copies, with_fingerprint
 from entrymart.operators.joins import fits_broadcast, join_lookup
 from entrymart.plans.dimensions import CodeDimensions
 from entrymart.plans.fact import entry_period, fact_rows, with_match_counts
-from entrymart.plans.staging import clean_records, stage_for_counts, stage_records
+from entrymart.plans.staging import clean_records, stage_records
 from entrymart.sources.records import RecordSource
 from entrymart.storage.scratch import checkpointed
 
@@ -25,7 +25,7 @@ def reconcile_load(records: DataFrame, dims: CodeDimensions) -> DataFrame:
 
     Counting the copies while removing them gives all figures from one scan and one narrow shuffle.
     """
-    judged = with_match_counts(with_fingerprint(clean_records(records), records.columns), dims)
+    judged = with_match_counts(with_fingerprint(clean_records(records)), dims)
     outcome = {**entry_period(), "staged": has_any_value(records.columns), "gives": fact_rows()}
     months = (
         judged.withColumns(outcome)
@@ -122,7 +122,8 @@ def overlapping_stays(fact: DataFrame) -> DataFrame:
 def filing_delays(records: DataFrame) -> DataFrame:
     """How many staged records were filed how many days after arrival, and the share filed by then."""
     delay = F.datediff(date_from_yyyymmdd(F.col("dtadfile")), "arrdate")
-    delays = stage_for_counts(records).groupBy(delay.alias("delay_days")).agg(F.count("*").alias("records"))
+    versions = drop_copies(with_fingerprint(clean_records(records)))
+    delays = versions.groupBy(delay.alias("delay_days")).agg(F.count("*").alias("records"))
     # The calendar bounds the number of different delays, however many records there are.
     up_to_here = Window.orderBy("delay_days")
     everything = up_to_here.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from entrymart.analytics import airports, carriers, cities, flows, linkage, stays, summaries, travelers, trends
-from entrymart.learning import nowcast, segments
+from entrymart.learning import destination, forecast, nowcast, segments, stay_length
 from entrymart.plans.calendar import date_dimension
 from entrymart.plans.fact import rejected_records, widen_fact
 from entrymart.quality import audits, codes, gate, profiles
@@ -34,6 +34,9 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "origin_monthly_growth": trends.origin_monthly_growth,
     "origin_season_segments": segments.season_segments,
     "arrivals_nowcast": nowcast.nowcast_arrivals,
+    "port_arrival_forecast": forecast.backtest_arrivals,
+    "stay_length_model": stay_length.backtest_stay_lengths,
+    "destination_state_model": destination.backtest_destinations,
     "visitors_present": stays.visitors_present,
     "stay_length_by_visa": stays.stay_lengths,
     "approx_stay_quantiles": stays.estimate_stay_quantiles,
@@ -68,9 +71,10 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def run_report(name: str, store: StarStore, inputs: Inputs, report_date: date, where: str = "true") -> DataFrame:
+def run_report(name: str, store: StarStore, inputs: Inputs, day: date, where: str = "true") -> DataFrame:
     """Run a report, handing it the tables that its parameters name.
 
+    ``day`` is the date of the report or, for a model, the first day that it doesn't learn from.
     ``where`` is a SQL condition on the fact. One on its year, month or port skips the other folders.
     """
     providers: dict[str, Callable[[], object]] = {
@@ -81,7 +85,9 @@ def run_report(name: str, store: StarStore, inputs: Inputs, report_date: date, w
         "cities": lambda: inputs.cities,
         "records": lambda: inputs.records,
         "rejected": lambda: rejected_records(inputs.records, store.dims()),
-        "report_date": lambda: report_date,
+        "report_date": lambda: day,
+        "held_out_from": lambda: day,
+        "first_day": lambda: day,
     }
     wanted = inspect.signature(REPORTS[name]).parameters
     if where != "true" and "fact" not in wanted:

@@ -8,11 +8,11 @@ import threading
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -22,13 +22,13 @@ MAX_SHUFFLE_PARTITIONS = 200_000
 MAX_STORED_PARTITIONS = 4096
 
 _ACTIONS_AT_ONCE = 16
+_LEAST_SHUFFLE_BYTES, _MOST_SHUFFLE_BYTES = 4 << 20, 256 << 20
 
 _COMMON_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -74,6 +74,18 @@ def scoped_defaults(spark: SparkSession, defaults: Mapping[str, object]) -> Iter
                     spark.conf.unset(key)
 
 
+def even_tasks(rows: DataFrame) -> AbstractContextManager[None]:
+    """Inside the block, a rebalanced group is split once it exceeds one core's share of the files behind ``rows``.
+
+    With a fixed size, a busy group would either hold up a small job or leave a large one with tiny files.
+    """
+    spark, leaves = rows.sparkSession, rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
+    share = sum(scan.relation().sizeInBytes() for scan in scans) // spark.sparkContext.defaultParallelism
+    task_bytes = min(max(share, _LEAST_SHUFFLE_BYTES), _MOST_SHUFFLE_BYTES)
+    return scoped_defaults(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes})
+
+
 def run_side_by_side(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions together and return their results. A failure is raised once all have ended."""
     with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from entrymart.operators.joins import filter_by_keys, fits_broadcast, row_bytes
-from entrymart.session import MAX_STORED_PARTITIONS
+from entrymart.session import MAX_STORED_PARTITIONS, even_tasks
 from entrymart.storage.files import Location
 from entrymart.storage.scratch import scratch
 
@@ -147,7 +147,8 @@ class KeyedTable:
         spare_side = _bucket_among([number for number, side in current.sides.items() if side == 0]).cast("int")
         placed = rows.select(*self.schema.names, current.buckets.of(self.keys)).withColumn("side", spare_side)
         writer = placed.hint("rebalance", "bucket").write.option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet((self._location / "rows").uri, mode="overwrite", partitionBy=["side", "bucket"])
+        with even_tasks(rows):
+            writer.parquet((self._location / "rows").uri, mode="overwrite", partitionBy=["side", "bucket"])
 
     def _manifest(self) -> _Manifest:
         """The newer of the two manifest files. One that a stop left unfinished doesn't count."""

@@ -8,12 +8,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from entrymart import schemas
-from entrymart.session import partitions_for, run_side_by_side, scoped_defaults
+from entrymart.session import even_tasks, partitions_for, run_side_by_side, scoped_defaults
 from entrymart.storage.files import Location
 from entrymart.storage.scratch import OwnFolder
 
@@ -57,24 +57,24 @@ class PartitionedTable:
     def overwrite(self, rows: DataFrame, *, clustered: bool = False) -> None:
         """Replace the whole table. ``clustered`` rows come from a table partitioned alike and need no shuffle."""
         self.recover()
-        self._save(_overwriting(rows if clustered else self._cluster(rows)))
+        self._save(rows if clustered else self._cluster(rows))
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows``, which don't come from this table, and leave the others."""
         self.recover()
-        self._save(_overwriting(self._cluster(rows), "dynamic"))
+        self._save(self._cluster(rows), partitions="dynamic")
 
     def overwrite_branch(self, rows: DataFrame, *leading: int) -> None:
         """Replace all partitions whose first columns have the ``leading`` values by those of ``rows``."""
         self.recover()
         fixed = [f"{name}={value:d}" for name, value in zip(self.partition_by, leading)]
         inside = self._cluster(rows.where(" AND ".join(fixed))).drop(*self.partition_by[: len(fixed)])
-        self._save(_overwriting(inside), branch=fixed)
+        self._save(inside, branch=fixed)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files."""
         self.recover()
-        self._save(self._cluster(rows).write.mode("append"))
+        self._save(self._cluster(rows), mode="append")
 
     def rewrite(self, rows: DataFrame, replacing: Sequence[str] = ()) -> None:
         """Replace the partitions that occur in ``rows``, which may be computed from the table itself.
@@ -112,10 +112,10 @@ class PartitionedTable:
             clustered = rows.repartition(tasks, *self.partition_by, FILE_SLOT).drop(FILE_SLOT)
         else:
             clustered = self._cluster(rows)
-        self._save(_overwriting(clustered, "dynamic" if self.partition_by else "static"))
+        self._save(clustered, partitions="dynamic" if self.partition_by else "static")
         nothing = rows.drop(*self.partition_by, FILE_SLOT).limit(0)
-        emptied = [self.location / folder for folder in json.loads((entry / _EMPTIED).read_text())]
-        run_side_by_side(self.spark, [partial(_overwriting(nothing).parquet, folder.uri) for folder in emptied])
+        emptied = json.loads((entry / _EMPTIED).read_text())
+        run_side_by_side(self.spark, [partial(self._save, nothing, branch=folder.split("/")) for folder in emptied])
 
     def _folders(self, rows: DataFrame, *, present: bool) -> list[str]:
         """The result is part of the listing that Spark holds in memory anyway."""
@@ -127,11 +127,19 @@ class PartitionedTable:
         """Bring each partition's rows together. Rebalancing splits a large partition over several writers."""
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
-    def _save(self, writer: DataFrameWriter, branch: Sequence[str] = ()) -> None:
+    def _save(
+        self, rows: DataFrame, *, mode: str = "overwrite", partitions: str = "static", branch: Sequence[str] = ()
+    ) -> None:
+        """Write to the table or, given the folder names that lead there, to a branch of it."""
+        writer = rows.write.mode(mode).option("partitionOverwriteMode", partitions)
+        path, folder_columns = "/".join([self.path, *branch]), self.partition_by[len(branch) :]
+        if not folder_columns:
+            writer.parquet(path)
+            return
         # A small batch still makes a file in many folders, so it must not shrink to one task.
-        spread = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"} if self.partition_by else {}
-        with scoped_defaults(self.spark, spread):
-            writer.partitionBy(*self.partition_by[len(branch) :]).parquet("/".join([self.path, *branch]))
+        spread = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+        with even_tasks(rows), scoped_defaults(self.spark, spread):
+            writer.partitionBy(*folder_columns).parquet(path)
 
     def _scan(self, file_format: str, schema: StructType, folders: Sequence[str] | None = None) -> DataFrame:
         # By default Spark lists partition folders with one task each, which costs more than the listing.
@@ -156,10 +164,6 @@ class FactTable(PartitionedTable):
         return super()._scan(file_format, schema, folders).withColumn("port_code", F.coalesce("port_code", F.lit("")))
 
 
-def _overwriting(rows: DataFrame, mode: str = "static") -> DataFrameWriter:
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
-
-
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite an unpartitioned Parquet table and return its rows as stored."""
     table = PartitionedTable(rows.sparkSession, path, rows.schema)

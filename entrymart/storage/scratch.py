@@ -1,9 +1,11 @@
 """Working space that all executors share and that outlives any of them.
 
-It lies under ``spark.checkpoint.dir``. `OwnFolder` is the only code in the library that moves or
-removes files, and it can reach only the new folder that it named itself.
+It lies under ``spark.checkpoint.dir``. Apart from Spark's own overwriting of tables, only this
+module moves or removes files, and only within new folders that it named itself.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -52,7 +54,9 @@ def shared_root(spark: SparkSession) -> Location:
     if not root:
         if not runs_on_one_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="entrymart-"))
+        temporary = tempfile.mkdtemp(prefix="entrymart-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        context.setCheckpointDir(temporary)
         root = context.getCheckpointDir()
     return Location(spark, root)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from entrymart.operators.copies import FINGERPRINT, with_fingerprint
-from entrymart.operators.ranking import share_of_all
+from entrymart.operators.ranking import share_within
 from entrymart.plans.dimensions import PORT, CodeDimensions
 from entrymart.plans.fact import build_fact
 from entrymart.plans.staging import clean_records
@@ -15,6 +15,9 @@ from entrymart.storage.scratch import checkpointed
 from entrymart.streaming.run import StreamRun
 from entrymart.streaming.sightings import first_sightings
 
+# Writers are dealt to tasks by a hash. Having several per core keeps the deal even.
+_WRITERS_PER_CORE = 3
+
 
 class FactIngest:
     """A fact table that is fed by a stream, and by nothing else.
@@ -23,19 +26,19 @@ class FactIngest:
     Spark's file sink logs each batch's files, so a restart neither loses nor doubles rows.
 
     A stream with state has no adaptive execution to split a busy port. Instead each port gets a
-    share of the cores as writers, after its share of ``typical_records``, and at least one.
+    share of the writers, after its share of ``typical_records``, and at least one.
     """
 
     def __init__(self, table: FactTable, dims: CodeDimensions, typical_records: DataFrame):
         self._table, self._dims = table, dims
         ports = typical_records.groupBy(F.col("i94port").alias("port_code")).count()
-        writers = F.ceil(share_of_all(ports, "count") * table.spark.sparkContext.defaultParallelism)
-        listed = dims.join(ports.select("port_code", writers.alias("writers")), dims[PORT], ["port_code"], "left_semi")
-        self._writers = checkpointed(listed)
+        listed = dims.join(ports, dims[PORT], ["port_code"], "left_semi")
+        writers = F.ceil(share_within("count") * _WRITERS_PER_CORE * table.spark.sparkContext.defaultParallelism)
+        self._writers = checkpointed(listed.select("port_code", writers.alias("writers")))
 
     def start(self, records: DataFrame, run: StreamRun) -> StreamingQuery:
         """Start or resume on a stream of raw records."""
-        unseen = first_sightings(with_fingerprint(clean_records(records), records.columns), FINGERPRINT)
+        unseen = first_sightings(with_fingerprint(clean_records(records)), FINGERPRINT)
         fact = self._dims.join(build_fact(unseen, self._dims, *FINGERPRINT), self._writers, ["port_code"], "left")
         writer = F.pmod(F.xxhash64(*FINGERPRINT), F.coalesce("writers", F.lit(1)))
         spread = fact.repartition(*FACT_PARTITIONS, writer).select(*self._table.schema.names)

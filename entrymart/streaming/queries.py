@@ -22,7 +22,7 @@ def stream_fact_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partitioned fact, built from arriving record files."""
     star, folder = StarSchema.from_folder(spark, data_dir), workspace(spark, "stream")
     ingest = FactIngest(FactTable(spark, folder.path(FACT_TABLE)), star.dims, star.inputs.records)
-    replay(star.inputs.records, ingest.start, folder)
+    replay(star.inputs.records, ingest.start, folder.path("checkpoint"))
     return ingest.read()
 
 
@@ -60,5 +60,5 @@ def _backfill(
 ) -> DataFrame:
     folder = workspace(rows.sparkSession, "stream")
     table = open_table(rows.sparkSession, folder.path("table"), buckets=buckets)
-    replay(rows.select(*table.reads), table.start, folder)
+    replay(rows.select(*table.reads), table.start, folder.path("checkpoint"))
     return table.read()

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from entrymart.session import MAX_STORED_PARTITIONS, partitions_for
-from entrymart.storage.scratch import OwnFolder
+from entrymart.storage.files import Location
+from entrymart.storage.scratch import scratch
 from entrymart.streaming.run import StreamRun, arriving_parquet
 
 StreamJob = Callable[[DataFrame, StreamRun], StreamingQuery]
@@ -16,25 +17,30 @@ StreamJob = Callable[[DataFrame, StreamRun], StreamingQuery]
 _STRETCHES_PER_DELIVERY = 4
 
 
-def replay(rows: DataFrame, job: StreamJob, folder: OwnFolder, deliveries: int = 3) -> None:
-    """Feed all rows, unchanged, to the job as several deliveries of files.
+def replay(rows: DataFrame, job: StreamJob, checkpoint: str, deliveries: int = 3) -> None:
+    """Feed all rows of a stored table, unchanged, to the job as several deliveries of files.
 
-    The job is started for each delivery, resumes from its checkpoint in ``folder``, and stops when
-    it has worked the delivery off, in as many batches as its size calls for.
+    The job is started for each delivery, resumes from ``checkpoint``, and stops when it has worked
+    the delivery off, in as many batches as its size calls for.
     """
-    spark, waiting = rows.sparkSession, folder.location / "waiting"
-    # Stretches of neighbouring rows are dealt out in turn, which takes no shuffle.
-    stretch = max(1, math.ceil(rows.count() / (deliveries * _STRETCHES_PER_DELIVERY)))
+    spark = rows.sparkSession
+    with scratch(spark, "deliveries") as folder:
+        waiting = folder.location / "waiting"
+        names = _deal_out(rows, deliveries, waiting)
+        state_partitions = partitions_for(spark, waiting.size(), MAX_STORED_PARTITIONS)
+        run = StreamRun(spark, checkpoint, state_partitions=state_partitions)
+        for number, name in enumerate(names):
+            folder.move(f"waiting/{name}", f"landing/{number}")
+            job(arriving_parquet(spark, folder.path("landing"), rows.schema), run).awaitTermination()
+
+
+def _deal_out(rows: DataFrame, deliveries: int, folder: Location) -> list[str]:
+    """Write stretches of neighbouring rows to the deliveries in turn, without a shuffle; return their folders."""
+    stretch = math.ceil(rows.count() / (deliveries * _STRETCHES_PER_DELIVERY))
+    if not stretch:
+        rows.write.parquet((folder / "nothing").uri)
+        return ["nothing"]
     place_in_task = F.monotonically_increasing_id() % 2**33
     delivery = F.pmod(F.spark_partition_id() + F.floor(place_in_task / stretch), F.lit(deliveries))
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.uri)
-    names = [name for name in waiting.names() if name.startswith("delivery=")]
-    if not names:
-        names = ["nothing"]
-        rows.write.parquet((waiting / "nothing").uri)
-
-    state_partitions = partitions_for(spark, waiting.size(), MAX_STORED_PARTITIONS)
-    run = StreamRun(spark, folder.path("checkpoint"), state_partitions=state_partitions)
-    for number, name in enumerate(names):
-        folder.move(f"waiting/{name}", f"landing/{number}")
-        job(arriving_parquet(spark, folder.path("landing"), rows.schema), run).awaitTermination()
+    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder.uri)
+    return [name for name in folder.names() if name.startswith("delivery=")]

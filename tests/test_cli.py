@@ -1,6 +1,8 @@
 """The command line, from a settings file and delivered files to printed or stored results."""
 
+import re
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,6 +12,7 @@ from entrymart.maintenance.airports import AirportTable
 from entrymart.maintenance.current_fact import CurrentFact
 from entrymart.queries import named_queries
 from entrymart.reports import REPORTS, run_report
+from entrymart.session import run_side_by_side
 from entrymart.settings import Settings
 from entrymart.sources.inputs import DeliveredInputs
 from entrymart.streaming.live_tables import RejectMonitor
@@ -41,8 +44,8 @@ def test_building_and_asking(spark, run, settings_file, tmp_path):
     settings = Settings.from_file(settings_file)
     store, inputs = StarStore(spark, settings.star), DeliveredInputs(spark, settings.inputs)
     assert REPORTS.keys() <= named_queries().keys()
-    for name in REPORTS:
-        assert run_report(name, store, inputs, date(2017, 1, 1)).columns
+    reports = run_side_by_side(spark, [partial(run_report, name, store, inputs, date(2017, 1, 1)) for name in REPORTS])
+    assert all(report.columns for report in reports)
 
 
 def test_maintaining(spark, run, tmp_path):
@@ -80,3 +83,8 @@ def test_a_wrong_setting_is_named(run, settings_file):
 def test_the_example_settings_are_complete():
     settings = Settings.from_file(str(Path(__file__).parents[1] / "entrymart.example.ini"))
     assert (settings.inputs.city_separator, settings.retries, settings.retry_delay_seconds) == (";", 3, 300)
+
+
+def test_every_job_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs/jobs.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == set(named_queries())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from entrymart.functions.geo import EARTH_RADIUS_KM
 from entrymart.operators.components import connected_components
-from entrymart.operators.copies import drop_copies
+from entrymart.operators.copies import drop_copies, with_fingerprint
 from entrymart.operators.joins import BROADCAST_LIMIT_SETTING, filter_by_keys, fits_broadcast, join_lookup
 from entrymart.operators.latest import latest_row, latest_rows
 from entrymart.operators.nearest import nearest_other_site
@@ -52,7 +52,7 @@ def test_fingerprints_tell_rows_apart_as_distinct_does(spark):
     texts = [("a", None), (None, "a"), ("", "a"), ("a", ""), (None, None), ("", None)]
     numbers = [0.0, -0.0, nan, -nan, None]
     rows = table(spark, "a string, b string, n double", [(*pair, number) for pair in texts for number in numbers])
-    assert_rows(drop_copies(rows), rows.distinct())
+    assert_rows(drop_copies(with_fingerprint(rows)), rows.distinct())
 
 
 def test_latest_rows_keep_ties_and_count_null_as_earliest(spark):

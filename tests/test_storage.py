@@ -85,7 +85,7 @@ def test_a_rewrite_that_was_stopped_is_finished_once(spark, tmp_path, monkeypatc
     stored.overwrite(fact(spark, {"cicid": 1}, {"cicid": 2}, {"cicid": 3, "port_code": "BBB"}, {"entry_month": 5}))
     april = stored.folders_of(stored.read().where("entry_month = 4"))
 
-    def lose_a_partition_and_stop(*_):
+    def lose_a_partition_and_stop(*_, **__):
         spark.range(0).write.mode("overwrite").parquet((stored.location / min(april)).uri)
         raise Stop
 
