@@ -17,6 +17,9 @@ from entrymart.functions.rows import any_of
 # Files sort by name in the order in which they were delivered.
 DELIVERY_ORDER = ("file_name", "line_no")
 
+# A file that lost its line feeds is one line of very many fields, and Spark's reader fails beyond a set number.
+_MOST_FIELDS = 1 << 22
+
 _NUMBER_READERS = {schemas.INT: read_int, schemas.DOUBLE: read_decimal}
 
 
@@ -29,20 +32,22 @@ class DelimitedFormat:
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """The typed rows of a file, folder or glob, in one scan."""
-        fields = spark.read.options(**self._csv_options).csv(path, schema=self._as_text, header=True)
+        reader = spark.read.options(**self._csv_options, maxColumns=_MOST_FIELDS)
+        fields = reader.csv(path, schema=self._as_text, header=True)
         return fields.select(*map(_typed, self.schema))
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """Type and judge numbered lines, leaving out headers and blank lines.
 
         The result has ``file_name, line_no, line``, the declared columns, ``field_count``, and
-        ``fault``: 'too_few_fields', 'too_many_fields', 'bad_number', or null for a sound line.
+        ``fault``: 'too_few_fields', 'too_many_fields', 'bad_number', or null for a sound line. The
+        declared columns are null if the number of fields is wrong.
         """
+        counted = lines.where("line_no > 1 AND trim(line) != ''").withColumn("field_count", self._field_count())
+        complete = F.when(F.col("field_count") == len(self.schema), F.col("line"))
         # A generator splits each line once; filters on a plain projection would each split it again.
-        fields = F.inline(F.array(F.from_csv("line", self._as_text, self._csv_options)))
-        split = lines.where("line_no > 1 AND trim(line) != ''").select(
-            *schemas.FILE_LINES.names, self._field_count().alias("field_count"), fields
-        )
+        fields = F.inline(F.array(F.from_csv(complete, self._as_text, self._csv_options)))
+        split = counted.select(*schemas.FILE_LINES.names, "field_count", fields)
         return split.select(*schemas.FILE_LINES.names, *map(_typed, self.schema), "field_count", self._fault())
 
     def sound_rows(self, lines: DataFrame) -> DataFrame:

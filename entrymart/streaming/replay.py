@@ -1,6 +1,5 @@
 """Backfilling a streaming job from a table that is already stored."""
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -14,11 +13,9 @@ from entrymart.streaming.run import StreamRun, arriving_parquet
 
 StreamJob = Callable[[DataFrame, StreamRun], StreamingQuery]
 
-_STRETCHES_PER_DELIVERY = 4
-
 
 def replay(rows: DataFrame, job: StreamJob, checkpoint: str, deliveries: int = 3) -> None:
-    """Feed all rows of a stored table, unchanged, to the job as several deliveries of files.
+    """Feed all rows of a Parquet table, unchanged, to the job as several deliveries of files.
 
     The job is started for each delivery, resumes from ``checkpoint``, and stops when it has worked
     the delivery off, in as many batches as its size calls for.
@@ -35,12 +32,10 @@ def replay(rows: DataFrame, job: StreamJob, checkpoint: str, deliveries: int = 3
 
 
 def _deal_out(rows: DataFrame, deliveries: int, folder: Location) -> list[str]:
-    """Write stretches of neighbouring rows to the deliveries in turn, without a shuffle; return their folders."""
-    stretch = math.ceil(rows.count() / (deliveries * _STRETCHES_PER_DELIVERY))
-    if not stretch:
-        rows.write.parquet((folder / "nothing").uri)
-        return ["nothing"]
-    place_in_task = F.monotonically_increasing_id() % 2**33
-    delivery = F.pmod(F.spark_partition_id() + F.floor(place_in_task / stretch), F.lit(deliveries))
+    """Write the rows to the deliveries in turn, which takes no shuffle; return the deliveries' folders."""
+    delivery = F.col("_metadata.row_index") % deliveries
     rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder.uri)
-    return [name for name in folder.names() if name.startswith("delivery=")]
+    if names := [name for name in folder.names() if name.startswith("delivery=")]:
+        return names
+    rows.write.parquet((folder / "nothing").uri)
+    return ["nothing"]

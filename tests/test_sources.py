@@ -64,6 +64,14 @@ def test_airport_files_take_a_separator_and_replace_the_dimension(spark, tmp_pat
     assert_rows(stored.select(columns), [("K1", None, "NA", "CA", "-118.25")])
 
 
+def test_lines_that_lost_their_line_feeds_fail_no_reader(spark, tmp_path):
+    run_on = ";".join([city_line("Alder")] * 5000)
+    (tmp_path / "1.csv").write_text(f"header\n{run_on}")
+    assert_rows(ingest_city_files(spark, str(tmp_path)).select("city"), [("Alder",)])
+    faulty = city_format().faulty_lines(delivery(spark, "1.csv", run_on))
+    assert_rows(faulty.select("field_count", "fault"), [(60_000, "too_many_fields")])
+
+
 def test_faults_of_lines(spark):
     lines = [city_line('"A;B"'), ";" * 11, " ", "a,b,c", city_line("A") + ";", city_line("A", total=2**31)]
     faulty = city_format().faulty_lines(delivery(spark, "1.csv", *lines)).select("line_no", "field_count", "fault")
