@@ -43,15 +43,17 @@ def build_fact(staged: DataFrame, dims: CodeDimensions, *carried: str) -> DataFr
     return as_fact(with_codes(staged, dims), *carried)
 
 
-def fact_for_counts(records: DataFrame, dims: CodeDimensions) -> DataFrame:
+def fact_for_counts(records: DataFrame, dims: CodeDimensions, where: Column | str = "true") -> DataFrame:
     """The rows of the fact, from raw records, planned for reports that read few of its columns.
 
-    Rejected records are dropped before the shuffle, and of the others it moves only what `drop_copies` needs.
+    Rejected records, and fact rows that don't meet ``where``, are dropped before the shuffle. Of
+    the others it moves only what `drop_copies` needs.
     """
     coded = with_codes(with_fingerprint(clean_records(records)), dims)
     # The fact rows that one record gives through several dimension rows are no copies of each other.
     matched = [lookup.row_column for lookup in LOOKUPS]
-    return as_fact(drop_copies(coded.withColumns({half: F.xxhash64(half, *matched) for half in FINGERPRINT})))
+    told_apart = coded.withColumns({half: F.xxhash64(half, *matched) for half in FINGERPRINT})
+    return drop_copies(as_fact(told_apart, *FINGERPRINT).where(where))
 
 
 def as_fact(coded: DataFrame, *carried: str) -> DataFrame:

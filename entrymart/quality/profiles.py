@@ -2,11 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from entrymart.functions.rows import any_of
 from entrymart.operators.unions import union_labelled
 from entrymart.plans.star import TABLE_KEYS
+from entrymart.schemas import TEXT
 
 WAREHOUSE_TEXT_BYTES = 50
 
@@ -40,6 +43,11 @@ def column_profile(records: DataFrame) -> DataFrame:
     )
 
 
+def has_wide_text(schema: StructType, max_bytes: int = WAREHOUSE_TEXT_BYTES) -> Column:
+    """Whether a row of this schema would count in `width_violations`."""
+    return any_of(F.octet_length(field.name) > max_bytes for field in schema if field.dataType == TEXT)
+
+
 def width_violations(tables: Mapping[str, DataFrame], max_bytes: int = WAREHOUSE_TEXT_BYTES) -> DataFrame:
     """The text columns with values of more than ``max_bytes`` in UTF-8: how many, and how long."""
     lengths = {}

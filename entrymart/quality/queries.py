@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from entrymart.plans.fact import rejected_records
+from entrymart.plans.fact import fact_for_counts, rejected_records
 from entrymart.plans.star import StarSchema
 from entrymart.quality import audits, codes, gate, profiles, quarantine
+from entrymart.schemas import FACT
 from entrymart.sources.inputs import TableFolder
 from entrymart.storage.scratch import workspace
 
@@ -55,7 +56,9 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_width_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text in the star schema that would not fit the warehouse's columns."""
-    return profiles.width_violations(StarSchema.from_folder(spark, data_dir).tables())
+    star = StarSchema.from_folder(spark, data_dir)
+    offending_rows = fact_for_counts(star.inputs.records, star.dims, where=profiles.has_wide_text(FACT))
+    return profiles.width_violations(star.tables(offending_rows))
 
 
 def immigration_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,8 @@ FILE_SLOT = "_file_slot"
 # The parts of a journal entry, in the order in which they are written.
 _ROWS, _EMPTIED, _READY, _APPLIED = "rows", "emptied.json", "ready", "applied"
 
+_STREAM_LOG = "_spark_metadata"
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -93,7 +95,9 @@ class PartitionedTable:
         entry.remove(first=_READY)
 
     def recover(self) -> None:
-        """Finish a `rewrite` that was stopped midway, if there is one."""
+        """Make the table ready for a write: finish a `rewrite` that was stopped midway, if there is one."""
+        if (self.location / _STREAM_LOG).exists():
+            raise ValueError(f"{self.path} is fed by a stream, whose log of files any other write would break")
         for name in self._journal.names():
             entry = self._journal / name
             if (entry / _READY).exists() and not (entry / _APPLIED).exists():

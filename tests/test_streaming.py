@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from entrymart import schemas
+from entrymart.maintenance.compaction import compact
 from entrymart.storage.keyed import Buckets, KeyedTable
 from entrymart.storage.partitioned import FactTable
 from entrymart.streaming.fact_ingest import FactIngest
@@ -37,6 +38,8 @@ def test_a_late_copy_adds_nothing_to_the_fact_but_a_late_version_does(spark, dim
     deliver(ingest, {}, {}, {"cicid": 2, "i94res": 200.0, "arrdate": day_count(2030, 1, 1)})
     deliver(ingest, {"arrdate": day_count(2016, 4, 1) + 0.5}, {"i94port": "BBB"}, {"cicid": 3, "i94port": "XXX"})
     assert_rows(ingest.read().select("cicid", "port_code"), [(1, "AAA"), (1, "BBB"), (2, "AAA"), (2, "AAA")])
+    with pytest.raises(ValueError, match="fed by a stream"):
+        compact(FactTable(spark, str(tmp_path / "fact")))
 
 
 def test_a_batch_that_is_merged_again_after_a_stop_counts_once(spark, deliver, tmp_path, monkeypatch):
