@@ -4,8 +4,10 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from entrymart.settings import WarehouseSettings
+from entrymart.storage.files import Location
 
 JDBC_OPTION_PREFIX = "spark.entrymart.jdbc."
 
@@ -23,29 +25,37 @@ class Warehouse(Protocol):
 
 
 class CatalogWarehouse:
-    """Parquet tables in a database of the session's catalog; those with a month of entry are partitioned by it."""
+    """Parquet tables in a database of the session's catalog; those with a month of entry are partitioned by it.
+
+    Without a metastore only this process knows the tables by name. Their folders last, and a later
+    process loads into them again.
+    """
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark, self.database = spark, database
         statement = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)" + (" LOCATION :location" if location else "")
-        spark.sql(statement, {"database": database, "location": location})
+        spark.sql(statement, {"database": database, "location": location and Location(spark, location).qualified()})
 
     def replace(self, table: str, rows: DataFrame) -> None:
         name = f"{self.database}.{table}"
         if not self.spark.catalog.tableExists(name):
-            monthly = set(_MONTH_COLUMNS) < set(rows.columns)
-            partitioning = f"PARTITIONED BY ({', '.join(_MONTH_COLUMNS)})" if monthly else ""
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({rows.schema.toDDL()}) USING parquet "
-                f"OPTIONS (partitionOverwriteMode 'static') {partitioning}",
-                {"name": name},
-            )
+            self._create(table, rows.schema)
         # Inserting, unlike recreating, keeps the table's grants and properties.
         rows.select(*self.read(table).columns).write.insertInto(name, overwrite=True)
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(f"{self.database}.{table}")
 
+    def _create(self, table: str, schema: StructType) -> None:
+        monthly = set(_MONTH_COLUMNS) < set(schema.names)
+        partitioning = f"PARTITIONED BY ({', '.join(_MONTH_COLUMNS)})" if monthly else ""
+        folder = f"{self.spark.catalog.getDatabase(self.database).locationUri}/{table}"
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema.toDDL()}) USING parquet "
+            f"OPTIONS (partitionOverwriteMode 'static') {partitioning} LOCATION :folder",
+            {"name": f"{self.database}.{table}", "folder": folder},
+        )
+
 
 @dataclass(frozen=True)
 class JdbcWarehouse:

@@ -1,10 +1,11 @@
-"""Stopping a job at a chosen point."""
+"""Stopping a job at a chosen point, and taking away what the executors hold."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import SparkSession
 
 
 class Stop(Exception):
@@ -16,3 +17,11 @@ def stop_instead_of(owner: object, name: str) -> Iterator[None]:
     """Expect the block to reach the named function, and end it there."""
     with patch.object(owner, name, side_effect=Stop), pytest.raises(Stop):
         yield
+
+
+def lose_executor(spark: SparkSession) -> None:
+    """Drop every shuffle output and cached block of a local session."""
+    environment = getattr(spark._jvm, "org.apache.spark.SparkEnv").get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached, True)

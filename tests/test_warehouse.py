@@ -114,6 +114,14 @@ def test_a_load_leaves_no_row_of_the_one_before(spark, configure, settings):
     assert_rows(warehouse.read("tbl_i94_data").select(rows.columns), rows)
 
 
+def test_a_catalog_that_forgot_its_tables_loads_into_their_folders_again(spark, settings):
+    open_warehouse(spark, settings.warehouse).replace("tbl_i94_data", fact(spark, {"entry_month": 12}))
+    # Without a metastore, each process starts like this: the folders are there, but no table is known.
+    later = open_warehouse(spark, replace(settings.warehouse, database=f"{settings.warehouse.database}_later"))
+    later.replace("tbl_i94_data", fact(spark, {}))
+    assert_rows(spark.read.parquet(f"{settings.warehouse.location}/tbl_i94_data").select("entry_month"), [(4,)])
+
+
 def test_a_jdbc_load_truncates_and_takes_secrets_from_the_session(spark, configure):
     # The address and the password are made up, and no database is contacted.
     configure({"spark.entrymart.jdbc.password": "made-up"})
