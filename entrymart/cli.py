@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from entrymart import schemas
@@ -152,7 +153,7 @@ class Commands:
                 return live_tables.OpenStays(spark, path, Buckets(buckets.count, ROWS_PER_BUCKET))
             case "rejects":
                 return live_tables.RejectMonitor(spark, path, self.store.dims(), buckets)
-        return live_tables.NewestCityFigures(spark, path, buckets)
+        return live_tables.NewestCityFigures(spark, path, buckets, self.settings.inputs.city_separator)
 
     def _deliver(self, rows: DataFrame) -> None:
         if self.args.output:
@@ -219,7 +220,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("entrymart").setLevel(logging.INFO)
     try:
         args.run(Commands(create_session(args.master), args))
-    except (FileNotFoundError, QualityError, RunInProgress, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, QualityError, RunInProgress, ValueError) as error:
         print(f"entrymart: {error}", file=sys.stderr)
         return 1
     return 0

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from entrymart.plans.fact import fact_for_counts, rejected_records
 from entrymart.plans.star import StarSchema
-from entrymart.quality import audits, codes, gate, profiles, quarantine
+from entrymart.quality import audits, codes, gate, places, profiles, quarantine
 from entrymart.schemas import FACT
 from entrymart.sources.inputs import TableFolder
 from entrymart.storage.scratch import workspace
@@ -95,3 +95,14 @@ def monthly_code_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def overlapping_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries under an admission number whose earlier stay had not yet ended."""
     return audits.overlapping_stays(StarSchema.from_folder(spark, data_dir).fact_with_copies)
+
+
+def port_city_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ports that get no city figures, and whether a spelling is to blame."""
+    star = StarSchema.from_folder(spark, data_dir)
+    return places.ports_without_city(star.inputs.cities, star.dims)
+
+
+def airport_coordinate_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The airports whose coordinates are unreadable, impossible or probably swapped."""
+    return places.coordinate_faults(StarSchema.from_folder(spark, data_dir).airports)

@@ -10,7 +10,7 @@ from entrymart.analytics import airports, carriers, cities, flows, linkage, stay
 from entrymart.learning import destination, forecast, nowcast, segments, stay_length
 from entrymart.plans.calendar import date_dimension
 from entrymart.plans.fact import rejected_records, widen_fact
-from entrymart.quality import audits, codes, gate, profiles
+from entrymart.quality import audits, codes, gate, places, profiles
 from entrymart.sources.inputs import Inputs
 from entrymart.warehouse.store import StarStore
 
@@ -66,6 +66,8 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "record_version_conflicts": audits.version_conflicts,
     "overlapping_stays": audits.overlapping_stays,
     "filing_delay_profile": audits.filing_delays,
+    "port_city_gaps": places.ports_without_city,
+    "airport_coordinate_faults": places.coordinate_faults,
     "immigration_column_profile": profiles.column_profile,
     "warehouse_width_violations": profiles.width_violations,
 }

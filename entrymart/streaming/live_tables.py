@@ -151,12 +151,16 @@ class NewestCityFigures(LiveTable):
     keys = ("city", "state_code", "race")
     reads = ("file_name", "line_no", "line")
 
+    def __init__(self, spark: SparkSession, path: str, buckets: Buckets = Buckets(), separator: str = ";"):
+        super().__init__(spark, path, buckets)
+        self._format = city_format(separator)
+
     def _updates(self, stream: DataFrame) -> DataFrame:
         return stream
 
     def _merge(self, batch: DataFrame) -> None:
         lines = batch if "line_no" in batch.columns else number_lines(batch)
-        rows = city_format().sound_rows(lines).dropna(subset=self.keys)
+        rows = self._format.sound_rows(lines).dropna(subset=self.keys)
         self._table.merge(self._newest(rows), lambda stored, incoming: self._newest(stored.unionByName(incoming)))
 
     def _newest(self, rows: DataFrame) -> DataFrame:

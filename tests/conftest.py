@@ -8,15 +8,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from entrymart.operators.joins import BROADCAST_LIMIT_SETTING, ROWS_PER_SALT_SETTING
 from entrymart.plans.dimensions import CodeDimensions
 from entrymart.session import create_session
 from tests import dirty_tables
 from tests.samples import CODE_LIST, airport_line, city_line, numbered_lines, records
 
-# Makes a few rows take the paths that are meant for tables too large to broadcast.
-AS_IF_HUGE = {BROADCAST_LIMIT_SETTING: "-1", ROWS_PER_SALT_SETTING: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-
 _SETTINGS = """
 [inputs]
 records = {folder}/records

@@ -75,6 +75,10 @@ def test_a_query_runs_on_a_folder_of_tables(run, data_root):
     assert "mode_name" in run("query", "dim_travel_mode", data_root / "sf0.001")
 
 
+def test_a_star_schema_that_was_never_built_is_named(run):
+    assert "out/star" in run("check", status=1)
+
+
 def test_a_wrong_setting_is_named(run, settings_file):
     Path(settings_file).write_text(Path(settings_file).read_text().replace("code_list", "codelist"))
     assert "codelist" in run("build", status=1)

@@ -10,7 +10,7 @@ from entrymart.definitions import definition, has_definition
 from entrymart.queries import named_queries
 from tests import dirty_tables
 from tests.compare import assert_matches_sql
-from tests.conftest import AS_IF_HUGE
+from tests.samples import AS_IF_HUGE
 
 DEFINED = [name for name in named_queries() if has_definition(name)]
 
@@ -39,6 +39,7 @@ WITHOUT_BROADCASTS = [
     "load_reconciliation",
     "dim_city_demographics",
     "record_version_conflicts",
+    "airport_coordinate_faults",
     "airport_upsert",
     "traveler_linkage",
     "nearest_large_airport",

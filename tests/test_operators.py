@@ -15,8 +15,7 @@ from entrymart.operators.nearest import nearest_other_site
 from entrymart.operators.raking import rake
 from entrymart.storage.scratch import workspace
 from tests.compare import assert_rows
-from tests.conftest import AS_IF_HUGE
-from tests.samples import table
+from tests.samples import AS_IF_HUGE, table
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -9,8 +9,7 @@ from entrymart.plans.fact import rejected_records
 from entrymart.plans.star import StarSchema
 from entrymart.queries import named_queries
 from entrymart.storage.partitioned import FactTable
-from tests.conftest import AS_IF_HUGE
-from tests.samples import fact
+from tests.samples import AS_IF_HUGE, fact
 
 
 @pytest.fixture

@@ -6,6 +6,7 @@ from entrymart import schemas
 from entrymart.plans.star import FACT_TABLE
 from entrymart.quality.codes import duplicate_keys
 from entrymart.quality.gate import QualityError, enforce_quality, quality_report
+from entrymart.quality.places import coordinate_faults, ports_without_city
 from entrymart.quality.profiles import width_violations
 from tests.compare import assert_rows
 from tests.samples import fact, table
@@ -44,3 +45,24 @@ def test_the_gate_lists_all_checks_and_names_those_that_fail(spark, tables):
 
 def test_width_is_measured_in_bytes(tables):
     assert_rows(width_violations(tables), [("dim_airport", "name", 1, 52)])
+
+
+@pytest.mark.parametrize(
+    ("city", "state", "reason"),
+    [("Birch ", "NY", "spelling"), ("Birch", "ny", "spelling"), ("Birch", "CA", "other_state"), (None, "NY", "absent")],
+)
+def test_why_a_port_has_no_city(spark, dims, city, state, reason):
+    cities = table(spark, "city string, state_code string", [("alder", "CA"), ("Alder ", "CA"), (city, state)])
+    assert_rows(ports_without_city(cities, dims), [("BBB", "BIRCH", "NY", reason)])
+
+
+def test_coordinates_are_swapped_if_the_country_lies_at_their_mirror_image(spark):
+    sound = [*((f"K{number}", "NO", "61.5", "8") for number in range(5)), ("abroad", "SO", "8", "61.5")]
+    faulty = {
+        ("mirrored", "NO", "8", "61.5"): "swapped",
+        ("only mirrored", None, "120", "30"): "swapped",
+        ("nowhere", "NO", "120", "130"): "off_the_globe",
+        (None, "NO", "61.5", None): "unreadable",
+    }
+    airports = table(spark, "ident string, country_code string, latitude string, longitude string", [*sound, *faulty])
+    assert_rows(coordinate_faults(airports), [(*airport, fault) for airport, fault in faulty.items()])

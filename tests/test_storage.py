@@ -1,12 +1,14 @@
 """Stored tables: what a change touches, and what a stop in the middle of one leaves."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from entrymart import schemas
 from entrymart.storage import scratch as scratch_module
+from entrymart.storage.files import Location
 from entrymart.storage.keyed import Buckets, KeyedTable
 from entrymart.storage.partitioned import FactTable, PartitionedTable
 from entrymart.storage.scratch import scratch, shared_root
@@ -51,6 +53,15 @@ def test_readers_and_stops_never_see_half_a_merge(spark, keyed, tmp_path):
     assert_rows(keyed.read(), [(1, "new"), (2, "c"), (11, "new")])
 
 
+def test_a_manifest_that_was_cut_short_does_not_count(spark, keyed):
+    before, write_text = keyed.read().collect(), Location.write_text
+    with patch.object(Location, "write_text", lambda file, text: write_text(file, text[:-1])):
+        keyed.merge(table(spark, PAIRS, [(1, "lost")]))
+    assert_rows(keyed.read(), before)
+    keyed.merge(table(spark, PAIRS, [(3, "added")]))
+    assert_rows(keyed.read(), [*before, (3, "added")])
+
+
 def test_a_table_keeps_its_buckets_when_opened_with_others(spark, keyed):
     KeyedTable(spark, keyed.path, PAIRS, ["key"], Buckets(7)).merge(table(spark, PAIRS, [(1, "x"), (11, "y")]))
     assert_rows(keyed.read(), [(1, "x"), (2, "c"), (11, "y")])
@@ -80,7 +91,15 @@ def test_the_fact_reads_back_as_written_and_an_overwrite_leaves_no_old_partition
     assert_rows(stored.read(stored.folders_of(rows)), rows)
 
 
-def test_a_rewrite_that_was_stopped_is_finished_once(spark, tmp_path, monkeypatch):
+def test_a_busy_partition_is_written_by_several_tasks(spark, configure, tmp_path):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"})
+    visits = fact(spark, *[{}] * 8).withColumn("cicid", F.explode(F.expr("sequence(1L, 20000L)")))
+    stored = FactTable(spark, str(tmp_path / "fact"))
+    stored.overwrite(visits)
+    assert len(data_files(tmp_path)) > 1 and stored.read().count() == 160_000
+
+
+def test_a_rewrite_that_was_stopped_is_finished_once(spark, tmp_path):
     stored = FactTable(spark, str(tmp_path / "fact"))
     stored.overwrite(fact(spark, {"cicid": 1}, {"cicid": 2}, {"cicid": 3, "port_code": "BBB"}, {"entry_month": 5}))
     april = stored.folders_of(stored.read().where("entry_month = 4"))
@@ -89,8 +108,7 @@ def test_a_rewrite_that_was_stopped_is_finished_once(spark, tmp_path, monkeypatc
         spark.range(0).write.mode("overwrite").parquet((stored.location / min(april)).uri)
         raise Stop
 
-    with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(PartitionedTable, "_save", lose_a_partition_and_stop)
+    with patch.object(PartitionedTable, "_save", lose_a_partition_and_stop), pytest.raises(Stop):
         stored.rewrite(stored.read(april).where("cicid = 2"), replacing=april)
     stored.append(fact(spark, {"cicid": 4}))
     stored.recover()
