@@ -49,6 +49,8 @@ class PartitionedTable:
         file = StructType.fromDDL("path string, modificationTime timestamp, length bigint, content binary")
         partition = StructType([self.schema[name] for name in self.partition_by])
         listing = self._scan("binaryFile", StructType([*file, *partition]))
+        if not any("=" in name for name in self.location.names()):
+            listing = listing.limit(0)  # without any partition folder, Spark would refuse the partition columns
         folder = F.substring_index(F.regexp_replace("path", "/[^/]*$", ""), "/", -len(self.partition_by))
         return listing.select(folder.alias("folder"), "length", *self.partition_by)
 

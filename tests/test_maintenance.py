@@ -148,6 +148,12 @@ def test_compaction_spreads_a_large_partition_of_equal_rows_over_several_files(s
     assert stored.read().count() == 300
 
 
+def test_an_empty_table_needs_no_compaction(spark, tmp_path):
+    stored = FactTable(spark, str(tmp_path / "fact"))
+    stored.append(fact(spark))
+    assert_rows(compact(stored), [])
+
+
 def test_the_compaction_job_keeps_the_rows_of_every_partition(spark, dirty_folder):
     report = fact_compaction(spark, dirty_folder)
     assert_matches_sql(report.drop("files_before", "files_after"), definition("fact_partition_visits"), dirty_folder)
