@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from entrymart.llm.corpus import read_table
 from entrymart.llm.exact_duplicates import find_exact_duplicates
+from entrymart.llm.language_id import LanguageModel
 from entrymart.llm.mixing import MixRules, plan_mix, weights_in_turn
+from entrymart.llm.near_duplicates import find_near_duplicates
 from entrymart.llm.packing import pack_sequences, pieces_of
 from entrymart.llm.token_store import TokenStore
 from entrymart.llm.tokenization import DocumentEncoder, tokenizer_file
@@ -28,6 +30,11 @@ def packing_encoder(spark: SparkSession) -> DocumentEncoder:
     return DocumentEncoder.load(spark, tokenizer_file("word_bpe_49k.json"), end_id=1)
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of every document, where a similarity of 0.8 in five-word shingles links two documents."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one that stays of those whose text is the same apart from the case of A to Z."""
     return find_exact_duplicates(read_table(spark, data_dir, "documents"))
@@ -58,3 +65,12 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     encoder = DocumentEncoder.load(spark, tokenizer_file("byte_bpe_50k.json"), end_id=0)
     store.write(read_table(spark, data_dir, "documents"), encoder)
     return store.read().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language and spans of every document, from a model that has not seen the quarter marked ``held_out``."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = F.expr("crc32(string(doc_id)) % 4 <=> 2")
+    found = LanguageModel.train(documents.where(~held_out)).identify()
+    judged = documents.select("doc_id", held_out.alias("held_out"), found.alias("found"))
+    return judged.selectExpr("doc_id", "held_out", "found.lang AS lang_pred", "found.score", "found.spans")
