@@ -5,15 +5,22 @@ from pyspark.sql import functions as F
 
 from entrymart.llm.corpus import read_table
 from entrymart.llm.exact_duplicates import find_exact_duplicates
+from entrymart.llm.html_examples import labelled_blocks
+from entrymart.llm.html_text import BlockTree, extract_main_text
 from entrymart.llm.language_id import LanguageModel
 from entrymart.llm.mixing import MixRules, plan_mix, weights_in_turn
 from entrymart.llm.near_duplicates import find_near_duplicates
 from entrymart.llm.packing import pack_sequences, pieces_of
+from entrymart.llm.surrogates import replace_personal_data
 from entrymart.llm.token_store import TokenStore
 from entrymart.llm.tokenization import DocumentEncoder, tokenizer_file
 from entrymart.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 from entrymart.storage.scratch import workspace
 
+SURROGATE_KEY_SETTING = "spark.entrymart.surrogateSecret"
+# Anyone can test guesses against surrogates made with this public key, so it is only for trying the job out.
+TRIAL_KEY = "entrymart-trial"
+
 MIX_WEIGHTS = (5, 2, 1)
 MIX_RULES = MixRules(total_share=1.5, max_repeats=2)
 URL_RULES = (
@@ -53,6 +60,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("page_id", "host", "path", "rule", "verdict")
 
 
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with made-up values in place of its personal data, and where they stand."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_KEY)
+    rewritten = replace_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"), key)
+    return rewritten.selectExpr("doc_id", "text", "bigint(size(entities)) AS n_entities", "entities")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of one and a half times the corpus takes from every document."""
     plan = plan_mix(read_table(spark, data_dir, "documents"), weights_in_turn(MIX_WEIGHTS), MIX_RULES)
@@ -67,6 +81,12 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page as plain text, and its length."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"), BlockTree.train(labelled_blocks(spark)))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language and spans of every document, from a model that has not seen the quarter marked ``held_out``."""
     documents = read_table(spark, data_dir, "documents")
