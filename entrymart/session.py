@@ -74,14 +74,20 @@ def scoped_defaults(spark: SparkSession, defaults: Mapping[str, object]) -> Iter
                     spark.conf.unset(key)
 
 
+def file_bytes(rows: DataFrame) -> int:
+    """The size of the files that the rows are read from; 0 if they come from elsewhere."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
+    return sum(scan.relation().sizeInBytes() for scan in scans)
+
+
 def even_tasks(rows: DataFrame) -> AbstractContextManager[None]:
     """Inside the block, a rebalanced group is split once it exceeds one core's share of the files behind ``rows``.
 
     With a fixed size, a busy group would either hold up a small job or leave a large one with tiny files.
     """
-    spark, leaves = rows.sparkSession, rows._jdf.queryExecution().analyzed().collectLeaves()
-    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
-    share = sum(scan.relation().sizeInBytes() for scan in scans) // spark.sparkContext.defaultParallelism
+    spark = rows.sparkSession
+    share = file_bytes(rows) // spark.sparkContext.defaultParallelism
     task_bytes = min(max(share, _LEAST_SHUFFLE_BYTES), _MOST_SHUFFLE_BYTES)
     return scoped_defaults(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes})
 
