@@ -69,7 +69,9 @@ class Lexicon:
     def _probe_terms(self, packed: DataFrame) -> DataFrame:
         """Find the ``listed`` ones of the ``terms`` within each row, without a shuffle."""
         slot_count = self.slots.select(F.size("slots")).first()[0]
-        with_table = packed.select("row", _terms(F.col("text")).alias("terms")).withColumn("slots", self.slots.scalar())
+        # Behind a generator, Spark merges the table's column into the lookup instead of copying it into every row.
+        split = packed.select("row", F.explode(F.array(_terms(F.col("text")))).alias("terms"))
+        with_table = split.withColumn("slots", self.slots.scalar())
         listed = F.filter("terms", lambda term: F.array_contains(F.get("slots", _slot(term, slot_count)), term))
         return with_table.select("row", "terms", listed.alias("listed"))
 
