@@ -36,6 +36,8 @@ _FURNITURE_NAME = re.compile(
     r"(?![a-z])"
 )
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+_CUT_OFF_MARKUP = re.compile("<[a-zA-Z/!?]")
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")  # Python refuses to read numbers of thousands of digits
 
 
 def page_blocks(html: str) -> list[tuple]:
@@ -45,7 +47,7 @@ def page_blocks(html: str) -> list[tuple]:
     element that the markup, or else the place of the title, points to as the article. Pages may have neither.
     """
     page = _Flattener()
-    page.feed(html)
+    page.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     page.close()
     furniture = _furniture(page)
     body = _body(page, furniture)
@@ -114,8 +116,13 @@ class _Flattener(HTMLParser):
             if self._link_depth is not None:
                 self._linked_characters += sum(map(len, data.split()))
 
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """As in a browser, ``<![`` opens a comment. The base class fails on a keyword that it doesn't know."""
+        return self.parse_bogus_comment(i, report)
+
     def close(self) -> None:
-        super().close()
+        if not _CUT_OFF_MARKUP.match(self.rawdata):
+            super().close()
         self._end_block()
         while self._open:
             self._close_innermost()
