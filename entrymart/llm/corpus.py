@@ -6,7 +6,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entrymart.session import partitions_for
+from entrymart.session import file_bytes, partitions_for
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,13 +24,6 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), or_empty("text").alias("text"))
 
 
-def file_bytes(rows: DataFrame) -> int:
-    """The size of the files that the rows are read from; 0 if they come from elsewhere."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
-    return sum(scan.relation().sizeInBytes() for scan in scans)
-
-
 def task_count(rows: DataFrame) -> int:
     """Partitions for shuffling these rows with their texts: the session's number, or more for large files."""
     spark = rows.sparkSession

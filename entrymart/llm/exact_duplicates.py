@@ -17,9 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from entrymart.llm.corpus import file_bytes, or_empty, task_count
+from entrymart.llm.corpus import or_empty, task_count
 from entrymart.llm.tasks import ship_code
 from entrymart.operators.joins import fits_broadcast, join_lookup
+from entrymart.schemas import declare
+from entrymart.session import file_bytes
 from entrymart.storage.scratch import OwnFolder, workspace
 
 _MAX_FAN_OUT = 1 << 26
@@ -86,7 +88,7 @@ def _partition_and_settle(records: DataFrame, rules: GraceRules, keep_texts: boo
     while not levels or not records.isEmpty():
         tasks = task_count(records)
         sliced = _slices(records, len(levels), tasks, rules, folder)
-        schema = StructType([*sliced.schema.toNullable(), *StructType.fromDDL(_RESULT)])
+        schema = declare(StructType.fromDDL(_RESULT), **{field.name: field.dataType for field in sliced.schema})
         settled = sliced.repartition(tasks, "bucket", "slice").groupBy("bucket", "slice").applyInArrow(settle, schema)
         levels.append(folder.keep(settled.withColumn("leader", F.array("bucket", "slice", "leader"))))
         leaders = levels[-1].where("spilled AND kept")
