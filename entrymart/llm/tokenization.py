@@ -33,7 +33,7 @@ _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _BEGINS_WORD = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), list(_WIDE_SPACE_LEADS))
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _FOLLOWS_WORD = np.isin(np.arange(256), list(b'\n!"#$%&)*,.'))
-_PROBE = 'It\'s 12,5 Über-words.\nNext  one, "ΟΔΟΣ" é ́x\xa0 y 　z!!\n\n\tend) a&b c* 語 d.e \n f '
+_PROBE = 'It\'s 12,5 Über-words.\nNext  one, "ΟΔΟΣ" e\u0301 \u0301x\xa0 y \u3000z!!\n\n\tend) a&b c* 語 d.e \n f '
 
 
 def tokenizer_file(name: str) -> str:
