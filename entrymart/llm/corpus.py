@@ -41,11 +41,16 @@ def range_ends(rows: DataFrame, column: str, ranges: int) -> list[int]:
 
 
 def range_number(column: str, ends: list[int]) -> Column:
-    """The number, from 0, of the range in which a value lies, found by bisection. Null lies in the first."""
+    """The number, from 0, of the range in which a value lies. Null lies in the first."""
     table = F.expr(f"CAST(array({', '.join(f'{end}L' for end in ends)}) AS array<bigint>)")
-    steps = F.lit([1 << power for power in range(len(ends).bit_length(), -1, -1)])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda passed, step: F.when(F.get(table, passed + step - 1) < F.col(column), passed + step).otherwise(passed),
-    )
+    return count_below(table, F.col(column))
+
+
+def count_below(ascending: Column, value: Column) -> Column:
+    """How many elements of a sorted array are less than the value, found by bisection."""
+
+    def advance(passed: Column, power: Column) -> Column:
+        further = passed + F.call_function("shiftleft", F.lit(1), power)
+        return F.when(F.get(ascending, further - 1) < value, further).otherwise(passed)
+
+    return F.aggregate(F.sequence(F.log2(F.size(ascending) + 1).cast("int"), F.lit(0)), F.lit(0), advance)

@@ -4,15 +4,20 @@ The lexicon holds the terms that are neither common nor rare in the corpus. A te
 terms are sorted and hashed, so word order, repeats, stop words and typos don't change the hash. One
 changed lexicon term does, so the same is done with random subsets of the lexicon: a subset without the
 changed terms still agrees. The subsets get ever smaller, and so survive ever larger edits.
+
+Terms are sorted by a hash code, which puts them on a circle in random order. The subsets are arcs of
+that circle, laid end to end, so each is a slice of a text's sorted terms.
 """
 
 from dataclasses import dataclass
+from itertools import accumulate
+from random import Random
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from entrymart.llm.corpus import or_empty
+from entrymart.llm.corpus import count_below, or_empty
 from entrymart.operators.joins import fits_broadcast, join_lookup
 from entrymart.storage.scratch import workspace
 
@@ -34,6 +39,10 @@ class LexiconRules:
     subset_shares: tuple[float, ...] = tuple(2 ** (-step / 5) for step in range(48))
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if not self.subset_shares or not all(0 < share <= 1 for share in self.subset_shares):
+            raise ValueError("A fingerprint needs one or more subsets, each with a share above 0 and up to 1")
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -64,7 +73,9 @@ class Lexicon:
         packed = rows.select(F.struct(rows["*"]).alias("row"), or_empty(text).alias("text"))
         looked_up = self._join_terms(packed) if self.slots is None else self._probe_terms(packed)
         chosen = looked_up.select("row", F.expr("sort_array(IF(size(listed) > 0, listed, terms)) AS terms"))
-        return chosen.select(F.col("row").withField(output, self._hashes(F.col("terms"))).alias("row")).select("row.*")
+        cut = chosen.withColumn("cuts", self._terms_before_arcs(F.col("terms")))
+        hashes = _arc_hashes(F.col("terms"), F.col("cuts"))
+        return cut.select(F.col("row").withField(output, hashes).alias("row")).select("row.*")
 
     def _probe_terms(self, packed: DataFrame) -> DataFrame:
         """Find the ``listed`` ones of the ``terms`` within each row, without a shuffle."""
@@ -82,15 +93,12 @@ class Lexicon:
         listed = join_lookup(uses, self.terms, ["term"], small=False).groupBy("digest")
         return join_lookup(keyed, listed.agg(F.collect_set("term").alias("listed")), ["digest"], "left", small=False)
 
-    def _hashes(self, terms: Column) -> Column:
-        def subset_hash(number: int, share: float) -> Column:
-            bound, salt = int((2 * share - 1) * 2**63), F.xxhash64(F.lit(self.rules.seed), F.lit(number))
-            members = terms if share >= 1 else F.filter(terms, lambda term: F.xxhash64(term.bitwiseXOR(salt)) < bound)
-            return F.xxhash64(members)
-
-        of_nothing = F.xxhash64(F.array().cast("array<bigint>"))
-        hashes = F.array(*(subset_hash(number, share) for number, share in enumerate(self.rules.subset_shares)))
-        return F.array_join(F.transform(hashes, lambda one: F.when(one != of_nothing, F.hex(one))), _SEPARATOR, "")
+    def _terms_before_arcs(self, terms: Column) -> Column:
+        """For the start of each arc, and the end of the last, how many terms one passes going round to it."""
+        arcs = (round(share * 2**64) for share in self.rules.subset_shares)
+        places = (divmod(place, 2**64) for place in accumulate(arcs, initial=Random(self.rules.seed).getrandbits(64)))
+        marks = ", ".join(f"struct({turns} AS turns, {angle - 2**63}L AS code)" for turns, angle in places)
+        return F.transform(F.expr(f"array({marks})"), lambda at: at.turns * F.size(terms) + count_below(terms, at.code))
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -100,6 +108,15 @@ def likeness(one: Column, other: Column) -> Column:
     return F.when(one == other, 1.0).otherwise(F.try_divide(F.size(F.array_remove(outcomes, False)), F.size(outcomes)))
 
 
+def _arc_hashes(terms: Column, cuts: Column) -> Column:
+    def arc_hash(number: Column) -> Column:
+        start, length = F.try_mod(cuts[number], F.size(terms)), cuts[number + 1] - cuts[number]
+        wrapped = F.slice(terms, 1, F.greatest(start + length - F.size(terms), F.lit(0)))
+        return F.when(length > 0, F.hex(F.xxhash64(wrapped, F.slice(terms, start + 1, length))))
+
+    return F.array_join(F.transform(F.sequence(F.lit(0), F.size(cuts) - 2), arc_hash), _SEPARATOR, "")
+
+
 def _terms(text: Column) -> Column:
     """The codes of the distinct lower-cased runs of letters and digits."""
     words = F.split(F.lower(text), r"[^\p{L}\p{N}\p{M}]+")

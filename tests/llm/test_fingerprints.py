@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +44,17 @@ def test_only_the_set_of_lexicon_terms_counts(spark, lexicon, listed):
     assert same == 1 and 0.5 < changed < 1
 
 
+def test_each_subset_holds_its_share_of_the_terms_whatever_else_a_text_has(spark, lexicon, listed):
+    def hashes(texts):
+        return [row.fingerprint.split("-") for row in sorted(lexicon.fingerprint(documents(spark, texts)).collect())]
+
+    terms = sorted(listed)
+    is_member = np.array(hashes(terms)) != ""
+    assert is_member.mean(axis=0) == pytest.approx(RULES.subset_shares, abs=0.03)
+    whole, *lacking_one = hashes(" ".join(set(terms[:60]) - {term}) for term in [None, *terms[:60]])
+    assert np.array_equal(np.array(lacking_one) != np.array(whole), is_member[:60])
+
+
 def test_likeness_falls_with_the_size_of_an_edit(spark, lexicon):
     def mean_likeness(replaced):
         pairs = [(a, " ".join(a.split()[replaced:] + b.split()[:replaced])) for a, b in zip(TEXTS, TEXTS[60:])]
