@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from entrymart.plans.calendar import date_dimension
 from entrymart.plans.demographics import city_figures_with_ports
 from entrymart.plans.dimensions import COUNTRY, MODE, PORT, STATE, VISA, code_dimension
-from entrymart.plans.staging import stage_cities
+from entrymart.plans.staging import stage_cities, stage_records
 from entrymart.plans.star import StarSchema
+from entrymart.schemas import RECORDS
 from entrymart.sources.codelist import parse_code_list
 from entrymart.sources.inputs import TableFolder
+from entrymart.sources.sas7bdat import decode_sas7bdat
 
 
 def codelist_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +48,11 @@ def stage_immigration(spark: SparkSession, data_dir: str) -> DataFrame:
     return StarSchema.from_folder(spark, data_dir).staged
 
 
+def sas_binary_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of all SAS7BDAT extracts, staged like those from Parquet; copies go even across files."""
+    return stage_records(decode_sas7bdat(TableFolder(spark, data_dir).extract_files, RECORDS))
+
+
 def stage_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city figures, without copies and empty rows."""
     return stage_cities(TableFolder(spark, data_dir).cities)

@@ -107,6 +107,8 @@ LABEL_LINES = declare(line_no=BIGINT, line=TEXT)
 
 FILE_LINES = declare(file_name=TEXT, line_no=BIGINT, line=TEXT)
 
+BINARY_FILES = declare(file_name=TEXT, content=BINARY)
+
 FACT = declare(
     cicid=BIGINT,
     entry_year=INT,

@@ -13,12 +13,14 @@ from pyspark.sql.types import StructField, StructType
 from entrymart import schemas
 from entrymart.functions.numbers import read_decimal, read_int
 from entrymart.functions.rows import any_of
+from entrymart.functions.text import matches_whole
+from entrymart.sources.text_lines import read_data_lines
 
 # Files sort by name in the order in which they were delivered.
 DELIVERY_ORDER = ("file_name", "line_no")
 
-# A file that lost its line feeds is one line of very many fields, and Spark's reader fails beyond a set number.
-_MOST_FIELDS = 1 << 22
+# A field in double quotes, within which a double quote is written twice.
+_QUOTED = '"(?:[^"]++|"")*+"'
 
 _NUMBER_READERS = {schemas.INT: read_int, schemas.DOUBLE: read_decimal}
 
@@ -32,9 +34,8 @@ class DelimitedFormat:
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """The typed rows of a file, folder or glob, in one scan."""
-        reader = spark.read.options(**self._csv_options, maxColumns=_MOST_FIELDS)
-        fields = reader.csv(path, schema=self._as_text, header=True)
-        return fields.select(*map(_typed, self.schema))
+        lines = read_data_lines(spark, path).where("trim(line) != ''")
+        return self._with_fields(lines, F.col("line")).select(*map(_typed, self.schema))
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """Type and judge numbered lines, leaving out headers and blank lines.
@@ -44,10 +45,7 @@ class DelimitedFormat:
         declared columns are null if the number of fields is wrong.
         """
         counted = lines.where("line_no > 1 AND trim(line) != ''").withColumn("field_count", self._field_count())
-        complete = F.when(F.col("field_count") == len(self.schema), F.col("line"))
-        # A generator splits each line once; filters on a plain projection would each split it again.
-        fields = F.inline(F.array(F.from_csv(complete, self._as_text, self._csv_options)))
-        split = counted.select(*schemas.FILE_LINES.names, "field_count", fields)
+        split = self._with_fields(counted, F.when(F.col("field_count") == len(self.schema), F.col("line")))
         return split.select(*schemas.FILE_LINES.names, *map(_typed, self.schema), "field_count", self._fault())
 
     def sound_rows(self, lines: DataFrame) -> DataFrame:
@@ -58,17 +56,19 @@ class DelimitedFormat:
         """The lines with a fault, unchanged, with ``field_count`` and ``fault``."""
         return self.parse(lines).where("fault IS NOT NULL").select(*schemas.FILE_LINES.names, "field_count", "fault")
 
-    @property
-    def _csv_options(self) -> dict[str, str]:
-        return {"sep": self.separator, "escape": '"', "mode": "PERMISSIVE"}
-
-    @property
-    def _as_text(self) -> str:
-        return ", ".join(f"`{name}` string" for name in self.schema.names)
+    def _with_fields(self, lines: DataFrame, line: Column) -> DataFrame:
+        """Add the declared columns as text. Whatever follows the last of them is never split."""
+        field = rf"(?s)({_QUOTED}|.*?)\Q{self.separator}\E"
+        head = F.regexp_extract(F.concat(line, F.lit(self.separator)), rf"\A(?>{field}){{1,{len(self.schema)}}}", 0)
+        fields = F.transform(F.regexp_extract_all(head, F.lit(field)), _unquoted)
+        # A generator splits each line once; filters on a plain projection would each split it again.
+        split = lines.withColumn("_fields", F.explode(F.array(fields)))
+        return split.withColumns({name: F.get("_fields", place) for place, name in enumerate(self.schema.names)})
 
     def _field_count(self) -> Column:
         outside_quotes = F.regexp_replace("line", '"[^"]*"', "")
-        return F.regexp_count(outside_quotes, F.lit(rf"\Q{self.separator}\E")) + 1
+        separators = F.length(outside_quotes) - F.length(F.replace(outside_quotes, F.lit(self.separator)))
+        return (separators / len(self.separator)).cast("int") + 1
 
     def _fault(self) -> Column:
         numbers = [field for field in self.schema if field.dataType in _NUMBER_READERS]
@@ -81,6 +81,11 @@ class DelimitedFormat:
         )
 
 
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(matches_whole(field, _QUOTED), inside).otherwise(field)
+
+
 def _typed(field: StructField) -> Column:
     text = F.col(field.name)
     return text if field.dataType == schemas.TEXT else _NUMBER_READERS[field.dataType](text).alias(field.name)

@@ -72,7 +72,7 @@ class DeliveredInputs:
 
 @dataclass(frozen=True)
 class TableFolder:
-    """A folder that holds every input, uncleaned, as a Parquet table. Text files are kept line by line."""
+    """A folder that holds every input, uncleaned, as a Parquet table. Text is kept by line, extracts by file."""
 
     spark: SparkSession
     folder: str
@@ -105,6 +105,10 @@ class TableFolder:
     def airport_file_lines(self) -> DataFrame:
         return self._read("airport_file_lines", schemas.FILE_LINES)
 
+    @cached_property
+    def extract_files(self) -> DataFrame:
+        return self._read("i94_extract_files", schemas.BINARY_FILES)
+
     def path(self, table: str) -> str:
         """Where the named table lies."""
         return f"{self.folder}/{table}.parquet"
@@ -121,7 +125,7 @@ def read_code_list(spark: SparkSession, path: str) -> DataFrame:
     """The numbered lines of a code list, from one text file or from a Parquet table of lines."""
     if _is_parquet(path):
         return spark.read.schema(schemas.LABEL_LINES).parquet(path)
-    lines = read_text_lines(spark, path)
+    lines = read_text_lines(spark, path, line_end="\n")  # a carriage return is only white space here
     if len(lines.inputFiles()) > 1:
         raise ValueError(f"A code list is one file, but {path} holds several")
     return lines.select(*schemas.LABEL_LINES.names)

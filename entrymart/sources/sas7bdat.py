@@ -1,4 +1,4 @@
-"""SAS7BDAT extracts as a DataFrame. Files are split into byte ranges, so a huge one is read by many tasks."""
+"""SAS7BDAT extracts as a DataFrame. Large files are cut into runs of pages, which many tasks then decode."""
 
 import math
 from functools import partial
@@ -6,40 +6,45 @@ from functools import partial
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from entrymart import schemas
-from entrymart.session import partitions_for
+from entrymart.session import file_bytes, partitions_for
 from entrymart.sources import sas_pages
 
 # The executors need pandas and pyarrow, but not this library.
 cloudpickle.register_pickle_by_value(sas_pages)
 
-_MIN_SPLIT_BYTES = 4 << 20
+_LEAST_PIECE_BYTES, _MOST_PIECE_BYTES = 512 << 10, 16 << 20
+_PIECES_PER_TASK = 4
 
 
-def read_sas7bdat(spark: SparkSession, path: str, schema: StructType, split_bytes: int | None = None) -> DataFrame:
-    """Read the columns of ``schema`` from the '.sas7bdat' files at or under ``path``.
+def read_sas7bdat(spark: SparkSession, path: str, schema: StructType, piece_bytes: int | None = None) -> DataFrame:
+    """`decode_sas7bdat` for the '.sas7bdat' files at or under ``path``.
 
-    Files may differ in their other columns, column order, widths and encoding. The format pads text
-    with spaces and has no null of its own: trailing spaces are dropped, and blank text and missing
-    numbers become null.
+    Spark opens them, with the session's storage settings, and refuses a single file of more than 2 GB.
     """
-    listing = spark.read.format("binaryFile").options(pathGlobFilter="*.sas7bdat", recursiveFileLookup=True)
-    files = listing.load(path).select("path", "length")
-    total_bytes = files.agg(F.sum("length")).first()[0]
-    if not total_bytes:
+    files = spark.read.format("binaryFile").load(path, pathGlobFilter="*.sas7bdat", recursiveFileLookup=True)
+    if not files.inputFiles():
         raise FileNotFoundError(f"No .sas7bdat files at {path}")
-    split_bytes = split_bytes or max(_MIN_SPLIT_BYTES, math.ceil(total_bytes / partitions_for(spark, total_bytes)))
+    return decode_sas7bdat(files.withColumnRenamed("path", "file_name"), schema, piece_bytes)
 
-    ranges = files.selectExpr("path", f"explode(sequence(0L, length - 1, {split_bytes:d}L)) AS start")
-    ranges = ranges.withColumn("end", F.col("start") + split_bytes)
+
+def decode_sas7bdat(files: DataFrame, schema: StructType, piece_bytes: int | None = None) -> DataFrame:
+    """The columns of ``schema`` from a table with the ``file_name`` and whole ``content`` of each extract.
+
+    Files may differ in their other columns, column order and widths. The format pads text with spaces
+    and has no null of its own: trailing spaces are dropped, and blank text and missing numbers become null.
+    """
+    total_bytes = file_bytes(files)
+    tasks = partitions_for(files.sparkSession, total_bytes)
+    even = min(max(math.ceil(total_bytes / tasks / _PIECES_PER_TASK), _LEAST_PIECE_BYTES), _MOST_PIECE_BYTES)
+    cut = partial(sas_pages.cut_files, piece_bytes=piece_bytes or even)
+    pieces = files.select(*schemas.BINARY_FILES.names).mapInArrow(cut, sas_pages.PIECES)
 
     # SAS stores text and doubles only.
     is_text = {field.name: field.dataType == schemas.TEXT for field in schema}
     stored = schemas.declare(**{name: schemas.TEXT if text else schemas.DOUBLE for name, text in is_text.items()})
     in_arrow = pa.schema({name: pa.string() if text else pa.float64() for name, text in is_text.items()})
-    decode = partial(sas_pages.decode_ranges, schema=in_arrow)
-    one_task_each = ranges.repartitionByRange(ranges.count(), "path", "start")
-    return schemas.conform(one_task_each.mapInArrow(decode, stored), schema)
+    dealt = pieces.repartition(tasks, "file_name", "content")
+    return schemas.conform(dealt.mapInArrow(partial(sas_pages.read_pieces, schema=in_arrow), stored), schema)

@@ -1,73 +1,102 @@
-"""Decoding of a byte range of a SAS7BDAT file inside a task.
+"""Cutting a SAS7BDAT file into pieces that pandas can read, and reading them.
 
-A file is a header and then pages of one size. The first pages describe the columns, and no row
-spans two pages, so any run of pages can be read on its own. pandas does the decoding, compressed
-files included. This module is shipped with the tasks and must not import the rest of the library.
+A file is a header and then pages of one size, and no row spans two pages. So the header, the first
+page, which describes the columns, and any run of later pages make a readable file again. Only
+little-endian files whose later pages hold nothing but rows, plain or run-length compressed, are cut.
+Any other file is one piece. This module is shipped with the tasks and must not import the rest of the library.
 """
 
+import io
+import struct
 from collections.abc import Iterator
-from urllib.parse import quote
+from typing import NamedTuple
 
-import pandas as pd
 import pyarrow as pa
 from pandas.io.sas.sas7bdat import SAS7BDATReader
-from pandas.io.sas.sas_constants import encoding_names
-from pyarrow import fs
+
+PIECES = "file_name string, content binary, skip bigint, rows bigint"
 
 _BATCH_BYTES = 8 << 20
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-
-
-class PageRangeReader(SAS7BDATReader):
-    """Reads the rows of the pages that begin in the byte range from ``start`` up to ``end``."""
-
-    def __init__(self, file: pa.NativeFile, start: int, end: int):
-        super().__init__(file, convert_dates=False, compression=None)
-        known = self.inferred_encoding in encoding_names.values()
-        self.encoding = self.inferred_encoding if known else self.default_encoding
-        self._file, self._end = file, end
-
-        # Reading the description has already loaded the first page with rows.
-        loaded_page = file.tell() - self._page_length
-        self._exhausted = end <= loaded_page or self.row_count == 0
-        if start > loaded_page:
-            file.seek(min(start + (loaded_page - start) % self._page_length, file.size()))
-            self._read_next_page()
-
-    def frames(self) -> Iterator[pd.DataFrame]:
-        """The rows of the range, a few megabytes at a time."""
-        while not self._exhausted and len(frame := self.read(max(1, _BATCH_BYTES // self.row_length))):
-            yield frame
-
-    def _read_next_page(self) -> bool:
-        self._exhausted = self._exhausted or self._file.tell() >= self._end or super()._read_next_page()
-        return self._exhausted
-
-    def _chunk_to_dataframe(self) -> pd.DataFrame:
-        # pandas expects every chunk to be full, but the last one of a range ends early.
-        rows = self._current_row_in_chunk_index
-        self._byte_chunk, self._string_chunk = self._byte_chunk[:, : 8 * rows], self._string_chunk[:, :rows]
-        return super()._chunk_to_dataframe()
-
-
-def decode_ranges(ranges: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """The columns of ``schema``, matched in any case, from each range ``path, start, end``."""
-    for batch in ranges:
-        for part in batch.to_pylist():
-            with _open(part["path"]) as file:
-                for frame in PageRangeReader(file, part["start"], part["end"]).frames():
-                    frame = frame.rename(columns=str.lower)
-                    if missing := [name for name in schema.names if name.lower() not in frame]:
-                        raise ValueError(f"{part['path']} lacks the columns {', '.join(missing)}")
-                    columns = [_column(frame[field.name.lower()], field) for field in schema]
-                    yield pa.record_batch(columns, schema=schema)
-
-
-def _column(values: pd.Series, field: pa.Field) -> pa.Array:
-    return pa.array(values, from_pandas=True).cast(field.type)
-
-
-def _open(uri: str) -> pa.NativeFile:
-    scheme, _, rest = uri.partition(":")
-    storage, path = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
-    return storage.open_input_file(path)
+# Values of the file format: the types of pages, the mark of run-length compression and that of a cut-off entry.
+_PAGE_OF_ENTRIES, _PAGE_OF_ROWS = 0, 256
+_RUN_LENGTH = b"SASYZCRL"
+_CUT_OFF = 1
+
+
+class _Layout(NamedTuple):
+    header_bytes: int
+    page_bytes: int
+    page_head: struct.Struct
+    pointer: struct.Struct
+
+
+def cut_files(files: Iterator[pa.RecordBatch], piece_bytes: int) -> Iterator[pa.RecordBatch]:
+    """From ``file_name, content`` to `PIECES`, whose own ``rows`` follow ``skip`` rows of the first page."""
+    for batch in files:
+        for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
+            for piece, skip, rows in _pieces(name, content.as_py(), piece_bytes):
+                yield pa.record_batch({"file_name": [name], "content": [piece], "skip": [skip], "rows": [rows]})
+
+
+def read_pieces(pieces: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The columns of ``schema``, matched in any case, a few megabytes at a time."""
+    for batch in pieces:
+        for piece in batch.to_pylist():
+            reader = _open(piece["file_name"], piece["content"])
+            stored = {name.lower(): name for name in reader.column_names}
+            if missing := [name for name in schema.names if name.lower() not in stored]:
+                raise ValueError(f"{piece['file_name']} lacks the columns {', '.join(missing)}")
+            if piece["skip"]:
+                reader.read(piece["skip"])
+            at_once = max(1, _BATCH_BYTES // reader.row_length)
+            for done in range(0, piece["rows"], at_once):
+                frame = reader.read(min(at_once, piece["rows"] - done))
+                columns = [pa.array(frame[stored[name.lower()]], from_pandas=True) for name in schema.names]
+                yield pa.record_batch(columns, schema.names).cast(schema)
+
+
+def _open(name: str, content: bytes) -> SAS7BDATReader:
+    try:
+        reader = SAS7BDATReader(io.BytesIO(content), convert_dates=False)
+    except ValueError as error:
+        raise ValueError(f"{name} is no readable SAS7BDAT file: {error}") from error
+    is_declared = not reader.inferred_encoding.startswith("unknown")
+    reader.encoding = reader.inferred_encoding if is_declared else reader.default_encoding
+    return reader
+
+
+def _pieces(name: str, content: bytes, piece_bytes: int) -> Iterator[tuple[bytes, int, int]]:
+    reader, layout = _open(name, content), _layout(content)
+    head = content[: layout.header_bytes + layout.page_bytes]
+    starts = range(len(head), len(content), layout.page_bytes)
+    counts = [None]
+    if len(content) > piece_bytes and reader.byte_order == "<" and reader.compression in (b"", _RUN_LENGTH):
+        counts = [_rows_on_page(content, start, layout, bool(reader.compression)) for start in starts]
+    if not counts or None in counts or len(_open(name, head).columns) != reader.column_count:
+        yield content, 0, reader.row_count
+        return
+
+    in_head, pages = reader.row_count - sum(counts), max(1, piece_bytes // layout.page_bytes)
+    yield head, 0, in_head
+    for first in range(0, len(counts), pages):
+        run = content[starts[first] : starts[first] + pages * layout.page_bytes]
+        yield head + run, in_head, sum(counts[first : first + pages])
+
+
+def _layout(content: bytes) -> _Layout:
+    is_wide, is_shifted = content[32:33] == b"3", content[35:36] == b"3"
+    sizes = struct.unpack_from("<II", content, 200 if is_shifted else 196)
+    forms = ("<32xHHH2x", "<8xQB7x") if is_wide else ("<16xHHH2x", "<4xIB3x")
+    return _Layout(*sizes, *map(struct.Struct, forms))
+
+
+def _rows_on_page(content: bytes, start: int, layout: _Layout, compressed: bool) -> int | None:
+    """None if the page is not of the type that holds this file's rows."""
+    page_type, blocks, entries = layout.page_head.unpack_from(content, start)
+    if page_type != (_PAGE_OF_ENTRIES if compressed else _PAGE_OF_ROWS):
+        return None
+    if not compressed:
+        return blocks
+    first = start + layout.page_head.size
+    pointers = layout.pointer.iter_unpack(content[first : first + entries * layout.pointer.size])
+    return sum(length > 0 and state != _CUT_OFF for length, state in pointers)

@@ -6,9 +6,18 @@ from pyspark.sql import functions as F
 _SPLIT = ["file_path", "file_block_start"]
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a file, folder or glob as ``file_name, line_no, line``, counting from 1 in each file."""
-    return number_lines(locate_lines(spark.read.text(path)))
+def read_text_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """Read a file, folder or glob as ``file_name, line_no, line``, counting from 1 in each file.
+
+    Unless ``line_end`` is given, a line ends at a line feed, a carriage return, or both.
+    """
+    return number_lines(locate_lines(spark.read.text(path, lineSep=line_end)))
+
+
+def read_data_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``line`` but the first of each file, whatever that holds, in one scan."""
+    placed = _with_place_in_split(locate_lines(spark.read.text(path)))
+    return placed.where("file_block_start > 0 OR place > 1").select("line")
 
 
 def locate_lines(text: DataFrame) -> DataFrame:
@@ -22,12 +31,13 @@ def number_lines(located: DataFrame) -> DataFrame:
     Lines are counted within their split and shifted by the sizes of the splits before it, so a
     large file is never held by one task.
     """
-    in_split = Window.partitionBy(*_SPLIT).orderBy("position")
     up_to_split = Window.partitionBy("file_path").orderBy("file_block_start")
     lines_before = F.sum("count").over(up_to_split) - F.col("count")
     offsets = located.groupBy(*_SPLIT).count().select(*_SPLIT, lines_before.alias("lines_before"))
-    return (
-        located.withColumn("position", F.monotonically_increasing_id())
-        .join(offsets, _SPLIT)
-        .select("file_name", (F.col("lines_before") + F.row_number().over(in_split)).alias("line_no"), "line")
-    )
+    placed = _with_place_in_split(located).join(offsets, _SPLIT)
+    return placed.selectExpr("file_name", "lines_before + place AS line_no", "line")
+
+
+def _with_place_in_split(located: DataFrame) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*_SPLIT).orderBy("position"))
+    return located.withColumn("position", F.monotonically_increasing_id()).withColumn("place", place)

@@ -37,6 +37,12 @@ def test_code_list_as_a_text_file(spark, tmp_path):
         read_code_list(spark, str(tmp_path))
 
 
+def test_a_lone_carriage_return_ends_no_line_of_the_code_list(spark, tmp_path):
+    (tmp_path / "labels.sas").write_bytes(b"I94MODE\r\n1 =\r'Air'\r\n2 = 'Sea'")
+    entries = parse_code_list(read_code_list(spark, str(tmp_path / "labels.sas")))
+    assert_rows(entries, [("I94MODE", 2, "1", "Air"), ("I94MODE", 3, "2", "Sea")])
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "1"})
     lines = [f"line {number}" if number % 7 else "" for number in range(1, 200)]
@@ -54,6 +60,19 @@ def test_city_files_tolerate_bad_lines(spark, tmp_path):
     assert_rows(cities, [("Alder", 100, 30), ("A;B", None, 30), (" Short", None, None), ("#Long", 100, 30)])
 
 
+@pytest.mark.parametrize("header", ["", "  ", "\t", "First"])
+def test_only_the_first_line_of_a_file_is_its_header_whatever_it_says(spark, configure, tmp_path, header):
+    configure({"spark.sql.files.maxPartitionBytes": "8", "spark.sql.files.openCostInBytes": "1"})
+    (tmp_path / "1.csv").write_bytes(f"{header}\nFirst\r\nSecond\nThird\n".encode())
+    assert_rows(ingest_city_files(spark, str(tmp_path)).select("city"), [("First",), ("Second",), ("Third",)])
+
+
+def test_tabs_control_characters_and_doubled_quotes_are_data(spark, tmp_path):
+    (tmp_path / "1.csv").write_text('header\n\t\nx\x1fy;\x00\n"say ""a;b""";""\n"open;end\n')
+    expected = [("\t", None), ("x\x1fy", "\x00"), ('say "a;b"', None), ('"open', "end")]
+    assert_rows(ingest_city_files(spark, str(tmp_path)).select("city", "state"), expected)
+
+
 def test_airport_files_take_a_separator_and_replace_the_dimension(spark, tmp_path):
     file, target = tmp_path / "airports.csv", str(tmp_path / "dim_airport")
     line = airport_line("K1", elevation="high").replace(";", "|")
@@ -65,11 +84,11 @@ def test_airport_files_take_a_separator_and_replace_the_dimension(spark, tmp_pat
 
 
 def test_lines_that_lost_their_line_feeds_fail_no_reader(spark, tmp_path):
-    run_on = ";".join([city_line("Alder")] * 5000)
+    run_on = ";".join([city_line("Alder")] * 5000) + ";" * 4_940_000
     (tmp_path / "1.csv").write_text(f"header\n{run_on}")
     assert_rows(ingest_city_files(spark, str(tmp_path)).select("city"), [("Alder",)])
     faulty = city_format().faulty_lines(delivery(spark, "1.csv", run_on))
-    assert_rows(faulty.select("field_count", "fault"), [(60_000, "too_many_fields")])
+    assert_rows(faulty.select("field_count", "fault"), [(5_000_000, "too_many_fields")])
 
 
 def test_faults_of_lines(spark):
