@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PERIOD = ("entry_year", "entry_month")
+STAY_DATES = ("arrival_date", "departure_date")
 
 
 def arrivals_by(fact: DataFrame, *keys: str | Column) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from entrymart.analytics import airports, carriers, cities, flows, linkage, stays, summaries, travelers, trends
+from entrymart.analytics.counts import PERIOD, STAY_DATES
 from entrymart.plans.star import StarSchema
 from entrymart.sources.inputs import TableFolder
 from entrymart.storage.partitioned import store
@@ -14,35 +15,36 @@ from entrymart.storage.scratch import workspace
 def flow_by_destination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly flow of travelers to each destination state."""
     star = StarSchema.from_folder(spark, data_dir)
-    return flows.monthly_flow_by_state(star.fact_for_counts, star.dims)
+    return flows.monthly_flow_by_state(star.fact_of("us_state_code", *PERIOD, "origin_country_code"), star.dims)
 
 
 def top_city_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most visited city of each month."""
     star = StarSchema.from_folder(spark, data_dir)
-    return flows.top_city_by_month(star.fact_for_counts, star.dims)
+    return flows.top_city_by_month(star.fact_of(*PERIOD, "port_code"), star.dims)
 
 
 def top_ports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most used ports of entry."""
     star = StarSchema.from_folder(spark, data_dir)
-    return flows.top_ports(star.fact_for_counts, star.dims)
+    return flows.top_ports(star.fact_of("port_code"), star.dims)
 
 
 def top_origins_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three main countries of origin of each destination state and month."""
-    return flows.top_origins_per_state(StarSchema.from_folder(spark, data_dir).fact_for_counts)
+    fact = StarSchema.from_folder(spark, data_dir).fact_of("us_state_code", *PERIOD, "origin_country_code")
+    return flows.top_origins_per_state(fact)
 
 
 def port_to_state_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where travelers go from each port, and which ports feed each state."""
     star = StarSchema.from_folder(spark, data_dir)
-    return flows.port_to_state(star.fact_for_counts, star.dims)
+    return flows.port_to_state(star.fact_of("port_code", "us_state_code"), star.dims)
 
 
 def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes that carry at least a thousandth of all arrivals."""
-    return flows.heavy_routes(StarSchema.from_folder(spark, data_dir).fact_for_counts)
+    return flows.heavy_routes(StarSchema.from_folder(spark, data_dir).fact_of(*flows.ROUTE))
 
 
 def flow_raking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,30 +55,30 @@ def flow_raking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def travelers_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """The travelers by gender."""
-    return travelers.by_gender(StarSchema.from_folder(spark, data_dir).fact_for_counts)
+    return travelers.by_gender(StarSchema.from_folder(spark, data_dir).fact_of("gender"))
 
 
 def travelers_by_visa(spark: SparkSession, data_dir: str) -> DataFrame:
     """The travelers by visa category and class."""
     star = StarSchema.from_folder(spark, data_dir)
-    return travelers.by_visa(star.fact_for_counts, star.dims)
+    return travelers.by_visa(star.fact_of("visa_type_code", "visa_type"), star.dims)
 
 
 def top_origin_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The countries that travelers come from, ranked."""
     star = StarSchema.from_folder(spark, data_dir)
-    return travelers.origin_ranking(star.fact_for_counts, star.dims)
+    return travelers.origin_ranking(star.fact_of("origin_country_code"), star.dims)
 
 
 def travel_mode_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The means of transport by which each country's travelers arrive."""
     star = StarSchema.from_folder(spark, data_dir)
-    return travelers.mode_mix(star.fact_for_counts, star.dims)
+    return travelers.mode_mix(star.fact_of("origin_country_code", "travel_mode_code"), star.dims)
 
 
 def age_gender_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The travelers of each visa category by age band and gender."""
-    return travelers.age_and_gender(StarSchema.from_folder(spark, data_dir).fact_for_counts)
+    return travelers.age_and_gender(StarSchema.from_folder(spark, data_dir).fact_of("visa_type_code", "age", "gender"))
 
 
 def traveler_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,37 +93,42 @@ def traveler_return_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def port_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each port's daily arrivals with a weekly mean and a running total."""
-    return trends.port_daily_trend(StarSchema.from_folder(spark, data_dir).fact_for_counts)
+    return trends.port_daily_trend(StarSchema.from_folder(spark, data_dir).fact_of("port_code", "arrival_date"))
 
 
 def destination_surge_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a state gets far more travelers than usual."""
-    return trends.surge_days(StarSchema.from_folder(spark, data_dir).fact_for_counts)
+    return trends.surge_days(StarSchema.from_folder(spark, data_dir).fact_of("us_state_code", "arrival_date"))
 
 
 def origin_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the arrivals from each country change from month to month."""
-    return trends.origin_monthly_growth(StarSchema.from_folder(spark, data_dir).fact_for_counts)
+    fact = StarSchema.from_folder(spark, data_dir).fact_of("origin_country_code", "arrival_date")
+    return trends.origin_monthly_growth(fact)
 
 
 def visitors_present(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many visitors are in each state from day to day."""
-    return stays.visitors_present(StarSchema.from_folder(spark, data_dir).fact_for_counts)
+    return stays.visitors_present(StarSchema.from_folder(spark, data_dir).fact_of("us_state_code", *STAY_DATES))
 
 
 def stay_length_by_visa(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact figures on the length of stay, by visa category and travel mode."""
-    return stays.stay_lengths(StarSchema.from_folder(spark, data_dir).fact_for_counts)
+    fact = StarSchema.from_folder(spark, data_dir).fact_of("visa_type_code", "travel_mode_code", *STAY_DATES)
+    return stays.stay_lengths(fact)
 
 
 def approx_stay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of the length of stay for every country of origin."""
-    return stays.estimate_stay_quantiles(StarSchema.from_folder(spark, data_dir).fact_for_counts)
+    fact = StarSchema.from_folder(spark, data_dir).fact_of("origin_country_code", *STAY_DATES)
+    return stays.estimate_stay_quantiles(fact)
 
 
 def overstay_rates(spark: SparkSession, data_dir: str, report_date: date = date(2017, 1, 1)) -> DataFrame:
     """Departures against the last allowed day, by country of origin and visa category."""
-    return stays.overstay_rates(StarSchema.from_folder(spark, data_dir).fact_for_counts, report_date)
+    star = StarSchema.from_folder(spark, data_dir)
+    fact = star.fact_of("origin_country_code", "visa_type_code", "entry_date", "departure_date")
+    return stays.overstay_rates(fact, report_date)
 
 
 def repeat_entry_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,35 +138,36 @@ def repeat_entry_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stay_survival(spark: SparkSession, data_dir: str, report_date: date = date(2017, 1, 1)) -> DataFrame:
     """The share of each visa category's travelers still present after a number of days, open stays included."""
-    return stays.stay_survival(StarSchema.from_folder(spark, data_dir).fact_for_counts, report_date)
+    return stays.stay_survival(StarSchema.from_folder(spark, data_dir).fact_with_copies, report_date)
 
 
 def airline_share_by_port(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each port depends on a few airlines."""
-    return carriers.airline_concentration(StarSchema.from_folder(spark, data_dir).fact_for_counts)
+    return carriers.airline_concentration(StarSchema.from_folder(spark, data_dir).fact_of("port_code", "airline"))
 
 
 def busiest_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five flights that bring the most travelers to each port."""
-    return carriers.busiest_flights(StarSchema.from_folder(spark, data_dir).fact_for_counts)
+    fact = StarSchema.from_folder(spark, data_dir).fact_of("port_code", "airline", "flight_number", "arrival_date")
+    return carriers.busiest_flights(fact)
 
 
 def arrivals_per_resident(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each port city's arrivals against its population."""
     star = StarSchema.from_folder(spark, data_dir)
-    return cities.arrivals_per_resident(star.fact_for_counts, star.inputs.cities, star.dims)
+    return cities.arrivals_per_resident(star.fact_of("port_code"), star.inputs.cities, star.dims)
 
 
 def demographic_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which population figures of port cities go together with their arrivals."""
     star = StarSchema.from_folder(spark, data_dir)
-    return cities.demographic_correlations(star.fact_for_counts, star.inputs.cities, star.dims)
+    return cities.demographic_correlations(star.fact_of("port_code"), star.inputs.cities, star.dims)
 
 
 def state_visitor_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's arrivals beside its urban population and its airports."""
     star = StarSchema.from_folder(spark, data_dir)
-    return cities.state_visitor_load(star.fact_for_counts, star.inputs.cities, star.airports, star.dims)
+    return cities.state_visitor_load(star.fact_of("us_state_code"), star.inputs.cities, star.airports, star.dims)
 
 
 def city_race_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +183,7 @@ def airports_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
 def port_airport_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each port with the airports of its city and its traffic."""
     star = StarSchema.from_folder(spark, data_dir)
-    return airports.port_coverage(star.fact_for_counts, star.airports, star.dims)
+    return airports.port_coverage(star.fact_of("port_code"), star.airports, star.dims)
 
 
 def nearest_large_airport(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,11 +193,13 @@ def nearest_large_airport(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrivals_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the totals for every combination of destination, origin, visa category and mode."""
-    cube = summaries.arrivals_cube(StarSchema.from_folder(spark, data_dir).fact_for_counts)
+    fact = StarSchema.from_folder(spark, data_dir).fact_of(*summaries.CUBE_CODES, "admission_number", "departure_date")
+    cube = summaries.arrivals_cube(fact)
     return store(cube, workspace(spark, "summaries").path("arrivals_cube"))
 
 
 def approx_distinct_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per state and month, and estimate the different admissions from the stored sketches."""
-    sketches = summaries.admission_sketches(StarSchema.from_folder(spark, data_dir).fact_for_counts)
+    fact = StarSchema.from_folder(spark, data_dir).fact_of("us_state_code", "arrival_date", "admission_number")
+    sketches = summaries.admission_sketches(fact)
     return summaries.estimate_admissions(store(sketches, workspace(spark, "summaries").path("admission_sketches")))

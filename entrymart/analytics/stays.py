@@ -51,10 +51,20 @@ def stay_survival(fact: DataFrame, report_date: date) -> DataFrame:
 
     Figures on completed stays understate long ones, which are the ones still open. Here a stay that
     has not ended before ``report_date`` is ``at_risk`` up to the day before, and then ``still_open``.
+
+    A visit is one stay however many rows it has: it runs from its earliest arrival to its latest
+    departure, under its least visa code, and is open only if no version has a departure. Rows without a
+    ``cicid`` are left out, since a later filing could never close them.
     """
+    versions = fact.where("cicid IS NOT NULL").groupBy("cicid")
+    visits = versions.agg(
+        F.min("visa_type_code").alias("visa_type_code"),
+        F.min("arrival_date").alias("arrival_date"),
+        F.max("departure_date").alias("departure_date"),
+    )
     last_day = F.date_sub(F.lit(report_date), 1)
     ended = F.col("departure_date") <= last_day
-    begun = fact.where((F.col("arrival_date") <= last_day) & F.expr(_IN_ORDER))
+    begun = visits.where((F.col("arrival_date") <= last_day) & F.expr(_IN_ORDER))
     days = begun.groupBy(
         "visa_type_code", F.datediff(F.least("departure_date", last_day), "arrival_date").alias("stay_days")
     ).agg(F.count("*").alias("stays"), F.count_if(ended).alias("departed"))

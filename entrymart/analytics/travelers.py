@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from entrymart.analytics.counts import arrivals_by
 from entrymart.operators.ranking import share_within, with_total
 from entrymart.plans.dimensions import COUNTRY, MODE, VISA, CodeDimensions
+from entrymart.storage.scratch import checkpointed
 
 AGE_BAND_YEARS, LAST_AGE_BAND = 10, 90
 
@@ -17,10 +18,15 @@ def by_gender(fact: DataFrame) -> DataFrame:
 
 
 def by_visa(fact: DataFrame, dims: CodeDimensions) -> DataFrame:
-    """Arrivals per visa category and class, with the class's share of its category."""
-    classes = dims.with_names(arrivals_by(fact, "visa_type_code", "visa_type"), VISA, "visa_category")
-    share = share_within("arrivals", "visa_type_code").alias("share_of_category")
-    return classes.select("visa_type_code", "visa_type", "visa_category", "arrivals", share)
+    """Arrivals per visa category and class, with the class's share of its category.
+
+    The class is free text, so a category's total is joined to its classes instead of gathering them in a window.
+    """
+    classes = checkpointed(arrivals_by(fact, "visa_type_code", "visa_type"))
+    totals = classes.groupBy("visa_type_code").agg(F.sum("arrivals").alias("total"))
+    return dims.join(classes, dims.with_names(totals, VISA, "visa_category"), ["visa_type_code"]).selectExpr(
+        "visa_type_code", "visa_type", "visa_category", "arrivals", "arrivals / total AS share_of_category"
+    )
 
 
 def origin_ranking(fact: DataFrame, dims: CodeDimensions) -> DataFrame:

@@ -69,7 +69,7 @@ def backtest_destinations(records: DataFrame, dims: CodeDimensions, held_out_fro
     """
     cleaned = clean_records(records)
     trains = F.col("known_state").isNotNull() & (F.col("arrdate") < held_out_from)
-    examples = drop_copies(with_known_state(with_fingerprint(cleaned), dims).where(trains))
+    examples = drop_copies(with_known_state(with_fingerprint(cleaned), dims).where(trains), *_EVIDENCE, "known_state")
     others = with_known_state(without_empty_rows(cleaned), dims).where(~trains.eqNullSafe(True)).distinct()
     predicted = DestinationModel.fit(examples).predict(others)
     return predicted.select("cicid", "arrdate", "i94port", "known_state", "predicted_state")

@@ -28,12 +28,13 @@ def port_arrival_forecast(
     spark: SparkSession, data_dir: str, first_day: date = date(2016, 12, 4), days: int = 28
 ) -> DataFrame:
     """Each port's forecast and real arrivals for four weeks."""
-    return backtest_arrivals(StarSchema.from_folder(spark, data_dir).fact_for_counts, first_day, days)
+    fact = StarSchema.from_folder(spark, data_dir).fact_of("port_code", "arrival_date")
+    return backtest_arrivals(fact, first_day, days)
 
 
 def origin_season_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The countries of origin in five markets, by the seasons of their arrivals."""
-    return season_segments(StarSchema.from_folder(spark, data_dir).fact_for_counts)
+    return season_segments(StarSchema.from_folder(spark, data_dir).fact_of("origin_country_code", "arrival_date"))
 
 
 def arrivals_nowcast(spark: SparkSession, data_dir: str, report_date: date = date(2016, 12, 31)) -> DataFrame:

@@ -18,10 +18,11 @@ def with_fingerprint(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", *hashes)
 
 
-def drop_copies(fingerprinted: DataFrame) -> DataFrame:
-    """One row per fingerprint.
+def drop_copies(fingerprinted: DataFrame, *columns: str) -> DataFrame:
+    """These columns of one row per fingerprint.
 
-    ``distinct`` must shuffle every column to compare it. Here Spark shuffles the fingerprint and
-    only the columns that the rest of the query uses, so this suits reports that read few of them.
+    ``distinct`` over whole rows must shuffle every column to compare it. Here the fingerprint stands in
+    for the others. As all that is left is a grouping key, Spark hashes rather than sorts, and moves
+    later filters in front of the shuffle.
     """
-    return fingerprinted.dropDuplicates(FINGERPRINT).drop(*FINGERPRINT)
+    return fingerprinted.select(*FINGERPRINT, *columns).distinct().drop(*FINGERPRINT)

@@ -92,6 +92,7 @@ MODE = Lookup(
     numeric=True,
 )
 LOOKUPS = (COUNTRY, PORT, STATE, VISA, MODE)
+FACT_CODES = tuple(lookup.fact_column for lookup in LOOKUPS)
 
 
 def code_dimension(lines: DataFrame, lookup: Lookup) -> DataFrame:

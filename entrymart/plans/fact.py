@@ -43,17 +43,17 @@ def build_fact(staged: DataFrame, dims: CodeDimensions, *carried: str) -> DataFr
     return as_fact(with_codes(staged, dims), *carried)
 
 
-def fact_for_counts(records: DataFrame, dims: CodeDimensions, where: Column | str = "true") -> DataFrame:
-    """The rows of the fact, from raw records, planned for reports that read few of its columns.
+def narrow_fact(records: DataFrame, dims: CodeDimensions, *columns: str) -> DataFrame:
+    """Some columns of all rows of the fact, from raw records, for reports.
 
-    Rejected records, and fact rows that don't meet ``where``, are dropped before the shuffle. Of
-    the others it moves only what `drop_copies` needs.
+    Rejected records, and rows that the report filters out, are dropped before the shuffle. Of the
+    others it moves only what `drop_copies` needs.
     """
     coded = with_codes(with_fingerprint(clean_records(records)), dims)
     # The fact rows that one record gives through several dimension rows are no copies of each other.
     matched = [lookup.row_column for lookup in LOOKUPS]
     told_apart = coded.withColumns({half: F.xxhash64(half, *matched) for half in FINGERPRINT})
-    return drop_copies(as_fact(told_apart, *FINGERPRINT).where(where))
+    return drop_copies(as_fact(told_apart, *FINGERPRINT), *columns)
 
 
 def as_fact(coded: DataFrame, *carried: str) -> DataFrame:
@@ -70,6 +70,11 @@ def with_codes(records: DataFrame, dims: CodeDimensions, how: str = "inner") ->
     return rows
 
 
+def accepted_records(records: DataFrame, dims: CodeDimensions) -> DataFrame:
+    """The records that pass all five lookups, each once and without their codes."""
+    return with_codes(records, dims, "left_semi")
+
+
 def with_match_counts(records: DataFrame, dims: CodeDimensions) -> DataFrame:
     """Try all five lookups without dropping or repeating a record; read the outcome with `fails` and `fact_rows`."""
     rows = records

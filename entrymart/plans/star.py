@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from entrymart.plans.demographics import city_demographics_dimension
 from entrymart.plans.dimensions import CodeDimensions
-from entrymart.plans.fact import build_fact, fact_for_counts
+from entrymart.plans.fact import build_fact, narrow_fact
 from entrymart.plans.staging import airport_dimension, clean_records, stage_cities, stage_records
 from entrymart.sources.inputs import Inputs, TableFolder
 
@@ -52,10 +52,9 @@ class StarSchema:
         """The fact, for jobs that store or return its rows. Copies are found by comparing all columns."""
         return build_fact(self.staged, self.dims)
 
-    @cached_property
-    def fact_for_counts(self) -> DataFrame:
-        """The same rows, for reports that read few columns. Copies are found by their fingerprint."""
-        return fact_for_counts(self.inputs.records, self.dims)
+    def fact_of(self, *columns: str) -> DataFrame:
+        """The same rows with only the columns that a report reads. Copies are found by their fingerprint."""
+        return narrow_fact(self.inputs.records, self.dims, *columns)
 
     @cached_property
     def fact_with_copies(self) -> DataFrame:

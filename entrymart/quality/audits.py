@@ -122,7 +122,7 @@ def overlapping_stays(fact: DataFrame) -> DataFrame:
 def filing_delays(records: DataFrame) -> DataFrame:
     """How many staged records were filed how many days after arrival, and the share filed by then."""
     delay = F.datediff(date_from_yyyymmdd(F.col("dtadfile")), "arrdate")
-    versions = drop_copies(with_fingerprint(clean_records(records)))
+    versions = drop_copies(with_fingerprint(clean_records(records)), "dtadfile", "arrdate")
     delays = versions.groupBy(delay.alias("delay_days")).agg(F.count("*").alias("records"))
     # The calendar bounds the number of different delays, however many records there are.
     up_to_here = Window.orderBy("delay_days")

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from entrymart.plans.fact import fact_for_counts, rejected_records
+from entrymart.analytics.counts import PERIOD, STAY_DATES
+from entrymart.plans.dimensions import FACT_CODES
+from entrymart.plans.fact import rejected_records
 from entrymart.plans.star import StarSchema
 from entrymart.quality import audits, codes, gate, places, profiles, quarantine
 from entrymart.schemas import FACT
@@ -13,7 +15,7 @@ from entrymart.storage.scratch import workspace
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thirteen checks of the star schema: no table is empty, and the fact's codes are known."""
     star = StarSchema.from_folder(spark, data_dir)
-    return gate.quality_report(star.tables(star.fact_for_counts))
+    return gate.quality_report(star.tables(star.fact_of(*FACT_CODES)))
 
 
 def quality_distinct_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +59,7 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_width_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text in the star schema that would not fit the warehouse's columns."""
     star = StarSchema.from_folder(spark, data_dir)
-    offending_rows = fact_for_counts(star.inputs.records, star.dims, where=profiles.has_wide_text(FACT))
+    offending_rows = star.fact_of(*FACT.names).where(profiles.has_wide_text(FACT))
     return profiles.width_violations(star.tables(offending_rows))
 
 
@@ -68,7 +70,8 @@ def immigration_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_plausibility_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many fact rows have dates and ages that contradict each other."""
-    return audits.audit_plausibility(StarSchema.from_folder(spark, data_dir).fact_for_counts)
+    fact = StarSchema.from_folder(spark, data_dir).fact_of(*PERIOD, *STAY_DATES, "age", "birth_year", "entry_date")
+    return audits.audit_plausibility(fact)
 
 
 def record_version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +92,7 @@ def orphan_code_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_code_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the mix of each of the fact's codes shifts from month to month."""
-    return codes.monthly_code_drift(StarSchema.from_folder(spark, data_dir).fact_for_counts)
+    return codes.monthly_code_drift(StarSchema.from_folder(spark, data_dir).fact_of(*PERIOD, *FACT_CODES))
 
 
 def overlapping_stays(spark: SparkSession, data_dir: str) -> DataFrame:
