@@ -1,6 +1,6 @@
 """Joins of many rows with a lookup table that stay balanced when one key holds most of the rows.
 
-A lookup that was measured to be small is broadcast. Any other is shuffled, with the frequent keys
+A lookup that was measured to be small is broadcast. Any other is shuffled, with frequent and null keys
 spread over many tasks.
 """
 
@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from entrymart.functions.rows import any_of
 from entrymart.storage.scratch import checkpointed
 
 BROADCAST_LIMIT_SETTING = "spark.entrymart.broadcastLimitBytes"
@@ -19,6 +20,8 @@ ROWS_PER_SALT = 100_000
 # A key that is not among the most frequent ten thousand holds under 0.01% of the rows.
 MAX_SALTED_KEYS = 10_000
 MAX_SALTS = 10_000
+# The keys of a stream can't be counted beforehand, so all of them are spread this widely.
+STREAM_SALTS = 16
 
 _FIELD_BYTES = 16
 
@@ -59,13 +62,17 @@ def join_lookup(
     if small:
         return rows.join(F.broadcast(lookup), keys, how)
     if rows.isStreaming:
-        return rows.join(lookup, keys, how)  # the size of a micro-batch bounds every key
+        salts = F.lit(STREAM_SALTS)
+    else:
+        frequent = F.broadcast(checkpointed(_frequent_keys(rows if keys_from is None else keys_from, keys)))
+        rows, lookup = (side.join(frequent, keys, "left") for side in (rows, lookup))
+        salts = F.coalesce("_salts", F.lit(1))
 
-    frequent = F.broadcast(checkpointed(_frequent_keys(rows if keys_from is None else keys_from, keys)))
-    salts = F.coalesce("_salts", F.lit(1))
     # The task's number spreads even identical rows, and stays the same when the task is retried.
-    salted = rows.join(frequent, keys, "left").withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
-    copies = lookup.join(frequent, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    task = F.spark_partition_id()
+    matches_nothing = any_of(map(F.isnull, keys))
+    salted = rows.withColumn("_salt", F.when(matches_nothing, task).otherwise(F.pmod(task, salts)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 

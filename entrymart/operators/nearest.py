@@ -15,7 +15,7 @@ from entrymart.functions.geo import cartesian, great_circle_km
 from entrymart.operators.joins import fits_broadcast, join_lookup
 from entrymart.operators.ranking import top_per_group
 from entrymart.operators.unions import union_all
-from entrymart.storage.scratch import workspace
+from entrymart.storage.scratch import OwnFolder, scratch, workspace
 
 SITES_PER_CELL = 16
 
@@ -32,7 +32,11 @@ def nearest_other_site(points: DataFrame, sites: DataFrame, radius_km: float) ->
     Both tables have ``id, lat, lon``, never null. A site with the point's own id doesn't count, and
     of equally near ones the smallest id wins.
     """
-    folder = workspace(points.sparkSession, "nearest")
+    with scratch(points.sparkSession, "cells") as folder:
+        return workspace(points.sparkSession, "nearest").keep(_search(points, sites, radius_km, folder))
+
+
+def _search(points: DataFrame, sites: DataFrame, radius_km: float, folder: OwnFolder) -> DataFrame:
     placed = folder.keep(_placed_sites(sites, radius_km))
     small = fits_broadcast(placed)  # every later table of sites or cells is reduced from this one
     probes = _first_probes(points, radius_km)

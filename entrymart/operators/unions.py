@@ -12,7 +12,7 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def union_labelled(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+def union_labelled(label: str, tables: Mapping[str | int, DataFrame]) -> DataFrame:
     """The rows of all tables, each led by its table's name in column ``label``."""
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
 

@@ -1,17 +1,16 @@
 """Adding arriving records to the partitioned fact, exactly once."""
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from entrymart.operators.copies import FINGERPRINT, with_fingerprint
-from entrymart.operators.ranking import share_within
-from entrymart.plans.dimensions import PORT, CodeDimensions
-from entrymart.plans.fact import build_fact
+from entrymart.plans.dimensions import CodeDimensions
+from entrymart.plans.fact import accepted_records, build_fact, entry_period
 from entrymart.plans.staging import clean_records
 from entrymart.schemas import FACT_PARTITIONS
 from entrymart.storage.partitioned import FactTable
-from entrymart.storage.scratch import checkpointed
 from entrymart.streaming.run import StreamRun
 from entrymart.streaming.sightings import first_sightings
 
@@ -22,25 +21,25 @@ _WRITERS_PER_CORE = 3
 class FactIngest:
     """A fact table that is fed by a stream, and by nothing else.
 
-    The state holds a fingerprint of every cleaned record, so a copy adds nothing however late it comes.
+    The state holds a fingerprint of every accepted record, so a copy adds nothing however late it comes.
     Spark's file sink logs each batch's files, so a restart neither loses nor doubles rows.
 
-    A stream with state has no adaptive execution to split a busy port. Instead each port gets a
-    share of the writers, after its share of ``typical_records``, and at least one.
+    A stream with state has no adaptive execution to split a busy port. Instead each partition of the fact
+    gets a share of the writers, after its share of the records that are being read, and at least one.
     """
 
-    def __init__(self, table: FactTable, dims: CodeDimensions, typical_records: DataFrame):
+    def __init__(self, table: FactTable, dims: CodeDimensions):
         self._table, self._dims = table, dims
-        ports = typical_records.groupBy(F.col("i94port").alias("port_code")).count()
-        listed = dims.join(ports, dims[PORT], ["port_code"], "left_semi")
-        writers = F.ceil(share_within("count") * _WRITERS_PER_CORE * table.spark.sparkContext.defaultParallelism)
-        self._writers = checkpointed(listed.select("port_code", writers.alias("writers")))
 
     def start(self, records: DataFrame, run: StreamRun) -> StreamingQuery:
         """Start or resume on a stream of raw records."""
-        unseen = first_sightings(with_fingerprint(clean_records(records)), FINGERPRINT)
-        fact = self._dims.join(build_fact(unseen, self._dims, *FINGERPRINT), self._writers, ["port_code"], "left")
-        writer = F.pmod(F.xxhash64(*FINGERPRINT), F.coalesce("writers", F.lit(1)))
+        accepted = accepted_records(with_fingerprint(clean_records(records)), self._dims)
+        share = _share_among_neighbours(F.xxhash64(*entry_period().values(), "i94port"))
+        unseen = first_sightings(accepted.withColumn("share", share), FINGERPRINT)
+
+        all_writers = _WRITERS_PER_CORE * self._table.spark.sparkContext.defaultParallelism
+        writer = F.pmod(F.xxhash64(*FINGERPRINT), F.ceil(F.col("share") * all_writers))
+        fact = build_fact(unseen, self._dims, "share", *FINGERPRINT)
         spread = fact.repartition(*FACT_PARTITIONS, writer).select(*self._table.schema.names)
         sink = spread.writeStream.format("parquet").partitionBy(*FACT_PARTITIONS).option("path", self._table.path)
         return run.start(sink)
@@ -48,3 +47,13 @@ class FactIngest:
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
         return self._table.read()
+
+
+def _share_among_neighbours(key: Column) -> Column:
+    """The share of a row's Arrow batch that has the same key. It takes no shuffle, state or foreknowledge."""
+
+    @F.pandas_udf("double")
+    def share_of_batch(keys: pd.Series) -> pd.Series:
+        return keys.map(keys.value_counts(normalize=True))
+
+    return share_of_batch.asNondeterministic()(key)

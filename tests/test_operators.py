@@ -14,9 +14,12 @@ from entrymart.operators.latest import latest_row, latest_rows
 from entrymart.operators.nearest import nearest_other_site
 from entrymart.operators.raking import rake
 from entrymart.storage.scratch import workspace
+from entrymart.streaming.run import StreamRun, arriving_parquet
 from tests.compare import assert_rows
 from tests.samples import AS_IF_HUGE, table
 
+SIXTEEN_FIXED_TASKS = {**AS_IF_HUGE, "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, configure, how):
@@ -26,13 +29,26 @@ def test_a_salted_join_equals_a_plain_one(spark, configure, how):
     assert_rows(join_lookup(rows, lookup, ["key"], how, small=False), rows.join(lookup, "key", how))
 
 
-def test_a_salted_join_spreads_identical_rows_over_tasks(spark, configure):
-    configure({**AS_IF_HUGE, "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"})
-    rows, lookup = spark.range(0, 3200, 1, 32).selectExpr("id div 10000 AS key"), spark.range(5).toDF("key")
-    per_task = join_lookup(rows, lookup, ["key"], small=False).groupBy(F.spark_partition_id()).count()
+@pytest.mark.parametrize("key", ["id div 10000", "nullif(id div 10000, 0)"])
+def test_a_salted_join_spreads_identical_and_null_keys_over_tasks(spark, configure, key):
+    configure(SIXTEEN_FIXED_TASKS)
+    rows, lookup = spark.range(0, 3200, 1, 32).selectExpr(f"{key} AS key"), spark.range(5).toDF("key")
+    per_task = join_lookup(rows, lookup, ["key"], "left", small=False).groupBy(F.spark_partition_id()).count()
     assert max(row["count"] for row in per_task.collect()) <= 3200 / 4
 
 
+def test_a_salted_join_spreads_the_rows_of_a_stream(spark, configure, tmp_path):
+    configure({**SIXTEEN_FIXED_TASKS, "spark.sql.files.minPartitionNum": "32"})
+    rows, joined = spark.range(0, 3200, 1, 32).selectExpr("id div 10000 AS key"), str(tmp_path / "joined")
+    rows.write.parquet(str(tmp_path / "landing"))
+    stream = arriving_parquet(spark, str(tmp_path / "landing"), rows.schema)
+    tasks = join_lookup(stream, spark.range(5).toDF("key"), ["key"], small=False).select(F.spark_partition_id())
+    sink = tasks.toDF("task").writeStream.format("parquet").option("path", joined)
+    StreamRun(spark, str(tmp_path / "checkpoint")).start(sink).awaitTermination()
+    per_task = [row["count"] for row in spark.read.parquet(joined).groupBy("task").count().collect()]
+    assert sum(per_task) == 3200 and max(per_task) <= 3200 / 4
+
+
 def test_the_broadcast_check_weighs_text_not_only_rows(spark, configure):
     configure({BROADCAST_LIMIT_SETTING: "1000"})
     assert fits_broadcast(table(spark, "text string", [("short",), (None,)]))
@@ -51,7 +67,8 @@ def test_fingerprints_tell_rows_apart_as_distinct_does(spark):
     texts = [("a", None), (None, "a"), ("", "a"), ("a", ""), (None, None), ("", None)]
     numbers = [0.0, -0.0, nan, -nan, None]
     rows = table(spark, "a string, b string, n double", [(*pair, number) for pair in texts for number in numbers])
-    assert_rows(drop_copies(with_fingerprint(rows)), rows.distinct())
+    assert_rows(drop_copies(with_fingerprint(rows), *rows.columns), rows.distinct())
+    assert_rows(drop_copies(with_fingerprint(rows), "a"), rows.distinct().select("a"))
 
 
 def test_latest_rows_keep_ties_and_count_null_as_earliest(spark):

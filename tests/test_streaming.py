@@ -13,7 +13,7 @@ from entrymart.storage.partitioned import FactTable
 from entrymart.streaming.fact_ingest import FactIngest
 from entrymart.streaming.live_tables import NewestCityFigures, OpenStays, PortDailyArrivals
 from entrymart.streaming.run import StreamRun, arriving_parquet, arriving_text
-from tests.compare import assert_rows
+from tests.compare import assert_rows, data_files
 from tests.faults import Stop
 from tests.samples import city_line, day_count, records
 
@@ -28,13 +28,15 @@ def deliver(spark, tmp_path):
     def run(job, *changes):
         records(spark, *changes).coalesce(1).write.parquet(str(landing / str(next(numbers))))
         stream = arriving_parquet(spark, str(landing), schemas.RECORDS)
-        job.start(stream, StreamRun(spark, str(tmp_path / "checkpoint"))).awaitTermination()
+        query = job.start(stream, StreamRun(spark, str(tmp_path / "checkpoint")))
+        query.awaitTermination()
+        return query
 
     return run
 
 
 def test_a_late_copy_adds_nothing_to_the_fact_but_a_late_version_does(spark, dims, deliver, tmp_path):
-    ingest = FactIngest(FactTable(spark, str(tmp_path / "fact")), dims, records(spark, {}))
+    ingest = FactIngest(FactTable(spark, str(tmp_path / "fact")), dims)
     deliver(ingest, {}, {}, {"cicid": 2, "i94res": 200.0, "arrdate": day_count(2030, 1, 1)})
     deliver(ingest, {"arrdate": day_count(2016, 4, 1) + 0.5}, {"i94port": "BBB"}, {"cicid": 3, "i94port": "XXX"})
     assert_rows(ingest.read().select("cicid", "port_code"), [(1, "AAA"), (1, "BBB"), (2, "AAA"), (2, "AAA")])
@@ -42,6 +44,28 @@ def test_a_late_copy_adds_nothing_to_the_fact_but_a_late_version_does(spark, dim
         compact(FactTable(spark, str(tmp_path / "fact")))
 
 
+def test_a_port_that_turns_busy_while_the_stream_runs_is_written_by_several_tasks(spark, dims, tmp_path):
+    (landing := tmp_path / "landing").mkdir()
+    ingest, run = FactIngest(FactTable(spark, str(tmp_path / "fact")), dims), str(tmp_path / "checkpoint")
+    query = ingest.start(arriving_parquet(spark, str(landing), schemas.RECORDS), StreamRun(spark, run, "1 second"))
+    try:
+        visits = [{"cicid": number % 1000, "i94port": "AAA" if number % 500 else "BBB"} for number in range(1500)]
+        records(spark, *visits).coalesce(1).write.parquet(str(tmp_path / "upload"))
+        (tmp_path / "upload").rename(landing / "first")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(ingest.read().select("cicid"), [(number,) for number in range(1000)])
+    files = [file.parent.name for file in data_files(tmp_path / "fact")]
+    assert files.count("port_code=AAA") > 1 and files.count("port_code=BBB") == 1
+
+
+def test_rejected_records_leave_no_state(spark, dims, deliver, tmp_path):
+    ingest = FactIngest(FactTable(spark, str(tmp_path / "fact")), dims)
+    query = deliver(ingest, {"i94res": 200.0}, {"cicid": 2, "i94port": "XXX"}, {"cicid": 3, "i94addr": None})
+    assert sum(progress.stateOperators[0].numRowsUpdated for progress in query.recentProgress) == 1
+
+
 def test_a_batch_that_is_merged_again_after_a_stop_counts_once(spark, deliver, tmp_path, monkeypatch):
     counts, merge = PortDailyArrivals(spark, str(tmp_path / "counts"), Buckets(2)), KeyedTable.merge
     deliver(counts, {"cicid": 1}, {"cicid": 1})
