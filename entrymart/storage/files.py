@@ -75,6 +75,12 @@ class Location:
         """Write an empty marker file."""
         self.write_text("")
 
+    def rename(self, target: Self) -> None:
+        """Give this file or folder a new name, which must be free, and make the folders above it."""
+        self.file_system.mkdirs(self.file_system.makeQualified(target.hadoop_path).getParent())
+        if target.exists() or not self.file_system.rename(self.hadoop_path, target.hadoop_path):
+            raise OSError(f"Could not rename {self.uri} to {target.uri}")
+
     def claim(self) -> bool:
         """Write an empty marker file unless it exists, and say whether this call made it."""
         try:

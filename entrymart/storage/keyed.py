@@ -1,23 +1,27 @@
-"""Merging by key into a Parquet table, rewriting only the buckets that hold a changed key.
+"""Merging by key into a Parquet table, writing in proportion to the keys that change.
 
-Each bucket has two folders, its sides. A merge reads the current side and overwrites the other;
-then a small manifest makes all new sides current at once. So rows are written only once, a merge
-that is stopped changes nothing, and readers never see half a merge. A table has one writer at a time.
+The table is a base of buckets and a few deltas, each with one merge's new rows and removed keys.
+Readers take every key from the newest delta that has it. Once the deltas have grown, a merge folds
+them into the buckets that they touch. Each bucket has two folders, its sides: a fold reads the current
+side and overwrites the other. A small manifest makes a delta or the new sides current at once, so a
+write that is stopped changes nothing. A table has one writer at a time.
 """
 
 import json
 import math
+import re
 from collections.abc import Callable, Collection, Mapping, Sequence
 from contextlib import suppress
-from dataclasses import asdict, dataclass, field
-from functools import partial
+from dataclasses import asdict, dataclass, field, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructType
 
+from entrymart import schemas
 from entrymart.operators.joins import filter_by_keys, fits_broadcast, row_bytes
+from entrymart.operators.unions import union_labelled
 from entrymart.session import MAX_STORED_PARTITIONS, even_tasks
 from entrymart.storage.files import Location
 from entrymart.storage.scratch import scratch
@@ -25,6 +29,8 @@ from entrymart.storage.scratch import scratch
 Resolver = Callable[[DataFrame, DataFrame], DataFrame]
 
 ROWS_PER_BUCKET = 4_000_000
+# Deltas are folded in when there would be more of them, or more of their bytes per byte of the base, than this.
+MAX_DELTAS, MAX_DELTA_SHARE = 16, 0.25
 
 
 @dataclass(frozen=True)
@@ -51,19 +57,35 @@ class Buckets:
         return F.pmod(place, F.lit(self.count)).cast("int").alias("bucket")
 
 
+@dataclass(frozen=True)
+class _Delta:
+    """One merge's changes: the buckets of their keys, the size of those keys in memory, and their size on disk."""
+
+    version: int
+    touched: Sequence[int]
+    key_bytes: int
+    file_bytes: int
+
+
+_Layers = list[tuple[_Delta, DataFrame]]
+
+
 @dataclass(frozen=True)
 class _Manifest:
-    """A version of a table: the current side, 0 or 1, of each bucket that has rows."""
+    """A version of a table: the current side, 0 or 1, of each bucket that has rows, and the deltas, oldest first."""
 
     buckets: Buckets
     version: int = 0
     sides: Mapping[int, int] = field(default_factory=dict)
+    base_bytes: int = 0
+    deltas: Sequence[_Delta] = ()
 
     @classmethod
     def from_json(cls, text: str) -> Self:
         content = json.loads(text)
         sides = {int(bucket): side for bucket, side in content["sides"].items()}
-        return cls(Buckets(**content["buckets"]), content["version"], sides)
+        deltas = [_Delta(**delta) for delta in content.get("deltas", ())]
+        return cls(Buckets(**content["buckets"]), content["version"], sides, content.get("base_bytes", 0), deltas)
 
 
 @dataclass(frozen=True)
@@ -81,18 +103,17 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The rows as of now. They stay readable through the next merge, but not the one after it."""
-        return self._read(self._manifest().sides)
+        current = self._manifest()
+        return self._overlay(current, current.sides, self._stored_layers(current))
 
     def is_empty(self) -> bool:
-        """Whether the table has no rows, as before its first write."""
+        """Whether nothing is stored, as before the first write."""
         return not self._manifest().sides
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table. If this is stopped, the table is empty."""
-        emptied = self._commit(self._manifest(), {})
-        self._write(rows, emptied, "static")
-        names = (self._location / "rows/side=0").names()
-        self._commit(emptied, {int(name.removeprefix("bucket=")): 0 for name in names})
+        """Replace the whole table."""
+        current = self._manifest()
+        self._replace_buckets(rows, current, current.sides)
 
     def merge(self, changes: DataFrame, resolve: Resolver | None = None, remove_if: Column | None = None) -> None:
         """Replace the stored rows of every key that occurs in ``changes``; null is a key like any other.
@@ -105,51 +126,72 @@ class KeyedTable:
             raise ValueError("A merge takes either resolve or remove_if, not both")
         stays = F.lit(True) if remove_if is None else ~remove_if.eqNullSafe(True)
         with scratch(self.spark, "merge") as folder:
-            self._merge(folder.keep(changes), resolve, stays)
-
-    def _merge(self, changes: DataFrame, resolve: Resolver | None, stays: Column) -> None:
-        current = self._manifest()
-        bucket, changed_keys = current.buckets.of(self.keys), changes.select(*self.keys)
-        per_bucket = (
-            changes.groupBy(bucket)
-            .agg(F.bool_or(stays).alias("filled"), F.sum(row_bytes(changed_keys)).alias("key_bytes"))
-            .collect()
-        )
-        if not per_bucket:
-            return
-
-        touched = {row.bucket: current.sides[row.bucket] for row in per_bucket if row.bucket in current.sides}
-        small = fits_broadcast(changed_keys, sum(row.key_bytes for row in per_bucket))
-        stored_rows = partial(filter_by_keys, self._read(touched), changed_keys, small=small)
-        kept = stored_rows(present=False)
-        incoming = resolve(stored_rows(present=True), changes) if resolve else changes.where(stays)
-        self._write(kept.unionByName(incoming.select(*kept.columns)), current, "dynamic")
-
-        filled = {row.bucket for row in per_bucket if row.filled}
-        if only_removals := touched.keys() - filled:
-            survivors = kept.select(bucket).where(_bucket_among(only_removals)).distinct()
-            filled.update(row.bucket for row in survivors.collect())
-        untouched = {number: side for number, side in current.sides.items() if number not in touched}
-        self._commit(current, untouched | {number: 1 - current.sides.get(number, 1) for number in filled})
-
-    @property
-    def _location(self) -> Location:
-        return Location(self.spark, self.path)
-
-    def _read(self, sides: Mapping[int, int]) -> DataFrame:
-        if not sides:
-            return self.spark.range(0).to(self.schema).limit(0)
-        folders = ((self._location / f"rows/side={side}/bucket={number}").uri for number, side in sides.items())
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def _write(self, rows: DataFrame, current: _Manifest, overwrite_mode: str) -> None:
+            changes, current = folder.keep(changes), self._manifest()
+            delta, layers = self._describe(changes, current, folder.location.size()), self._stored_layers(current)
+            if not delta.touched:
+                return
+            if resolve:
+                candidates, small = self._overlay(current, delta.touched, layers), self._are_few([delta])
+                stored = filter_by_keys(candidates, changes.select(*self.keys), present=True, small=small)
+                changes = folder.keep(resolve(folder.keep(stored), changes))
+            self._add([*layers, (delta, changes.select(*self.schema.names, stays.alias("_stays")))], current)
+
+    def _describe(self, changes: DataFrame, current: _Manifest, file_bytes: int) -> _Delta:
+        key_bytes = F.sum(row_bytes(changes.select(*self.keys)))
+        per_bucket = dict(changes.groupBy(current.buckets.of(self.keys)).agg(key_bytes).collect())
+        return _Delta(current.version + 1, sorted(per_bucket), sum(per_bucket.values()), file_bytes)
+
+    def _add(self, layers: _Layers, current: _Manifest) -> None:
+        """Store the last layer as a delta, or fold all of them into the base."""
+        deltas = [delta for delta, _ in layers]
+        is_light = sum(delta.file_bytes for delta in deltas) <= MAX_DELTA_SHARE * current.base_bytes
+        if is_light and len(deltas) <= MAX_DELTAS:
+            layers[-1][1].write.parquet(self._delta_folder(deltas[-1]), mode="overwrite")
+            self._commit(current, deltas=deltas)
+        else:
+            touched = {number for delta in deltas for number in delta.touched}
+            self._replace_buckets(self._overlay(current, touched, layers), current, touched)
+
+    def _overlay(self, current: _Manifest, numbers: Collection[int], layers: _Layers) -> DataFrame:
+        """The base rows of some buckets, with each key of the layers taken from the last one that has it."""
+        folders = [self._side(number, side).uri for number, side in current.sides.items() if number in numbers]
+        reader = self.spark.read.schema(self.schema)
+        base = reader.parquet(*folders) if folders else self.spark.range(0).to(self.schema).limit(0)
+        if not layers:
+            return base
+        small = self._are_few([delta for delta, _ in layers])
+        changes = union_labelled("_version", {delta.version: rows for delta, rows in layers})
+        unchanged = filter_by_keys(base, changes.select(*self.keys), present=False, small=small)
+        if len(layers) > 1:
+            last = changes.groupBy(*self.keys).agg(F.max("_version").alias("_version"))
+            changes = filter_by_keys(changes, last, present=True, small=small)
+        return unchanged.unionByName(changes.where("_stays").select(*self.schema.names))
+
+    def _are_few(self, deltas: list[_Delta]) -> bool:
+        return fits_broadcast(self.spark.range(0), sum(delta.key_bytes for delta in deltas))
+
+    def _stored_layers(self, current: _Manifest) -> _Layers:
+        reader = self.spark.read.schema(schemas.declare(self.schema, _stays=BooleanType()))
+        return [(delta, reader.parquet(self._delta_folder(delta))) for delta in current.deltas]
+
+    def _replace_buckets(self, rows: DataFrame, current: _Manifest, numbers: Collection[int]) -> None:
         """Write each bucket's rows to its spare side. Rebalancing splits a large bucket over several writers."""
         spare_side = _bucket_among([number for number, side in current.sides.items() if side == 0]).cast("int")
         placed = rows.select(*self.schema.names, current.buckets.of(self.keys)).withColumn("side", spare_side)
-        writer = placed.hint("rebalance", "bucket").write.option("partitionOverwriteMode", overwrite_mode)
+        writer = placed.hint("rebalance", "bucket").write.option("partitionOverwriteMode", "dynamic")
+        earlier_files = self._base_files()
         with even_tasks(rows):
             writer.parquet((self._location / "rows").uri, mode="overwrite", partitionBy=["side", "bucket"])
 
+        written = (re.search(r"side=(\d)/bucket=(\d+)/[^/]*$", file) for file in self._base_files() - earlier_files)
+        sides = {number: side for number, side in current.sides.items() if number not in numbers}
+        sides |= {int(folder[2]): int(folder[1]) for folder in written}
+        self._commit(current, sides=sides, base_bytes=sum(self._side(*one).size() for one in sides.items()), deltas=())
+
+    def _base_files(self) -> set[str]:
+        folder = self._location / "rows"
+        return set(self.spark.read.schema(self.schema).parquet(folder.uri).inputFiles()) if folder.exists() else set()
+
     def _manifest(self) -> _Manifest:
         """The newer of the two manifest files. One that a stop left unfinished doesn't count."""
         versions = [_Manifest(self.buckets)]
@@ -159,14 +201,24 @@ class KeyedTable:
                     versions.append(_Manifest.from_json(file.read_text()))
         return max(versions, key=lambda manifest: manifest.version)
 
-    def _commit(self, current: _Manifest, sides: Mapping[int, int]) -> _Manifest:
-        following = _Manifest(current.buckets, current.version + 1, sides)
+    def _commit(self, current: _Manifest, **changes: object) -> None:
+        following = replace(current, version=current.version + 1, **changes)
         self._manifest_file(following.version).write_text(json.dumps(asdict(following)))
-        return following
+
+    @property
+    def _location(self) -> Location:
+        return Location(self.spark, self.path)
 
     def _manifest_file(self, version: int) -> Location:
         return self._location / f"manifest-{version % 2}.json"
 
+    def _side(self, number: int, side: int) -> Location:
+        return self._location / f"rows/side={side}/bucket={number}"
+
+    def _delta_folder(self, delta: _Delta) -> str:
+        """Folders are used in turn. There are enough to spare those that a reader may still need."""
+        return (self._location / f"deltas/{delta.version % (MAX_DELTAS + 2)}").uri
+
 
 def _bucket_among(numbers: Collection[int]) -> Column:
     return F.expr(f"bucket IN ({', '.join(map(str, sorted(numbers)))})") if numbers else F.lit(False)

@@ -1,12 +1,14 @@
 """A Parquet table in partition folders, and the safe ways to change it.
 
-The folders are plain Parquet that any reader can open. A table has one writer at a time.
+The folders are plain Parquet that any reader can open. A write that fails leaves the earlier rows in
+place. A table has one writer at a time.
 """
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from entrymart import schemas
 from entrymart.session import even_tasks, partitions_for, run_side_by_side, scoped_defaults
 from entrymart.storage.files import Location
 from entrymart.storage.scratch import OwnFolder
+from entrymart.storage.spare import SWITCHING, FolderWithSpare
 
 # If the rows of a rewrite carry this column, a partition gets at most one file per value of it.
 FILE_SLOT = "_file_slot"
@@ -58,10 +61,24 @@ class PartitionedTable:
         """The existing folders of the partitions that occur in ``rows``."""
         return self._folders(rows, present=True)
 
-    def overwrite(self, rows: DataFrame, *, clustered: bool = False) -> None:
-        """Replace the whole table. ``clustered`` rows come from a table partitioned alike and need no shuffle."""
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the whole table, once all new rows are written."""
+        self.prepare(rows)
+        self.switch()
+
+    def prepare(self, rows: DataFrame, *, clustered: bool = False) -> Self:
+        """Write the next version beside the table, and return it for a look before the `switch`.
+
+        ``clustered`` rows come from a table partitioned alike and need no shuffle.
+        """
         self.recover()
-        self._save(rows if clustered else self._cluster(rows))
+        prepared = replace(self, path=self._whole.spare.uri)
+        prepared._save(rows if clustered else self._cluster(rows))
+        return prepared
+
+    def switch(self) -> None:
+        """Put the version from `prepare` in the table's place."""
+        self._whole.switch()
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows``, which don't come from this table, and leave the others."""
@@ -73,7 +90,9 @@ class PartitionedTable:
         self.recover()
         fixed = [f"{name}={value:d}" for name, value in zip(self.partition_by, leading)]
         inside = self._cluster(rows.where(" AND ".join(fixed))).drop(*self.partition_by[: len(fixed)])
-        self._save(inside, branch=fixed)
+        branch = self._branch(",".join(fixed))
+        PartitionedTable(self.spark, branch.spare.uri, inside.schema, self.partition_by[len(fixed) :])._save(inside)
+        branch.switch()
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files."""
@@ -97,15 +116,30 @@ class PartitionedTable:
         entry.remove(first=_READY)
 
     def recover(self) -> None:
-        """Make the table ready for a write: finish a `rewrite` that was stopped midway, if there is one."""
+        """Make the table ready for a write: finish a `switch` or `rewrite` that was stopped midway."""
         if (self.location / _STREAM_LOG).exists():
             raise ValueError(f"{self.path} is fed by a stream, whose log of files any other write would break")
+        self._whole.finish_switch()
+        for name in self._spare_branches.names():
+            if name.endswith(SWITCHING):
+                self._branch(name.removesuffix(SWITCHING)).finish_switch()
         for name in self._journal.names():
             entry = self._journal / name
             if (entry / _READY).exists() and not (entry / _APPLIED).exists():
                 self._apply(entry)
                 (entry / _APPLIED).touch()
 
+    @property
+    def _whole(self) -> FolderWithSpare:
+        return FolderWithSpare(self.location, self.location.beside(".spare"))
+
+    @property
+    def _spare_branches(self) -> Location:
+        return self.location.beside(".spare-branches")
+
+    def _branch(self, folder_names: str) -> FolderWithSpare:
+        return FolderWithSpare(self.location / folder_names.replace(",", "/"), self._spare_branches / folder_names)
+
     @property
     def _journal(self) -> Location:
         return self.location.beside(".journal")
@@ -159,11 +193,12 @@ class PartitionedTable:
             return reader.load(paths, basePath=self.path) if paths else reader.load(self.path)
 
 
+@dataclass(frozen=True)
 class FactTable(PartitionedTable):
     """The immigration fact in folders by year, month and port."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, schemas.FACT, schemas.FACT_PARTITIONS)
+    schema: StructType = field(default_factory=lambda: schemas.FACT)
+    partition_by: tuple[str, ...] = schemas.FACT_PARTITIONS
 
     def _scan(self, file_format: str, schema: StructType, folders: Sequence[str] | None = None) -> DataFrame:
         # Folder names can't tell empty text from null, and a fact row's port is never null.

@@ -1,7 +1,7 @@
 """Working space that all executors share and that outlives any of them.
 
 It lies under ``spark.checkpoint.dir``. Apart from Spark's own overwriting of tables, only this
-module moves or removes files, and only within new folders that it named itself.
+module removes files, and only within new folders that it named itself.
 """
 
 import atexit
@@ -35,10 +35,7 @@ class OwnFolder:
 
     def move(self, name: str, new_name: str) -> None:
         """Rename an entry within this folder."""
-        source, target = (self.location / name).hadoop_path, (self.location / new_name).hadoop_path
-        self.location.file_system.mkdirs(target.getParent())
-        if not self.location.file_system.rename(source, target):
-            raise OSError(f"Could not rename {self.path(name)} to {self.path(new_name)}")
+        (self.location / name).rename(self.location / new_name)
 
     def remove(self, first: str | None = None) -> None:
         """Remove the folder, beginning with its entry ``first``."""

@@ -15,19 +15,17 @@ log = logging.getLogger(__name__)
 
 
 def build_star_schema(spark: SparkSession, inputs: InputLocations, output: str) -> StarStore:
-    """Build the eight tables, check them, and only then overwrite their folders under ``output``.
+    """Build the eight tables, check them as written, and only then replace their folders under ``output``.
 
-    A failed check raises `QualityError` and leaves earlier output as it was. Afterwards the staged
-    and the stored tables are views of the session.
+    The records, cities and airports are each read once. A failed write or check leaves earlier output as
+    it was; the latter raises `QualityError`. Afterwards the staged and the stored tables are views of the session.
     """
     star = StarSchema(DeliveredInputs(spark, inputs))
     store = StarStore(spark, output)
     store.ensure_apart_from(inputs.paths())
     input_bytes = sum(Location(spark, path).size() for path in inputs.paths())
     with scoped_defaults(spark, {"spark.sql.shuffle.partitions": partitions_for(spark, input_bytes)}):
-        # Copies decide no check. Leaving them in, the checks scan five columns and shuffle no record.
-        enforce_quality(star.tables(star.fact_with_copies))
-        log.info("The checks passed; storing the star schema under %s", output)
-        store.write(star.tables())
+        store.write(star.tables(), check=enforce_quality)
+    log.info("The checks passed, and the star schema is stored under %s", output)
     register_views({**star.staged_tables(), **store.tables()})
     return store

@@ -1,6 +1,6 @@
 """The star schema at rest: one Parquet folder per table under a common root."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,10 +13,11 @@ from entrymart.session import run_side_by_side
 from entrymart.storage.files import Location
 from entrymart.storage.partitioned import FactTable, PartitionedTable
 
-_DIMENSIONS = {
+TABLE_SCHEMAS = {
     **{lookup.table: schemas.declare(**dict.fromkeys(lookup.columns, schemas.TEXT)) for lookup in LOOKUPS},
     "dim_airport": schemas.AIRPORT_DIMENSION,
     "dim_city_demographics": schemas.CITY_DIMENSION,
+    FACT_TABLE: schemas.FACT,
 }
 
 
@@ -58,10 +59,23 @@ class StarStore:
             if (Location(self.spark, source).qualified() + "/").startswith(folders):
                 raise ValueError(f"{source} is read by this job, but writing to {self.root} would replace it")
 
-    def write(self, tables: Mapping[str, DataFrame], *, clustered: bool = False) -> None:
-        """Overwrite the given tables, side by side. ``clustered`` tables were read from another store."""
-        writes = [partial(self._table(name).overwrite, rows, clustered=clustered) for name, rows in tables.items()]
-        run_side_by_side(self.spark, writes)
+    def write(
+        self,
+        tables: Mapping[str, DataFrame],
+        *,
+        clustered: bool = False,
+        check: Callable[[dict[str, DataFrame]], None] | None = None,
+    ) -> None:
+        """Write the given tables side by side, and put them in place once all are complete and have passed ``check``.
+
+        ``clustered`` tables were read from another store.
+        """
+        writes = [partial(self._table(name).prepare, rows, clustered=clustered) for name, rows in tables.items()]
+        prepared = run_side_by_side(self.spark, writes)
+        if check:
+            check({name: table.read() for name, table in zip(tables, prepared)})
+        for name in tables:
+            self._table(name).switch()
 
     def _table(self, name: str) -> PartitionedTable:
-        return self.fact if name == FACT_TABLE else PartitionedTable(self.spark, self.path(name), _DIMENSIONS[name])
+        return self.fact if name == FACT_TABLE else PartitionedTable(self.spark, self.path(name), TABLE_SCHEMAS[name])

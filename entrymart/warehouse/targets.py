@@ -1,6 +1,7 @@
 """The warehouses that the star schema can be loaded into."""
 
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,7 +72,12 @@ class JdbcWarehouse:
         rows.write.jdbc(self.url, f"{self.schema}.{table}", mode="overwrite", properties=options)
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.jdbc(self.url, f"{self.schema}.{table}", properties=self.options)
+        """The fact is read over one connection per month."""
+        fetch = partial(self.spark.read.jdbc, self.url, f"{self.schema}.{table}", properties=self.options)
+        rows = fetch()
+        if "entry_month" in rows.columns:
+            return fetch(column="entry_month", lowerBound=1, upperBound=13, numPartitions=12)
+        return rows
 
 
 def open_warehouse(spark: SparkSession, settings: WarehouseSettings) -> Warehouse:

@@ -1,5 +1,6 @@
 """Stored tables: what a change touches, and what a stop in the middle of one leaves."""
 
+from functools import partial
 from pathlib import Path
 from unittest.mock import patch
 
@@ -7,14 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from entrymart import schemas
+from entrymart.storage import keyed as keyed_module
 from entrymart.storage import scratch as scratch_module
 from entrymart.storage.files import Location
 from entrymart.storage.keyed import Buckets, KeyedTable
-from entrymart.storage.partitioned import FactTable, PartitionedTable
+from entrymart.storage.partitioned import FactTable, PartitionedTable, store
 from entrymart.storage.scratch import scratch, shared_root
 from tests.compare import assert_rows, data_files
 from tests.faults import Stop, stop_instead_of
-from tests.samples import fact, table
+from tests.samples import AS_IF_HUGE, fact, table
 
 PAIRS = schemas.declare(key=schemas.BIGINT, value=schemas.TEXT)
 
@@ -53,6 +55,78 @@ def test_readers_and_stops_never_see_half_a_merge(spark, keyed, tmp_path):
     assert_rows(keyed.read(), [(1, "new"), (2, "c"), (11, "new")])
 
 
+@pytest.fixture
+def large(spark, tmp_path):
+    """A table with the keys below 20,000, beside which a few changes are light."""
+    stored = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], Buckets(4))
+    stored.overwrite(spark.range(20_000).selectExpr("id AS key", "md5(string(id)) AS value"))
+    return stored
+
+
+def test_a_small_merge_writes_only_its_own_keys_even_if_they_lie_in_every_bucket(spark, large, tmp_path):
+    before = data_files(tmp_path)
+    large.merge(spark.range(0, 20_000, 200, 1).selectExpr("id AS key", "'new' AS value"))
+    assert before < data_files(tmp_path)
+    assert spark.read.parquet(*map(str, data_files(tmp_path) - before)).count() == 100
+    assert_rows(large.read().selectExpr("count(*)", "count_if(value = 'new')"), [(20_000, 100)])
+
+
+@pytest.mark.parametrize("options", [{}, AS_IF_HUGE])
+def test_the_newest_delta_of_a_key_counts_until_all_are_folded_in(spark, configure, large, monkeypatch, options):
+    configure(options)
+    monkeypatch.setattr(keyed_module, "MAX_DELTAS", 2)
+    merges = [[(1, "a"), (2, "gone"), (None, "a")], [(1, "gone"), (2, "b"), (2, "c")], [(None, "b")], [(1, "d")]]
+    outcomes = [[(1, "a"), (None, "a")], *([(2, "b"), (2, "c"), (None, value)] for value in "ab")]
+    for changes, expected, deltas in zip(merges, [*outcomes, [*outcomes[-1], (1, "d")]], (1, 2, 0, 1)):
+        large.merge(table(spark, PAIRS, changes), remove_if=F.col("value") == "gone")
+        assert_rows(large.read().where("key IS NULL OR key IN (1, 2)"), expected)
+        assert len(large._manifest().deltas) == deltas
+    assert large.read().count() == 20_002
+
+
+def _failing(rows):
+    """The same rows, with a task that fails at the one whose first column is 2."""
+    name = rows.columns[0]
+    return rows.repartition(2).withColumn(name, F.expr(f"IF({name} = 2, raise_error('made-up failure'), {name})"))
+
+
+def test_a_write_that_fails_midway_leaves_the_earlier_rows(spark, keyed, tmp_path):
+    stored, new = FactTable(spark, str(tmp_path / "fact")), fact(spark, {"cicid": 1}, {"cicid": 2})
+    stored.overwrite(fact(spark, {"cicid": 7}))
+    plain, pairs = str(tmp_path / "plain"), table(spark, PAIRS, [(1, "a"), (2, "b")])
+    store(pairs, plain)
+    writes = [
+        partial(stored.overwrite, _failing(new)),
+        partial(stored.overwrite_branch, _failing(new), 2016, 4),
+        partial(stored.overwrite_partitions, _failing(new)),
+        partial(store, _failing(pairs), plain),
+        partial(keyed.overwrite, _failing(pairs)),
+    ]
+    for write in writes:
+        with pytest.raises(Exception, match="made-up failure"):
+            write()
+    assert_rows(stored.read().select("cicid"), [(7,)])
+    assert_rows(spark.read.parquet(plain), pairs)
+    assert keyed.read().count() == 4
+
+
+@pytest.mark.parametrize("renames", [1, 2])
+@pytest.mark.parametrize("branch", [(), (2016, 4)])
+def test_a_switch_that_was_stopped_is_finished_by_the_next_write(spark, tmp_path, branch, renames):
+    stored, rename, allowed = FactTable(spark, str(tmp_path / "fact")), Location.rename, iter(range(renames))
+
+    def rename_or_stop(source, target):
+        if next(allowed, None) is None:
+            raise Stop
+        rename(source, target)
+
+    stored.overwrite(fact(spark, {"cicid": 1}))
+    with patch.object(Location, "rename", rename_or_stop), pytest.raises(Stop):
+        (stored.overwrite_branch if branch else stored.overwrite)(fact(spark, {"cicid": 2}), *branch)
+    stored.append(fact(spark, {"cicid": 3}))
+    assert_rows(stored.read().select("cicid"), [(2,), (3,)])
+
+
 def test_a_manifest_that_was_cut_short_does_not_count(spark, keyed):
     before, write_text = keyed.read().collect(), Location.write_text
     with patch.object(Location, "write_text", lambda file, text: write_text(file, text[:-1])):

@@ -7,10 +7,12 @@ from pathlib import Path
 from unittest.mock import Mock, patch
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
+from entrymart.plans.star import TABLE_KEYS
 from entrymart.quality.gate import QualityError
 from entrymart.settings import Settings, WarehouseSettings
+from entrymart.sources.inputs import DeliveredInputs
 from entrymart.storage.files import Location
 from entrymart.warehouse import daily
 from entrymart.warehouse.build import build_star_schema
@@ -49,7 +51,21 @@ def test_a_build_offers_its_tables_to_sql_and_a_failed_check_leaves_them_alone(s
     Path(settings.inputs.airports).write_text("only a header\n")
     with pytest.raises(QualityError, match=r"non_empty\(dim_airport\)"):
         build_star_schema(spark, settings.inputs, settings.star)
-    assert data_files(settings.star) == stored
+    assert set().union(*(data_files(f"{settings.star}/{name}") for name in TABLE_KEYS)) == stored
+    assert_rows(spark.sql(joined), [(1, 100)])
+
+
+def test_a_build_reads_the_records_once(spark, settings):
+    records, scanned = spark.read.parquet(settings.inputs.records), spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    with patch.object(DeliveredInputs, "records", records.mapInArrow(count_rows, records.schema)):
+        build_star_schema(spark, settings.inputs, settings.star)
+    assert scanned.value == records.count()
 
 
 def test_no_job_overwrites_what_it_reads(spark, settings):
@@ -132,3 +148,11 @@ def test_a_jdbc_load_truncates_and_takes_secrets_from_the_session(spark, configu
     assert write.call_args.kwargs["mode"] == "overwrite"
     assert write.call_args.kwargs["properties"].items() >= {"truncate": "true", "password": "made-up"}.items()
     assert "made-up" not in repr(warehouse)
+
+
+def test_the_fact_is_read_from_a_database_over_several_connections(spark):
+    # The address is made up, and no database is contacted.
+    warehouse = open_warehouse(spark, WarehouseSettings("mart", jdbc_url="jdbc:postgresql://db.example.org/x"))
+    with patch.object(DataFrameReader, "jdbc", return_value=fact(spark, {})) as read:
+        warehouse.read("tbl_i94_data")
+    assert read.call_args.kwargs.items() >= {"column": "entry_month", "numPartitions": 12}.items()
