@@ -9,7 +9,7 @@ from entrymart.maintenance.airports import AirportTable, airport_versions
 from entrymart.maintenance.code_lists import apply_revision, diff_code_lists
 from entrymart.maintenance.compaction import compact, partition_files
 from entrymart.maintenance.current_fact import CurrentFact, filed_date
-from entrymart.maintenance.reload import filed_since, reload_late_partitions, reload_month
+from entrymart.maintenance.reload import filed_since, note_full_load, reload_late_partitions, reload_month
 from entrymart.operators.unions import combine_by_key
 from entrymart.plans.fact import build_fact
 from entrymart.plans.staging import stage_records
@@ -39,7 +39,9 @@ def late_filing_reload(spark: SparkSession, data_dir: str, since: date = date(20
     """Load what was filed before a day, then reload the partitions with later filings; report each partition."""
     star = StarSchema.from_folder(spark, data_dir)
     records, table = star.inputs.records, FactTable(spark, workspace(spark, "reload").path(FACT_TABLE))
-    table.overwrite(build_fact(stage_records(records.where(~filed_since(since))), star.dims))
+    first_load = records.where(~filed_since(since))
+    table.overwrite(build_fact(stage_records(first_load), star.dims))
+    note_full_load(table, first_load, star.dims)
     reloaded = reload_late_partitions(table, records, star.dims, since).withColumn("reloaded", F.lit(True))
     sizes = table.read().groupBy(*FACT_PARTITIONS).agg(F.count("*").alias("row_count"))
     return combine_by_key(FACT_PARTITIONS, sizes, reloaded).fillna(False)

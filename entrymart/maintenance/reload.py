@@ -1,17 +1,27 @@
 """Reloading parts of the stored fact after late records have come in."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from entrymart import schemas
+from entrymart.functions.numbers import whole_part
+from entrymart.functions.rows import any_of
+from entrymart.maintenance.current_fact import filed_date
 from entrymart.operators.joins import filter_by_keys, fits_broadcast
+from entrymart.operators.unions import combine_by_key
 from entrymart.plans.dimensions import CodeDimensions
-from entrymart.plans.fact import build_fact, with_partition
-from entrymart.plans.staging import clean_records, stage_records
-from entrymart.storage.partitioned import FactTable
+from entrymart.plans.fact import accepted_records, build_fact, with_partition
+from entrymart.plans.staging import stage_records
+from entrymart.schemas import FACT_PARTITIONS
+from entrymart.storage.partitioned import FactTable, PartitionedTable
 from entrymart.storage.scratch import checkpointed
 
+_LEDGER = schemas.declare(StructType([schemas.FACT[name] for name in FACT_PARTITIONS]), loaded=schemas.BIGINT)
+
 
 def reload_month(table: FactTable, records: DataFrame, dims: CodeDimensions, year: int, month: int) -> None:
     """Replace the month's folder by the fact of its raw records. No other month is read from or written to the table.
@@ -20,25 +30,71 @@ def reload_month(table: FactTable, records: DataFrame, dims: CodeDimensions, yea
     """
     if year < 1 or not 1 <= month <= 12:
         raise ValueError(f"There is no month {month} of year {year}")
-    # Plain ranges reach the Parquet scan, which then skips the row groups of other months.
-    in_year = (F.col("i94yr") >= year) & (F.col("i94yr") < year + 1)
-    in_month = (F.col("i94mon") >= month) & (F.col("i94mon") < month + 1)
-    table.overwrite_branch(build_fact(stage_records(records.where(in_year & in_month)), dims), year, month)
+    in_month = records.where(_whole_part_among("i94yr", [year]) & _whole_part_among("i94mon", [month]))
+    table.overwrite_branch(build_fact(stage_records(in_month), dims), year, month)
 
 
 def filed_since(day: date) -> Column:
-    """Whether a raw record was filed on or after the day. It compares text, which a Parquet scan can skip by."""
-    return F.isnotnull("dtadfile") & (F.col("dtadfile") >= f"{day:%Y%m%d}")
+    """Whether a raw record has a real filing date on or after the day."""
+    return (filed_date() >= day).eqNullSafe(True)
 
 
 def reload_late_partitions(table: FactTable, records: DataFrame, dims: CodeDimensions, since: date) -> DataFrame:
     """Bring a fact that holds all filings before ``since`` up to date; return the partitions that this took.
 
-    Only the partitions that gain a row are staged and written again. That is the daily load for a
+    Only the partitions that gain a record are staged and written again. That is the daily load for a
     fact too large to rebuild, and it is safe to repeat.
+
+    A record without a real filing date doesn't tell whether it is new. But raw records are only ever
+    added, so a ledger beside the table counts each partition's undated records as of its last load, and
+    a partition whose count has changed is reloaded too. Without a ledger, all that have any are.
     """
-    late = build_fact(clean_records(records.where(filed_since(since))), dims)
-    partitions = checkpointed(late.select(*table.partition_by).distinct())
-    in_them = filter_by_keys(with_partition(records), partitions, present=True, small=fits_broadcast(partitions))
-    table.overwrite_partitions(build_fact(stage_records(in_them.select(*records.columns)), dims))
+    filings = _filings_per_partition(records, dims)
+    ledger = _ledger(table)
+    loaded = ledger.read() if ledger.location.exists() else _as_ledger(filings).limit(0)
+    compared = combine_by_key(FACT_PARTITIONS, filings, loaded)
+    is_behind = (F.col("last_filed") >= since) | (F.col("undated") != F.zeroifnull("loaded"))
+    partitions = checkpointed(compared.where(is_behind).select(*FACT_PARTITIONS))
+
+    table.overwrite_partitions(build_fact(stage_records(records_of_partitions(records, partitions)), dims))
+    ledger.overwrite(_as_ledger(filings))
     return partitions
+
+
+def note_full_load(table: FactTable, records: DataFrame, dims: CodeDimensions) -> None:
+    """Start the ledger of a fact that was just built from these records, which spares the first reload some work."""
+    _ledger(table).overwrite(_as_ledger(_filings_per_partition(records, dims)))
+
+
+def records_of_partitions(records: DataFrame, partitions: DataFrame) -> DataFrame:
+    """The raw records of some partitions of the fact. Their years and months reach the scan."""
+    years, months = partitions.select(
+        *(F.collect_set(F.struct(name))[name] for name in ("entry_year", "entry_month"))  # a struct keeps null
+    ).first()
+    in_period = records.where(_whole_part_among("i94yr", years) & _whole_part_among("i94mon", months))
+    chosen = filter_by_keys(with_partition(in_period), partitions, present=True, small=fits_broadcast(partitions))
+    return chosen.select(*records.columns)
+
+
+def _whole_part_among(column: str, values: Iterable[int | None]) -> Column:
+    """Written as plain ranges where possible, by which a Parquet scan skips row groups."""
+    raw = F.col(column)
+
+    def has(value: int | None) -> Column:
+        return (raw >= value) & (raw < value + 1) if value and value > 0 else whole_part(raw).eqNullSafe(value)
+
+    return any_of([F.lit(False), *map(has, values)])
+
+
+def _filings_per_partition(records: DataFrame, dims: CodeDimensions) -> DataFrame:
+    filings = with_partition(accepted_records(records, dims)).withColumn("filed", filed_date())
+    figures = F.max("filed").alias("last_filed"), F.count_if(F.isnull("filed")).alias("undated")
+    return checkpointed(filings.groupBy(*FACT_PARTITIONS).agg(*figures))
+
+
+def _ledger(table: FactTable) -> PartitionedTable:
+    return PartitionedTable(table.spark, table.location.beside(".undated").uri, _LEDGER)
+
+
+def _as_ledger(filings: DataFrame) -> DataFrame:
+    return filings.selectExpr(*FACT_PARTITIONS, "undated AS loaded")

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from entrymart import schemas
 from entrymart.definitions import definition
@@ -11,7 +12,7 @@ from entrymart.maintenance.code_lists import apply_revision
 from entrymart.maintenance.compaction import compact, partition_files
 from entrymart.maintenance.current_fact import CurrentFact
 from entrymart.maintenance.queries import fact_compaction
-from entrymart.maintenance.reload import reload_late_partitions, reload_month
+from entrymart.maintenance.reload import note_full_load, reload_late_partitions, reload_month
 from entrymart.operators.unions import union_all
 from entrymart.plans.dimensions import CodeDimensions
 from entrymart.plans.fact import build_fact, rejected_records
@@ -44,6 +45,7 @@ def test_late_filings_reload_only_their_partitions(spark, dims, tmp_path):
     early = [{"cicid": 1}, {"cicid": 2, "i94port": "BBB", "dtadfile": None}]
     late = [{"cicid": 3}, {"cicid": 3}, {"cicid": 4, "i94mon": None}, {"cicid": 5, "i94port": "BBB", "i94addr": "99"}]
     stored.overwrite(build_fact(stage_records(records(spark, *early)), dims))
+    note_full_load(stored, records(spark, *early), dims)
     untouched = {file for file in data_files(tmp_path) if "port_code=BBB" in file.parts}
     everything = records(spark, *early, *({**row, "dtadfile": "20170101"} for row in late))
     for _ in range(2):
@@ -53,6 +55,30 @@ def test_late_filings_reload_only_their_partitions(spark, dims, tmp_path):
     assert untouched < data_files(tmp_path)
 
 
+@pytest.mark.parametrize("filed", [None, "", "n/a", "20161399"])
+def test_an_undated_filing_is_loaded_once(spark, dims, tmp_path, filed):
+    stored, filings = FactTable(spark, str(tmp_path / "fact")), [{}, {"cicid": 2, "i94port": "BBB"}]
+    stored.overwrite(build_fact(stage_records(records(spark, *filings)), dims))
+    # The second one differs from the first only in a column that the fact doesn't have.
+    for late in ({"dtadfile": filed}, {"dtadfile": filed, "visapost": "MEX"}):
+        everything = records(spark, *(filings := [*filings, late]))
+        assert_rows(reload_late_partitions(stored, everything, dims, date(2030, 1, 1)), [(2016, 4, "AAA")])
+        assert_rows(stored.read(), build_fact(stage_records(everything), dims))
+    assert_rows(reload_late_partitions(stored, everything, dims, date(2030, 1, 1)), [])
+    assert stored.read().count() == 4
+
+
+def test_merging_a_day_writes_as_many_rows_as_it_has_visits(spark, dims, tmp_path):
+    current = CurrentFact(spark, str(tmp_path), Buckets(4))
+    earlier = records(spark, {}).withColumn("cicid", F.explode(F.expr("sequence(1L, 20000L)")))
+    current.merge(earlier.withColumn("insnum", F.expr("md5(string(cicid))")), dims)
+    before = data_files(tmp_path)
+    day = records(spark, *({"cicid": cicid, "dtadfile": "20160405"} for cicid in range(500, 25_001, 500)))
+    current.merge(day.coalesce(1), dims)
+    assert spark.read.parquet(*map(str, data_files(tmp_path) - before)).count() == 50
+    assert_rows(current.read().groupBy("filed_date").count(), [(date(2016, 4, 1), 19_960), (date(2016, 4, 5), 50)])
+
+
 @pytest.mark.parametrize("order", [(0, 1, 1), (1, 0)])
 def test_the_latest_filing_of_a_visit_wins(spark, dims, tmp_path, order):
     later = {"dtadfile": "20160405"}

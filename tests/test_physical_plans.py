@@ -5,9 +5,13 @@ import re
 import pytest
 
 from entrymart.analytics.flows import top_ports
+from entrymart.maintenance.reload import records_of_partitions
+from entrymart.operators.copies import FINGERPRINT
 from entrymart.plans.fact import rejected_records
 from entrymart.plans.star import StarSchema
 from entrymart.queries import named_queries
+from entrymart.schemas import FACT_PARTITIONS
+from entrymart.sources.inputs import TableFolder
 from entrymart.storage.partitioned import FactTable
 from tests.samples import AS_IF_HUGE, fact
 
@@ -34,8 +38,28 @@ def test_the_fact_takes_one_shuffle_five_broadcasts_and_no_python(spark, dirty_f
 
 
 def test_a_report_shuffles_only_the_columns_that_it_uses(spark, dirty_folder, plan_of):
-    plan = plan_of(StarSchema.from_folder(spark, dirty_folder).fact_for_counts.select("gender"))
-    assert re.findall(r"partial_first\((\w+)", plan) == ["gender"]
+    plan = plan_of(StarSchema.from_folder(spark, dirty_folder).fact_of("gender"))
+    shuffled = re.search(r"Exchange hashpartitioning\((.*?)\)", plan)[1]
+    assert re.findall(r"(\w+)#", shuffled) == [*FINGERPRINT, "gender"]
+
+
+@pytest.mark.parametrize("name", ["top_ports", "busiest_flights", "quality_gate", "warehouse_width_violations"])
+def test_reports_remove_copies_without_sorting(spark, dirty_folder, plan_of, name):
+    plan = plan_of(named_queries()[name](spark, dirty_folder))
+    assert set(re.findall(r"(\w+)Aggregate\(keys?=\[[^]]*forward_hash", plan)) == {"Hash"}
+
+
+def test_the_filter_of_a_report_runs_before_copies_are_shuffled(spark, dirty_folder, plan_of):
+    plan = plan_of(named_queries()["busiest_flights"](spark, dirty_folder))
+    after_shuffle, before_shuffle = re.split(r"Exchange hashpartitioning\([^)]*forward_hash", plan)
+    assert "NOT (airline" in before_shuffle and "NOT (airline" not in after_shuffle
+
+
+def test_a_reload_of_late_filings_scans_only_their_years_and_months(spark, dirty_folder, plan_of):
+    partitions = fact(spark, {"entry_month": 6}, {"entry_month": 12}).select(*FACT_PARTITIONS)
+    plan = plan_of(records_of_partitions(TableFolder(spark, dirty_folder).records, partitions))
+    pushed = re.search(r"PushedFilters: \[(.*?)]", plan)[1]
+    assert all(bound in pushed for bound in ("(i94yr,2016.0)", "(i94mon,6.0)", "LessThan(i94mon,13.0)"))
 
 
 def test_dimensions_beyond_the_limit_are_joined_by_a_salted_shuffle(spark, configure, dirty_folder, plan_of):
@@ -44,7 +68,7 @@ def test_dimensions_beyond_the_limit_are_joined_by_a_salted_shuffle(spark, confi
     assert len(re.findall(r"SortMergeJoin .*_salt", plan)) == 5
 
 
-def test_the_checks_of_a_build_read_five_columns_and_shuffle_no_record(spark, dirty_folder, plan_of):
+def test_the_fact_with_copies_reads_five_columns_and_shuffles_no_record(spark, dirty_folder, plan_of):
     plan = plan_of(StarSchema.from_folder(spark, dirty_folder).fact_with_copies.select("port_code"))
     assert _columns_read(plan, "i94_records") == {"i94res", "i94port", "i94addr", "i94visa", "i94mode"}
     assert "Exchange hashpartitioning" not in plan
