@@ -32,6 +32,7 @@ from entrymart.streaming import live_tables
 from entrymart.streaming.fact_ingest import FactIngest
 from entrymart.streaming.run import StreamRun, arriving_parquet, arriving_text
 from entrymart.warehouse.build import build_star_schema
+from entrymart.warehouse.conform import ConformedStar
 from entrymart.warehouse.daily import run_day
 from entrymart.warehouse.lease import RunInProgress
 from entrymart.warehouse.refresh import load_all, publish
@@ -75,6 +76,10 @@ class Commands:
         """Fail unless the stored star schema passes the quality checks."""
         enforce_quality(self.store.tables())
 
+    def conform(self) -> None:
+        """Store a copy of the star schema that fits the warehouse's documented types, text width and keys."""
+        ConformedStar(self.spark, self.args.target).write(self.store)
+
     def quarantine_records(self) -> None:
         """Store the records that the fact drops, beside the star schema."""
         quarantine_records(self.inputs.records, self.store.dims(), self.store.path(REJECTS_TABLE))
@@ -143,8 +148,7 @@ class Commands:
         spark, path, buckets = self.spark, self.args.table, Buckets(self.args.buckets)
         match self.args.job:
             case "fact":
-                landed = spark.read.schema(schemas.RECORDS).parquet(self.args.landing, recursiveFileLookup=True)
-                return FactIngest(FactTable(spark, path), self.store.dims(), landed)
+                return FactIngest(FactTable(spark, path), self.store.dims())
             case "port-arrivals":
                 return live_tables.PortDailyArrivals(spark, path, buckets)
             case "destination-windows":
@@ -188,6 +192,7 @@ def build_parser() -> argparse.ArgumentParser:
     daily.add_argument("--day", **day)
     daily.add_argument("--max-steps", type=int, help="stop after this many steps; a later start goes on")
     command(Commands.check)
+    command(Commands.conform, "target")
     command(Commands.quarantine_records)
     command(Commands.quarantine_lines, "cities", "airports")
     reload = command(Commands.reload_month)

@@ -15,6 +15,7 @@ from entrymart.sources.inputs import TableFolder
 from entrymart.storage.partitioned import FactTable, store
 from entrymart.storage.scratch import workspace
 from entrymart.warehouse.build import build_star_schema
+from entrymart.warehouse.conform import ConformedStar
 from entrymart.warehouse.daily import run_day
 from entrymart.warehouse.refresh import load_all, load_report, publish
 from entrymart.warehouse.targets import open_warehouse
@@ -37,6 +38,14 @@ def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_report(warehouse)
 
 
+def warehouse_schema_conform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a copy of the star schema that fits the warehouse's types, width and keys; report each of its columns."""
+    settings = _trial_settings(spark, data_dir)
+    conformed = ConformedStar(spark, workspace(spark, "conformed").location.uri)
+    conformed.write(build_star_schema(spark, settings.inputs, settings.star))
+    return conformed.column_report()
+
+
 def daily_run_restart(spark: SparkSession, data_dir: str, stop_after_steps: int = 5) -> DataFrame:
     """Stop a daily run amid its loads and start it again; report the loaded fact month by month."""
     settings, day = _trial_settings(spark, data_dir), date.today()

@@ -50,6 +50,8 @@ def test_building_and_asking(spark, run, settings_file, tmp_path):
 
 def test_maintaining(spark, run, tmp_path):
     run("build")
+    run("conform", tmp_path / "conformed")
+    assert_rows(spark.read.parquet(str(tmp_path / "conformed/fact_immigration")).select("cicid"), [("1",), ("2",)])
     run("quarantine-records")
     run("quarantine-lines", tmp_path / "cities.csv", tmp_path / "airports.csv")
     assert_rows(spark.read.parquet(str(tmp_path / "out/star/faulty_lines")).select("line"), [("a broken line",)])
