@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from entrymart.llm.corpus import or_empty, task_count
@@ -26,8 +27,8 @@ from entrymart.storage.scratch import OwnFolder, workspace
 
 _MAX_FAN_OUT = 1 << 26
 _BUCKETS_PER_TASK = 8
-# Leaves room for files that compress their text fourfold and for buckets twice the average size.
-_HEADROOM = 8
+# Only the first level has to guess the size of its texts. Buckets are planned to be half full.
+_ASSUMED_COMPRESSION = 4
 _RECORD_OVERHEAD_BYTES = 200
 _SMALLEST_SHARE = 256
 _RESULT = "keep_id bigint, group_size bigint, kept boolean, text_sha256 string, leader bigint"
@@ -79,44 +80,59 @@ def _records(documents: DataFrame, carried: Column) -> DataFrame:
 
 def _partition_and_settle(records: DataFrame, rules: GraceRules, keep_texts: bool) -> list[DataFrame]:
     """The stored outcome of each level. Rows that are ``spilled`` follow their ``leader`` into the next one."""
-    ship_code(records.sparkSession)
     folder, levels = workspace(records.sparkSession, "exact-duplicates"), []
-
-    def settle(one_slice: pa.Table) -> pa.Table:
-        return _settle(one_slice, rules.fold_case, keep_texts)
-
-    while not levels or not records.isEmpty():
+    size = _ASSUMED_COMPRESSION * file_bytes(records)
+    while size or not levels:
         tasks = task_count(records)
-        sliced = _slices(records, len(levels), tasks, rules, folder)
-        schema = declare(StructType.fromDDL(_RESULT), **{field.name: field.dataType for field in sliced.schema})
-        settled = sliced.repartition(tasks, "bucket", "slice").groupBy("bucket", "slice").applyInArrow(settle, schema)
-        levels.append(folder.keep(settled.withColumn("leader", F.array("bucket", "slice", "leader"))))
+        fan_out = min(max(_BUCKETS_PER_TASK * tasks, 2 * size // rules.bucket_bytes), _MAX_FAN_OUT)
+        bucketed = records.withColumn("bucket", _bucket(len(levels), fan_out, rules))
+        crowded = _crowded_buckets(bucketed, tasks, rules, folder)
+        slices = _sliced(bucketed, crowded).repartition(tasks, "bucket", "slice")
+        levels.append(folder.keep(_settle_slices(slices, rules.fold_case, keep_texts)))
+
         leaders = levels[-1].where("spilled AND kept")
         records = leaders.selectExpr("doc_id", "text", "group_size AS copies", "leader AS origin", "carried")
+        size = crowded.agg(F.sum("bytes")).first()[0]
     return levels
 
 
-def _slices(records: DataFrame, level: int, tasks: int, rules: GraceRules, folder: OwnFolder) -> DataFrame:
-    """Add ``bucket``, ``slice`` and ``spilled``. A bucket is cut if it exceeds the memory or a task's share of rows."""
-    fan_out = min(_MAX_FAN_OUT, max(_BUCKETS_PER_TASK * tasks, _HEADROOM * file_bytes(records) // rules.bucket_bytes))
+def _bucket(level: int, fan_out: int, rules: GraceRules) -> Column:
     # Lowering all letters is coarser than lowering A to Z, which does no harm to a bucket, and far faster.
     content = F.lower(or_empty("text")) if rules.fold_case else or_empty("text")
-    bucketed = records.withColumn("bucket", F.pmod(F.xxhash64(F.lit(level), content), F.lit(fan_out)))
+    return F.pmod(F.xxhash64(F.lit(level), content), F.lit(fan_out))
+
 
+def _crowded_buckets(bucketed: DataFrame, tasks: int, rules: GraceRules, folder: OwnFolder) -> DataFrame:
+    """The ``bytes`` and needed ``slices`` of each bucket that exceeds the memory or one task's share of the records."""
     size = F.sum(F.octet_length(or_empty("text")) + _RECORD_OVERHEAD_BYTES)
     sizes = folder.keep(bucketed.groupBy("bucket").agg(F.count("*").alias("records"), size.alias("bytes")))
     share = max(_SMALLEST_SHARE, (sizes.agg(F.sum("records")).first()[0] or 0) // tasks)
     # However long its texts, a slice must get several records, or copies would never meet.
     needed = f"least(ceil(greatest(bytes / {rules.bucket_bytes}, records / {share})), records DIV 4) AS slices"
-    crowded = sizes.selectExpr("bucket", needed).where("slices > 1")
+    return sizes.selectExpr("bucket", "bytes", needed).where("slices > 1")
+
 
-    marked = join_lookup(bucketed, crowded, ["bucket"], "left", small=fits_broadcast(crowded))
+def _sliced(bucketed: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Add each record's ``slice`` of its bucket, and whether that bucket is ``spilled``."""
+    marked = join_lookup(bucketed, crowded.drop("bytes"), ["bucket"], "left", small=fits_broadcast(crowded))
     # The task's number spreads even rows that repeat an id.
-    salt = F.xxhash64(F.lit(level), "doc_id", "origin", F.spark_partition_id())
+    salt = F.xxhash64("doc_id", "origin", F.spark_partition_id())
     placed = {"slice": F.pmod(salt, F.coalesce("slices", F.lit(1))), "spilled": F.col("slices").isNotNull()}
     return marked.withColumns(placed).drop("slices")
 
 
+def _settle_slices(slices: DataFrame, fold_case: bool, keep_texts: bool) -> DataFrame:
+    schema = declare(StructType.fromDDL(_RESULT), **{field.name: field.dataType for field in slices.schema})
+    in_arrow = to_arrow_schema(schema)
+
+    def settle(one_slice: pa.Table) -> pa.Table:
+        return _settle(one_slice, fold_case, keep_texts).select(in_arrow.names).cast(in_arrow)
+
+    ship_code(slices.sparkSession)
+    settled = slices.groupBy("bucket", "slice").applyInArrow(settle, schema)
+    return settled.withColumn("leader", F.array("bucket", "slice", "leader"))
+
+
 def _settle(records: pa.Table, fold_case: bool, keep_texts: bool) -> pa.Table:
     """Group the equal texts of one slice. Only a leader that is still needed keeps its text."""
     records = records.sort_by([("doc_id", "descending")])

@@ -54,6 +54,18 @@ def test_texts_longer_than_a_bucket_are_compared_to_their_last_letter(spark):
     assert_rows(find_exact_duplicates(documents(spark, texts), GraceRules(bucket_bytes=100)), _by_grouping(texts))
 
 
+def test_different_texts_that_compress_to_almost_nothing_get_enough_buckets(spark):
+    texts = [f"{'a' * 20_000}{number}" for number in range(1500)]
+    assert_rows(find_exact_duplicates(documents(spark, texts), GraceRules(bucket_bytes=500_000)), _by_grouping(texts))
+
+
+def test_nested_and_time_columns_come_through_in_any_time_zone(spark, configure):
+    configure({"spark.sql.session.timeZone": "Pacific/Chatham"})
+    further = ("timestamp_seconds(1e9) AS fetched", "map('a', array(1.5BD)) AS scores", "date'2016-04-01' AS day")
+    rows = documents(spark, ["a", "A"]).selectExpr("*", *further)
+    assert_rows(drop_exact_duplicates(rows), rows.where("doc_id = 1"))
+
+
 def test_the_table_trusts_no_hash():
     class Colliding(bytes):
         def __hash__(self):
