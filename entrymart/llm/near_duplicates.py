@@ -95,7 +95,7 @@ class _ClassSearch:
         around = self._members.join(centres, "bucket").groupBy("doc_id", "weight")
         teams = folder.keep(around.agg(F.max("centre")["doc_id"].alias("team")))
         self._homes = folder.keep(self._in_blocks(teams, "team"))
-        self._texts = folder.keep(self._look_up(texts, teams.select("doc_id"), "doc_id"))
+        self._texts = folder.keep(self._look_up(texts, teams.select("doc_id"), "doc_id").distinct())
 
     def labels(self) -> DataFrame:
         """``doc_id`` and the ``label`` of its class, for the documents that resemble another."""

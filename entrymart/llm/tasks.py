@@ -1,46 +1,47 @@
 """Running this package's Arrow code in Spark tasks, a bounded amount of text at a time."""
 
-import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import closing
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 from itertools import pairwise
+from pathlib import Path
 from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
-from entrymart.storage.scratch import workspace
-
 Batches = Iterator[pa.RecordBatch]
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def ship_code(spark: SparkSession) -> None:
-    """Make the library importable on the executors, once per application, whether or not it is installed there."""
+    """Have Spark send the library to the executors, once per application, so that it need not be installed there."""
     if spark.sparkContext in _supplied:
         return
-    content, folders = io.BytesIO(), [("entrymart", files("entrymart"))]
-    with zipfile.ZipFile(content, "w") as archive:
-        while folders:
-            prefix, folder = folders.pop()
-            for entry in folder.iterdir():
-                if entry.is_dir():
-                    folders.append((f"{prefix}/{entry.name}", entry))
-                elif entry.name.endswith(".py"):
-                    archive.writestr(f"{prefix}/{entry.name}", entry.read_bytes())
-    target = workspace(spark, "code").location.beside(".zip")
-    with closing(target.file_system.create(target.hadoop_path, False)) as stream:
-        stream.write(content.getvalue())
-    spark.sparkContext.addPyFile(target.qualified())
+    # Among the application's own files, the archive lasts exactly as long as new executors can ask for it.
+    path = Path(SparkFiles.getRootDirectory(), "outgoing", f"entrymart-{uuid.uuid4().hex}.zip")
+    path.parent.mkdir(exist_ok=True)
+    with zipfile.ZipFile(path, "x") as archive:
+        for name, module in _modules("entrymart", files("entrymart")):
+            archive.writestr(name, module.read_bytes())
+    spark.sparkContext.addPyFile(str(path))
     _supplied.add(spark.sparkContext)
 
 
+def _modules(prefix: str, folder: Traversable) -> Iterator[tuple[str, Traversable]]:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            yield from _modules(f"{prefix}/{entry.name}", entry)
+        elif entry.name.endswith(".py"):
+            yield f"{prefix}/{entry.name}", entry
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function of this package."""
     ship_code(rows.sparkSession)
