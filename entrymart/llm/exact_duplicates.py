@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from entrymart.llm.corpus import or_empty, task_count
-from entrymart.llm.tasks import ship_code
+from entrymart.llm.tasks import prepare_session
 from entrymart.operators.joins import fits_broadcast, join_lookup
 from entrymart.schemas import declare
 from entrymart.session import file_bytes
@@ -128,7 +128,7 @@ def _settle_slices(slices: DataFrame, fold_case: bool, keep_texts: bool) -> Data
     def settle(one_slice: pa.Table) -> pa.Table:
         return _settle(one_slice, fold_case, keep_texts).select(in_arrow.names).cast(in_arrow)
 
-    ship_code(slices.sparkSession)
+    prepare_session(slices.sparkSession)
     settled = slices.groupBy("bucket", "slice").applyInArrow(settle, schema)
     return settled.withColumn("leader", F.array("bucket", "slice", "leader"))
 

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from entrymart.llm.corpus import or_empty
 from entrymart.llm.html_blocks import FEATURES, page_blocks
-from entrymart.llm.tasks import byte_lengths, ship_code, spans_within
+from entrymart.llm.tasks import byte_lengths, prepare_session, spans_within
 
 _BLOCKS = pa.list_(pa.struct([("text", pa.string()), *((name, pa.float64()) for name in FEATURES)]))
 _BYTES_AT_ONCE = 1 << 20
@@ -76,7 +76,7 @@ def text_blocks(pages: DataFrame) -> DataFrame:
 
 
 def _with_blocks(pages: DataFrame) -> DataFrame:
-    ship_code(pages.sparkSession)
+    prepare_session(pages.sparkSession)
     flatten = F.arrow_udf(_flatten, from_arrow_type(_BLOCKS))
     return pages.select("page_id", "url", flatten(or_empty("html")).alias("blocks"))
 

@@ -17,10 +17,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_code(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Make a session ready for this package's tasks.
+
+    Ten thousand documents, Spark's usual Arrow batch, take memory several times over in both the JVM and
+    the worker. So batches get a smaller limit in bytes, unless the session has chosen one.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    _ship_code(spark)
+
+
+def _ship_code(spark: SparkSession) -> None:
     """Have Spark send the library to the executors, once per application, so that it need not be installed there."""
     if spark.sparkContext in _supplied:
         return
@@ -44,8 +57,13 @@ def _modules(prefix: str, folder: Traversable) -> Iterator[tuple[str, Traversabl
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function of this package."""
-    ship_code(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def run(batches: Batches) -> Batches:
+        pa.default_memory_pool().release_unused()  # the worker may have served another operator before
+        yield from function(batches)
+
+    prepare_session(rows.sparkSession)
+    return rows.mapInArrow(run, schema)
 
 
 def spans_within(costs: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:
