@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from entrymart.llm.arrays import from_binary, offsets_of, ranges, to_binary
+from entrymart.llm.arrays import from_binary, to_binary
 
 TEXT_BYTES_AT_ONCE = 4 << 20
 REMEMBERED_BYTES = 48 << 20
@@ -78,8 +78,7 @@ class RememberingTokenizer:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer, self._remembered_bytes = tokenizer, remembered_bytes
-        self._fragments = pa.array([], pa.binary())
-        self._ids, self._offsets = np.empty(0, np.uint32), np.zeros(1, np.int64)
+        self._fragments = self._ids = pa.array([], pa.binary())
         probe = pa.array([_PROBE, *(f"a {token.content} b" for token in tokenizer.get_added_tokens_decoder().values())])
         self.by_fragments = all(map(np.array_equal, self._encode_fragments(probe), self._encode_whole(probe)))
 
@@ -89,7 +88,7 @@ class RememberingTokenizer:
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, offsets = array("I"), array("q", [0])
-        strings = texts.to_pylist()
+        strings = texts.to_numpy(zero_copy_only=False).tolist()
         for start in range(0, len(strings), _TEXTS_PER_CALL):
             some = strings[start : start + _TEXTS_PER_CALL]
             for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
@@ -101,29 +100,24 @@ class RememberingTokenizer:
         content, text_offsets = from_binary(texts)
         cuts = _safe_cuts(content, text_offsets)
         fragments = to_binary(content, cuts).dictionary_encode()
-        entries, repeats = self._entries(fragments.dictionary), fragments.indices.to_numpy()
-        starts = self._offsets[entries]
-        lengths = (self._offsets[entries + 1] - starts).take(repeats)
-        ids = self._ids.take(ranges(starts.take(repeats), lengths))
-        return ids, offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
+        entries = self._entries(fragments.dictionary)
+        ids, fragment_offsets = from_binary(self._ids.take(entries).take(fragments.indices), "u4")
+        return ids, fragment_offsets[np.searchsorted(cuts, text_offsets)]
 
     def _entries(self, distinct: pa.Array) -> np.ndarray:
         """The place of each fragment in the memory, after adding those that are new."""
-        while self._fragments.nbytes + self._ids.nbytes + self._offsets[1:].nbytes > self._remembered_bytes:
-            kept = len(self._fragments) // 2  # frequent words were met early
-            self._fragments, self._offsets = self._fragments[:kept], self._offsets[: kept + 1]
-            self._ids = self._ids[: self._offsets[-1]]
+        while self._fragments.nbytes + self._ids.nbytes > self._remembered_bytes:
+            kept = len(self._fragments) * 3 // 4  # frequent words were met early
+            self._fragments, self._ids = self._fragments[:kept], self._ids[:kept]
         wanted_as = pc.index_in(self._fragments, distinct).fill_null(-1).to_numpy()
         entries, found = np.full(len(distinct), -1), np.flatnonzero(wanted_as >= 0)
         entries[wanted_as[found]] = found
 
         is_new = entries < 0
         new = distinct.filter(is_new)
+        new_ids = to_binary(*self._encode_whole(new.cast(pa.string())))
         entries[is_new] = len(self._fragments) + np.arange(len(new))
-        ids, offsets = self._encode_whole(new.cast(pa.string()))
-        self._fragments = pa.concat_arrays([self._fragments, new])
-        self._offsets = np.concatenate([self._offsets, offsets[1:] + len(self._ids)])
-        self._ids = np.concatenate([self._ids, ids])
+        self._fragments, self._ids = pa.concat_arrays([self._fragments, new]), pa.concat_arrays([self._ids, new_ids])
         return entries
 
 
