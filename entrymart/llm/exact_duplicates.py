@@ -87,8 +87,7 @@ def _partition_and_settle(records: DataFrame, rules: GraceRules, keep_texts: boo
         fan_out = min(max(_BUCKETS_PER_TASK * tasks, 2 * size // rules.bucket_bytes), _MAX_FAN_OUT)
         bucketed = records.withColumn("bucket", _bucket(len(levels), fan_out, rules))
         crowded = _crowded_buckets(bucketed, tasks, rules, folder)
-        slices = _sliced(bucketed, crowded).repartition(tasks, "bucket", "slice")
-        levels.append(folder.keep(_settle_slices(slices, rules.fold_case, keep_texts)))
+        levels.append(folder.keep(_settle_slices(_sliced(bucketed, crowded), tasks, rules.fold_case, keep_texts)))
 
         leaders = levels[-1].where("spilled AND kept")
         records = leaders.selectExpr("doc_id", "text", "group_size AS copies", "leader AS origin", "carried")
@@ -121,7 +120,9 @@ def _sliced(bucketed: DataFrame, crowded: DataFrame) -> DataFrame:
     return marked.withColumns(placed).drop("slices")
 
 
-def _settle_slices(slices: DataFrame, fold_case: bool, keep_texts: bool) -> DataFrame:
+def _settle_slices(sliced: DataFrame, tasks: int, fold_case: bool, keep_texts: bool) -> DataFrame:
+    """The slices are dealt to the tasks in turn, since a hash would deal so few of them unevenly."""
+    slices = sliced.withColumn("task", F.expr(f"int((bucket + slice) % {tasks})")).repartitionById(tasks, "task")
     schema = declare(StructType.fromDDL(_RESULT), **{field.name: field.dataType for field in slices.schema})
     in_arrow = to_arrow_schema(schema)
 
@@ -129,7 +130,7 @@ def _settle_slices(slices: DataFrame, fold_case: bool, keep_texts: bool) -> Data
         return _settle(one_slice, fold_case, keep_texts).select(in_arrow.names).cast(in_arrow)
 
     prepare_session(slices.sparkSession)
-    settled = slices.groupBy("bucket", "slice").applyInArrow(settle, schema)
+    settled = slices.groupBy("task", "bucket", "slice").applyInArrow(settle, schema)
     return settled.withColumn("leader", F.array("bucket", "slice", "leader"))
 
 
