@@ -3,10 +3,12 @@
 ``documents`` has ``doc_id``, ``text``, ``lang`` and ``source``; ``pages`` has ``page_id``, ``url`` and ``html``.
 """
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entrymart.session import file_bytes, partitions_for
+from entrymart.session import file_bytes, partitions_for, scoped_defaults
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,6 +26,12 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), or_empty("text").alias("text"))
 
 
+def shuffles_sized_for(rows: DataFrame) -> AbstractContextManager[None]:
+    """Inside the block, a session that sets no number of shuffle partitions gets one that suits the rows' files."""
+    spark = rows.sparkSession
+    return scoped_defaults(spark, {"spark.sql.shuffle.partitions": partitions_for(spark, file_bytes(rows))})
+
+
 def task_count(rows: DataFrame) -> int:
     """Partitions for shuffling these rows with their texts: the session's number, or more for large files."""
     spark = rows.sparkSession

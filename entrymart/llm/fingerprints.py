@@ -17,7 +17,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from entrymart.llm.corpus import count_below, or_empty
+from entrymart.llm.corpus import count_below, or_empty, shuffles_sized_for
 from entrymart.operators.joins import fits_broadcast, join_lookup
 from entrymart.storage.scratch import workspace
 
@@ -58,7 +58,8 @@ class Lexicon:
         folder = workspace(documents.sparkSession, "lexicon")
         holders = documents.select(F.explode(_terms(or_empty("text"))).alias("term")).groupBy("term").count()
         idf = F.ln(documents.count() / F.col("count"))
-        terms = folder.keep(holders.where(idf.between(rules.least_idf, rules.most_idf)).select("term"))
+        with shuffles_sized_for(documents):
+            terms = folder.keep(holders.where(idf.between(rules.least_idf, rules.most_idf)).select("term"))
         size = terms.count()
         is_small = fits_broadcast(terms, size * _BYTES_PER_TERM)
         return cls(terms, folder.keep(_hash_table(terms, size // _TERMS_PER_SLOT + 1)) if is_small else None, rules)

@@ -54,7 +54,7 @@ class LanguageModel:
     @classmethod
     def train(cls, labelled: DataFrame) -> Self:
         """Count the n-grams and scripts in every whole ``text`` whose ``lang`` is not null."""
-        examples = labelled.where(F.col("lang").isNotNull()).select("lang", or_empty("text").alias("text"))
+        examples = labelled.select(F.col("lang").cast("string").alias("lang"), or_empty("text").alias("text")).dropna()
         by_size = examples.groupBy("lang").count().orderBy(F.desc("count"), "lang")
         names = [row.lang for row in by_size.take(MAX_LANGUAGES + 1)]
         if len(names) > MAX_LANGUAGES:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from entrymart.llm.arrays import owners
-from entrymart.llm.corpus import ids_and_texts, task_count
+from entrymart.llm.corpus import ids_and_texts, shuffles_sized_for, task_count
 from entrymart.llm.dart_minhash import dart_signatures
 from entrymart.llm.shingles import shingle_sets, spanning_links
 from entrymart.llm.tasks import Batches, in_slices, map_batches
@@ -60,7 +60,7 @@ def find_near_duplicates(documents: DataFrame, rules: SimilarityRules = Similari
     with a null class. Further columns are ignored, and an empty table gives no rows.
     """
     spark, texts = documents.sparkSession, ids_and_texts(documents)
-    with scratch(spark, "near-duplicates") as folder:
+    with shuffles_sized_for(documents), scratch(spark, "near-duplicates") as folder:
         sketches = folder.keep(map_batches(texts, partial(_sketch, rules=rules), _SKETCHES))
         named = sketches.where("doc_id IS NOT NULL")
         distinct = folder.keep(named.groupBy("digest", "weight", "buckets").agg(F.min("doc_id").alias("doc_id")))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from entrymart.llm import entities
-from entrymart.llm.corpus import or_empty
+from entrymart.llm.corpus import or_empty, shuffles_sized_for
 from entrymart.llm.lookalikes import lookalike, seed_of, spelled_like
 from entrymart.operators.joins import fits_broadcast, join_lookup
 from entrymart.storage.scratch import OwnFolder, scratch, workspace
@@ -30,7 +30,7 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     whole. No id is needed, so null ids and repeated rows pass through. An empty table gives no rows.
     """
     spark, has_mention = documents.sparkSession, or_empty("text").rlike(entities.MENTION)
-    with scratch(spark, "personal-data") as folder:
+    with shuffles_sized_for(documents), scratch(spark, "personal-data") as folder:
         found = folder.keep(_cut_at_mentions(documents.where(has_mention)))
         mentions = _mentions(found)
         table = _assign_surrogates(folder.keep(mentions.select("kind", "identity").distinct()), key, folder)
