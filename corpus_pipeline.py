@@ -6,7 +6,7 @@ tables. All but the last return the columns that they were given.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from entrymart.llm.corpus import read_table
+from entrymart.llm.corpus import read_table, shuffles_sized_for
 from entrymart.llm.exact_duplicates import drop_exact_duplicates
 from entrymart.llm.language_id import LanguageModel, keep_identified
 from entrymart.llm.mixing import mix_documents, weights_in_turn
@@ -54,7 +54,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each is written to the shared folder, and only the last one stays there."""
     *cleaning, (last_name, last_stage) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    with scratch(spark, "corpus-stages") as folder:
+    with shuffles_sized_for(docs), scratch(spark, "corpus-stages") as folder:
         for name, stage in cleaning:
             docs = folder.keep(stage(spark, docs, sf_dir), name)
         return workspace(spark, "corpus").keep(last_stage(spark, docs, sf_dir), last_name)
