@@ -4,7 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import accumulate
+from itertools import accumulate, chain
 
 FEATURES = (
     "words",
@@ -26,6 +26,7 @@ _BLOCK_TAGS = frozenset(
 )
 _UNREAD_TAGS = frozenset("button iframe noscript object script select style svg template textarea title".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
+_LAYOUT_TAGS = frozenset(("div", "td"))
 _CLOSED_BY_THE_NEXT = frozenset("dd dt li td th tr".split())
 # Words in a class, id or role by which sites mark what is not the article.
 _FURNITURE_NAME = re.compile(
@@ -44,7 +45,7 @@ def page_blocks(html: str) -> list[tuple]:
     """Each block's text, followed by its `FEATURES`. Broken markup is read as far as it goes.
 
     Furniture is what the markup declares to be a menu, advert, comment and the like. The body is the
-    element that the markup, or else the place of the title, points to as the article. Pages may have neither.
+    element that the markup, the title or the bulk of the prose points to as the article. Pages may have neither.
     """
     page = _Flattener()
     page.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
@@ -69,6 +70,11 @@ class _Element:
     is_read: bool
     start: int
     stop: int = 0
+    has_parts: bool = False
+
+    def share_of(self, running_totals: list[float]) -> float:
+        """Its share of something that the page's blocks add up to."""
+        return (running_totals[self.stop] - running_totals[self.start]) / (running_totals[-1] or 1)
 
 
 class _Flattener(HTMLParser):
@@ -145,6 +151,8 @@ class _Flattener(HTMLParser):
         element.stop = len(self.texts)
         if element.start < element.stop:
             self.elements.append(element)
+            if self._open:
+                self._open[-1].has_parts = True
         if self._link_depth is not None and self._link_depth > len(self._open):
             self._link_depth = None
         return element.tag
@@ -162,32 +170,32 @@ def _furniture(page: _Flattener) -> list[bool]:
     """Whether each block lies in furniture. An element around the main part is a mere wrapper, whatever its name."""
     words, titles = (list(accumulate(figures, initial=0)) for figures in (page.words, page.titles))
     main = next((element for element in page.elements if element.is_main), None)
-    changes = [0] * len(words)
-    for element in (element for element in page.elements if element.is_furniture):
-        is_large = element.tag == "article" or 2 * (words[element.stop] - words[element.start]) > words[-1]
-        wraps_title = is_large and titles[element.stop] > titles[element.start]
+    declared, changes = [element for element in page.elements if element.is_furniture], [0] * len(words)
+    for element in declared:
+        wraps_page = element.tag in ("div", "form") and element.share_of(words) == 1 and len(declared) > 1
+        wraps_title = element.share_of(titles) > 0 and (element.tag == "article" or element.share_of(words) > 1 / 2)
         wraps_main = main is not None and element.start <= main.start and main.stop <= element.stop
-        if element.tag == "header" or not (wraps_title or wraps_main):
+        if element.tag == "header" or not (wraps_page or wraps_title or wraps_main):
             changes[element.start] += 1
             changes[element.stop] -= 1
     return [depth > 0 for depth in accumulate(changes[:-1])]
 
 
 def _body(page: _Flattener, furniture: list[bool]) -> range:
-    """The best article, or else the main element, or else the smallest element with a title and much of the prose."""
+    """The best article or main element, or else the smallest one with a title and some of the prose, or most of it."""
     blocks = list(zip(page.words, page.link_densities, page.titles, furniture))
-    titles = list(accumulate((is_title for _, _, is_title, _ in blocks), initial=0))
+    titles = list(accumulate(page.titles, initial=0))
+    own_titles = list(accumulate((is_title and not aside for _, _, is_title, aside in blocks), initial=0))
     unlinked = (0 if is_title or aside else words * (1 - links) for words, links, is_title, aside in blocks)
     prose = list(accumulate(unlinked, initial=0))
 
     def merit(element: _Element) -> tuple[bool, float]:
-        return titles[element.stop] > titles[element.start], prose[element.stop] - prose[element.start]
-
-    def is_titled_prose(element: _Element) -> bool:
-        has_title, words = merit(element)
-        return has_title and 4 * words > prose[-1] and element.stop - element.start < len(blocks)
+        return element.share_of(titles) > 0, element.share_of(prose)
 
     articles = [element for element in page.elements if element.tag == "article" and any(merit(element))]
     mains = [element for element in page.elements if element.is_main]
-    best = max(articles or mains, key=merit, default=None) or next(filter(is_titled_prose, page.elements), None)
+    parts = [element for element in page.elements if element.has_parts and element.stop - element.start < len(blocks)]
+    titled = (part for part in parts if part.share_of(own_titles) and part.share_of(prose) > 1 / 10)
+    dominant = (part for part in parts if part.tag in _LAYOUT_TAGS and part.share_of(prose) > 2 / 3)
+    best = max(articles or mains, key=merit, default=None) or next(chain(titled, dominant), None)
     return range(best.start, best.stop) if best else range(0)

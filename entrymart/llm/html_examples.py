@@ -29,11 +29,13 @@ _LAYOUTS = (
     "<div class='nav'>{menu}{label}</div><div class='advert'>{note}</div>{story}<div id='footer'>{note}</div>",
     "{label}{menu}{title}{prose}{story}{prose}{links}{label}{menu}{label}",
     "{links}{label}{links}{prose}{story}{prose}{menu}{teasers}{links}{label}",
+    "{story}",
+    "<nav>{menu}</nav><div class='ad'>{note}</div>{title}{story}<div class='comments'>{comments}</div>",
 )
 
 
 def labelled_blocks(spark: SparkSession, pages_per_layout: int = 8) -> DataFrame:
-    """The block features and ``is_content``; about 2,500 rows by default."""
+    """The block features and ``is_content``; a few thousand rows by default."""
     chance = random.Random(0)
     pages = (re.sub(r"{(\w+)}", lambda part: _fill(part[1], chance), layout) for layout in _LAYOUTS * pages_per_layout)
     texts, *figures = zip(*(block for page in pages for block in page_blocks(page)))

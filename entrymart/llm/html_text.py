@@ -40,7 +40,7 @@ class BlockTree:
         examples = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
             labelled.select(*FEATURES, F.col("is_content").cast("double").alias("label")).dropna()
         )
-        learner = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=3, maxBins=64, seed=0)
+        learner = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=6, maxBins=64, seed=0)
         return cls._from_node(learner.fit(examples)._java_obj.rootNode())
 
     @classmethod

@@ -24,8 +24,13 @@ LAYOUTS = {
     f"<div class='share-bar'>Tell a friend</div></div><div id='sidebar'><p>{OTHER}</p></div></div>",
     "unnamed parts": f"<div class='x1'>{MENU}</div><div class='x2'>Buy now and save</div><div class='x3'>{STORY}</div>"
     f"<div class='x4'><div><a href='/u'>reader</a><p>{OTHER}</p></div></div><div>© Site</div>",
+    "no title tag": f"<div>{MENU}</div><div>{STORY.replace('h1>', 'h3>')}</div><div>All rights are reserved</div>",
+    "site name as title": f"<div><div id='header'><h1>Site</h1></div><div>{STORY.replace('h1>', 'h2>')}</div>"
+    "<div>Buy now and save</div></div><div>© Site</div>",
+    "nothing else": STORY,
     "flat": f"{MENU}{STORY}{MENU}<p>© Site</p>",
     "inside one form": f"<form><div role='navigation'>Menu</div><div>{STORY}</div><button>Send</button></form>",
+    "named wrapper": f"<div class='with-sidebar'><aside>{OTHER}</aside><div>{STORY.replace('h1>', 'h2>')}</div></div>",
     "unclosed menu": f"<nav><ul><li><a href='/'>Home</ul><article>{STORY}<aside>{OTHER}</aside></article>",
     "teasers": f"<article><h2><a href='/b'>More</a></h2><p>{OTHER * 3}</p></article><article>{STORY}</article>",
 }
