@@ -16,6 +16,7 @@ from entrymart.llm.near_duplicates import SimilarityRules, drop_near_duplicates,
 from entrymart.llm.shingles import WeightedSets, shingle_sets
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, odd_documents, prose
+from tests.samples import AS_IF_HUGE
 
 SMALL_BLOCKS = SimilarityRules(block_shingles=3000)
 
@@ -78,8 +79,9 @@ def test_the_query_equals_comparing_all_pairs(spark, data_root):
     assert_rows(queries.near_duplicates(spark, str(data_root / "sf0.001")), expected)
 
 
-@pytest.mark.parametrize("rules", [SimilarityRules(), SMALL_BLOCKS])
-def test_no_link_is_lost_in_crowds_chains_and_shared_passages(spark, rules):
+@pytest.mark.parametrize(("rules", "options"), [(SimilarityRules(), {}), (SMALL_BLOCKS, AS_IF_HUGE)])
+def test_no_link_is_lost_in_crowds_chains_and_shared_passages(spark, configure, rules, options):
+    configure(options)
     random, original, passage = Random(1), prose("original", 200), prose("passage", 120)
     crowd = [_edited(original, random.randint(0, 7), random) for _ in range(90)]
     offshoots = [_edited(text, 3, random) for text in crowd[:30]]
