@@ -1,9 +1,9 @@
-"""Judging URLs by a list of rules of any length.
+"""Judging URLs by rules and a blocklist, both of any length.
 
-A rule is a canonical URL, host and path, and covers the subdomains and the longer paths. Every form
-under which a URL could be listed is first looked up in a blocked Bloom filter. Pages without a possible
-hit are done where they were read. Only the others go through the exact hash join with the list, which
-removes the false positives.
+A rule is a host and a path, and covers the subdomains and the longer paths. An entry of the blocklist
+names one page, by its canonical URL. Every form under which a URL could be listed in either is first
+looked up in a blocked Bloom filter. Pages without a possible hit are done where they were read. Only
+the others go through the exact hash join with the lists, which removes the false positives.
 """
 
 from collections.abc import Iterable
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entrymart.llm.bloom import BlockedBloomFilter
+from entrymart.llm.canonical_urls import canonical_url
 from entrymart.llm.corpus import or_empty
 from entrymart.operators.joins import fits_broadcast, join_lookup
 from entrymart.storage.scratch import workspace
@@ -27,49 +28,67 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
     return spark.createDataFrame(list(rules), "verdict string, host string, path string").coalesce(1)
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, filter_bytes: int = 64 << 20) -> DataFrame:
+def judge_urls(
+    pages: DataFrame,
+    rules: DataFrame,
+    default: str = ALLOW,
+    filter_bytes: int = 64 << 20,
+    *,
+    blocklist: DataFrame | None = None,
+) -> DataFrame:
     """One row per page: ``page_id``, ``url``, ``host``, ``path``, the deciding ``rule`` and the ``verdict``.
 
     ``rules`` has ``verdict``, ``host`` and ``path``; one without a host or verdict is ignored. The longest
     fitting rule decides. On a tie the longer host does, and a rule that is listed with both verdicts
-    blocks. Without a fitting rule, ``rule`` is null and the verdict is ``default``.
+    blocks. Without a fitting rule, ``rule`` is null. Such a page is blocked if its `canonical_url` is that
+    of a ``url`` in the ``blocklist``, and else gets the ``default``. Null and empty entries are ignored.
 
     The host is what follows the first ``://``, with A to Z lowered; query and fragment are left out. A
     null URL, or one without ``://``, has an empty host and path. Repeated rows and null ids are judged
     like any other, further columns are ignored, and an empty table gives no rows.
     """
-    listed = workspace(pages.sparkSession, "url-rules").keep(_canonical_rules(rules))
-    bloom = BlockedBloomFilter.build(listed.select("rule"), max_bytes=filter_bytes)
+    entries = _rule_entries(rules)
+    if blocklist is not None:
+        entries = entries.unionByName(_page_entries(blocklist), allowMissingColumns=True)
+    listed = workspace(pages.sparkSession, "url-lists").keep(entries)
+    bloom = BlockedBloomFilter.build(listed.select("form"), max_bytes=filter_bytes)
 
     host, path = (F.regexp_extract(or_empty("url"), _HOST_AND_PATH, part) for part in (1, 2))
     parsed = pages.select("page_id", "url", F.translate(host, _UPPER, _LOWER).alias("host"), path.alias("path"))
-    forms = parsed.withColumn("forms", _listable_forms(listed))
-    probed = forms.withColumn("forms", bloom.possible_hits(F.col("forms")))
+    forms = _rule_forms(listed) if blocklist is None else F.array_append(_rule_forms(listed), _page_form())
+    probed = parsed.withColumn("forms", forms).withColumn("forms", bloom.possible_hits(F.col("forms")))
 
     unlisted = probed.where("size(forms) = 0").drop("forms")
     return _confirm(probed, listed).unionByName(unlisted, allowMissingColumns=True).fillna(default, ["verdict"])
 
 
-def drop_blocked(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
+def drop_blocked(
+    pages: DataFrame, rules: DataFrame, default: str = ALLOW, *, blocklist: DataFrame | None = None
+) -> DataFrame:
     """The pages that `judge_urls` allows, with all their columns."""
-    url = or_empty("url").alias("url")
-    urls = judge_urls(pages, rules, default).where(F.col("verdict") == BLOCK).select(url).distinct()
+    url, judged = or_empty("url").alias("url"), judge_urls(pages, rules, default, blocklist=blocklist)
+    urls = judged.where(F.col("verdict") == BLOCK).select(url).distinct()
     blocked = workspace(pages.sparkSession, "blocked-urls").keep(urls)
     keyed = pages.select(url, F.struct(pages["*"]).alias("row"))
     return join_lookup(keyed, blocked, ["url"], "left_anti", small=fits_broadcast(blocked)).select("row.*")
 
 
 def _confirm(probed: DataFrame, listed: DataFrame) -> DataFrame:
-    """The pages with possible hits, each with the strongest ``rule`` that is really listed and its ``verdict``."""
+    """The pages with possible hits, each with the ``rule`` and ``verdict`` of the strongest entry that is really there.
+
+    Identical rows are folded and unfolded within the task that read them, so that none has to make all of them.
+    """
     page = probed.drop("forms").columns
-    hits = probed.select(*page, F.posexplode("forms").alias("place", "rule"))
-    matched = join_lookup(hits, listed, ["rule"], "left", small=fits_broadcast(listed))
+    hits = probed.withColumn("task", F.spark_partition_id()).select("*", F.posexplode("forms").alias("place", "form"))
+    matched = join_lookup(hits.drop("forms"), listed, ["form"], "left", small=fits_broadcast(listed))
+    # An entry of the blocklist has no rule, and null is the least of lengths.
     strength = F.when(F.col("verdict").isNotNull(), F.struct(F.length("rule"), "host_length", "rule", "verdict"))
-    best = matched.groupBy(*page).agg(F.max(strength).alias("best"), F.count_if(F.col("place") == 0).alias("rows"))
+    rows = F.count_if(F.col("place") == 0).alias("rows")
+    best = matched.groupBy(*page, "task").agg(F.max(strength).alias("best"), rows)
     return best.withColumn("row", F.explode(F.sequence(F.lit(1), "rows"))).select(*page, "best.rule", "best.verdict")
 
 
-def _canonical_rules(rules: DataFrame) -> DataFrame:
+def _rule_entries(rules: DataFrame) -> DataFrame:
     host, path = F.translate("host", _UPPER, _LOWER), or_empty("path")
     canonical = rules.where("host != '' AND verdict IS NOT NULL").groupBy(
         F.concat(host, path).alias("rule"),
@@ -77,10 +96,20 @@ def _canonical_rules(rules: DataFrame) -> DataFrame:
         F.size(F.split(host, r"\.")).alias("labels"),
         F.length(path).alias("path_length"),
     )
-    return canonical.agg(F.when(F.bool_and(F.col("verdict") == ALLOW), ALLOW).otherwise(BLOCK).alias("verdict"))
+    verdict = F.when(F.bool_and(F.col("verdict") == ALLOW), ALLOW).otherwise(BLOCK)
+    return canonical.agg(verdict.alias("verdict")).withColumn("form", F.col("rule"))
+
+
+def _page_entries(blocklist: DataFrame) -> DataFrame:
+    return blocklist.select(_page_form().alias("form"), F.lit(BLOCK).alias("verdict")).dropna().distinct()
+
+
+def _page_form() -> Column:
+    """The canonical ``url`` behind a character that no host has, so that it is never taken for a rule."""
+    return F.concat(F.lit("#"), canonical_url(or_empty("url")))
 
 
-def _listable_forms(listed: DataFrame) -> Column:
+def _rule_forms(listed: DataFrame) -> Column:
     """The endings of the host joined with the beginnings of the path, in just the sizes that rules have."""
     sizes = listed.agg(F.collect_set("labels"), F.collect_set("path_length")).first()
     label_counts, path_lengths = (F.lit(sorted(found)).cast("array<int>") for found in sizes)

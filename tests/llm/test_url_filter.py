@@ -57,6 +57,37 @@ def test_a_long_list_gives_exact_verdicts_even_through_a_full_filter(spark, conf
     assert_rows(judge_urls(pages, listed, BLOCK, filter_bytes).select("page_id", "rule", "verdict"), expected)
 
 
+@pytest.mark.parametrize(("filter_bytes", "options"), [(1 << 20, {}), (64, AS_IF_HUGE)])
+def test_the_blocklist_catches_any_spelling_of_its_pages_unless_a_rule_fits(spark, configure, filter_bytes, options):
+    configure(options)
+    cases = {
+        "http://a.org/bad": (None, BLOCK),
+        "HTTPS://www.A.org:443/x/../b%61d/?utm_source=feed#top": (None, BLOCK),
+        "http://a.org/find?b=2&a=1": (None, BLOCK),
+        "http://a.org/find?a=1": (None, ALLOW),
+        "http://a.org/bad/more": (None, ALLOW),
+        "http://sub.a.org/bad": (None, ALLOW),
+        "http://a.com/bad": ("com/", ALLOW),
+        "http://a.net/es/": ("net/es/", BLOCK),
+        "": (None, ALLOW),
+        None: (None, ALLOW),
+    }
+    urls = ["a.org/bad", "http://a.org/bad/", "a.org/find?a=1&b=2", "a.com/bad", "", None]
+    blocklist = with_clashing_columns(_pages(spark, [*urls, *(f"a.org/{number}" for number in range(2000))]))
+    pages, rules = _pages(spark, cases), rule_table(spark, queries.URL_RULES)
+    judged = judge_urls(pages, rules, filter_bytes=filter_bytes, blocklist=blocklist)
+    assert_rows(judged.select("url", "rule", "verdict"), [(url, *outcome) for url, outcome in cases.items()])
+    assert_rows(drop_blocked(pages, rules.limit(0), blocklist=blocklist), pages.where("page_id NOT IN (0, 1, 2, 6)"))
+
+
+def test_no_task_makes_all_copies_of_a_row(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    pages = spark.range(0, 6400, 1, 16).selectExpr("1L AS page_id", "IF(id < 0, '', 'http://a.net/es/') AS url")
+    judged = judge_urls(pages, rule_table(spark, queries.URL_RULES))
+    per_task = [row["count"] for row in judged.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 6400 and max(per_task) <= 3200
+
+
 def test_the_filter_passes_every_key_and_few_others(spark):
     keys = spark.range(40_000).selectExpr("string(id) AS key", "id < 20000 AS is_listed")
     bloom = BlockedBloomFilter.build(keys.where("is_listed").select("key"))
