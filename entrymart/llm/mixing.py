@@ -12,10 +12,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entrymart.llm.corpus import or_empty
+from entrymart.llm.rows import number_rows, repeat_rows
 from entrymart.operators.joins import fits_broadcast, join_lookup
 from entrymart.storage.scratch import OwnFolder, workspace
 
@@ -48,22 +49,22 @@ def weights_by_name(weights: Mapping[str, float], others: float = 0.0) -> Column
 
 def weights_in_turn(weights: Sequence[float]) -> Column:
     """Deal the weights out again and again to the sources in the order of their code points, null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source")))
-    return F.get(F.lit([float(weight) for weight in weights]), (place - 1) % len(weights))
+    return F.get(F.lit([float(weight) for weight in weights]), (F.col("source_place") % len(weights)).cast("int"))
 
 
 def plan_mix(documents: DataFrame, weight: Column, rules: MixRules = MixRules()) -> DataFrame:
     """One row per input row: ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and its ``copies``.
 
-    Sizes are in words. ``weight`` is evaluated once per source and may use ``source`` and ``source_size``.
-    The outcome depends on the rows and the seed alone, not on their order or partitioning.
+    Sizes are in words. ``weight`` is evaluated once per source and may use ``source``, ``source_size`` and
+    ``source_place``, which numbers the sources from 0 by code point, null last. The outcome depends on the
+    rows and the seed alone, not on their order or partitioning.
 
     Null is a source of its own. A null or empty text has size 0 and gets no copies, like a source without
     a positive weight. A text is taken whole, however long. Rows that agree in id, source and text are
     decided together, as one document of their joint size; null ids are ids like others. Further columns
     are ignored, and an empty table gives no rows.
     """
-    repeated = _decide(documents, weight, rules).withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
+    repeated = repeat_rows(_decide(documents, weight, rules), "rows")
     return repeated.select("doc_id", "source", "size", "source_size", "target", "copies")
 
 
@@ -79,20 +80,29 @@ def mix_documents(documents: DataFrame, weight: Column, rules: MixRules = MixRul
 def source_targets(sources: DataFrame, weight: Column, rules: MixRules) -> DataFrame:
     """Add the ``target`` to a table with one row per source. What a full source can't take is reshared by weight.
 
-    Sources fill up in the order of their limit per weight. Had exactly those before a source filled up,
-    each unit of the remaining weight would get its ``level``; the true level is the highest of these.
+    No task gathers the sources, so there may be as many as there are hosts on the web.
     """
-    weighed = sources.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
-    limit = F.when(F.col("weight") > 0, F.col("source_size") * float(rules.max_repeats)).otherwise(0.0)
-    by_filling = Window.orderBy(F.try_divide(limit, "weight"), "source")
-    before = by_filling.rowsBetween(Window.unboundedPreceding, -1)
-    overall = by_filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    words_left = F.sum("source_size").over(overall) * float(rules.total_share) - F.zeroifnull(F.sum(limit).over(before))
-    weight_left = F.sum("weight").over(overall) - F.zeroifnull(F.sum("weight").over(before))
-    levels = weighed.withColumn("level", F.zeroifnull(F.try_divide(words_left, weight_left)))
-    target = F.least(limit, F.col("weight") * F.max("level").over(overall))
-    return levels.select(*sources.columns, target.alias("target"))
+    folder = workspace(sources.sparkSession, "mix-sources")
+    placed = number_rows(sources, F.asc_nulls_last("source"), "source_place", folder)
+    weighed = folder.keep(placed.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0))))
+    offer, limit = F.col("weight") * _words_per_weight(weighed, rules), F.col("source_size") * float(rules.max_repeats)
+    return weighed.select(*sources.columns, F.least(offer, limit).alias("target"))
+
+
+def _words_per_weight(weighed: DataFrame, rules: MixRules) -> float:
+    """Share out what the full sources leave, until that fills no further one. Each step is one aggregate."""
+    size, weight = F.col("source_size"), F.col("weight")
+    level, full_before = 0.0, None
+    while True:
+        is_full = (weight > 0) & (weight * level >= size * float(rules.max_repeats))
+        # As decimals, the weights add up alike in any order.
+        sums = (size, F.when(is_full, size), F.when(~is_full, weight.cast("decimal(38, 18)")))
+        totals = weighed.agg(F.count_if(is_full), *(F.zeroifnull(F.sum(term)) for term in sums))
+        full, words, words_of_full, open_weight = totals.first()
+        if full == full_before or not open_weight:
+            return level
+        words_left = words * rules.total_share - words_of_full * rules.max_repeats
+        level, full_before = max(level, words_left / float(open_weight)), full
 
 
 def _identified(documents: DataFrame, *more: Column) -> DataFrame:

@@ -46,6 +46,16 @@ def test_what_a_full_source_cannot_take_is_reshared(spark, total_share):
     assert dict(targets.collect()) == pytest.approx(expected)
 
 
+def test_thousands_of_sources_get_their_targets_over_several_tasks(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    random, rules = Random(3), MixRules(total_share=1.5, max_repeats=2)
+    sizes = {source: int(random.lognormvariate(6, 2)) for source in sorted(map(str, range(3000)))}
+    sources = table(spark, "source string, source_size bigint", sizes.items()).repartition(5)
+    targets = source_targets(sources, weights_in_turn((0.5, 0.2, 0.1)), rules).select("source", "target")
+    expected = _by_resharing(sizes, dict(zip(sizes, (5, 2, 1) * 1000)), rules)
+    assert dict(targets.collect()) == pytest.approx(expected)
+
+
 def test_the_query_counts_words_and_meets_its_targets(spark, data_root, capsys):
     folder = data_root / "sf0.01"
     mix = queries.source_mix(spark, str(folder))
