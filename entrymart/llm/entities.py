@@ -4,8 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EMAIL, IP, CARD, SSN, PHONE = "email", "ip_address", "card_number", "social_security_number", "phone"
+IBAN, IPV6, MAC = "iban", "ipv6_address", "mac_address"
 SECRET, GIVEN_NAME, SURNAME = "secret", "given_name", "surname"
-NUMBERS = (CARD, SSN, PHONE)
+# The kinds that mean the same with any separators between their symbols.
+NUMBERS = (CARD, SSN, PHONE, IBAN, MAC)
 NATIONAL_DIGITS = 10
 
 # Common given names by script and gender.
@@ -21,11 +23,26 @@ GIVEN_NAMES = {
 }
 # The beginnings by which some services mark their access keys.
 KEY_PREFIX = r"AKIA|gh[pos]_|sk-|xox[bp]-"
+# European countries by the length of their international bank account numbers.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    20: "AT|LU",
+    21: "CH",
+    22: "DE|GB|IE",
+    24: "CZ|ES|RO|SE",
+    25: "PT",
+    27: "FR|GR|IT",
+    28: "HU|PL",
+}
 
 _ANY_GIVEN_NAME = "|".join(" ".join(GIVEN_NAMES.values()).split())
 _TITLE = r"(?:Mr|Mrs|Ms|Dr|Prof|Sr|Sra)\.?|Miss|Herr|Frau|Mme|Madame|Monsieur|Señora?"
 _CAPITALISED = r"\p{Lu}\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_INITIAL = r"(?:\p{Lu}\. )?"
+_HEX_PAIR, _HEX_GROUP = r"\p{XDigit}{2}", r"\p{XDigit}{1,4}+"
 _KEY_CHARACTER = r"[A-Za-z0-9_+/\-]"
 _BEGINS, _ENDS = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 
@@ -36,19 +53,30 @@ _FORMS = {
     CARD: r"\d{4}(?:[ \-]\d{4}){3}|\d{4}[ \-]\d{6}[ \-]\d{5}|(?<!\d\.)\d{15,16}",
     SSN: r"\d{3}-\d{2}-\d{4}",
     PHONE: r"(?:\+\d{1,3}[ .\-]?)?(?:\(\d{3}\) ?|\d{3}[ .\-])\d{3}[ .\-]\d{4}|\+\d(?:[ .\-]?\d){8,14}",
+    IBAN: "|".join(rf"(?:{codes})\d\d(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in _IBAN_COUNTRIES.items()),
+    # Only global and local unicast addresses, so that times of day and scopes in source code are left alone.
+    IPV6: rf"(?=[23]\p{{XDigit}}{{3}}:\p{{XDigit}}|(?i:f[c-e]){_HEX_PAIR}:){_HEX_GROUP}"
+    rf"(?:(?::{_HEX_GROUP}){{7}}|(?::{_HEX_GROUP}){{0,5}}:(?::{_HEX_GROUP}){{1,6}})(?!:\p{{XDigit}})",
+    # Six pairs of plain digits could be a date and time.
+    MAC: rf"(?<!\b{_HEX_PAIR}[:\-])(?=[\d:\-]{{0,16}}[A-Fa-f]){_HEX_PAIR}"
+    rf"(?:(?::{_HEX_PAIR}){{5}}|(?:-{_HEX_PAIR}){{5}})(?![:\-]{_HEX_PAIR}\b)",
 }
 _SECRET = (
     rf"(?={_KEY_CHARACTER}{{12}})(?:(?:{KEY_PREFIX})(?={_KEY_CHARACTER}{{16}})"
     rf"|(?<=[=:] ?[\"']?)(?<=(?i:key|password|secret|token)[\"']? ?[=:] ?[\"']?)(?=[A-Za-z_+/\-]{{0,99}}\d))"
     rf"{_KEY_CHARACTER}++"
 )
-# A listed given name before a capitalised word; or such a word right after the given name just found, or after a title.
+# A listed given name before a capitalised word; or such a word after a title, or after a name just found that is
+# listed or has a title. A middle initial may stand between two names.
+_AFTER_NAME = rf"(?<=\G {_INITIAL})(?<=(?:{_ANY_GIVEN_NAME}|{_BEGINS}(?:{_TITLE}) [\p{{L}}\-]{{2,31}}) {_INITIAL})"
 _NAME = (
-    rf"(?=\p{{Lu}}\p{{Ll}})(?:(?=\p{{L}}++ {_CAPITALISED}{_ENDS})(?:{_ANY_GIVEN_NAME})"
-    rf"|(?:(?<=\G )(?<=(?:{_ANY_GIVEN_NAME}) )|(?<={_BEGINS}(?:{_TITLE}) )){_CAPITALISED})"
+    rf"(?=\p{{Lu}}\p{{Ll}})(?:(?=\p{{L}}++ {_INITIAL}{_CAPITALISED}{_ENDS})(?:{_ANY_GIVEN_NAME})"
+    rf"|(?:{_AFTER_NAME}|(?<={_BEGINS}(?:{_TITLE}) )){_CAPITALISED})"
 )
-_NUMERIC = "|".join(_FORMS[kind] for kind in (IP, CARD, SSN, PHONE))
-MENTION = rf"{_BEGINS}(?:{_FORMS[EMAIL]}|{_SECRET}|(?=[\d(+])(?:{_NUMERIC})|{_NAME}){_ENDS}"
+# A look at the first characters spares most words the forms behind it.
+_OPENINGS = {r"[\d(+]": (IP, CARD, SSN, PHONE), r"[A-Z]{2}\d": (IBAN,), rf"{_HEX_GROUP}[:\-]": (IPV6, MAC)}
+_CODES = "|".join(f"(?={opening})(?:{'|'.join(map(_FORMS.get, kinds))})" for opening, kinds in _OPENINGS.items())
+MENTION = rf"{_BEGINS}(?:{_FORMS[EMAIL]}|{_SECRET}|{_CODES}|{_NAME}){_ENDS}"
 
 
 def mention_pattern(text: Column) -> Column:
@@ -65,7 +93,19 @@ def kind_of(mention: Column) -> Column:
 
 
 def identity_of(mention: Column, kind: Column) -> Column:
-    """What all spellings of one entity share: a number's digits without a country code, or else the lower case."""
-    digits = F.regexp_replace(mention, r"\D", "")
-    national = F.right(digits, F.lit(NATIONAL_DIGITS))
-    return F.when(kind == PHONE, national).when(kind.isin(*NUMBERS), digits).otherwise(F.lower(mention))
+    """What all spellings of one entity share: lower case, and for a number no separators and no dialling code."""
+    lowered = F.lower(mention)
+    symbols = F.regexp_replace(lowered, r"\P{Alnum}", "")
+    return (
+        F.when(kind == PHONE, F.right(symbols, F.lit(NATIONAL_DIGITS)))
+        .when(kind.isin(*NUMBERS), symbols)
+        .when(kind == IPV6, _all_hex_digits(lowered))
+        .otherwise(lowered)
+    )
+
+
+def _all_hex_digits(address: Column) -> Column:
+    """The 32 digits of an IPv6 address, with the zeros that its short forms leave out."""
+    halves = (F.split(F.split_part(address, F.lit("::"), F.lit(half)), ":") for half in (1, 2))
+    head, tail = (F.array_join(F.transform(groups, lambda group: F.lpad(group, 4, "0")), "") for groups in halves)
+    return F.when(address.contains("::"), F.concat(F.rpad(head, 32 - F.length(tail), "0"), tail)).otherwise(head)

@@ -25,6 +25,8 @@ _ALPHABETS = (
     (r"\p{IsHangul}", "김이박최정강조윤민서준현"),
     (r"\p{L}", "bcdfghjklmnprstvwz"),
 )
+_HEXADECIMAL = (("[0-9]", "0123456789"), ("[a-f]", "abcdef"))
+_HEXADECIMAL_BUT_ZERO = (("[1-9]", "123456789"), ("[a-f]", "abcdef"))
 # The endings that show a surname's gender in Slavic languages and Greek.
 _GENDERED_ENDING = r"(?<=..)(?:[oe]va?|sk[aiy]|[оеё]ва?|ина?|ск(?:ий|ая)|ος|ου|ης|ας|η)\z"
 
@@ -49,6 +51,8 @@ def lookalike(kind: Column, identity: Column, seed: Column, key: str, attempt: i
     by_kind = {
         entities.EMAIL: F.concat(redrawn(F.substring_index(identity, "@", 1)), domain),
         entities.IP: _redraw_octets(identity, seed, any_length=growth > 0),
+        entities.IPV6: _redraw_hex_digits(identity, seed, keep_zeros=not growth),
+        entities.IBAN: _with_iban_check(redrawn(identity, kept_head=r"\A.{4}")),
         entities.CARD: _with_check_digit(redrawn(identity, kept_head=r"\A.")),
         entities.PHONE: redrawn(identity, kept_head=r"\A."),
         entities.SECRET: redrawn(identity, kept_head=rf"\A(?i:{entities.KEY_PREFIX})"),
@@ -59,20 +63,34 @@ def lookalike(kind: Column, identity: Column, seed: Column, key: str, attempt: i
 
 
 def spelled_like(mention: Column, kind: Column, surrogate: Column) -> Column:
-    """The surrogate with the capitals, or the separators and country code, of one mention."""
+    """The surrogate with the capitals, separators and dialling code of one mention."""
+    old_digits = F.regexp_replace(mention, r"\D", "")
+    country = F.when(kind == entities.PHONE, F.left(old_digits, F.length(old_digits) - entities.NATIONAL_DIGITS))
+    separated = (
+        F.when(kind.isin(*entities.NUMBERS), _in_place_of(mention, r"\p{Alnum}", F.concat_ws("", country, surrogate)))
+        .when(kind == entities.IPV6, _shortened_like(mention, surrogate))
+        .otherwise(surrogate)
+    )
     letters = F.zip_with(
-        F.split(surrogate, ""),
+        F.split(separated, ""),
         F.split(mention, ""),
         lambda new, old: F.when(old != F.lower(old), F.upper(new)).otherwise(new),
     )
-    old_digits = F.regexp_replace(mention, r"\D", "")
-    country = F.when(kind == entities.PHONE, F.left(old_digits, F.length(old_digits) - entities.NATIONAL_DIGITS))
-    digits = F.zip_with(
-        F.split(mention, r"\d"),
-        F.split(F.concat_ws("", country, surrogate), ""),
-        lambda separator, digit: F.concat_ws("", separator, digit),
-    )
-    return F.array_join(F.when(kind.isin(*entities.NUMBERS), digits).otherwise(letters), "")
+    return F.array_join(letters, "")
+
+
+def _in_place_of(mention: Column, symbol: str, symbols: Column) -> Column:
+    """The mention with ``symbols``, one by one, where it has a character that matches ``symbol``."""
+    filled = F.zip_with(F.split(mention, symbol), F.split(symbols, ""), lambda gap, new: F.concat_ws("", gap, new))
+    return F.array_join(filled, "")
+
+
+def _shortened_like(address: Column, digits: Column) -> Column:
+    """32 hexadecimal digits, written like an IPv6 address that has the same zeros, or else in full."""
+    symbol, symbols = "[^0:]", F.replace(digits, F.lit("0"))
+    has_same_zeros = F.regexp_count(address, F.lit(symbol)) == F.length(symbols)
+    in_full = F.regexp_replace(digits, "(.{4})(?=.)", "$1:")
+    return F.when(has_same_zeros, _in_place_of(address, symbol, symbols)).otherwise(in_full)
 
 
 def _draw(seed: Column, place: Column, choices: Column) -> Column:
@@ -81,16 +99,22 @@ def _draw(seed: Column, place: Column, choices: Column) -> Column:
 
 def _redraw(value: Column, seed: Column) -> Column:
     """Each letter and digit replaced within its alphabet. A long hexadecimal number stays one."""
+    hexadecimal, other = (_redraw_within(alphabets, value, seed) for alphabets in (_HEXADECIMAL, _ALPHABETS))
+    return F.when(value.rlike(r"\A[0-9a-f\-]{12,}\z"), hexadecimal).otherwise(other)
+
 
-    def replaced(character: Column, place: Column, alphabets: tuple[tuple[str, str], ...]) -> Column:
+def _redraw_within(alphabets: tuple[tuple[str, str], ...], value: Column, seed: Column) -> Column:
+    def replaced(character: Column, place: Column) -> Column:
         alphabet = F.coalesce(*(F.when(character.rlike(members), pool) for members, pool in alphabets), character)
         return F.substring(alphabet, _draw(seed, place, F.length(alphabet)) + 1, 1)
 
-    def within(alphabets: tuple[tuple[str, str], ...]) -> Column:
-        return F.array_join(F.transform(F.split(value, ""), lambda one, place: replaced(one, place, alphabets)), "")
+    return F.array_join(F.transform(F.split(value, ""), replaced), "")
 
-    hexadecimal = within((_ALPHABETS[0], ("[a-f]", "abcdef")))
-    return F.when(value.rlike(r"\A[0-9a-f\-]{12,}\z"), hexadecimal).otherwise(within(_ALPHABETS))
+
+def _redraw_hex_digits(address: Column, seed: Column, keep_zeros: bool) -> Column:
+    """The first group stays, since it shows the scope of an IPv6 address."""
+    rest = F.substring(address, 5, 28) if keep_zeros else F.lit("1" * 28)
+    return F.concat(F.substring(address, 1, 4), _redraw_within(_HEXADECIMAL_BUT_ZERO, rest, seed))
 
 
 def _redraw_octets(address: Column, seed: Column, any_length: bool) -> Column:
@@ -109,6 +133,15 @@ def _with_check_digit(number: Column) -> Column:
     return F.concat(body, F.pmod(-F.aggregate(terms, F.lit(0), lambda total, term: total + term), 10).cast("string"))
 
 
+def _with_iban_check(iban: Column) -> Column:
+    """The account number with its third and fourth character set so that it passes the check modulo 97."""
+    country, account = F.substring(iban, 1, 2), F.substr(iban, F.lit(5))
+    symbols = F.split(F.concat(account, country, F.lit("00")), "")
+    values = F.transform(symbols, lambda symbol: F.conv(symbol, 36, 10).cast("int"))
+    rest = F.aggregate(values, F.lit(0), lambda left, one: (left * F.when(one < 10, 10).otherwise(100) + one) % 97)
+    return F.concat(country, F.format_string("%02d", 98 - rest), account)
+
+
 def _next_given_name(identity: Column, key: str) -> Column:
     """The key puts the names of each script and gender in a ring, where each stands in for the one before."""
     names, successors = [], []

@@ -5,6 +5,7 @@ import re
 import string
 
 import pytest
+from pyspark.sql import functions as F
 
 from entrymart.llm import entities, queries
 from entrymart.llm.surrogates import replace_personal_data
@@ -25,6 +26,13 @@ MENTIONS = {
     "192.0.2.44": entities.IP,
     "123-45-6789": entities.SSN,
     "ghp_madeUp0madeUp1madeUp2": entities.SECRET,
+    "GB82 WEST 1234 5698 7654 32": entities.IBAN,
+    "GB82WEST12345698765432": entities.IBAN,
+    "DE00 1234 5678 9012 3456 78": entities.IBAN,
+    "2001:db8::8a2e:370:7334": entities.IPV6,
+    "2001:0DB8:0000:0000:0000:8A2E:0370:7334": entities.IPV6,
+    "00:00:5e:00:53:af": entities.MAC,
+    "00-00-5E-00-53-AF": entities.MAC,
 }
 PEOPLE = "Mary Holt met John Holt. Later Dr. Quinn wrote to Mary and Holt. Анна Петрова, Иван Петров, Ελένη Παπά."
 TOKEN = "0123456789abcdef0123456789abcdef"
@@ -77,6 +85,38 @@ def test_surrogates_are_valid_for_their_kind(surrogates):
     assert surrogates["+44 20 7946 0958"].startswith("+44 ") and surrogates["ghp_madeUp0madeUp1madeUp2"][:4] == "ghp_"
 
 
+def test_account_numbers_pass_their_check_and_keep_their_country(surrogates):
+    spaced, plain, german = (new for mention, new in surrogates.items() if MENTIONS[mention] == entities.IBAN)
+    assert spaced.replace(" ", "") == plain and (plain[:2], german[:2]) == ("GB", "DE")
+    for iban in (plain, german.replace(" ", "")):
+        assert int("".join(str(int(symbol, 36)) for symbol in iban[4:] + iban[:4])) % 97 == 1
+
+
+def test_spellings_of_a_network_address_stay_one_valid_address(surrogates):
+    short, full = (new for mention, new in surrogates.items() if MENTIONS[mention] == entities.IPV6)
+    assert ipaddress.ip_address(short) == ipaddress.ip_address(full)
+    colons, hyphens = (new for mention, new in surrogates.items() if MENTIONS[mention] == entities.MAC)
+    assert bytes.fromhex(colons.replace(":", "")) == bytes.fromhex(hyphens.replace("-", ""))
+
+
+def test_short_ipv6_addresses_do_not_run_out(spark):
+    real = [f"fe80::{number:x}" for number in range(1, 16)]
+    made_up = {ipaddress.ip_address(row.text) for row in _rewritten(spark, real)}
+    assert len(made_up - set(map(ipaddress.ip_address, real))) == 15 and all(one.is_link_local for one in made_up)
+
+
+def test_whole_names_are_found_and_mere_lookalikes_are_not(spark):
+    cases = {
+        "Ask Dr. Xavier Holt About It": ["Xavier", "Holt"],
+        "Mary K. Holt and Prof. Anne-Lise T. Quinn": ["Mary", "Holt", "Anne-Lise", "Quinn"],
+        "Dr. Quinn. Then nobody came": ["Quinn"],
+        "At 12:30:45 on 16-04-01-12-30-45, dead::beef gave rows[2016::4]": [],
+        "The digest 0a:1b:2c:3d:4e:5f:6a:7b of part DE12 ABCD": [],
+    }
+    found = documents(spark, cases).select("text", F.regexp_extract_all("text", F.lit(entities.MENTION), 0))
+    assert dict(found.collect()) == cases
+
+
 def test_names_keep_gender_script_and_family(rewritten):
     mary, holt, john, namesake, quinn, mary_again, holt_again, *others = _values(rewritten[-3])
     anna, petrova, ivan, petrov, *greek = others
