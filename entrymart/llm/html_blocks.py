@@ -24,10 +24,17 @@ _BLOCK_TAGS = frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 header hgroup li main menu nav ol p pre search section summary table td th tr ul".split()
 )
-_UNREAD_TAGS = frozenset("button iframe noscript object script select style svg template textarea title".split())
+_UNREAD_TAGS = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
 _LAYOUT_TAGS = frozenset(("div", "td"))
 _CLOSED_BY_THE_NEXT = frozenset("dd dt li td th tr".split())
+# Elements within a block that are left out if they are hidden or named as an advert.
+_INLINE_TAGS = frozenset("a b em font i ins small span strong sup".split())
+_ADVERT_NAME = re.compile(r"(?<![a-z])(?:ads?|adsby\w+|advert\w*|sponsored)(?![a-z])", re.IGNORECASE)
+# A class like has-comments or tag-social tells something about an element, not what it is.
+_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:(?:has|with|without|no|tag|category)[\-_]\S*|comments-(?:open|closed))")
 # Words in a class, id or role by which sites mark what is not the article.
 _FURNITURE_NAME = re.compile(
     r"(?:(?<![a-zA-Z])|(?<=[a-z])(?=[A-Z]))"
@@ -68,6 +75,7 @@ class _Element:
     is_furniture: bool
     is_main: bool
     is_read: bool
+    ends_at_next_block: bool
     start: int
     stop: int = 0
     has_parts: bool = False
@@ -94,14 +102,15 @@ class _Flattener(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCK_TAGS:
             self._end_block()
-            if self._open and self._open[-1].tag == "p":
+            while self._open and self._open[-1].ends_at_next_block:
                 self._close_innermost()
             if self._open and self._open[-1].tag == tag and tag in _CLOSED_BY_THE_NEXT:
                 self._close_innermost()
-        if tag in _BLOCK_TAGS or tag in _UNREAD_TAGS:
-            self._open_element(tag, {name: value or "" for name, value in attrs})
+        attributes = {name: value or "" for name, value in attrs}
+        if tag in _BLOCK_TAGS or tag in _UNREAD_TAGS or self._is_unread_inline(tag, attributes):
+            self._open_element(tag, attributes)
         elif tag == "a":
-            self._link_depth = len(self._open) if any(name == "href" for name, _ in attrs) else None
+            self._link_depth = len(self._open) if "href" in attributes else None
         elif tag == "br":
             self.handle_data(" ")
         elif tag == "hr":
@@ -112,7 +121,7 @@ class _Flattener(HTMLParser):
             self._end_block()
         if tag == "a":
             self._link_depth = None
-        elif self._open_tags[tag]:
+        if self._open_tags[tag]:
             while self._close_innermost() != tag:
                 pass
 
@@ -133,16 +142,21 @@ class _Flattener(HTMLParser):
         while self._open:
             self._close_innermost()
 
+    def _is_unread_inline(self, tag: str, attributes: dict[str, str]) -> bool:
+        """Within an unread one, those of the same tag are followed too, so that each end tag finds its own."""
+        if tag not in _INLINE_TAGS:
+            return False
+        return bool(self._open_tags[tag] or _is_hidden(attributes) or _ADVERT_NAME.search(_names(attributes)))
+
     def _open_element(self, tag: str, attributes: dict[str, str]) -> None:
-        is_main, is_furniture = tag == "main", tag in _FURNITURE_TAGS
-        is_read = tag not in _UNREAD_TAGS and (not self._open or self._open[-1].is_read)
-        if attributes:
-            is_main |= attributes.get("role") == "main"
-            is_furniture |= any(_FURNITURE_NAME.search(attributes.get(name, "")) for name in ("class", "id", "role"))
-            is_read &= "hidden" not in attributes and not _HIDDEN_STYLE.search(attributes.get("style", ""))
+        parent = self._open[-1] if self._open else None
+        is_main = tag == "main" or attributes.get("role") == "main"
+        is_furniture = tag in _FURNITURE_TAGS or bool(_FURNITURE_NAME.search(_names(attributes)))
+        is_read = tag in _BLOCK_TAGS and not _is_hidden(attributes) and (parent is None or parent.is_read)
+        ends_at_next_block = tag == "p" or (tag in _INLINE_TAGS and parent is not None and parent.ends_at_next_block)
         # By the HTML standard, an article within an article is a comment on it.
         is_furniture |= tag == "article" and self._open_tags[tag] > 0
-        self._open.append(_Element(tag, is_furniture, is_main, is_read, len(self.texts)))
+        self._open.append(_Element(tag, is_furniture, is_main, is_read, ends_at_next_block, len(self.texts)))
         self._open_tags[tag] += 1
 
     def _close_innermost(self) -> str:
@@ -166,6 +180,16 @@ class _Flattener(HTMLParser):
         self._parts, self._linked_characters = [], 0
 
 
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or ("style" in attributes and bool(_HIDDEN_STYLE.search(attributes["style"])))
+
+
+def _names(attributes: dict[str, str]) -> str:
+    """The classes, id and role that say what an element is."""
+    names = " ".join([attributes[name] for name in ("class", "id", "role") if name in attributes])
+    return names and _DESCRIPTIVE_NAME.sub("", names)
+
+
 def _furniture(page: _Flattener) -> list[bool]:
     """Whether each block lies in furniture. An element around the main part is a mere wrapper, whatever its name."""
     words, titles = (list(accumulate(figures, initial=0)) for figures in (page.words, page.titles))

@@ -31,6 +31,8 @@ LAYOUTS = {
     "flat": f"{MENU}{STORY}{MENU}<p>© Site</p>",
     "inside one form": f"<form><div role='navigation'>Menu</div><div>{STORY}</div><button>Send</button></form>",
     "named wrapper": f"<div class='with-sidebar'><aside>{OTHER}</aside><div>{STORY.replace('h1>', 'h2>')}</div></div>",
+    "descriptive classes": f"<div class='layout has-sidebar'><article class='post tag-social comments-open'>"
+    f"{STORY.replace('h1>', 'h2>')}</article><div class='sidebar'>{OTHER}</div></div><footer>{OTHER}</footer>",
     "unclosed menu": f"<nav><ul><li><a href='/'>Home</ul><article>{STORY}<aside>{OTHER}</aside></article>",
     "teasers": f"<article><h2><a href='/b'>More</a></h2><p>{OTHER * 3}</p></article><article>{STORY}</article>",
 }
@@ -75,6 +77,19 @@ def test_markup_goes_and_references_are_decoded(spark, tree):
     assert extract_main_text(_pages(spark, [page]), tree).first().text == "inline <b> &amp; é€ next last link here &"
 
 
+@pytest.mark.parametrize(
+    ("page", "texts"),
+    [
+        ("<p>one <span hidden>no <span>no</span> no</span>two", ["one two"]),
+        ("<p>one <ins class='adsbyexample'>no</ins><a href=x class='text-ad'>no</a>two", ["one two"]),
+        ("<p>one<b style='display: none'>never closed<p>two", ["one", "two"]),
+        ("<p>one <video>Your browser is too old</video><span class='comment lead'>two</span>", ["one two"]),
+    ],
+)
+def test_hidden_text_and_adverts_within_a_block_go(page, texts):
+    assert [block[0] for block in page_blocks(page)] == texts
+
+
 def test_a_tree_can_be_trained_on_blocks_of_ones_own(spark):
     pages = _pages(spark, LAYOUTS.values())
     links_only = BlockTree.train(text_blocks(pages).withColumn("is_content", F.col("link_density") == 1))
