@@ -30,6 +30,8 @@ _COMMON_OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every hash table takes a whole page, by default up to 64 MB, even for a dimension of three rows.
+    "spark.buffer.pageSize": "2m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
