@@ -16,9 +16,7 @@ from entrymart.operators.raking import rake
 from entrymart.storage.scratch import workspace
 from entrymart.streaming.run import StreamRun, arriving_parquet
 from tests.compare import assert_rows
-from tests.samples import AS_IF_HUGE, table
-
-SIXTEEN_FIXED_TASKS = {**AS_IF_HUGE, "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+from tests.samples import AS_IF_HUGE, SIXTEEN_FIXED_TASKS, table
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
