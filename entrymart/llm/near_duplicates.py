@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from entrymart.llm.arrays import owners
 from entrymart.llm.corpus import ids_and_texts, shuffles_sized_for, task_count
 from entrymart.llm.dart_minhash import dart_signatures
+from entrymart.llm.rows import with_group_values
 from entrymart.llm.shingles import shingle_sets, spanning_links
 from entrymart.llm.tasks import Batches, in_slices, map_batches
 from entrymart.operators.components import connected_components
@@ -62,15 +63,16 @@ def find_near_duplicates(documents: DataFrame, rules: SimilarityRules = Similari
     spark, texts = documents.sparkSession, ids_and_texts(documents)
     with shuffles_sized_for(documents), scratch(spark, "near-duplicates") as folder:
         sketches = folder.keep(map_batches(texts, partial(_sketch, rules=rules), _SKETCHES))
-        named = sketches.where("doc_id IS NOT NULL")
-        distinct = folder.keep(named.groupBy("digest", "weight", "buckets").agg(F.min("doc_id").alias("doc_id")))
+        copies = sketches.where("doc_id IS NOT NULL").groupBy("digest", "weight", "buckets")
+        distinct = folder.keep(copies.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
         labels = _ClassSearch(distinct, texts, rules, folder).labels()
 
-        least = labels.groupBy("label").agg(F.min("doc_id").alias("least_id"))
-        linked = distinct.join(labels.join(least, "label"), "doc_id", "left")
-        classes = sketches.join(linked.selectExpr("digest", "coalesce(least_id, doc_id) AS class_id"), "digest", "left")
-        outcome = ("IF(doc_id IS NULL, NULL, class_id) AS class_id", "doc_id IS NULL OR doc_id = class_id AS kept")
-        return workspace(spark, "duplicate-classes").keep(classes.selectExpr("doc_id", *outcome))
+        least = with_group_values(labels, ["label"], F.min("doc_id").alias("least_id"), folder=folder)
+        in_company = distinct.join(least, "doc_id", "left").where("least_id IS NOT NULL OR copies > 1")
+        leaders = folder.keep(in_company.selectExpr("digest", "coalesce(least_id, doc_id) AS leader"))
+        led = join_lookup(sketches, leaders, ["digest"], "left", small=fits_broadcast(leaders))
+        classes = led.selectExpr("doc_id", "IF(doc_id IS NULL, NULL, coalesce(leader, doc_id)) AS class_id")
+        return workspace(spark, "duplicate-classes").keep(classes.withColumn("kept", F.expr("doc_id <=> class_id")))
 
 
 def drop_near_duplicates(documents: DataFrame, rules: SimilarityRules = SimilarityRules()) -> DataFrame:
@@ -82,20 +84,22 @@ def drop_near_duplicates(documents: DataFrame, rules: SimilarityRules = Similari
 
 
 class _ClassSearch:
-    """The exact check of the buckets. Joins of narrow rows on a crowded key are split by adaptive execution."""
+    """The exact check of the buckets. Any bucket, team or class may hold most documents, so no task gets one whole."""
 
     def __init__(self, distinct: DataFrame, texts: DataFrame, rules: SimilarityRules, folder: OwnFolder):
         self._rules, self._folder = rules, folder
+        self._with_group_values = partial(with_group_values, folder=folder)
         filed = distinct.select("doc_id", "weight", F.explode("buckets").alias("bucket"))
-        shared = self._look_up(filed, folder.keep(filed.groupBy("bucket").count().where("count > 1")), "bucket")
+        shared = self._with_group_values(filed, ["bucket"], F.count("*").alias("count"), having="count > 1")
         centrality = F.struct(F.sum("count").over(Window.partitionBy("doc_id")).alias("company"), "doc_id")
         self._members = folder.keep(shared.select("bucket", "doc_id", "weight", centrality.alias("centrality")))
 
-        centres = self._members.groupBy("bucket").agg(F.max("centrality").alias("centre"))
-        around = self._members.join(centres, "bucket").groupBy("doc_id", "weight")
-        teams = folder.keep(around.agg(F.max("centre")["doc_id"].alias("team")))
+        centre = (F.max("centrality")["company"].alias("company"), F.max("centrality")["doc_id"].alias("centre"))
+        around = self._with_group_values(self._members, ["bucket"], *centre).groupBy("doc_id", "weight")
+        teams = folder.keep(around.agg(F.max(F.struct("company", "centre"))["centre"].alias("team")))
         self._homes = folder.keep(self._in_blocks(teams, "team"))
-        self._texts = folder.keep(self._look_up(texts, teams.select("doc_id"), "doc_id").distinct())
+        wanted = teams.select("doc_id")
+        self._texts = folder.keep(join_lookup(texts, wanted, ["doc_id"], small=fits_broadcast(wanted)).distinct())
 
     def labels(self) -> DataFrame:
         """``doc_id`` and the ``label`` of its class, for the documents that resemble another."""
@@ -116,8 +120,8 @@ class _ClassSearch:
         standings = homes.selectExpr("doc_id", "coalesce(label, doc_id) AS label", "team AS home", "block")
         members = self._folder.keep(self._members.join(standings, "doc_id"))
         is_open = F.expr("min(label) < max(label) AND (min(home) < max(home) OR min(block) < max(block)) AS is_open")
-        buckets = members.groupBy("bucket").agg(F.max_by("label", "centrality").alias("team"), is_open)
-        teams = members.join(buckets.where("is_open"), "bucket")
+        team = F.max_by("label", "centrality").alias("team")
+        teams = self._with_group_values(members, ["bucket"], team, is_open, having="is_open")
         return self._folder.keep(teams.select("team", "doc_id", "weight", "label").distinct())
 
     def _without_outsiders(self, teams: DataFrame) -> DataFrame:
@@ -134,19 +138,19 @@ class _ClassSearch:
         held = blocks.applyInArrow(find_holders, "team bigint, unit bigint, doc_id bigint")
         holders = held.groupBy("team", "unit").agg(F.expr("IF(count(*) = 1, max(doc_id), NULL) AS doc_id"))
         own = holders.where("doc_id IS NOT NULL").groupBy("team", "doc_id").agg(F.count("*").alias("own"))
-        lightest = teams.groupBy("team").agg(F.min("weight").alias("lightest"))
+        weighed = self._with_group_values(teams, ["team"], F.min("weight").alias("lightest"))
 
         best = F.expr("(weight - own) / (own + greatest(weight - own, lightest))")
-        judged = teams.join(lightest, "team").join(own, ["team", "doc_id"], "left")
+        judged = weighed.join(own, ["team", "doc_id"], "left")
         return self._folder.keep(judged.where(best.isNull() | (best >= self._rules.threshold)).select(*teams.columns))
 
     def _all_seats(self, teams: DataFrame) -> DataFrame:
         """A tile for every two blocks of a team, except two blocks of its central class, which get negative numbers."""
         blocked = self._in_blocks(teams.withColumn("central", F.col("label") == F.col("team")), "team", "central")
         numbered = self._folder.keep(blocked.withColumn("own_block", F.expr("IF(central, -1 - block, block)")))
-        spans = numbered.groupBy("team").agg(F.min("own_block").alias("first"), F.max("own_block").alias("last"))
+        span = (F.min("own_block").alias("first"), F.max("own_block").alias("last"))
         partner = F.expr("explode(sequence(IF(central, 0, first), last)) AS partner")
-        met = numbered.join(spans.where("last >= 0"), "team").select("*", partner)
+        met = self._with_group_values(numbered, ["team"], *span, having="last >= 0").select("*", partner)
         tile = ("least(own_block, partner) AS block", "greatest(own_block, partner) AS other_block")
         return met.where("own_block != partner OR first = last").selectExpr("team", *tile, "doc_id", "label")
 
@@ -164,7 +168,7 @@ class _ClassSearch:
     def _in_blocks(self, rows: DataFrame, *group: str) -> DataFrame:
         """Add the number of ``blocks`` that each group needs, and each document's ``block``."""
         blocks = F.ceil(F.sum(F.col("weight") + _DOCUMENT_COST_IN_SHINGLES) / self._rules.block_shingles)
-        sized = rows.join(rows.groupBy(*group).agg(F.least(blocks, F.count("*")).alias("blocks")), list(group))
+        sized = self._with_group_values(rows, group, F.least(blocks, F.count("*")).alias("blocks"))
         return sized.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
 
     def _components(self, links: DataFrame) -> DataFrame:
@@ -174,10 +178,6 @@ class _ClassSearch:
         """Grouped by the key over a fixed number of tasks, since their work is large for the bytes that they read."""
         return rows.repartition(task_count(self._texts), *key).groupBy(*key)
 
-    @staticmethod
-    def _look_up(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-        return join_lookup(rows, stored, [key], small=fits_broadcast(stored))
-
 
 def _sketch(batches: Batches, rules: SimilarityRules) -> Batches:
     for batch in in_slices(batches, "text", _SKETCHED_BYTES_AT_ONCE, _SIGNATURE_COST_IN_BYTES):

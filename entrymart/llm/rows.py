@@ -1,12 +1,27 @@
-"""Numbering and repeating rows without passing them through one task, in DataFrame functions only."""
+"""Numbering, repeating and summing up rows without passing them through one task, in DataFrame functions only."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from entrymart.llm.corpus import task_count
+from entrymart.operators.joins import fits_broadcast, join_lookup
 from entrymart.storage.scratch import OwnFolder
 
 
+def with_group_values(
+    rows: DataFrame, group: Sequence[str], *values: Column, folder: OwnFolder, having: str = "true"
+) -> DataFrame:
+    """Add to each row the aggregate ``values`` of its group. Groups with a null key or that fail ``having`` go.
+
+    A window would give one task a whole group. So would a plain join, since adaptive execution can't split
+    one whose other side is aggregated on the same key. The rows are read up to three times.
+    """
+    per_group = folder.keep(rows.groupBy(*group).agg(*values).where(having))
+    return join_lookup(rows, per_group, group, small=fits_broadcast(per_group))
+
+
 def number_rows(rows: DataFrame, order: Column, output: str, folder: OwnFolder) -> DataFrame:
     """Add the column ``output``: each row's place, from 0, in an order without ties. The result reads from ``folder``.
 

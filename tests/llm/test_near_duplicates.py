@@ -8,15 +8,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from entrymart.llm import near_duplicates, queries
 from entrymart.llm.arrays import offsets_of
 from entrymart.llm.dart_minhash import dart_signatures
 from entrymart.llm.near_duplicates import SimilarityRules, drop_near_duplicates, find_near_duplicates
 from entrymart.llm.shingles import WeightedSets, shingle_sets
+from entrymart.storage.scratch import OwnFolder
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, odd_documents, prose
-from tests.samples import AS_IF_HUGE
+from tests.samples import AS_IF_HUGE, SIXTEEN_FIXED_TASKS
 
 SMALL_BLOCKS = SimilarityRules(block_shingles=3000)
 
@@ -109,6 +111,25 @@ def test_the_checks_of_a_crowd_and_a_common_passage_grow_in_proportion(spark, mo
     assert sum(seats) < 3 * len(texts) and max(seats) < 40
 
 
+def test_no_task_stores_a_whole_crowd_when_nothing_can_be_broadcast(spark, configure, monkeypatch):
+    configure({**SIXTEEN_FIXED_TASKS, "spark.sql.files.minPartitionNum": "16"})
+    copied, edited = F.lit(prose("copied", 60)), F.concat_ws(" ", F.lit(prose("edited", 60)), "id")
+    rows = spark.range(0, 1200, 1, 16).select("id", F.when(F.col("id") % 2 == 0, copied).otherwise(edited))
+    shares, keep = [], OwnFolder.keep
+
+    def keep_and_weigh(folder, table):
+        stored = keep(folder, table)
+        sizes = [pq.read_metadata(file).num_rows for file in stored.inputFiles()]
+        if sum(sizes) >= 600:
+            shares.append(max(sizes) / sum(sizes))
+        return stored
+
+    monkeypatch.setattr(OwnFolder, "keep", keep_and_weigh)
+    classes = find_near_duplicates(rows.toDF("doc_id", "text"), SMALL_BLOCKS)
+    assert_rows(classes.groupBy("class_id").count(), [(0, 600), (1, 600)])
+    assert max(shares) < 0.4
+
+
 def test_the_threshold_itself_is_similar_and_repeats_weigh(spark):
     line = "one two three four five "
     texts = ["a b c d e f g h", "a b c d e f g h i", "k l m n o p q", "k l m n o p q r", line * 3, line * 30]

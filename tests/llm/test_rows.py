@@ -1,15 +1,25 @@
-"""Numbering and repeating are exact, and are shared among tasks."""
+"""Numbering, repeating and the values of groups are exact, and are shared among tasks."""
 
 from pyspark.sql import functions as F
 
-from entrymart.llm.rows import number_rows, repeat_rows
+from entrymart.llm.rows import number_rows, repeat_rows, with_group_values
 from entrymart.storage.scratch import scratch
 from tests.compare import assert_rows
-from tests.samples import table
+from tests.samples import SIXTEEN_FIXED_TASKS, table
 
 SEVERAL_TASKS = {"spark.sql.adaptive.enabled": "false"}
 
 
+def test_a_large_group_gets_its_values_in_several_tasks(spark, configure):
+    configure(SIXTEEN_FIXED_TASKS)
+    rows = spark.range(0, 3200, 1, 16).selectExpr("id", "IF(id % 2 = 0, 0, nullif(id, 1)) AS team")
+    values = (F.count("*").alias("members"), F.max("id").alias("last"))
+    with scratch(spark, "test") as folder:
+        found = with_group_values(rows, ["team"], *values, folder=folder, having="members > 1")
+        assert_rows(found, [(0, number, 1600, 3198) for number in range(0, 3200, 2)])
+        assert found.groupBy(F.spark_partition_id()).count().where("count > 500").isEmpty()
+
+
 def test_places_run_on_from_one_task_to_the_next(spark, configure):
     configure(SEVERAL_TASKS)
     names = [*sorted(map(str, range(500))), "é", None]
