@@ -43,7 +43,8 @@ _CAPITALISED = r"\p{Lu}\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _INITIAL = r"(?:\p{Lu}\. )?"
 _HEX_PAIR, _HEX_GROUP = r"\p{XDigit}{2}", r"\p{XDigit}{1,4}+"
-_KEY_CHARACTER = r"[A-Za-z0-9_+/\-]"
+_KEY_CHARACTER, _NAME_CHARACTER = r"[A-Za-z0-9_+/\-]", r"[\p{L}\-]"
+_NEVER, _NESTED_LETTERS = "(?!)", 4
 _BEGINS, _ENDS = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 
 # The kinds that a mention shows by its own form, in the order in which they are tried.
@@ -83,7 +84,16 @@ def mention_pattern(text: Column) -> Column:
     """`MENTION`, widened by the names that it finds in this text, so that they are also found standing alone."""
     found = F.array_distinct(F.regexp_extract_all(text, F.lit(MENTION), 0))
     names = F.filter(found, lambda mention: mention.rlike(rf"\A{_CAPITALISED}\z"))
-    return F.concat(F.lit(f"{MENTION}|{_BEGINS}(?=\\p{{Lu}})(?:"), F.array_join(names, "|"), F.lit(f"){_ENDS}"))
+    return F.concat(F.lit(f"{MENTION}|{_BEGINS}(?=\\p{{Lu}})"), _any_of(names), F.lit(_ENDS))
+
+
+def _any_of(names: Column) -> Column:
+    """A pattern for the longest of the names, nested by their beginnings, so that a word is tried against few."""
+    listed = F.array_join(F.array_prepend(F.sort_array(names, asc=False), _NEVER), " ")
+    for letters in range(1, _NESTED_LETTERS + 1):
+        alike = rf" ({_NAME_CHARACTER}{{{letters}}}){_NAME_CHARACTER}*+(?: \1{_NAME_CHARACTER}*+)++"
+        listed = F.regexp_replace(listed, alike, f"|(?=$1)(?:{_NEVER}$0)")
+    return F.concat(F.lit("(?:"), F.replace(listed, F.lit(" "), F.lit("|")), F.lit(")"))
 
 
 def kind_of(mention: Column) -> Column:

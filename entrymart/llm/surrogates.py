@@ -40,17 +40,19 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
 
 
 def _cut_at_mentions(documents: DataFrame) -> DataFrame:
-    """Each ``row`` under a new ``serial``, its text cut into ``mentions`` and the ``gaps`` around them."""
+    """Each ``row`` under a new ``serial``, its text cut into ``mentions`` and ``gaps`` of known ``gap_lengths``."""
     row = F.struct(documents["*"]).withField("text", F.lit("")).alias("row")
     patterned = documents.select(row, "text", entities.mention_pattern(F.col("text")).alias("pattern"))
     pieces = ("regexp_extract_all(text, pattern, 0) AS mentions", "split(text, pattern) AS gaps")
-    return patterned.selectExpr("monotonically_increasing_id() AS serial", "row", *pieces)
+    cut = patterned.selectExpr("monotonically_increasing_id() AS serial", "row", *pieces)
+    return cut.withColumn("gap_lengths", F.expr("transform(gaps, gap -> length(gap))"))
 
 
 def _mentions(found: DataFrame) -> DataFrame:
-    each = found.select("serial", "gaps", F.posexplode("mentions").alias("place", "mention"))
-    kind = entities.kind_of(F.col("mention")).alias("kind")
-    typed = each.select("serial", "place", F.get("gaps", "place").alias("gap"), "mention", kind)
+    """A row per mention. The text around it stays behind, or it would be copied for each and shuffled with it."""
+    pairs = F.arrays_zip("mentions", F.slice("gap_lengths", 1, F.size("mentions")))
+    each = found.select("serial", F.posexplode(pairs)).select("serial", "pos", "col.*")
+    typed = each.toDF("serial", "place", "mention", "gap_length").withColumn("kind", entities.kind_of(F.col("mention")))
     return typed.withColumn("identity", entities.identity_of(F.col("mention"), F.col("kind")))
 
 
@@ -73,12 +75,11 @@ def _assign_surrogates(real: DataFrame, key: str, folder: OwnFolder) -> DataFram
 
 def _put_together(found: DataFrame, replaced: DataFrame) -> DataFrame:
     spelled = replaced.withColumn("new", spelled_like(F.col("mention"), F.col("kind"), F.col("surrogate")))
-    pieces = spelled.selectExpr("serial", "place", "kind", "length(new) AS length", "concat(gap, new) AS piece")
-    start = F.sum(F.length("piece")).over(Window.partitionBy("serial").orderBy("place")) - F.col("length")
-    in_order = F.sort_array(F.collect_list(F.struct(F.struct("start", "length", "kind").alias("span"), "piece")))
+    pieces = spelled.selectExpr("serial", "place", "kind", "gap_length", "new", "length(new) AS length")
+    start = F.sum(F.expr("gap_length + length")).over(Window.partitionBy("serial").orderBy("place")) - F.col("length")
+    in_order = F.sort_array(F.collect_list(F.struct(F.struct("start", "length", "kind").alias("span"), "new")))
     parts = pieces.withColumn("start", start).groupBy("serial").agg(in_order.alias("parts"))
 
-    text = F.concat(F.array_join("parts.piece", ""), F.element_at("gaps", -1))
+    text = F.array_join(F.zip_with("gaps", "parts.new", lambda gap, new: F.concat_ws("", gap, new)), "")
     row = F.col("row").withField("text", text).withField("entities", F.col("parts.span"))
-    tails = found.select("serial", "row", F.slice("gaps", -1, 1).alias("gaps"))
-    return tails.join(parts, "serial").select(row.alias("row")).select("row.*")
+    return found.join(parts, "serial").select(row.alias("row")).select("row.*")

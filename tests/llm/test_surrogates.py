@@ -3,6 +3,7 @@
 import ipaddress
 import re
 import string
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -127,6 +128,22 @@ def test_names_keep_gender_script_and_family(rewritten):
     assert re.fullmatch("[А-Я][а-я]{3}ова [А-Я][а-я]{3}ов [Α-Ω][α-ω]{3}", f"{petrova} {petrov} {greek[1]}")
 
 
+def test_a_name_standing_alone_is_found_whole_among_others_that_begin_alike(spark):
+    text = "Dr. Ann, Dr. Anne, Dr. Anne-Lise, Dr. An, Dr. Ödön: Anne-Lise, Anna, Anne, Ann, An, Annex, Ödön, Öl."
+    (row,) = _rewritten(spark, [text])
+    ann, anne, anne_lise, an, odon, *_ = _values(row)
+    assert row.text.endswith(f": {anne_lise}, Anna, {anne}, {ann}, {an}, Annex, {odon}, Öl.")
+
+
+def test_a_directory_of_thousands_of_people_in_one_text(spark):
+    names = ["".join(parts).title() + "berg" for parts in product("bdfgklmnprstwz", "aeiou", repeat=2)]
+    line = "Dr. {} <{}> signs as {}. Nobody else.\n"
+    (row,) = _rewritten(spark, ["".join(line.format(name, f"{name.lower()}@example.com", name) for name in names)])
+    values = _values(row)
+    assert row.text == (line * len(names)).format(*values) and values[::3] == values[2::3]
+    assert len(set(values) - set(names)) == 2 * len(names)
+
+
 def test_the_key_alone_decides(spark, configure, rewritten):
     assert not set(_values(_rewritten(spark, TEXTS[:1], "another key")[0])) & set(_values(rewritten[0]))
     configure(AS_IF_HUGE)
