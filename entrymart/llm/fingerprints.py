@@ -7,6 +7,10 @@ changed terms still agrees. The subsets get ever smaller, and so survive ever la
 
 Terms are sorted by a hash code, which puts them on a circle in random order. The subsets are arcs of
 that circle, laid end to end, so each is a slice of a text's sorted terms.
+
+A text with very many copies makes its own terms common, which takes them out of the lexicon. So where a
+text has few lexicon terms, its other terms stand in on the arcs that hold none. That is decided arc by
+arc, so a lexicon term that an edit brings in changes only the hashes of the arcs on which it lies.
 """
 
 from dataclasses import dataclass
@@ -24,17 +28,18 @@ from entrymart.storage.scratch import workspace
 _SEPARATOR = "-"
 _TERMS_PER_SLOT = 4
 _BYTES_PER_TERM = 32
+_LEAST_LISTED_SHARE = 1 / 3
 
 
 @dataclass(frozen=True)
 class LexiconRules:
     """The band of inverse document frequency, ln(documents / documents with the term), and each subset's share.
 
-    The default band runs from a term in 1 of 20 documents to one in 1 of 8,100. The 48 default subsets
-    begin with the whole lexicon and halve at every fifth.
+    The default band runs from a term in about half of the documents, so that a large group of copies keeps its
+    terms, to one in 1 of 8,100. The 48 default subsets begin with the whole lexicon and halve at every fifth.
     """
 
-    least_idf: float = 3.0
+    least_idf: float = 0.7
     most_idf: float = 9.0
     subset_shares: tuple[float, ...] = tuple(2 ** (-step / 5) for step in range(48))
     seed: int = 0
@@ -67,16 +72,24 @@ class Lexicon:
     def fingerprint(self, rows: DataFrame, text: str = "text", output: str = "fingerprint") -> DataFrame:
         """Add, or replace, the column ``output``: a hash per subset, empty where the text has none of its terms.
 
-        Equal texts get equal fingerprints, and null is the empty text. A text without any lexicon term is
-        known by all its terms, so that such texts don't all look alike. Texts of any length are read whole.
+        Equal texts get equal fingerprints, and null is the empty text. If under a third of a text's terms are
+        in the lexicon, the others stand in for each subset that has none. Texts of any length are read whole.
         Other columns and repeated rows pass through, and an empty table gives no rows.
         """
         packed = rows.select(F.struct(rows["*"]).alias("row"), or_empty(text).alias("text"))
         looked_up = self._join_terms(packed) if self.slots is None else self._probe_terms(packed)
-        chosen = looked_up.select("row", F.expr("sort_array(IF(size(listed) > 0, listed, terms)) AS terms"))
-        cut = chosen.withColumn("cuts", self._terms_before_arcs(F.col("terms")))
-        hashes = _arc_hashes(F.col("terms"), F.col("cuts"))
-        return cut.select(F.col("row").withField(output, hashes).alias("row")).select("row.*")
+        has_enough = F.size("listed") >= F.size("terms") * _LEAST_LISTED_SHARE
+        kinds = {"listed": F.col("listed"), "stand_ins": F.when(has_enough, None).otherwise(F.col("terms"))}
+        ordered = looked_up.select("row", *(F.sort_array(terms).alias(kind) for kind, terms in kinds.items()))
+        cut = ordered.withColumns(
+            {f"{kind}_cuts": F.when(F.size(kind) > 0, self._terms_before_arcs(F.col(kind))) for kind in kinds}
+        )
+        hashes = F.transform(
+            F.sequence(F.lit(0), F.lit(len(self.rules.subset_shares) - 1)),
+            lambda arc: F.coalesce(*(_arc_hash(F.col(kind), F.col(f"{kind}_cuts"), arc) for kind in kinds)),
+        )
+        marked = F.col("row").withField(output, F.array_join(hashes, _SEPARATOR, ""))
+        return cut.select(marked.alias("row")).select("row.*")
 
     def _probe_terms(self, packed: DataFrame) -> DataFrame:
         """Find the ``listed`` ones of the ``terms`` within each row, without a shuffle."""
@@ -109,13 +122,11 @@ def likeness(one: Column, other: Column) -> Column:
     return F.when(one == other, 1.0).otherwise(F.try_divide(F.size(F.array_remove(outcomes, False)), F.size(outcomes)))
 
 
-def _arc_hashes(terms: Column, cuts: Column) -> Column:
-    def arc_hash(number: Column) -> Column:
-        start, length = F.try_mod(cuts[number], F.size(terms)), cuts[number + 1] - cuts[number]
-        wrapped = F.slice(terms, 1, F.greatest(start + length - F.size(terms), F.lit(0)))
-        return F.when(length > 0, F.hex(F.xxhash64(wrapped, F.slice(terms, start + 1, length))))
-
-    return F.array_join(F.transform(F.sequence(F.lit(0), F.size(cuts) - 2), arc_hash), _SEPARATOR, "")
+def _arc_hash(terms: Column, cuts: Column, arc: Column) -> Column:
+    """Null if none of the terms lies on the arc of that number."""
+    start, length = F.try_mod(cuts[arc], F.size(terms)), cuts[arc + 1] - cuts[arc]
+    wrapped = F.slice(terms, 1, F.greatest(start + length - F.size(terms), F.lit(0)))
+    return F.when(length > 0, F.hex(F.xxhash64(wrapped, F.slice(terms, start + 1, length))))
 
 
 def _terms(text: Column) -> Column:

@@ -64,6 +64,27 @@ def test_likeness_falls_with_the_size_of_an_edit(spark, lexicon):
     assert few > 0.4 and few > half > 0.04 and everything < 0.01
 
 
+@pytest.mark.parametrize("copies", [8, 60, 1080], ids=["a sixteenth", "a third", "nine tenths"])
+def test_a_text_that_fills_much_of_the_corpus_is_still_like_its_near_copies(spark, copies):
+    words = prose("popular", 300).split()
+    popular = " ".join(words)
+    # Made-up edits: three words give way to three of another text.
+    edits = [" ".join(words[:at] + TEXTS[at].split()[1:4] + words[at + 3 :]) for at in range(0, 120, 3)]
+    crowded = Lexicon.build(documents(spark, TEXTS + [popular] * copies))
+    found = _likenesses(spark, crowded, [(popular, other) for other in edits + TEXTS])
+    near, unrelated = found[: len(edits)], found[len(edits) :]
+    assert min(near) > 0.3 and np.mean(near) > 0.55
+    assert max(unrelated) < min(near) and np.mean(unrelated) < 0.03
+
+
+def test_a_text_in_a_third_of_the_rows_is_recognised_by_half_of_it_as_well_as_without_copies(spark):
+    popular = prose("popular", 400)
+    lexicons = (Lexicon.build(documents(spark, TEXTS + [popular] * copies)) for copies in (1, 60))
+    halves = [" ".join(popular.split()[at : at + 200] + text.split()[:200]) for at, text in enumerate(TEXTS)]
+    alone, crowded = (np.mean(_likenesses(spark, built, [(popular, half) for half in halves])) for built in lexicons)
+    assert crowded > 0.9 * alone > 0
+
+
 def test_a_lexicon_too_large_to_copy_gives_the_same_fingerprints(spark, configure, lexicon):
     rows = documents(spark, [*TEXTS, *TEXTS[:5], None, "unheard"])
     expected = lexicon.fingerprint(rows).collect()
