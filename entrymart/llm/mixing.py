@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entrymart.llm.corpus import or_empty
-from entrymart.llm.rows import number_rows, repeat_rows
+from entrymart.llm.rows import number_rows, repeat_rows, with_group_values
 from entrymart.operators.joins import fits_broadcast, join_lookup
 from entrymart.storage.scratch import OwnFolder, workspace
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _DOCUMENT = ("doc_id", "source", "content_hash", "size", "rows", "source_size", "target")
+_KEY = ("doc_id", "content_hash")
 
 
 @dataclass(frozen=True)
@@ -61,20 +62,27 @@ def plan_mix(documents: DataFrame, weight: Column, rules: MixRules = MixRules())
 
     Null is a source of its own. A null or empty text has size 0 and gets no copies, like a source without
     a positive weight. A text is taken whole, however long. Rows that agree in id, source and text are
-    decided together, as one document of their joint size; null ids are ids like others. Further columns
+    each a document, so their copies may differ by one; null ids are ids like others. Further columns
     are ignored, and an empty table gives no rows.
     """
-    repeated = repeat_rows(_decide(documents, weight, rules), "rows")
-    return repeated.select("doc_id", "source", "size", "source_size", "target", "copies")
+    shares = "stack(2, copies + 1, extras, copies, rows - extras) AS (copies, times)"
+    decided = _decide(documents, weight, rules)
+    return repeat_rows(decided.selectExpr("doc_id", "source", "size", "source_size", "target", shares), "times")
 
 
 def mix_documents(documents: DataFrame, weight: Column, rules: MixRules = MixRules()) -> DataFrame:
     """Every row, with all its columns, as often as `plan_mix` says."""
     key = [F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "content_hash"]
-    taken = _decide(documents, weight, rules).where("copies > 0").select(*key, "copies")
+    decided = _decide(documents, weight, rules).select(*key, "rows", "copies", "extras")
+    taken = decided.where("copies + extras > 0").selectExpr(
+        *_KEY, "copies + extras DIV rows AS copies", "extras % rows AS extras"
+    )
     keyed = _identified(documents, F.struct(documents["*"]).alias("row")).select(*key, "row")
-    joined = join_lookup(keyed, taken, ["doc_id", "content_hash"], small=fits_broadcast(taken))
-    return joined.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    joined = join_lookup(keyed, taken, _KEY, small=fits_broadcast(taken))
+    mixed = joined.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row")
+    if not decided.where("rows > 1 AND extras % rows > 0").isEmpty():
+        mixed = mixed.union(_extra_copies(joined.where("extras > 0")))
+    return mixed.select("row.*")
 
 
 def source_targets(sources: DataFrame, weight: Column, rules: MixRules) -> DataFrame:
@@ -111,8 +119,20 @@ def _identified(documents: DataFrame, *more: Column) -> DataFrame:
     return documents.select(doc_id.alias("doc_id"), source.alias("source"), content_hash.alias("content_hash"), *more)
 
 
+def _extra_copies(repeats: DataFrame) -> DataFrame:
+    """The ``row`` of as many of each document's repeats as it has ``extras``. No task gathers a document's repeats.
+
+    They may differ in further columns, so a hash of the whole row picks them. The serial only parts equal rows.
+    """
+    folder = workspace(repeats.sparkSession, "mix-repeats")
+    rank = F.struct(*_KEY, F.xxhash64(F.to_json("row")).alias("lot"), F.monotonically_increasing_id().alias("serial"))
+    placed = number_rows(folder.keep(repeats.withColumn("rank", rank)), F.col("rank"), "place", folder)
+    grouped = with_group_values(placed, _KEY, F.min("place").alias("first_place"), folder=folder)
+    return grouped.where("place - first_place < extras").select("row")
+
+
 def _decide(documents: DataFrame, weight: Column, rules: MixRules) -> DataFrame:
-    """The ``copies`` of each distinct document, which stands for so many ``rows``."""
+    """Each distinct document stands for so many ``rows``. All of them get ``copies``, and ``extras`` get one more."""
     folder = workspace(documents.sparkSession, "mix")
     sized = _identified(documents, F.regexp_count(or_empty("text"), F.lit(_WORD)).cast("bigint").alias("size"))
     distinct = folder.keep(sized.groupBy(*sized.columns).agg(F.count("*").alias("rows")))
@@ -125,14 +145,17 @@ def _decide(documents: DataFrame, weight: Column, rules: MixRules) -> DataFrame:
     joined = join_lookup(keyed, lookup.drop("source"), ["key"], small=fits_broadcast(sources))
 
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    lot, words = F.xxhash64(F.lit(rules.seed), "doc_id", "content_hash"), F.expr("double(size * rows)")
+    lot, words = F.xxhash64(F.lit(rules.seed), "doc_id", "content_hash"), F.expr("double(size)")
+    # Of the extra copies that are due to a document's rows, only the fraction of the last one is left to chance.
+    due = (rate - F.floor(rate)) * F.col("rows")
     members = joined.select(
         *_DOCUMENT,
         F.pmod(lot, "leaves").alias("node"),
         lot.alias("lot"),
         words.alias("words"),
         F.floor(rate).alias("copies"),
-        ((rate - F.floor(rate)) * words).alias("mass"),
+        F.floor(due).alias("extras"),
+        ((due - F.floor(due)) * words).alias("mass"),
     )
     widest = sources.agg(F.max("leaves")).first()[0] or 1
     return _reduce_tree(members, 1 + math.ceil(math.log(widest, rules.fan_in)), rules.fan_in, folder)
@@ -146,8 +169,8 @@ def _reduce_tree(members: DataFrame, levels: int, fan_in: int, folder: OwnFolder
         paired = folder.keep(_pair_within_nodes(members, level))
         settled.append(paired.where(~is_open))
         members = paired.where(is_open).withColumn("node", F.expr(f"node DIV {fan_in}"))
-    rounded = F.expr("copies + int(mass > words / 2) AS copies")
-    return reduce(DataFrame.unionByName, [*settled, members]).select(*_DOCUMENT, rounded)
+    rounded = F.expr("extras + int(mass > words / 2) AS extras")
+    return reduce(DataFrame.unionByName, [*settled, members]).select(*_DOCUMENT, "copies", rounded)
 
 
 def _pair_within_nodes(members: DataFrame, level: int) -> DataFrame:

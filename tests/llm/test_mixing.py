@@ -10,7 +10,7 @@ from entrymart.definitions import definition
 from entrymart.llm import queries
 from entrymart.llm.mixing import MixRules, mix_documents, plan_mix, source_targets, weights_by_name, weights_in_turn
 from tests.compare import assert_rows
-from tests.llm.corpus import DOCUMENTS, odd_documents, sql_rows
+from tests.llm.corpus import DOCUMENTS, odd_documents, sql_rows, with_clashing_columns
 from tests.samples import AS_IF_HUGE, table
 
 
@@ -87,6 +87,20 @@ def test_long_and_short_documents_have_the_same_chance_and_the_seed_picks_others
     assert len(chosen[0] & chosen[1]) / len(chosen[0]) == pytest.approx(0.3, abs=0.05)
 
 
+@pytest.mark.parametrize("total_share", [0.4, 1.4])
+def test_a_source_of_one_repeated_row_meets_its_target(spark, configure, total_share):
+    repeats = [(7, "w " * 10, f"l{number % 3}", "a") for number in range(101)] + [(None, "w w w", None, None)] * 337
+    rows = with_clashing_columns(table(spark, DOCUMENTS, [*repeats, (8, "w", None, "a")]))
+    weight, rules = F.lit(1), MixRules(total_share)
+    plan = plan_mix(rows, weight, rules)
+    _assert_near_targets(plan)
+    planned, mixed = plan.collect(), mix_documents(rows, weight, rules).collect()
+    assert len(planned) == rows.count()
+    assert Counter(row.doc_id for row in mixed) == Counter(row.doc_id for row in planned for _ in range(row.copies))
+    configure(AS_IF_HUGE)
+    assert_rows(mix_documents(rows.repartition(7), weight, rules), mixed)
+
+
 def test_odd_rows(spark):
     rows, rules = odd_documents(spark), MixRules(total_share=9, max_repeats=2)
     weight = weights_by_name({"": 0}, others=1)
