@@ -2,9 +2,10 @@
 
 import re
 from collections import Counter
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import accumulate, chain
+from itertools import accumulate, chain, groupby
 
 FEATURES = (
     "words",
@@ -46,13 +47,15 @@ _FURNITURE_NAME = re.compile(
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _CUT_OFF_MARKUP = re.compile("<[a-zA-Z/!?]")
 _ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")  # Python refuses to read numbers of thousands of digits
+# With fewer words outside links, a block is more likely a label than a passage of prose.
+_PASSAGE_WORDS = 10
 
 
 def page_blocks(html: str) -> list[tuple]:
     """Each block's text, followed by its `FEATURES`. Broken markup is read as far as it goes.
 
-    Furniture is what the markup declares to be a menu, advert, comment and the like. The body is the
-    element that the markup, the title or the bulk of the prose points to as the article. Pages may have neither.
+    Furniture is what the markup declares to be a menu, advert, comment and the like. The body is
+    what the markup, the title or the bulk of the prose points to as the article. Pages may have neither.
     """
     page = _Flattener()
     page.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
@@ -205,8 +208,12 @@ def _furniture(page: _Flattener) -> list[bool]:
     return [depth > 0 for depth in accumulate(changes[:-1])]
 
 
-def _body(page: _Flattener, furniture: list[bool]) -> range:
-    """The best article or main element, or else the smallest one with a title and some of the prose, or most of it."""
+def _body(page: _Flattener, furniture: list[bool]) -> Collection[int]:
+    """The places of the blocks in the best article or main element.
+
+    Without one, take the smallest element with a title and some of the prose, or with most of it. That may be
+    only a part of the article, so a titled lead before it and the elements that go on from either count too.
+    """
     blocks = list(zip(page.words, page.link_densities, page.titles, furniture))
     titles = list(accumulate(page.titles, initial=0))
     own_titles = list(accumulate((is_title and not aside for _, _, is_title, aside in blocks), initial=0))
@@ -218,8 +225,54 @@ def _body(page: _Flattener, furniture: list[bool]) -> range:
 
     articles = [element for element in page.elements if element.tag == "article" and any(merit(element))]
     mains = [element for element in page.elements if element.is_main]
+    if declared := max(articles or mains, key=merit, default=None):
+        return range(declared.start, declared.stop)
+
     parts = [element for element in page.elements if element.has_parts and element.stop - element.start < len(blocks)]
-    titled = (part for part in parts if part.share_of(own_titles) and part.share_of(prose) > 1 / 10)
+    headed = [part for part in parts if part.share_of(own_titles)]
+    titled = (part for part in headed if part.share_of(prose) > 1 / 10)
     dominant = (part for part in parts if part.tag in _LAYOUT_TAGS and part.share_of(prose) > 2 / 3)
-    best = max(articles or mains, key=merit, default=None) or next(chain(titled, dominant), None)
-    return range(best.start, best.stop) if best else range(0)
+    if not (core := next(chain(titled, dominant), None)):
+        return range(0)
+    earlier = (part for part in headed if part.stop <= core.start and not core.share_of(own_titles))
+    lead = next((part for part in earlier if prose[part.stop] - prose[part.start] >= _PASSAGE_WORDS), None)
+    return {place for part in (lead, core) if part for place in _with_sequels(part, page, furniture, prose)}
+
+
+def _with_sequels(first: _Element, page: _Flattener, furniture: list[bool], prose: list[float]) -> Iterator[int]:
+    """The places of an element's blocks, and of the prose that goes on from it. ``prose`` is a running total.
+
+    Furniture, links, teasers and comments interrupt it. A single passage after those is taken for a note at the
+    foot of the page, unless it holds over a third of the prose.
+    """
+
+    def words(piece: range) -> float:
+        return prose[piece.stop] - prose[piece.start]
+
+    def is_passage(place: int) -> bool:
+        return prose[place + 1] - prose[place] >= _PASSAGE_WORDS
+
+    def interrupts(piece: range) -> bool:
+        own = (place for place in piece if not furniture[place])
+        linked = [page.link_densities[place] > 1 / 5 and not is_passage(place) for place in own]
+        # Each teaser or comment opens with a link, to its page or its author.
+        return not linked or (linked[0] and sum(linked) >= len(linked) / 4)
+
+    for is_interruption, pieces in groupby(_outermost_from(first.stop, page), interrupts):
+        if is_interruption:
+            continue
+        pieces = list(pieces)
+        start = pieces[0].start
+        stretch = range(start, max((piece.stop for piece in pieces if words(piece) >= _PASSAGE_WORDS), default=start))
+        if start == first.stop or sum(map(is_passage, stretch)) > 1 or words(stretch) > prose[-1] / 3:
+            yield from stretch
+    yield from range(first.start, first.stop)
+
+
+def _outermost_from(place: int, page: _Flattener) -> Iterator[range]:
+    """The rest of the page, as the blocks of one outermost element, or one loose block, after the other."""
+    stops = {element.start: element.stop for element in page.elements}
+    while place < len(page.texts):
+        piece = range(place, stops.get(place, place + 1))
+        yield piece
+        place = piece.stop

@@ -31,6 +31,8 @@ _LAYOUTS = (
     "{links}{label}{links}{prose}{story}{prose}{menu}{teasers}{links}{label}",
     "{story}",
     "<nav>{menu}</nav><div class='ad'>{note}</div>{title}{story}<div class='comments'>{comments}</div>",
+    "<div>{menu}</div><div>{title}{prose}</div><div>{prose}{story}</div><div class='ad'>{note}</div>"
+    "<div>{prose}{story}{prose}</div><div>{teasers}</div><div>{label}</div>",
 )
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from entrymart.llm import queries
-from entrymart.llm.html_blocks import page_blocks
+from entrymart.llm.html_blocks import FEATURES, page_blocks
 from entrymart.llm.html_examples import labelled_blocks
 from entrymart.llm.html_text import BlockTree, extract_main_text, text_blocks
 from tests.compare import assert_rows
@@ -69,6 +69,21 @@ def test_only_the_article_is_left(spark, tree, layout):
     assert extract_main_text(_pages(spark, [LAYOUTS[layout]]), tree).first().text == TEXT
 
 
+@pytest.mark.parametrize("sizes", [(40, 300), (12, 300), (300, 40), (60, 60, 60, 60)], ids=str)
+def test_an_article_split_over_sibling_elements_is_kept_whole(spark, tree, sizes):
+    halves = [[prose((place, half), size // 2) for half in (0, 1)] for place, size in enumerate(sizes)]
+    lead, *rest = (f"<p>{one}</p><p>Yes.</p><p>{other}</p>" for one, other in halves)
+    parts = [f"<div>{part}</div>" for part in (f"<h1>A title</h1>{lead}", *rest)]
+    blocks = ["A title", *(text for one, other in halves for text in (one, "Yes.", other))]
+    foot = f"<div><div><a href='/u'>reader</a><p>{OTHER}</p></div></div><div>© Site</div>"
+    articles = ["".join(parts), f"<div>{''.join(parts)}</div>", f"<div class='ad'>{OTHER}</div>".join(parts)]
+    pages = [f"<div>{MENU}</div>{article}{foot}" for article in articles]
+    texts = extract_main_text(_pages(spark, pages), tree).select("text")
+    assert_rows(texts, [(" ".join(blocks),)] * len(pages))
+    for page in pages:
+        assert [text for text, *figures in page_blocks(page) if figures[FEATURES.index("in_body")]] == blocks
+
+
 def test_markup_goes_and_references_are_decoded(spark, tree):
     page = (
         "<title>No</title><style>p{}</style><article><p> in<b>line</b>\n\t&lt;b&gt; &amp;amp; &#233;&euro;<br>next"
