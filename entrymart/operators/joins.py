@@ -24,6 +24,8 @@ MAX_SALTS = 10_000
 STREAM_SALTS = 16
 
 _FIELD_BYTES = 16
+# A Bloom filter of this many 64-bit words can be broadcast. It lets about 3% of other keys pass if it holds 3 million.
+_FILTER_WORDS = 1 << 19
 
 
 def row_bytes(table: DataFrame) -> Column:
@@ -77,7 +79,32 @@ def join_lookup(
 
 
 def filter_by_keys(rows: DataFrame, keys: DataFrame, *, present: bool, small: bool) -> DataFrame:
-    """The rows whose values in the columns of ``keys`` occur there, or those whose don't. Null equals null."""
+    """The rows whose values in the columns of ``keys`` occur there, or those whose don't. Null equals null.
+
+    If the keys are too many to broadcast, only the rows that pass a Bloom filter of them are shuffled and compared.
+    """
+    if small:
+        return _join_keys(rows, keys, present=present, small=True)
+    possible, ruled_out = _sift(rows, keys)
+    compared = _join_keys(possible, keys, present=present, small=False)
+    return compared if present else compared.unionByName(ruled_out)
+
+
+def _sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the keys, and those that can't."""
+    # Equal numbers of different types have different hashes.
+    hashed = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys.columns))
+    place = {
+        "_word": F.pmod("_hash", F.lit(_FILTER_WORDS)),
+        "_bits": F.expr("shiftleft(1L, int((_hash >> 32) & 63)) | shiftleft(1L, int((_hash >> 40) & 63))"),
+    }
+    placed_rows, placed_keys = (side.withColumn("_hash", hashed).withColumns(place) for side in (rows, keys))
+    words = placed_keys.groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
+    tested, passes = placed_rows.join(F.broadcast(words), "_word", "left"), F.expr("(_set & _bits) <=> _bits")
+    return tested.where(passes).select(*rows.columns), tested.where(~passes).select(*rows.columns)
+
+
+def _join_keys(rows: DataFrame, keys: DataFrame, *, present: bool, small: bool) -> DataFrame:
     key = F.struct(*keys.columns)
     wanted = keys.select(key.alias("_key"))
     if not small:

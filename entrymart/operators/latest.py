@@ -1,11 +1,13 @@
-"""Keeping the latest rows of each key, without gathering a key's rows in one task."""
+"""Keeping the latest rows of each key, without gathering a frequent key's rows in one task."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from entrymart.operators.joins import fits_broadcast, join_lookup
+from entrymart.operators.per_key import per_key
 from entrymart.storage.scratch import checkpointed
 
 
@@ -17,10 +19,18 @@ def latest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
 
 
 def latest_rows(rows: DataFrame, key: str, order: str) -> DataFrame:
-    """All rows of each non-null key that tie for its greatest value in ``order``, null counting as least.
+    """All rows of each non-null key that tie for its greatest value in ``order``, null counting as least."""
+    by_lookup, by_window = (partial(step, key=key, order=order) for step in (_latest_by_lookup, _latest_by_window))
+    return per_key(rows, key, by_lookup, when_gathered=by_window)
 
-    Only the keys whose rows differ in that column are looked up, which usually are few.
-    """
+
+def _latest_by_window(rows: DataFrame, key: str, order: str) -> DataFrame:
+    judged = rows.withColumn("_latest", F.max(order).over(Window.partitionBy(key)))
+    return judged.where(f"{key} IS NULL OR {order} <=> _latest").select(*rows.columns)
+
+
+def _latest_by_lookup(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """Only the keys whose rows differ in ``order`` are looked up, and no key's rows are gathered."""
     differs = F.expr(f"min({order}) < max({order}) OR count({order}) NOT IN (0, count(*))")
     spans = rows.groupBy(key).agg(F.max(order).alias("_latest"), differs.alias("_differs"))
     contested = checkpointed(spans.where("_differs").drop("_differs"))

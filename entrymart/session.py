@@ -11,6 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -78,9 +79,17 @@ def scoped_defaults(spark: SparkSession, defaults: Mapping[str, object]) -> Iter
 
 def file_bytes(rows: DataFrame) -> int:
     """The size of the files that the rows are read from; 0 if they come from elsewhere."""
+    return sum(scan.relation().sizeInBytes() for scan in _file_scans(rows))
+
+
+def is_decoded_from_bytes(rows: DataFrame) -> bool:
+    """Whether the rows come from binary content such as SAS extracts, where one column costs as much as all."""
+    return any(":binary" in scan.schema().catalogString() for scan in _file_scans(rows))
+
+
+def _file_scans(rows: DataFrame) -> list[JavaObject]:
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
-    return sum(scan.relation().sizeInBytes() for scan in scans)
+    return [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation"]
 
 
 def even_tasks(rows: DataFrame) -> AbstractContextManager[None]:
