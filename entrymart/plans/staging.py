@@ -2,6 +2,7 @@
 
 Staging removes rows that are equal in every column. ``distinct`` combines copies inside each task
 before it shuffles by the whole row, so neither a busy port nor a much-copied row overloads a task.
+That holds all of a task's rows in memory, so a large table of records is first dealt out by visit.
 """
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from entrymart.functions.dates import date_from_day_count
 from entrymart.functions.numbers import whole_part
 from entrymart.functions.rows import has_any_value
 from entrymart.functions.text import piece
+from entrymart.operators.per_key import per_key
 
 # The first and last year of birth that the 2016 records can hold.
 BIRTH_YEARS = (1900, 2016)
@@ -35,7 +37,7 @@ def clean_records(records: DataFrame) -> DataFrame:
 
 def stage_records(records: DataFrame) -> DataFrame:
     """Cleaned records without copies and empty rows. Versions of a visit that differ all stay."""
-    return without_empty_rows(clean_records(records)).distinct()
+    return per_key(clean_records(records), "cicid", lambda rows: without_empty_rows(rows).distinct())
 
 
 def stage_cities(cities: DataFrame) -> DataFrame:

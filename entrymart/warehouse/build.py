@@ -17,8 +17,9 @@ log = logging.getLogger(__name__)
 def build_star_schema(spark: SparkSession, inputs: InputLocations, output: str) -> StarStore:
     """Build the eight tables, check them as written, and only then replace their folders under ``output``.
 
-    The records, cities and airports are each read once. A failed write or check leaves earlier output as
-    it was; the latter raises `QualityError`. Afterwards the staged and the stored tables are views of the session.
+    The records, cities and airports are each staged once; a large table of records is counted beforehand.
+    A failed write or check leaves earlier output as it was; the latter raises `QualityError`. Afterwards
+    the staged and the stored tables are views of the session.
     """
     star = StarSchema(DeliveredInputs(spark, inputs))
     store = StarStore(spark, output)
