@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from entrymart.functions.dates import date_from_mmddyyyy
 from entrymart.functions.numbers import ratio
+from entrymart.operators.per_key import per_key
 
 # A stay has an arrival, and no departure before it.
 _IN_ORDER = "arrival_date <= nvl(departure_date, arrival_date)"
@@ -116,13 +117,14 @@ def overstay_rates(fact: DataFrame, report_date: date) -> DataFrame:
 
 
 def repeat_entries(fact: DataFrame) -> DataFrame:
-    """The admission numbers that entered on several days: how often, how far apart, through how many ports.
-
-    Rows are first reduced to distinct days and ports, which bounds the window of even the most
-    overused number.
-    """
+    """The admission numbers that entered on several days: how often, how far apart, through how many ports."""
     crossings = fact.where("admission_number > 0 AND arrival_date IS NOT NULL")
-    crossings = crossings.select("admission_number", "arrival_date", "port_code").distinct()
+    return per_key(crossings.select("admission_number", "arrival_date", "port_code"), "admission_number", _entry_gaps)
+
+
+def _entry_gaps(crossings: DataFrame) -> DataFrame:
+    """Rows are first reduced to distinct days and ports, which bounds the window of even the most overused number."""
+    crossings = crossings.distinct()
     previous = F.lag("arrival_date").over(Window.partitionBy("admission_number").orderBy("arrival_date"))
     return (
         crossings.withColumn("gap", F.nullifzero(F.datediff("arrival_date", previous)))

@@ -1,14 +1,16 @@
 """Jobs that hold a task's rows in memory take more tasks, not larger ones, as the records grow."""
 
+from datetime import date
 from math import nan
 
 import pytest
 from pyspark.sql import functions as F
 
+from entrymart.analytics.stays import repeat_entries
 from entrymart.operators.per_key import ROWS_PER_TASK_SETTING
 from entrymart.plans.staging import stage_records
 from tests.compare import assert_rows
-from tests.samples import ORDINARY_RECORD, records
+from tests.samples import ORDINARY_RECORD, fact, records
 
 TASK_ROWS = 50
 
@@ -42,3 +44,16 @@ def test_staging(spark, stored, assert_small_tasks, visits):
     assert_small_tasks(staged)
     assert staged.count() == visits + 3
     assert_rows(staged, stage_records(rows))
+
+
+@pytest.mark.parametrize("admissions", [250, 1000])
+def test_repeat_entries(spark, stored, assert_small_tasks, admissions):
+    numbers, entries = range(1, admissions + 1), [(1, "AAA"), (1, "BBB"), (3, "AAA"), (10, "AAA")]
+    rows = [
+        {"admission_number": number, "arrival_date": date(2016, 4, day), "port_code": port}
+        for number in numbers
+        for day, port in entries
+    ]
+    gaps = repeat_entries(stored(fact(spark, *rows)))
+    assert_small_tasks(gaps)
+    assert_rows(gaps, [(number, 3, date(2016, 4, 1), date(2016, 4, 10), 2, 7, 2) for number in numbers])
