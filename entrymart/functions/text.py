@@ -30,11 +30,10 @@ def piece(text: Column, separator: str, index: int) -> Column:
 
 def cut_to_bytes(text: Column, limit: int) -> Column:
     """The most leading code points that fit into ``limit`` bytes of UTF-8."""
-    content = text.cast("binary")
-    # A character takes up to four bytes, and all but its first lie between 0x80 and 0xBF.
-    following = {end: F.substring(content, end + 1, 1) for end in range(limit, limit - 4, -1)}
-    end = F.coalesce(*(F.when(~byte.between(F.lit(b"\x80"), F.lit(b"\xbf")), end) for end, byte in following.items()))
-    return F.when(F.octet_length(text) > limit, F.substring(content, 1, end).cast("string")).otherwise(text)
+    # Of the characters that begin within one byte more, all but the last fit. The expression must stay
+    # short: over a dozen columns, a longer one gives a method too large for the JVM to compile.
+    begun = F.char_length(F.substring(text.cast("binary"), 1, limit + 1).cast("string"))
+    return F.when(F.octet_length(text) > limit, F.substring(text, 1, begun - 1)).otherwise(text)
 
 
 def non_empty(text: Column) -> Column:

@@ -118,9 +118,9 @@ def _one_row_per_key(rows: DataFrame, key: str) -> tuple[DataFrame, dict[str, Da
 
 
 def _measure(rows: DataFrame, before: StructType) -> DataFrame:
-    """One scan serves all columns: their values are counted as text, which tells them apart exactly."""
+    """A task reads a single column, so one with few values is counted in a table that stays small and fast."""
     names = F.lit(rows.columns)
-    values = rows.select(F.posexplode(F.array(*(F.col(name).cast("string") for name in rows.columns))))
+    values = union_labelled("pos", {pos: rows.select(_as_text(field)) for pos, field in enumerate(rows.schema)})
     every_column = rows.sparkSession.range(0, len(rows.columns), 1, 1).selectExpr("int(id) AS pos", "0L AS count")
     counts = values.groupBy("pos", "col").count().unionByName(every_column, allowMissingColumns=True)
     is_text = F.lit([old.dataType == new.dataType == schemas.TEXT for old, new in zip(before, rows.schema)])
@@ -131,3 +131,9 @@ def _measure(rows: DataFrame, before: StructType) -> DataFrame:
         F.when(F.get(is_text, "pos"), F.expr("sum(nvl(octet_length(col), 0) * count)")).alias("text_bytes"),
     )
     return figures.select(F.get(names, "pos").alias("column_name"), *figures.columns[1:])
+
+
+def _as_text(field: StructField) -> Column:
+    """Text that tells the values apart exactly. A date gives its day number, which saves formatting it."""
+    value = F.unix_date(field.name) if field.dataType == schemas.DATE else F.col(field.name)
+    return value.cast("string").alias("col")

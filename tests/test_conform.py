@@ -1,12 +1,14 @@
 """Fitting the star schema to the warehouse, on rows whose outcome is worked out by hand."""
 
 import json
+import re
 from datetime import date
 from math import nan
 
 import pytest
 
 from entrymart import schemas
+from entrymart.functions.text import cut_to_bytes
 from entrymart.plans.star import FACT_TABLE
 from entrymart.quality.gate import QualityError
 from entrymart.storage.partitioned import store
@@ -17,6 +19,7 @@ from tests.samples import fact, table
 
 LONG_IDENT = "K" * 50
 LONG_JOB = "x" * 47 + "😀 and more"
+LARGEST_COMPILED_METHOD = 8000
 
 
 @pytest.fixture(scope="module")
@@ -78,6 +81,18 @@ def test_the_report_counts_bytes_only_for_what_was_and_is_text(conformed):
     assert_rows(report.drop("table_name"), [*texts, ("cicid", 3, 1, 1, None), ("elevation_ft", 4, 0, 3, None)])
 
 
+def test_a_task_of_the_report_reads_a_single_column(conformed, capsys):
+    conformed.column_report().explain("formatted")
+    read = re.findall(r"ReadSchema: struct<(.*)>", capsys.readouterr().out)
+    assert [columns.count(":") for columns in read] == [1] * 51
+
+
+def test_cutting_all_text_of_the_fact_gives_code_that_the_jvm_compiles(star, capsys):
+    rows = star.read(FACT_TABLE)
+    rows.select(*(cut_to_bytes(rows[name], 50) for name, kind in rows.dtypes if kind == "string")).explain("codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= LARGEST_COMPILED_METHOD
+
+
 def test_the_check_names_each_fault(spark, star, tmp_path):
     target = ConformedStar(spark, str(tmp_path))
     target.write(star)
