@@ -27,7 +27,7 @@ def connected_components(
 ) -> DataFrame:
     """Give each ``node`` of the edges ``a, b`` a ``label``: a node of its component, the same for all of it.
 
-    A task holds about ``edges_at_once`` edges in memory. The result reads from ``folder``.
+    A task works on at most ``edges_at_once`` edges at a time. The result reads from ``folder``.
     """
     passes: list[DataFrame] = []
     while not passes or not edges.isEmpty():

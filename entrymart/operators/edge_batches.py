@@ -8,21 +8,22 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-EDGES_AT_ONCE = 1_000_000
+# An edge takes up to 200 bytes while it is worked on, in a Python process for each core.
+EDGES_AT_ONCE = 250_000
 
 
 def find_pieces(batches: Iterator[pa.RecordBatch], edges_at_once: int = EDGES_AT_ONCE) -> Iterator[pa.RecordBatch]:
     """From edges ``a, b, a_rank, b_rank`` to ``node, root``: the node of least rank that these edges connect it to.
 
-    Edges are taken a bounded number at a time, so a node may come out with several roots.
+    At most ``edges_at_once`` are taken at a time, however long a batch is, so a node may come out with several roots.
     """
     waiting, edges = [], 0
     for batch in batches:
+        while len(batch) >= (room := edges_at_once - edges):
+            yield _pieces(pa.Table.from_batches([*waiting, batch[:room]]))
+            batch, waiting, edges = batch[room:], [], 0
         waiting.append(batch)
         edges += len(batch)
-        if edges >= edges_at_once:
-            yield _pieces(pa.Table.from_batches(waiting))
-            waiting, edges = [], 0
     if edges:
         yield _pieces(pa.Table.from_batches(waiting))
 

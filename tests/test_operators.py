@@ -1,14 +1,18 @@
 """The distributed building blocks against plain versions of them."""
 
+import tracemalloc
 from math import asin, cos, nan, radians, sin, sqrt
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from entrymart.functions.geo import EARTH_RADIUS_KM
 from entrymart.operators.components import connected_components
 from entrymart.operators.copies import drop_copies, with_fingerprint
+from entrymart.operators.edge_batches import find_pieces
 from entrymart.operators.joins import BROADCAST_LIMIT_SETTING, filter_by_keys, fits_broadcast, join_lookup
 from entrymart.operators.latest import latest_row, latest_rows
 from entrymart.operators.nearest import nearest_other_site
@@ -98,6 +102,23 @@ def test_connected_components(spark, edges_at_once):
     assert sorted(found) == sorted(map(sorted, _components_by_merging_sets(edges)))
 
 
+@pytest.mark.parametrize("batch_length", [9_999, 1_200_000])
+def test_a_task_finds_the_pieces_of_many_edges_in_little_memory(batch_length):
+    even = 2 * np.arange(1_200_000)
+    batches = pa.table({"a": even, "b": even + 1, "a_rank": even, "b_rank": even + 1}).to_batches(batch_length)
+    nodes = 0
+    tracemalloc.start()
+    try:
+        for pieces in find_pieces(iter(batches)):
+            assert np.array_equal(pieces["node"], np.arange(nodes, nodes + len(pieces)))
+            assert np.array_equal(pieces["root"], pieces["node"].to_numpy() & ~1)
+            nodes += len(pieces)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert nodes == 2 * len(even) and peak < 50 << 20
+
+
 def _nearest_by_trying_all(point, sites, radius_km):
     def distance(site):
         lat_a, lon_a, lat_b, lon_b = map(radians, (*point[1:], *site[1:]))
