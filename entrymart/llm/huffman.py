@@ -82,8 +82,8 @@ class HuffmanCode:
         windows = np.ndarray(len(padded) - 3, ">u4", padded, strides=(1,)).astype(np.uint32)
         entries = np.empty((self.block_ids, len(positions)), np.uint32)
         for found in entries:
-            ahead = windows.take(positions >> 3) >> (32 - self._width - (positions & 7))
-            found[:] = self._table.take(ahead & ((1 << self._width) - 1))
+            ahead = windows[positions >> 3] << (positions.astype(np.uint32) & 7)
+            self._table.take(ahead >> (32 - self._width), out=found, mode="wrap")
             positions += found & 31
         return entries.T[np.arange(self.block_ids) < (sizes[document] - skipped)[:, None]] >> 5
 

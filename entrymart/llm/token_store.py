@@ -26,7 +26,8 @@ from entrymart.llm.tokenization import TEXT_BYTES_AT_ONCE, DocumentEncoder
 from entrymart.storage.files import Location
 from entrymart.storage.scratch import scratch
 
-_TOKENIZED = "doc_id bigint, n_tokens bigint, ids binary"
+# After its documents, a task adds one row that has only ``counts``. So the ids needn't be read again to be counted.
+_TOKENIZED = "doc_id bigint, n_tokens bigint, ids binary, counts map<bigint, bigint>"
 _CODED = "doc_id bigint, n_tokens bigint, bits binary, checkpoints array<bigint>"
 _DECODED = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 _BYTES_AT_ONCE = 512 << 10
@@ -53,9 +54,10 @@ class TokenStore:
             tokenize = partial(_tokenize, encoder=encoder, id_type=id_type)
             path = folder.path("tokenized")
             map_batches(ids_and_texts(documents), tokenize, _TOKENIZED).write.parquet(path, compression="zstd")
-            tokenized = self._spark.read.schema(_TOKENIZED).parquet(path)
+            written = self._spark.read.schema(_TOKENIZED).parquet(path)
+            tokenized = written.where("n_tokens IS NOT NULL").drop("counts")
 
-            code = HuffmanCode.from_counts(_id_counts(tokenized, encoder.vocabulary_size, id_type), max_bits, block_ids)
+            code = HuffmanCode.from_counts(_id_counts(written, encoder.vocabulary_size), max_bits, block_ids)
             coded = map_batches(tokenized, partial(_encode, code=code, id_type=id_type), _CODED)
             _in_id_order(coded, sizes=tokenized).write.parquet(self._documents.uri, compression="none")
         self._code_file.write_text(json.dumps({"block_ids": block_ids, "lengths": code.lengths.tolist()}))
@@ -74,10 +76,9 @@ class TokenStore:
         return map_batches(stored.where(where), partial(_decode, code=self.code()), _DECODED)
 
 
-def _id_counts(tokenized: DataFrame, vocabulary_size: int, id_type: np.dtype) -> np.ndarray:
+def _id_counts(tokenized: DataFrame, vocabulary_size: int) -> np.ndarray:
     """How often each id occurs. Every task sends, and the result has, at most one row per id."""
-    count = partial(_count_ids, vocabulary_size=vocabulary_size, id_type=id_type)
-    per_task = map_batches(tokenized.select("ids"), count, "id bigint, uses bigint")
+    per_task = tokenized.select(F.explode("counts").alias("id", "uses"))
     totals = per_task.groupBy("id").agg(F.sum("uses").alias("uses")).toArrow()
     counts = np.zeros(vocabulary_size, np.int64)
     counts[totals["id"].to_numpy()] = totals["uses"].to_numpy()
@@ -98,17 +99,16 @@ def _in_id_order(coded: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def _tokenize(batches: Batches, encoder: DocumentEncoder, id_type: np.dtype) -> Batches:
+    uses, counts_type = np.zeros(encoder.vocabulary_size, np.int64), pa.map_(pa.int64(), pa.int64())
+    schema = pa.schema({"doc_id": pa.int64(), "n_tokens": pa.int64(), "ids": pa.binary(), "counts": counts_type})
     for batch in in_slices(batches, "text", TEXT_BYTES_AT_ONCE):
         ids, offsets = encoder.encode(batch["text"])
+        uses += np.bincount(ids, minlength=len(uses))
         packed = to_binary(ids.astype(id_type), offsets)
-        yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(offsets), "ids": packed})
-
-
-def _count_ids(batches: Batches, vocabulary_size: int, id_type: np.dtype) -> Batches:
-    counts = np.zeros(vocabulary_size, np.int64)
-    for batch in in_slices(batches, "ids", _BYTES_AT_ONCE):
-        counts += np.bincount(from_binary(batch["ids"], id_type)[0], minlength=vocabulary_size)
-    yield pa.record_batch({"id": np.flatnonzero(counts), "uses": counts[counts > 0]})
+        yield pa.record_batch([batch["doc_id"], np.diff(offsets), packed, pa.nulls(len(batch), counts_type)], schema)
+    if len(used := np.flatnonzero(uses)):
+        counts = pa.MapArray.from_arrays([0, len(used)], used, uses[used])
+        yield pa.record_batch([[None], [None], [None], counts], schema)
 
 
 def _encode(batches: Batches, code: HuffmanCode, id_type: np.dtype) -> Batches:

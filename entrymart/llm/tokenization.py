@@ -2,15 +2,18 @@
 
 Most words of a corpus are repeats. Texts are cut where the tokenizer would cut them anyway, and the
 ids of the fragments are looked up. A tokenizer for which that changes the ids of a probe text is
-given whole texts instead.
+given whole texts instead. A new word that the tokenizer would neither change nor cut goes straight
+to its model, since the steps before the model take most of the time.
 """
 
 import os
+import re
 import string
 import uuid
 from array import array
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 from typing import Self
 
@@ -19,9 +22,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from entrymart.llm.arrays import from_binary, to_binary
+from entrymart.llm.arrays import from_binary, scramble, to_binary
 
 TEXT_BYTES_AT_ONCE = 4 << 20
 REMEMBERED_BYTES = 48 << 20
@@ -33,6 +36,12 @@ _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _BEGINS_WORD = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), list(_WIDE_SPACE_LEADS))
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _FOLLOWS_WORD = np.isin(np.arange(256), list(b'\n!"#$%&)*,.'))
+_HASHES_AT_ONCE = 1 << 14
+# Letters of scripts in which every version of Unicode agrees on them: Latin, Greek, Cyrillic, kana, Han and Hangul.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ſΑ-ΡΣ-ώА-яぁ-んァ-ヶ一-龥가-힣]*$"
+# A byte-level model spells each visible Latin-1 byte as itself, and the others as the characters from 256 on.
+_IS_VISIBLE = np.isin(np.arange(256), np.r_[0x21:0x7F, 0xA1:0xAD, 0xAE:0x100])
+_BYTE_SPELLINGS = np.where(_IS_VISIBLE, np.arange(256), 255 + np.cumsum(~_IS_VISIBLE)).astype("<u2")
 _PROBE = 'It\'s 12,5 Über-words.\nNext  one, "ΟΔΟΣ" e\u0301 \u0301x\xa0 y \u3000z!!\n\n\tend) a&b c* 語 d.e \n f '
 
 
@@ -78,7 +87,10 @@ class RememberingTokenizer:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer, self._remembered_bytes = tokenizer, remembered_bytes
-        self._fragments = self._ids = pa.array([], pa.binary())
+        # A slot holds the number of an entry. Entry 0, the empty fragment, marks a free slot.
+        self._fragments = self._ids = pa.array([b""], pa.binary())
+        self._slots = np.zeros(1 << (remembered_bytes // 16).bit_length(), np.int32)
+        self._keeps_plain_words = _keeps_plain_words(tokenizer)
         probe = pa.array([_PROBE, *(f"a {token.content} b" for token in tokenizer.get_added_tokens_decoder().values())])
         self.by_fragments = all(map(np.array_equal, self._encode_fragments(probe), self._encode_whole(probe)))
 
@@ -99,27 +111,85 @@ class RememberingTokenizer:
     def _encode_fragments(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         content, text_offsets = from_binary(texts)
         cuts = _safe_cuts(content, text_offsets)
-        fragments = to_binary(content, cuts).dictionary_encode()
-        entries = self._entries(fragments.dictionary)
-        ids, fragment_offsets = from_binary(self._ids.take(entries).take(fragments.indices), "u4")
+        entries = self._entries(to_binary(content, cuts), _hashes(content, cuts))
+        ids, fragment_offsets = from_binary(self._ids.take(entries), "u4")
         return ids, fragment_offsets[np.searchsorted(cuts, text_offsets)]
 
-    def _entries(self, distinct: pa.Array) -> np.ndarray:
-        """The place of each fragment in the memory, after adding those that are new."""
-        while self._fragments.nbytes + self._ids.nbytes > self._remembered_bytes:
+    def _entries(self, fragments: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """The place of each fragment in the memory, after adding those that are new.
+
+        A fragment is compared with the entries in two slots, however full the memory is. One that has lost
+        its slot to another is merely tokenized again.
+        """
+        while len(self._fragments) > 1 and self._fragments.nbytes + self._ids.nbytes > self._remembered_bytes:
             kept = len(self._fragments) * 3 // 4  # frequent words were met early
             self._fragments, self._ids = self._fragments[:kept], self._ids[:kept]
-        wanted_as = pc.index_in(self._fragments, distinct).fill_null(-1).to_numpy()
-        entries, found = np.full(len(distinct), -1), np.flatnonzero(wanted_as >= 0)
-        entries[wanted_as[found]] = found
-
-        is_new = entries < 0
-        new = distinct.filter(is_new)
-        new_ids = to_binary(*self._encode_whole(new.cast(pa.string())))
-        entries[is_new] = len(self._fragments) + np.arange(len(new))
-        self._fragments, self._ids = pa.concat_arrays([self._fragments, new]), pa.concat_arrays([self._ids, new_ids])
+            self._slots[self._slots >= kept] = 0
+        slots = hashes & (len(self._slots) - 1)
+        entries = self._slots[slots]
+        missing = np.flatnonzero(self._differ(entries, fragments))
+        entries[missing] = self._slots[slots[missing] ^ 1]
+        missing = missing[self._differ(entries[missing], fragments.take(missing))]
+
+        new, slots = fragments.take(missing).dictionary_encode(), slots[missing]
+        entries[missing] = added = len(self._fragments) + new.indices.to_numpy()
+        self._fragments, self._ids = (
+            pa.concat_arrays([self._fragments, new.dictionary]),
+            pa.concat_arrays([self._ids, self._new_ids(new.dictionary.cast(pa.string()))]),
+        )
+        self._slots[slots ^ (self._slots[slots] > 0)] = added
         return entries
 
+    def _differ(self, entries: np.ndarray, fragments: pa.Array) -> np.ndarray:
+        # A very long entry in a frequent word's slot must not be copied for each use of that word.
+        same_length = pc.binary_length(self._fragments).to_numpy()[entries] == pc.binary_length(fragments).to_numpy()
+        return pc.not_equal(self._fragments.take(entries * same_length), fragments).to_numpy(zero_copy_only=False)
+
+    def _new_ids(self, fragments: pa.Array) -> pa.Array:
+        """The ids of each fragment as one binary value."""
+        if not self._keeps_plain_words:
+            return to_binary(*self._encode_whole(fragments))
+        is_plain = pc.match_substring_regex(fragments, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        words = to_binary(*self._encode_plain_words(fragments.filter(is_plain)))
+        others = to_binary(*self._encode_whole(fragments.filter(~is_plain)))
+        places = np.where(is_plain, np.cumsum(is_plain), len(words) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([words, others]).take(places)
+
+    def _encode_plain_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        content, cuts = from_binary(words)
+        spelled, tokenize = _BYTE_SPELLINGS.take(content).tobytes().decode("utf-16-le"), self._tokenizer.model.tokenize
+        ids, offsets = array("I"), array("q", [0])
+        for start, stop in pairwise(cuts.tolist()):
+            ids.fromlist([token.id for token in tokenize(spelled[start:stop])])
+            offsets.append(len(ids))
+        return np.array(ids, np.uint32), np.array(offsets, np.int64)
+
+
+def _keeps_plain_words(tokenizer: Tokenizer) -> bool:
+    """Whether letters, with or without a space before them, reach the model as one piece of unchanged bytes."""
+    cutter = tokenizer.pre_tokenizer
+    added = tokenizer.get_added_tokens_decoder().values()
+    return (
+        tokenizer.normalizer is None
+        and isinstance(cutter, pre_tokenizers.ByteLevel)
+        and not cutter.add_prefix_space
+        and not any(re.match(_PLAIN_WORD, token.content) for token in added)
+    )
+
+
+def _hashes(content: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """A 32-bit hash of each fragment's length and its first and last eight bytes."""
+    padded = np.concatenate([content, np.zeros(8, np.uint8)])
+    windows, hashes = np.ndarray(len(content), "<u8", padded, strides=(1,)), np.empty(len(cuts) - 1, np.uint32)
+    for start in range(0, len(hashes), _HASHES_AT_ONCE):
+        some = cuts[start : start + _HASHES_AT_ONCE + 1]
+        lengths = np.diff(some)
+        keys = windows[some[:-1]] << np.maximum(64 - 8 * lengths, 0).view(np.uint64)
+        longer = np.flatnonzero(lengths > 8)
+        keys[longer] += scramble(windows[some[longer + 1] - 8])
+        hashes[start : start + _HASHES_AT_ONCE] = scramble(keys + lengths.view(np.uint64))
+    return hashes
+
 
 def _safe_cuts(content: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """The ends of the texts, spaces that lead a word, punctuation after a letter, and words after a lone line feed."""

@@ -2,6 +2,7 @@
 
 import zlib
 from itertools import accumulate, combinations_with_replacement
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from entrymart.llm import queries
+from entrymart.llm import queries, token_store
 from entrymart.llm.arrays import offsets_of
 from entrymart.llm.huffman import CodedDocuments, HuffmanCode
 from entrymart.llm.token_store import TokenStore
@@ -86,3 +87,12 @@ def test_odd_rows(spark, encoder, tmp_path, rows):
     store.write(odd_documents(spark).limit(rows), encoder)
     in_order = sorted((row[:2] for row in ODD_ROWS[:rows]), key=lambda row: (row[0] is not None, row[0]))
     assert_rows(store.read(), _laid_out(in_order))
+
+
+def test_the_ids_of_all_tasks_are_counted_without_a_pass_of_their_own(spark, encoder, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_store, "map_batches", passes := Mock(wraps=token_store.map_batches))
+    texts, store = [prose(number, number) for number in range(100)], TokenStore(spark, str(tmp_path))
+    store.write(documents(spark, texts).repartition(5), encoder)
+    ids = np.frombuffer(b"".join(row[-1] for row in _laid_out(list(enumerate(texts)))), "<u4")
+    expected = HuffmanCode.from_counts(np.bincount(ids, minlength=encoder.vocabulary_size), 20, 128)
+    assert np.array_equal(store.code().lengths, expected.lengths) and passes.call_count == 2

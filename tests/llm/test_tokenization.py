@@ -1,12 +1,13 @@
 """Looking up the ids of fragments gives exactly what the tokenizer gives for whole texts."""
 
 from itertools import pairwise
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from entrymart.llm.tokenization import RememberingTokenizer, tokenizer_file
 
@@ -40,3 +41,35 @@ def test_a_tokenizer_that_cuts_elsewhere_gets_whole_texts():
     remembering = RememberingTokenizer(tokenizer)
     assert not remembering.by_fragments
     _assert_same_ids(remembering, tokenizer, ["One, two.\nThree", ""])
+
+
+def test_plain_words_go_straight_to_the_model():
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    watched = Mock(wraps=tokenizer, normalizer=None, pre_tokenizer=tokenizer.pre_tokenizer)
+    remembering, texts = RememberingTokenizer(watched), ["Some wörds, слова and 42 more wörds"]
+    watched.reset_mock()
+    for _ in range(2):
+        _assert_same_ids(remembering, tokenizer, texts)
+    assert [text for call in watched.encode_batch_fast.call_args_list for text in call.args[0]] == [" 42"]
+    assert watched.model.tokenize.call_count == 5
+
+
+def test_ids_are_exact_whichever_character_a_word_holds():
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x10100)])
+    _assert_same_ids(RememberingTokenizer(tokenizer), tokenizer, [f" a{one}s{one}" for one in characters])
+
+
+@pytest.mark.parametrize(("added", "normalizer"), [(["nbel"], None), ([" unb"], None), ([], normalizers.Lowercase())])
+def test_added_tokens_and_normalizers_apply_within_words(added, normalizer):
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    tokenizer.normalizer = normalizer
+    tokenizer.add_tokens(added)
+    _assert_same_ids(RememberingTokenizer(tokenizer), tokenizer, ["Quite unbelievable"])
+
+
+def test_words_that_differ_only_in_the_middle_are_told_apart():
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    remembering = RememberingTokenizer(tokenizer)
+    for middles in ("a", "ab", "cab", "abcd", "dcba"):
+        _assert_same_ids(remembering, tokenizer, [f"beginning{middle}conclusion" for middle in middles])
